@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from threadloom.functions.evaluation import computed_once
+
 _BODY = "__envelope_body__"
 _END = "__envelope_end__"
 _FAULT = "__envelope_fault__"
@@ -30,8 +32,7 @@ def with_json_object(rows: DataFrame, alias: str, text: Column, shape: StructTyp
     envelope = StructType().add(_BODY, ArrayType(element)).add(_FAULT, StringType())
     wrapped = F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
 
-    # Filters cannot be pushed through a generator, so each text is parsed once however it is used.
-    parsed = rows.withColumn(alias, F.explode(F.array(F.from_json(wrapped, envelope, _STRICT))))
+    parsed = rows.withColumn(alias, computed_once(F.from_json(wrapped, envelope, _STRICT)))
     body = F.col(alias)[_BODY]
     whole = F.col(alias)[_FAULT].isNull() & (F.size(body) == 2) & F.get(body, 1)[_END].isNotNull()
     value = F.get(body, 0)

@@ -17,6 +17,9 @@ from threadloom.graph.property_graph import edge_ends
 from threadloom.operators.partitioning import join_skewed
 from threadloom.sources.scratch import Snapshot, materialize, snapshot
 
+# These joins touch only vertices, and they save iterations that would touch every edge.
+_EXTRA_STEPS = 3
+
 
 def connected_components(
     edges: DataFrame, *, by: Sequence[str] = (), vertices: DataFrame | None = None, max_iterations: int = 200
@@ -26,8 +29,8 @@ def connected_components(
     ``component`` is the lowest id in it. The ``by`` columns split the edges into separate graphs, and
     ``vertices`` adds vertices that have no edges.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex merges into the
-    first of its neighbourhood, so the graph shrinks geometrically until no edge is left.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex merges into a
+    nearby one that comes earlier in the order, so the graph shrinks geometrically until no edge is left.
     """
     codes, coded_edges = _encode(edges, by, vertices)
     remaining = _undirected(coded_edges)
@@ -35,9 +38,7 @@ def connected_components(
     for _ in iterations(max_iterations, "connected components"):
         if not remaining.totals["n"]:
             break
-        first = F.least(F.xxhash64("src"), F.xxhash64("dst")).alias("merged")
-        offers = remaining.rows.select(F.explode(F.array("src", "dst")).alias("code"), first)
-        merges.append(materialize(offers.groupBy("code").agg(F.min("merged").alias("merged"))))
+        merges.append(materialize(_merge_targets(remaining.rows)))
         previous, remaining = remaining, _undirected(_rename_ends(remaining.rows, merges[-1], "code", "merged"))
         previous.discard()
 
@@ -97,6 +98,16 @@ def _rename_ends(edges: DataFrame, names: DataFrame, old: str, new: str, by: Seq
     return edges.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
 
 
+def _merge_targets(edges: DataFrame) -> DataFrame:
+    """Where each vertex ends up after stepping to its lowest neighbour a few times, under a new code."""
+    offers = edges.select(F.explode(F.array("src", "dst")).alias("code"), F.least("src", "dst").alias("merged"))
+    targets = lowest = materialize(offers.groupBy("code").agg(F.min("merged").alias("merged")))
+    for _ in range(_EXTRA_STEPS):
+        stepped = targets.join(lowest.toDF("merged", "next"), "merged")
+        targets = stepped.select("code", F.col("next").alias("merged"))
+    return targets.withColumn("merged", F.xxhash64("merged"))
+
+
 def _undirected(edges: DataFrame) -> Snapshot:
     proper = edges.where(F.col("src") != F.col("dst"))
     ordered = proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))

@@ -3,24 +3,27 @@
 Each iteration sets ``rank = reset + (1 - reset) * inflow``, where a vertex shares its rank among its
 outgoing edges by weight. A vertex without outgoing edges passes nothing on.
 
-The ``by`` columns split the edges into separate graphs. They are simply part of every vertex key,
-so one job ranks all graphs and a large graph is spread over as many tasks as its vertices need.
+The ``by`` columns split the edges into separate graphs. Every vertex of every graph gets its own
+integer code, so one job ranks them all, a large graph is spread over as many tasks as it needs, and
+the iterations shuffle numbers instead of names.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.graph import iteration
-from threadloom.operators.partitioning import join_skewed
-from threadloom.sources.scratch import Snapshot, snapshot
+from threadloom.operators.partitioning import cached, join_skewed
+from threadloom.sources.scratch import materialize, snapshot
 
 ITERATIONS = 10
 RESET_PROBABILITY = 0.15
 
-# A vertex with more outgoing edges than this is too much for one task.
-HUB_EDGES = 100_000
+# The outgoing edges of a hub are salted into slices of about this many.
+EDGES_PER_SLICE = 100_000
 
 # This many iterations run as one query; then the ranks are written to cut their lineage.
 _BLOCK = 10
@@ -39,21 +42,23 @@ def pagerank(
 ) -> DataFrame:
     """The ``(*by, id, pagerank)`` of every edge end after a fixed number of iterations.
 
-    ``weight`` names a positive column; without it every edge counts once, parallel ones included.
-    ``vertices`` adds vertices that have no edges. Ranks start at ``initial_rank``, by default the
-    reset probability. ``normalize`` scales each graph's final ranks to a mean of 1.
+    ``edges`` is read twice, so it should be stored or cheap. ``weight`` names a positive column of
+    merged edges; without it every edge counts once, parallel ones included. ``vertices`` adds vertices
+    that have no edges. Ranks start at ``initial_rank``, by default the reset probability.
+    ``normalize`` scales each graph's final ranks to a mean of 1.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    walk = _Walk(edges, by, weight, vertices, reset_probability)
-    ranks, stored = walk.start(reset_probability if initial_rank is None else initial_rank), None
-    for done in range(0, iterations, _BLOCK):
-        previous, stored = stored, snapshot(walk.advance(ranks, min(_BLOCK, iterations - done)))
-        ranks = stored.rows
-        if previous:
-            previous.discard()
-    walk.discard()
-    ranks = ranks.select(*by, "id", "pagerank")
+    with _prepared(edges, by, weight, vertices, reset_probability) as walk:
+        ranks, stored = walk.first_step(reset_probability if initial_rank is None else initial_rank), []
+        for done in range(1, iterations):
+            if done % _BLOCK == 0:
+                stored.append(snapshot(ranks))
+                ranks = stored[-1].rows
+            ranks = walk.step(ranks)
+        ranks = walk.named(ranks)
+    for block in stored:
+        block.discard()
     return _with_unit_mean(ranks, by) if normalize else ranks
 
 
@@ -69,85 +74,106 @@ def converged_pagerank(
 ) -> DataFrame:
     """Like ``pagerank``, but every rank is provably within the share ``tolerance`` of its limit.
 
-    Started from nothing, ranks only grow, and the limit is the sum of what the first block of
-    iterations gave, passed on again and again. So if a later block adds at most the share ``g`` of
+    Iterations run in blocks of ten. Started from nothing, ranks only grow, and the limit is what the
+    first block gave, passed on again and again. So if a later block adds at most the share ``g`` of
     the first at every vertex, the ranks before it lacked at most that share of their limit. The
-    block itself shrinks the lack by the ``g`` of the second block.
+    block itself shrinks the lack by at least the ``g`` of the second block.
     """
-    walk = _Walk(edges, by, weight, vertices, reset_probability)
-    key, rank = [*by, "id"], F.col("pagerank")
-    first = walk.advance(walk.start(reset_probability), _BLOCK - 1)
-    stored = snapshot(first.withColumn("first_block", rank))
-    gains = []
-    for _ in iteration.iterations(max_blocks, "PageRank"):
-        previous = stored
-        before = previous.rows.select(*key, "first_block", rank.alias("before"))
-        after = walk.advance(previous.rows, _BLOCK).join(before, key)
-        stored = snapshot(after, gain=F.max((rank - F.col("before")) / F.col("first_block")))
-        previous.discard()
-        gains.append(stored.totals["gain"] or 0.0)
-        if gains[-1] * min(1.0, gains[0]) <= tolerance:
-            break
-    walk.discard()
-    return stored.rows.select(*key, "pagerank")
+    rank = F.col("pagerank")
+    with _prepared(edges, by, weight, vertices, reset_probability) as walk:
+        # From nothing, one iteration gives the reset probability; ``first_step`` is the second.
+        stored = snapshot(walk.step(walk.first_step(reset_probability), _BLOCK - 2).withColumn("first_block", rank))
+        gains = []
+        for _ in iteration.iterations(max_blocks, "PageRank"):
+            previous = stored
+            before = previous.rows.select("code", "first_block", rank.alias("before"))
+            after = walk.step(previous.rows, _BLOCK).join(before, "code")
+            stored = snapshot(after, gain=F.max((rank - F.col("before")) / F.col("first_block")))
+            previous.discard()
+            gains.append(stored.totals["gain"] or 0.0)
+            if gains[-1] * min(1.0, gains[0]) <= tolerance:
+                break
+        ranks = walk.named(stored.rows)
+    stored.discard()
+    return ranks
 
 
+@dataclass(frozen=True)
 class _Walk:
-    """The tables that stay the same in every iteration, and the step that reads them."""
-
-    def __init__(
-        self,
-        edges: DataFrame,
-        by: Sequence[str],
-        weight: str | None,
-        vertices: DataFrame | None,
-        reset_probability: float,
-    ):
-        if not 0 < reset_probability <= 1:
-            raise ValueError("reset_probability must be above 0 and at most 1")
-        self._by, self._key, self._reset = list(by), [*by, "id"], reset_probability
-        if weight is None:
-            edges, weight = edges.groupBy(*by, "src", "dst").count(), "count"
-        links = edges.select(*by, F.col("src").alias("id"), "dst", F.col(weight).cast("double").alias("weight"))
-        self._links: Snapshot = snapshot(links)
-
-        sources = self._links.rows
-        if vertices is not None:
-            sources = sources.unionByName(vertices.select(*self._key), allowMissingColumns=True)
-        outgoing = sources.groupBy(*self._key).agg(
-            F.sum("weight").alias("out_weight"), F.count("weight").alias("out_edges")
-        )
-        self._sources: Snapshot = snapshot(outgoing, most_edges=F.max("out_edges"))
-        self._has_hubs = (self._sources.totals["most_edges"] or 0) > HUB_EDGES
-
-    def start(self, rank: float) -> DataFrame:
-        return self._sources.rows.withColumn("pagerank", F.lit(float(rank)))
-
-    def advance(self, ranks: DataFrame, steps: int) -> DataFrame:
-        """Run some iterations as one plan, which shuffles the links once and reuses that shuffle."""
-        # Without hubs, ranks stay where the last aggregate left them: one shuffle per iteration.
-        join = join_skewed if self._has_hubs else lambda left, right, key: left.join(right, key)
-        no_inflow = self._sources.rows.select(*self._key, "out_weight", F.lit(0.0).alias("inflow"))
-        inflow = F.col("pagerank") * F.col("weight") / F.col("out_weight")
-        sent = [*self._by, F.col("dst").alias("id"), F.lit(None).alias("out_weight"), inflow.alias("inflow")]
-        gathered = [
-            F.max("out_weight").alias("out_weight"),
-            (self._reset + (1 - self._reset) * F.sum("inflow")).alias("pagerank"),
-        ]
-        for _ in range(steps):
-            messages = join(self._links.rows, ranks, self._key).select(*sent)
-            ranks = messages.union(no_inflow).groupBy(*self._key).agg(*gathered)
+    """A graph made ready for iterating: ``links`` carry the ``share`` of a rank from ``code`` to ``target``."""
+
+    vertices: DataFrame
+    links: DataFrame
+    reset: float
+    has_hubs: bool
+
+    def first_step(self, initial_rank: float) -> DataFrame:
+        return self._gather(self.links.withColumn("pagerank", F.lit(float(initial_rank))))
+
+    def step(self, ranks: DataFrame, times: int = 1) -> DataFrame:
+        """Links never move, and without hubs neither do ranks: only the summed messages are shuffled."""
+        for _ in range(times):
+            if self.has_hubs:
+                ranks = ranks.select("code", "pagerank", F.explode(F.sequence(F.lit(1), "slices")).alias("slice"))
+            ranks = self._gather(self.links.join(ranks, _link_key(self.has_hubs)))
         return ranks
 
-    def discard(self) -> None:
-        self._links.discard()
-        self._sources.discard()
+    def named(self, ranks: DataFrame) -> DataFrame:
+        return materialize(self.vertices.join(ranks.select("code", "pagerank"), "code").drop("code"))
+
+    def _gather(self, messages: DataFrame) -> DataFrame:
+        rank = self.reset + (1 - self.reset) * F.sum(F.col("pagerank") * F.col("share"))
+        slices = [F.max("target_slices").alias("slices")] if self.has_hubs else []
+        return messages.groupBy(F.col("target").alias("code")).agg(rank.alias("pagerank"), *slices)
+
+
+@contextmanager
+def _prepared(
+    edges: DataFrame, by: Sequence[str], weight: str | None, vertices: DataFrame | None, reset: float
+) -> Iterator[_Walk]:
+    if not 0 < reset <= 1:
+        raise ValueError("reset_probability must be above 0 and at most 1")
+    if weight is None:
+        edges, weight = edges.groupBy(*by, "src", "dst").count(), "count"
+    edges = edges.select(*by, "src", "dst", F.col(weight).cast("double").alias("weight"))
+    coded = snapshot(_coded_vertices(edges, by, vertices), most_slices=F.max("slices"))
+    links = snapshot(_links(edges, coded.rows, by))
+    has_hubs = (coded.totals["most_slices"] or 1) > 1
+    key = _link_key(has_hubs)
+    with cached(links.rows.repartition(*key).sortWithinPartitions(*key)) as placed:
+        yield _Walk(coded.rows.select("code", *by, "id"), placed, reset, has_hubs)
+    coded.discard()
+    links.discard()
+
+
+def _coded_vertices(edges: DataFrame, by: Sequence[str], vertices: DataFrame | None) -> DataFrame:
+    ends = edges.select(*by, F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("id", "weight"))
+    if vertices is not None:
+        ends = ends.unionByName(vertices.select(*by, "id"), allowMissingColumns=True)
+    slices = (F.floor(F.count("weight") / EDGES_PER_SLICE) + 1).cast("int")
+    totals = ends.groupBy(*by, "id").agg(F.sum("weight").alias("out_weight"), slices.alias("slices"))
+    return totals.withColumn("code", F.monotonically_increasing_id())
+
+
+def _links(edges: DataFrame, coded: DataFrame, by: Sequence[str]) -> DataFrame:
+    targets = coded.select(*by, "id", "code", "slices").toDF(*by, "dst", "target", "target_slices")
+    between = edges.join(coded.withColumnRenamed("id", "src"), ["src", *by]).join(targets, ["dst", *by])
+    links = between.select(
+        "code",
+        (F.pmod(F.hash("target"), "slices") + 1).alias("slice"),
+        "target",
+        "target_slices",
+        (F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    # An empty link to itself keeps every vertex in the ranks, which saves an outer join per iteration.
+    return links.union(coded.select("code", F.lit(1), "code", "slices", F.lit(0.0)))
+
+
+def _link_key(has_hubs: bool) -> list[str]:
+    return ["code", "slice"] if has_hubs else ["code"]
 
 
 def _with_unit_mean(ranks: DataFrame, by: Sequence[str]) -> DataFrame:
     means = ranks.groupBy(*by).agg(F.avg("pagerank").alias("mean"))
-    if by:
-        with_mean = join_skewed(ranks, means, by)
-    else:
-        with_mean = ranks.withColumn("mean", F.lit(means.first()["mean"]))
+    with_mean = join_skewed(ranks, means, by) if by else ranks.withColumn("mean", means.scalar())
     return with_mean.select(*by, "id", (F.col("pagerank") / F.col("mean")).alias("pagerank"))

@@ -21,29 +21,33 @@ def pregel(
     combine: Callable[[Column], Column],
     to_src: Column | None = None,
     to_dst: Column | None = None,
-    senders: str = "either",
+    accept: Column | None = None,
+    source_only: bool = False,
     max_supersteps: int = 10_000,
 ) -> Graph:
-    """Pass messages between vertex rows until none is sent, and return the resulting graph.
+    """Pass messages between vertex rows until none arrives, and return the resulting graph.
 
     ``vertex_program`` maps attribute names to rules over a vertex's columns and ``message``. It runs
     once everywhere with ``initial_message``, and afterwards wherever a message arrives. ``to_src``
-    and ``to_dst`` are rules over a triplet; null sends nothing. ``combine`` is the aggregate that
-    reduces a vertex's messages. An edge is tried only if its ``senders`` end (``"src"``, ``"dst"``
-    or ``"either"``) has just received a message.
+    and ``to_dst`` are rules over a triplet; null sends nothing. An edge is tried only if one of its
+    ends has just received a message. ``combine`` is the aggregate that reduces a vertex's messages.
+    A combined message that fails the condition ``accept`` counts as not having arrived.
+
+    Set ``source_only`` if the rules read no attribute of ``dst``. Edges are then tried only from their
+    source, and are not shuffled to meet their target.
     """
-    if senders not in ("src", "dst", "either"):
-        raise ValueError(f"senders must be 'src', 'dst' or 'either', not {senders!r}")
     started = graph.vertices.withColumn(MESSAGE, initial_message).withColumns(dict(vertex_program))
     state = snapshot(started.drop(MESSAGE).withColumn(_ACTIVE, F.lit(True)))
     edges = snapshot(graph.edges)
 
-    received = F.col(MESSAGE).isNotNull()
-    updates = {name: F.when(received, rule).otherwise(F.col(name)) for name, rule in vertex_program.items()}
+    arrived = F.col(MESSAGE).isNotNull()
+    if accept is not None:
+        arrived &= F.coalesce(accept, F.lit(False))
+    updates = {name: F.when(arrived, rule).otherwise(F.col(name)) for name, rule in vertex_program.items()}
     for _ in iterations(max_supersteps, "the vertex program"):
-        sent = send_messages(_active_triplets(state.rows, edges.rows, senders), to_src, to_dst)
+        sent = send_messages(_active_triplets(state.rows, edges.rows, source_only), to_src, to_dst)
         inbox = sent.groupBy("id").agg(combine(F.col(MESSAGE)).alias(MESSAGE))
-        updated = state.rows.join(inbox, "id", "left").withColumns({**updates, _ACTIVE: received})
+        updated = state.rows.join(inbox, "id", "left").withColumns({**updates, _ACTIVE: arrived})
         previous, state = state, snapshot(updated.drop(MESSAGE), active=F.count_if(_ACTIVE))
         previous.discard()
         if not state.totals["active"]:
@@ -65,20 +69,19 @@ def shortest_paths(graph: Graph, source: Any, cost: str = "weight") -> DataFrame
         (F.col("src.best.distance") + F.col("edge.cost")).cast(distance_type).alias("distance"),
         (F.col("src.best.hops") + 1).alias("hops"),
     )
-    improves = F.col("src.best").isNotNull() & (F.col("dst.best").isNull() | (offer < F.col("dst.best")))
     finished = pregel(
-        usable.map_vertices(best=F.when(F.col("id") == F.lit(source), origin)),
-        initial_message=F.lit(None),
-        vertex_program={"best": F.coalesce(MESSAGE, "best")},
-        to_dst=F.when(improves, offer),
+        usable,
+        initial_message=F.when(F.col("id") == F.lit(source), origin),
+        vertex_program={"best": F.col(MESSAGE)},
+        to_dst=F.when(F.col("src.best").isNotNull(), offer),
         combine=F.min,
-        senders="src",
+        accept=F.col("best").isNull() | (F.col(MESSAGE) < F.col("best")),
+        source_only=True,
     )
     return finished.vertices.select("id", "best.distance", "best.hops")
 
 
-def _active_triplets(vertices: DataFrame, edges: DataFrame, senders: str) -> DataFrame:
-    triplets = triplets_between(vertices, edges, vertices)
-    if senders == "either":
-        return triplets.where(F.col(f"src.{_ACTIVE}") | F.col(f"dst.{_ACTIVE}"))
-    return triplets.where(F.col(f"{senders}.{_ACTIVE}"))
+def _active_triplets(vertices: DataFrame, edges: DataFrame, source_only: bool) -> DataFrame:
+    if source_only:
+        return triplets_between(vertices.where(_ACTIVE), edges, None)
+    return triplets_between(vertices, edges, vertices).where(F.col("src")[_ACTIVE] | F.col("dst")[_ACTIVE])

@@ -177,12 +177,19 @@ def edge_ends(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return edges.select(*by, F.explode(F.array("src", "dst")).alias("id"))
 
 
-def triplets_between(sources: DataFrame, edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """The triplets of the edges that lead from a vertex in ``sources`` to one in ``targets``."""
+def triplets_between(sources: DataFrame, edges: DataFrame, targets: DataFrame | None) -> DataFrame:
+    """The triplets of the edges that lead from a vertex in ``sources`` to one in ``targets``.
+
+    Without ``targets`` an edge may lead anywhere, and ``dst`` has only its ``id``.
+    """
     rows = edges.select(F.struct("*").alias("edge"))
     for end, vertices in (("src", sources), ("dst", targets)):
-        packed = vertices.select(F.col("id").alias("_id"), F.struct("*").alias(end))
-        rows = join_skewed(rows.withColumn("_id", F.col(f"edge.{end}")), packed, ["_id"])
+        end_id = F.col(f"edge.{end}")
+        if vertices is None:
+            rows = rows.withColumn(end, F.struct(end_id.alias("id")))
+        else:
+            packed = vertices.select(F.col("id").alias("_id"), F.struct("*").alias(end))
+            rows = join_skewed(rows.withColumn("_id", end_id), packed, ["_id"])
     return rows.select("src", "edge", "dst")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadloom.graph.pagerank import ITERATIONS, RESET_PROBABILITY
 from threadloom.operators import influence, records
 from threadloom.operators.partitioning import cached, clustered
-from threadloom.operators.replies import reply_pairs, tally_pairs
+from threadloom.operators.replies import community_edges, reply_pairs, tally_pairs
 from threadloom.sources import files
 from threadloom.sources.tables import claim, reuse_or_write, write_table
 from threadloom.sources.tuple_text import write_ranks
@@ -62,7 +62,8 @@ def influencers_from_archives(lines: DataFrame, work_dir: str, k: int = influenc
 
     def rankings() -> DataFrame:
         pairs = reuse_or_write(spark, f"{work_dir}/pairs", lambda: reply_pairs(comments(), fields=["id", "author"]))
+        ranks = influence.rank_authors(community_edges(tally_pairs(pairs)), ["subreddit"])
         # Sorted files find a community as fast as folders would, without one for every tiny community.
-        return clustered(influence.rank_communities(tally_pairs(pairs), threshold=0), "subreddit", "author")
+        return clustered(ranks, "subreddit", "author")
 
     return influence.top_authors(reuse_or_write(spark, f"{work_dir}/rankings", rankings), "subreddit", k)

@@ -39,11 +39,8 @@ def train_model(
     interactions: DataFrame, model_path: str, settings: AlsSettings = AlsSettings(), replace: bool = False
 ) -> FactorModel:
     """Fit and save a factor model, and return it as loaded from ``model_path``."""
-    spark = interactions.sparkSession
-    if not replace:
-        claim(spark, model_path)
-    FactorModel.fit(rating_matrix(interactions), settings).save(model_path, replace)
-    return FactorModel.load(spark, model_path)
+    claim(interactions.sparkSession, model_path, replace=replace)
+    return FactorModel.fit(rating_matrix(interactions), settings, model_path)
 
 
 def recommend(

@@ -8,8 +8,9 @@ from threadloom.operators import search
 from threadloom.operators.comments import latest_fetch
 from threadloom.operators.records import text_fields
 from threadloom.operators.terms import SMALL_VOCABULARY, watched_terms, with_terms
+from threadloom.sources import files
 from threadloom.sources.buckets import BUCKET, bucket_of, default_bucket_count, in_buckets
-from threadloom.sources.tables import claim, read_settings, write_settings, write_table
+from threadloom.sources.tables import claim, write_table
 
 _STORED = text_fields("term", "id").add("tf", IntegerType()).add("doc_length", IntegerType()).add(BUCKET, IntegerType())
 
@@ -26,14 +27,14 @@ def build_index(comments: DataFrame, index_path: str, buckets: int | None = None
         "n_comments": comments.select("id").distinct().count(),
         "n_tokens": stored.agg(F.sum("tf")).first()[0] or 0,
     }
-    write_settings(spark, settings, f"{index_path}/settings")
+    files.write_json(spark, f"{index_path}/settings.json", settings)
 
 
 def read_postings(spark: SparkSession, index_path: str, vocabulary: DataFrame | None = None) -> DataFrame:
     """All stored postings, or those of a vocabulary. For a small one, only its buckets are opened."""
     postings = spark.read.schema(_STORED).parquet(f"{index_path}/postings")
     if vocabulary is not None:
-        bucket = bucket_of(F.col("term"), read_settings(spark, f"{index_path}/settings")["buckets"])
+        bucket = bucket_of(F.col("term"), files.read_json(spark, f"{index_path}/settings.json")["buckets"])
         wanted = dict(vocabulary.select("term", bucket).limit(SMALL_VOCABULARY + 1).collect())
         if len(wanted) <= SMALL_VOCABULARY:
             postings = postings.where(F.col(BUCKET).isin(set(wanted.values())) & F.col("term").isin(list(wanted)))
@@ -45,6 +46,6 @@ def read_postings(spark: SparkSession, index_path: str, vocabulary: DataFrame |
 def search_index(searches: DataFrame, index_path: str, k: int = search.TOP_HITS) -> DataFrame:
     """The ``k`` most relevant comments for each search, from the index alone."""
     spark = searches.sparkSession
-    settings = read_settings(spark, f"{index_path}/settings")
+    settings = files.read_json(spark, f"{index_path}/settings.json")
     corpus = search.CorpusSize(settings["n_comments"], settings["n_tokens"])
     return search.rank_by_relevance(read_postings(spark, index_path, watched_terms(searches)), corpus, searches, k)

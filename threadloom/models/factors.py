@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.numbers import dot_product
 from threadloom.models.ratings import USER, RatingMatrix, as_authors
-from threadloom.sources.scratch import materialize, snapshot
-from threadloom.sources.tables import claim, read_settings, write_settings, write_table
+from threadloom.sources import files
+from threadloom.sources.scratch import scratch_path, snapshot
+from threadloom.sources.tables import claim, write_table
 
 
 @dataclass(frozen=True)
@@ -39,47 +40,27 @@ class FactorModel:
     settings: AlsSettings
 
     @classmethod
-    def fit(cls, matrix: RatingMatrix, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Learn the factors. Training checkpoints itself to the session's checkpoint folder."""
+    def fit(cls, matrix: RatingMatrix, settings: AlsSettings = AlsSettings(), path: str | None = None) -> FactorModel:
+        """Learn the factors and store them under their names in a new folder, by default a scratch one."""
+        spark = matrix.ratings.sparkSession
+        path = path or scratch_path(spark, "factors")
+        claim(spark, path)
         ratings = snapshot(matrix.ratings.select("user_id", "item_id", "rating"), n=F.count("*"))
-        if not ratings.totals["n"]:
-            nothing = F.lit(None).cast("array<float>").alias("factors")
-            return cls(matrix.users.select(*USER, nothing), matrix.items.select("subreddit", nothing), settings)
-
-        # Every user block exchanges factors with every item block, so their number grows as a root.
-        blocks = math.ceil(math.sqrt(ratings.totals["n"] / 50_000))
-        fitted = ALS(
-            userCol="user_id",
-            itemCol="item_id",
-            ratingCol="rating",
-            implicitPrefs=True,
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            alpha=settings.alpha,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(ratings.rows)
-        users = matrix.users.join(fitted.userFactors.toDF("user_id", "factors"), "user_id").drop("user_id")
-        items = matrix.items.join(fitted.itemFactors.toDF("item_id", "factors"), "item_id").drop("item_id")
-        model = cls(materialize(users), materialize(items), settings)
+        users, items = _factorise(ratings.rows, ratings.totals["n"], settings)
+        write_table(matrix.users.join(users, "user_id").drop("user_id"), f"{path}/users")
+        write_table(matrix.items.join(items, "item_id").drop("item_id"), f"{path}/items")
+        files.write_json(spark, f"{path}/settings.json", asdict(settings))
         ratings.discard()
-        return model
-
-    def save(self, path: str, replace: bool = False) -> None:
-        """Store the factors under their names, as Parquet tables in a new folder."""
-        spark = self.users.sparkSession
-        claim(spark, path, replace=replace)
-        write_table(self.users, f"{path}/users")
-        write_table(self.items, f"{path}/items")
-        write_settings(spark, asdict(self.settings), f"{path}/settings")
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
-        """Read a saved model."""
-        settings = AlsSettings(**read_settings(spark, f"{path}/settings"))
-        return cls(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"), settings)
+        """Read a stored model."""
+        return cls(
+            spark.read.schema("user_kind string, user_name string, factors array<float>").parquet(f"{path}/users"),
+            spark.read.schema("subreddit string, factors array<float>").parquet(f"{path}/items"),
+            AlsSettings(**files.read_json(spark, f"{path}/settings.json")),
+        )
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add both vectors and the predicted ``score`` to ``(author, subreddit)`` rows that the model knows."""
@@ -120,6 +101,29 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def _factorise(ratings: DataFrame, n_ratings: int, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+    """The factors by user id and by item id. MLlib checkpoints them to the session's checkpoint folder."""
+    if not n_ratings:
+        nothing = F.lit(None).cast("array<float>").alias("factors")
+        return ratings.select("user_id", nothing), ratings.select("item_id", nothing)
+    # Every user block exchanges factors with every item block, so their number grows only as a root.
+    blocks = math.ceil(math.sqrt(n_ratings / 50_000))
+    fitted = ALS(
+        userCol="user_id",
+        itemCol="item_id",
+        ratingCol="rating",
+        implicitPrefs=True,
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        alpha=settings.alpha,
+        regParam=settings.regularisation,
+        seed=settings.seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+    ).fit(ratings)
+    return fitted.userFactors.toDF("user_id", "factors"), fitted.itemFactors.toDF("item_id", "factors")
+
+
 def _solve_users(rated: pa.Array, gram: np.ndarray, alpha: float, regularisation: float) -> pa.Array:
     entries, rank = pc.list_flatten(rated), len(gram)
     items = as_matrix(entries.field("factors"))

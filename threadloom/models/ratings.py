@@ -47,9 +47,8 @@ def request_ratings(requests: DataFrame, communities: DataFrame) -> DataFrame:
 
 def rating_matrix(interactions: DataFrame, requests: DataFrame | None = None) -> RatingMatrix:
     """Encode interactions, and the favourites of any requests. Ids follow name order, so they never collide."""
-    ratings = materialize(
-        as_authors(interactions).select(*USER, "subreddit", F.col("n_comments").cast("float").alias("rating"))
-    )
+    count = F.col("n_comments").cast("float").alias("rating")
+    ratings = as_authors(materialize(interactions)).select(*USER, "subreddit", count)
     items = _dictionary(ratings, ["subreddit"], "item_id")
     if requests is not None:
         ratings = ratings.unionByName(request_ratings(requests, items))

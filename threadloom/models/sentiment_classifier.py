@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.text import tokens
 from threadloom.operators.comments import latest_fetch
+from threadloom.operators.partitioning import join_skewed
 from threadloom.operators.sentiment_service import LABELS, logged_sentiment
-from threadloom.sources.scratch import snapshot
+from threadloom.sources.scratch import materialize, snapshot
 
 # One in this many labelled comments is held out for testing.
 TEST_EVERY = 5
@@ -22,28 +23,21 @@ MAX_FEATURES = 2**18
 _NO_WORD = ""
 
 
-def labelled_comments(comments: DataFrame, calls: DataFrame) -> DataFrame:
-    """Every current comment with its ``service_label`` and its ``split``: train, test or unlabelled."""
-    labels = (
-        logged_sentiment(calls)
-        .where(F.col("error").isNull())
-        .select(F.col("comment_id").alias("id"), "call_id", F.col("label").alias("service_label"))
-    )
-    split = (
-        F.when(F.col("call_id").isNull(), "unlabelled")
-        .when(F.col("call_id") % TEST_EVERY == 0, "test")
-        .otherwise("train")
-    )
-    return latest_fetch(comments).join(labels, "id", "left").select("id", split.alias("split"), "service_label", "body")
+def service_labels(calls: DataFrame) -> DataFrame:
+    """The ``service_label`` of each comment ``id`` that has one, and its ``split``: train or test."""
+    split = F.when(F.col("call_id") % TEST_EVERY == 0, "test").otherwise("train")
+    usable = logged_sentiment(calls).where(F.col("error").isNull())
+    return materialize(usable.select("comment_id", split, "label").toDF("id", "split", "service_label"))
 
 
-def train(labelled: DataFrame, max_iterations: int = 20) -> PipelineModel:
+def train(comments: DataFrame, labels: DataFrame, max_iterations: int = 20) -> PipelineModel:
     """Fit a sparse logistic regression on the words of the ``train`` split alone.
 
     With nothing to learn from, the model calls every text neutral.
     """
+    labelled = latest_fetch(join_skewed(comments, labels.where(F.col("split") == "train"), ["id"]))
     label = F.array_position(F.lit(list(LABELS)), F.col("service_label")) - 1
-    rows = labelled.where(F.col("split") == "train").select(_words().alias("words"), label.cast("double").alias("label"))
+    rows = labelled.select(_words().alias("words"), label.cast("double").alias("label"))
     examples = snapshot(rows, n=F.count("*"))
     n = examples.totals["n"]
     if not n:
@@ -59,10 +53,16 @@ def train(labelled: DataFrame, max_iterations: int = 20) -> PipelineModel:
 
 
 def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:
-    """Add the ``predicted_label`` of each ``body``."""
+    """The ``(id, predicted_label)`` of every current comment. Bodies are classified where they are read."""
     predicted = F.lit(list(LABELS))[F.col("prediction").cast("int")]
-    scored = model.transform(comments.withColumn("words", _words()))
-    return scored.select(*comments.columns, predicted.alias("predicted_label"))
+    scored = model.transform(comments.select("id", "retrieved_on", _words().alias("words")))
+    return latest_fetch(scored.select("id", "retrieved_on", predicted.alias("predicted_label"))).drop("retrieved_on")
+
+
+def beside_labels(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Predictions with the service's label and the split, which is ``unlabelled`` without one."""
+    joined = predictions.join(labels, "id", "left").fillna({"split": "unlabelled"})
+    return joined.select("id", "split", "service_label", "predicted_label")
 
 
 def _words() -> Column:

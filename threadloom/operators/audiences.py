@@ -1,19 +1,18 @@
 """Comparing communities by their audiences: the sets of authors who comment in them."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadloom.functions.evaluation import computed_once
 from threadloom.functions.names import is_live
-from threadloom.functions.numbers import sort_score
+from threadloom.functions.numbers import or_zero, sort_score
+from threadloom.operators.cooccurrence import count_shared
 from threadloom.operators.partitioning import join_skewed
 from threadloom.operators.ranking import top_per_group
 from threadloom.sources.scratch import materialize, snapshot
 
-# An author's communities are multiplied in slices of about this many.
-SLICE_SIZE = 256
-_PRODUCTS_PER_TASK = 50_000_000
+# An author in more communities than this, such as a bot, is a roamer.
+ROAMER_COMMUNITIES = 256
 
 # An audience is sampled down to this many authors, of whom this many look for partners.
 SKETCH_SIZE = 1024
@@ -21,15 +20,25 @@ PROBES = 128
 
 
 def similar_communities(interactions: DataFrame, k: int = 10) -> DataFrame:
-    """For each community, the ``k`` others with the greatest ``cosine`` between their audiences. Exact."""
-    members = materialize(interactions.select("author", "subreddit"))
-    sizes = materialize(members.groupBy("subreddit").count())
-    shared = shared_authors(members).join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-    both_ways = F.array(*(F.struct(F.col(x).alias("subreddit"), F.col(y).alias("similar_subreddit")) for x, y in ("ab", "ba")))
-    cosine = F.col("n_shared") / F.sqrt(F.col("size_a").cast("double") * F.col("size_b"))
-    scored = shared.select(F.inline(both_ways), "n_shared", cosine.alias("cosine"))
-    best = top_per_group(scored, ["subreddit"], [sort_score("cosine").desc(), "similar_subreddit"], k)
-    return best.select("subreddit", "place", "similar_subreddit", "n_shared", "cosine")
+    """For each community, the ``k`` others with the greatest ``cosine`` between their audiences.
+
+    The result is exact. Ordinary authors are in a bounded number of communities, so counting what
+    they share is linear in the input. Roamers would link every community to every other; they are
+    counted afterwards, and only for the pairs that they could still lift into a top ``k``.
+    """
+    interactions = materialize(interactions)
+    reach = interactions.groupBy("author").agg((F.count("*") > ROAMER_COMMUNITIES).alias("roams"))
+    members = materialize(join_skewed(interactions, reach, ["author"]).select("author", "subreddit", "roams"))
+    sizes = snapshot(
+        members.groupBy("subreddit").agg(F.count("*").alias("size"), F.count_if("roams").alias("roamers")),
+        roamers=F.sum("roamers"),
+    )
+    ordinary = count_shared(members.where(~F.col("roams")), ["author"], "subreddit")
+    shared = ordinary.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "n_shared")
+    if sizes.totals["roamers"]:
+        shared = _add_roamers(materialize(shared), members.where("roams").drop("roams"), sizes.rows, k)
+    best = _most_alike(shared, sizes.rows, k).select("a", "place", "b", "n_shared", "cosine")
+    return best.withColumnsRenamed({"a": "subreddit", "b": "similar_subreddit"})
 
 
 def overlapping_communities(comments: DataFrame, min_overlap: float = 0.15, margin: float = 0.05) -> DataFrame:
@@ -43,47 +52,65 @@ def overlapping_communities(comments: DataFrame, min_overlap: float = 0.15, marg
     live = comments.where(is_live("author") & F.col("subreddit").isNotNull())
     members = live.select("subreddit", F.xxhash64("author").alias("author")).distinct()
     sample = materialize(top_per_group(members, ["subreddit"], ["author"], SKETCH_SIZE))
-    sketches = materialize(sample.groupBy("subreddit").agg(F.collect_list("author").alias("sketch"), F.count("*").alias("size")))
+    sketches = materialize(
+        sample.groupBy("subreddit").agg(F.collect_list("author").alias("sketch"), F.count("*").alias("size"))
+    )
+    met = count_shared(materialize(_probes(sample, min_overlap)), ["author"], "subreddit")
 
-    sizes, cutoff = sketches.select("subreddit", "size"), min_overlap - margin
+    cutoff = min_overlap - margin
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     # A true pair is expected to share at least three times as many probes as are asked for here.
     enough = F.col("n_shared") >= F.floor(min_overlap / 6 * F.least(larger, F.lit(PROBES)))
-    candidates = (
-        shared_authors(materialize(_probes(sample, min_overlap)))
-        .join(sizes.toDF("a", "size_a"), "a")
-        .join(sizes.toDF("b", "size_b"), "b")
-        .where(enough & (smaller >= cutoff * larger))
+    candidates = _with_both_sides(met, sketches.drop("sketch")).where(enough & (smaller >= cutoff * larger))
+    estimates = _with_both_sides(candidates, sketches.drop("size")).select(
+        "a", "b", computed_once(_jaccard(F.col("sketch_a"), F.col("sketch_b")))
     )
-    for side in "ab":
-        candidates = candidates.join(sketches.select("subreddit", "sketch").toDF(side, f"sketch_{side}"), side)
-    estimates = candidates.select("a", "b", F.explode(F.array(_jaccard(F.col("sketch_a"), F.col("sketch_b")))))
     return estimates.toDF("subreddit_a", "subreddit_b", "approx_overlap").where(F.col("approx_overlap") >= cutoff)
 
 
-def shared_authors(members: DataFrame) -> DataFrame:
-    """The ``n_shared`` of communities ``a < b`` that share any, from distinct ``(author, subreddit)`` rows.
+def _with_both_sides(pairs: DataFrame, communities: DataFrame) -> DataFrame:
+    """Add the columns of communities ``a`` and ``b``, with ``_a`` and ``_b`` appended to their names."""
+    for side in "ab":
+        names = [side if name == "subreddit" else f"{name}_{side}" for name in communities.columns]
+        pairs = pairs.join(communities.toDF(*names), side)
+    return pairs
 
-    This is the sparse membership matrix times itself, computed in tiles. An author's communities are
-    cut into slices, and each tile of two slices is a bounded piece of work that any task can take,
-    so an account that is everywhere is shared by the whole cluster. Tasks add up their tiles before
-    anything is shuffled.
-    """
-    reach = members.groupBy("author").agg(F.ceil(F.count("*") / SLICE_SIZE).alias("n_slices"))
-    sliced = (
-        join_skewed(members, reach, ["author"])
-        .groupBy("author", "n_slices", F.pmod(F.xxhash64("subreddit"), "n_slices").alias("slice"))
-        .agg(F.collect_list("subreddit").alias("names"))
-    )
-    slices = snapshot(sliced, products=F.sum(F.pow(F.size("names"), 2) * F.col("n_slices")))
-    tasks = max(
-        members.sparkSession.sparkContext.defaultParallelism,
-        math.ceil((slices.totals["products"] or 0) / _PRODUCTS_PER_TASK),
+
+def _cosine(n_shared: Column) -> Column:
+    return n_shared / F.sqrt(F.col("size_a").cast("double") * F.col("size_b"))
+
+
+def _most_alike(shared: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    scored = _with_both_sides(shared, sizes).withColumn("cosine", _cosine(F.col("n_shared")))
+    return top_per_group(scored, ["a"], [sort_score("cosine").desc(), "b"], k)
+
+
+def _add_roamers(shared: DataFrame, roamers: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """Complete the counts of all pairs that can reach the ``k``-th cosine that ``a`` has without roamers."""
+    bars = _most_alike(shared, sizes, k).where(F.col("place") == k)
+    bars = bars.select(F.col("a").alias("subreddit"), (F.col("cosine") - 2e-6).alias("bar"))
+    sizes = materialize(sizes.join(bars, "subreddit", "left").withColumn("bar", F.greatest("bar", F.lit(0.0))))
+
+    at_most = _cosine(F.col("n_shared") + F.least("roamers_a", "roamers_b"))
+    contenders = _with_both_sides(shared, sizes).where(at_most >= F.col("bar_a"))
+    contenders = materialize(contenders.select("a", "b", "n_shared"))
+    in_both = contenders.join(roamers.toDF("author", "a"), "a").join(roamers.toDF("author", "b"), ["author", "b"])
+
+    # Roamers alone give a cosine of at most the root of the product of their shares of both audiences.
+    # So communities are put in tiers by that share, and each looks only in the tiers that can suffice.
+    share = F.col("roamers") / F.col("size")
+    tier = F.floor(-F.log2(share))
+    last_tier = F.least(F.floor(-F.log2(F.pow("bar", 2) / share)), F.lit(sizes.agg(F.max(tier)).first()[0]))
+    visits = roamers.join(sizes, "subreddit")
+    seeking = visits.where(last_tier >= 0).withColumn("tier", F.explode(F.sequence(F.lit(0), last_tier)))
+    newcomers = count_shared(seeking, ["author", "tier"], "subreddit", visits.withColumn("tier", tier))
+
+    by_roamers = in_both.groupBy("a", "b").count().union(newcomers)
+    return (
+        contenders.unionByName(by_roamers, allowMissingColumns=True)
+        .groupBy("a", "b")
+        .agg((or_zero(F.max("n_shared")) + or_zero(F.max("count"))).alias("n_shared"))
     )
-    rows, columns = (slices.rows.drop("n_slices").toDF("author", side, f"{side}_names") for side in ("row", "column"))
-    tiles = rows.join(columns, "author").repartition(tasks, "author", "row", "column")
-    cells = tiles.withColumn("a", F.explode("row_names")).withColumn("b", F.explode("column_names"))
-    return cells.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("n_shared"))
 
 
 def _probes(sample: DataFrame, min_overlap: float) -> DataFrame:

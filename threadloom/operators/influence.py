@@ -15,7 +15,7 @@ from threadloom.operators.partitioning import join_skewed
 from threadloom.operators.ranking import numbered, top_per_group
 from threadloom.operators.replies import live_edges, tally_replies
 from threadloom.operators.terms import mentions, with_terms
-from threadloom.sources.scratch import snapshot
+from threadloom.sources.scratch import materialize, snapshot
 
 # A community of a full archive is ranked if it has more reply pairs than this.
 ACTIVE_COMMUNITY_PAIRS = 1000
@@ -24,22 +24,23 @@ TOP_AUTHORS = 20
 
 def rank_authors(tally: DataFrame, by: Sequence[str] = (), weight: str = "n_replies", **options) -> DataFrame:
     """The ``(*by, author, pagerank)`` of every live author in a reply tally, one graph per ``by`` value."""
-    return pagerank(live_edges(tally), by=by, weight=weight, **options).withColumnRenamed("id", "author")
+    return _rank(materialize(live_edges(tally).select(*by, "src", "dst", weight)), by, weight, options)
 
 
-def in_active_communities(tally: DataFrame, threshold: float | None = None) -> DataFrame:
-    """The part of a tally in communities with more than ``threshold`` pairs, whoever wrote them."""
-    stored = snapshot(tally, pairs=F.sum("n_replies"))
+def active_communities(pair_counts: DataFrame, threshold: float | None = None) -> DataFrame:
+    """The named communities whose ``n_pairs``, whoever wrote them, is above ``threshold``."""
+    sizes = snapshot(pair_counts, pairs=F.sum("n_pairs"))
     if threshold is None:
-        threshold = scaled_threshold(ACTIVE_COMMUNITY_PAIRS, stored.totals["pairs"] or 0)
-    sizes = stored.rows.groupBy("subreddit").agg(F.sum("n_replies").alias("n_pairs"))
-    return join_skewed(stored.rows, sizes.where(F.col("n_pairs") > threshold), ["subreddit"], "left_semi")
+        threshold = scaled_threshold(ACTIVE_COMMUNITY_PAIRS, sizes.totals["pairs"] or 0)
+    return sizes.rows.where(F.col("subreddit").isNotNull() & (F.col("n_pairs") > threshold))
 
 
 def rank_communities(tally: DataFrame, threshold: float | None = None, **options) -> DataFrame:
     """Rank the authors of every active community, all communities in one job."""
-    edges = tally.select("subreddit", "src", "dst", "n_replies")
-    return rank_authors(in_active_communities(edges, threshold), ["subreddit"], **options)
+    tally = materialize(tally.select("subreddit", "src", "dst", "n_replies"))
+    active = active_communities(tally.groupBy("subreddit").agg(F.sum("n_replies").alias("n_pairs")), threshold)
+    edges = join_skewed(live_edges(tally), active, ["subreddit"], "left_semi")
+    return _rank(edges, ["subreddit"], "n_replies", options)
 
 
 def rank_community(comments: DataFrame, community: str, **options) -> DataFrame:
@@ -83,3 +84,7 @@ def reception_by_decile(ranks: DataFrame, comments: DataFrame) -> DataFrame:
             F.sum("n_gilded").alias("n_gilded"),
         )
     )
+
+
+def _rank(edges: DataFrame, by: Sequence[str], weight: str, options: dict) -> DataFrame:
+    return pagerank(edges, by=by, weight=weight, **options).withColumnRenamed("id", "author")

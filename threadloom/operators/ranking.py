@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadloom.sources.scratch import materialize
+from threadloom.sources.scratch import snapshot
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -36,9 +36,10 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], alias: str) -> Data
     ranges before it. Only those sizes, one per task, are collected.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ranges.withColumn(alias, F.monotonically_increasing_id()))
     range_no = F.shiftright(alias, _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    stored = snapshot(ranges.withColumn(alias, F.monotonically_increasing_id()), last_range=F.max(range_no))
+    last_range = stored.totals["last_range"] or 0
+    sizes = dict(stored.rows.groupBy(range_no).count().collect()) if last_range else {}
+    starts = accumulate((sizes.get(number, 0) for number in range(last_range)), initial=1)
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_no]
-    return stored.withColumn(alias, start + F.col(alias).bitwiseAND(2**_ROW_BITS - 1))
+    return stored.rows.withColumn(alias, start + F.col(alias).bitwiseAND(2**_ROW_BITS - 1))

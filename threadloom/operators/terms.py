@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.functions.evaluation import computed_once
 from threadloom.functions.text import tokens
 
 # A vocabulary of up to this many terms travels with the tasks, as a set.
@@ -26,8 +27,7 @@ def with_terms(comments: DataFrame, vocabulary: DataFrame | None = None) -> Data
         words = [row.term for row in vocabulary.select("term").limit(SMALL_VOCABULARY + 1).collect()]
         if len(words) <= SMALL_VOCABULARY:
             terms = F.filter(terms, lambda token: token.isin(words))
-    # Filters cannot be pushed through a generator, so each body is tokenised once however it is used.
-    tokenised = comments.withColumn("terms", F.explode(F.array(tokens("body")))).drop("body")
+    tokenised = comments.withColumn("terms", computed_once(tokens("body"))).drop("body")
     return tokenised.withColumns({"doc_length": F.size("terms"), "terms": terms})
 
 

@@ -75,10 +75,14 @@ def subtree_sizes(comments: DataFrame) -> DataFrame:
         # Every step retires the shallowest senders, unless only circles are left.
         if n_senders in (0, n_before):
             break
-        gains = senders.groupBy(F.col("ancestor").alias("id")).agg(
-            F.sum("size").alias("gain"), (F.max("height") + 2**step).alias("reach")
+        sent = senders.select(
+            F.col("ancestor").alias("id"),
+            F.col("size").alias("gain"),
+            (F.col("height") + 2**step).alias("reach"),
+            F.lit(int(step == 0)).alias("direct"),
         )
-        received.append(gains.withColumn("direct", F.col("gain") if step == 0 else F.lit(0)))
+        received.append(sent)
+        gains = sent.groupBy("id").agg(F.sum("gain").alias("gain"), F.max("reach").alias("reach"))
         onward = senders.select(F.col("id").alias("ancestor"), F.col("ancestor").alias("next_ancestor"))
         doubled = senders.join(onward, "ancestor").join(gains, "id", "left").select(
             "id",
@@ -98,14 +102,11 @@ def subtree_sizes(comments: DataFrame) -> DataFrame:
 def _forest(comments: DataFrame) -> DataFrame:
     """Each ``id`` with the id of its ``parent`` comment, null if that is not in the table."""
     parent_id = F.col("parent_id")
-    claims = latest_fetch(comments).select(
-        "id",
-        F.when(parent_id.startswith(COMMENT_PREFIX), F.substr(parent_id, F.lit(len(COMMENT_PREFIX) + 1))).alias(
-            "claimed"
-        ),
-        F.coalesce(~parent_id.startswith(THREAD_PREFIX), F.lit(True)).alias("outside_thread"),
+    claimed = F.when(parent_id.startswith(COMMENT_PREFIX), F.substr(parent_id, F.lit(len(COMMENT_PREFIX) + 1)))
+    outside_thread = F.coalesce(~parent_id.startswith(THREAD_PREFIX), F.lit(True))
+    claims = materialize(
+        latest_fetch(comments).select("id", claimed.alias("claimed"), outside_thread.alias("outside_thread"))
     )
-    claims = materialize(claims)
     # Top-level comments skip the join, where they would all share the null key.
     is_reply = F.col("claimed").isNotNull()
     present = claims.select(F.col("id").alias("claimed"), F.col("id").alias("parent"))

@@ -286,6 +286,33 @@ FROM (SELECT vertex_id, unnest(['out', 'in', 'either']) AS direction FROM everyo
 LEFT JOIN lists USING (vertex_id, direction)"""
 
 
+def neighbor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's neighbours in pages of 100, so that no row grows with the size of a hub."""
+    pages = neighbors.neighbor_pages(_named_graph(spark, data_dir), page_size=100, defaults=_UNDECLARED)
+    return with_stored_names(
+        pages.select(
+            "id",
+            "direction",
+            "page",
+            F.col("entries.neighbor.id").alias("neighbor_ids"),
+            F.col("entries.neighbor.name").alias("neighbor_names"),
+            F.col("entries.n_edges").alias("edge_counts"),
+        )
+    )
+
+
+NEIGHBOR_PAGES_SQL = f"""
+WITH {_GRAPH_SQL}, {_ADJACENT_SQL},
+entries AS (
+    SELECT vertex_id, direction, id, name, count(*) AS n,
+           (row_number() OVER (PARTITION BY vertex_id, direction ORDER BY id) + 99) // 100 AS page
+    FROM adjacent GROUP BY 1, 2, 3, 4
+)
+SELECT vertex_id, direction, page, list(id ORDER BY id) AS neighbor_ids, list(name ORDER BY id) AS neighbor_names,
+       list(n ORDER BY id) AS edge_counts
+FROM entries GROUP BY 1, 2, 3"""
+
+
 def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's contacts with accounts that have more points: how many, their sum and their best."""
     source, target = F.col("src.points"), F.col("dst.points")

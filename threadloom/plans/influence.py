@@ -20,6 +20,17 @@ row_number() OVER (PARTITION BY graph ORDER BY {sql.sort_score('pagerank')} DESC
 author, pagerank FROM ranks QUALIFY place <= 20"""
 
 
+def active_reply_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The communities with enough reply pairs to get a ranking of their own."""
+    return influence.active_communities(pairs_per_community(dataset.comments(spark, data_dir)))
+
+
+ACTIVE_REPLY_COMMUNITIES_SQL = f"""
+WITH {sql.PAIRS}
+SELECT subreddit, count(*) AS n_pairs FROM pairs WHERE subreddit IS NOT NULL
+GROUP BY 1 HAVING n_pairs > least(1000, (SELECT count(*) FROM pairs) / 1000)"""
+
+
 def community_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the authors of every active community separately, and save each community's ranking."""
     work = scratch_path(spark, "community-ranks")

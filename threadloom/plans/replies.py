@@ -47,6 +47,18 @@ SELECT subreddit, src AS src_author, dst AS dst_author, count(*) AS n_replies,
 FROM live_pairs WHERE subreddit IS NOT NULL GROUP BY 1, 2, 3"""
 
 
+def author_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply graph on the ids of ``author_ids``, for tools that need integer vertices."""
+    edges = replies.author_graph(dataset.comments(spark, data_dir)).edges
+    return dataset.with_stored_names(edges.select("subreddit", "src", "dst", "n_replies"))
+
+
+AUTHOR_GRAPH_EDGES_SQL = f"""
+WITH {sql.PAIRS}, ids AS MATERIALIZED ({AUTHOR_IDS_SQL})
+SELECT subreddit, s.author_id AS src_id, t.author_id AS tgt_id, count(*) AS n_replies
+FROM pairs JOIN ids s ON s.author = src JOIN ids t ON t.author = dst GROUP BY 1, 2, 3"""
+
+
 def author_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate circles of conversation inside every community."""
     return cohesion.conversation_circles(_community_edges(spark, data_dir))

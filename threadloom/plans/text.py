@@ -75,6 +75,16 @@ SELECT search_id,
 FROM matches QUALIFY place <= 10"""
 
 
+def indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of ``search_comments`` from a stored index, reading only the searched terms."""
+    index = scratch_path(spark, "index")
+    search_index.build_index(dataset.comments(spark, data_dir), index)
+    return search_index.search_index(_searches(spark, data_dir), index)
+
+
+INDEXED_SEARCH_SQL = SEARCH_COMMENTS_SQL
+
+
 def search_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of each saved search that earned the most upvotes or awards."""
     return search.search_popular(dataset.comment_texts(spark, data_dir), _searches(spark, data_dir))
@@ -107,6 +117,21 @@ FROM (SELECT term, unnest((SELECT months FROM span))::DATE AS month_start FROM t
 LEFT JOIN counts USING (term, month_start) LEFT JOIN totals USING (month_start)"""
 
 
+def weekly_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions of each watched term week by week, fine enough to tie a spike to a news story."""
+    return trends.term_trend(dataset.comment_texts(spark, data_dir), dataset.vocabulary(spark, data_dir), "week")
+
+
+WEEKLY_TERM_TREND_SQL = f"""
+WITH {_MONTHS_SQL},
+weeks AS (SELECT date_trunc('week', utc_date)::DATE AS period_start, count(*) AS total FROM documents GROUP BY 1),
+weekly AS (SELECT term, date_trunc('week', utc_date)::DATE AS period_start, count(*) AS n FROM mentions GROUP BY 1, 2),
+span AS (SELECT generate_series(min(period_start), max(period_start), INTERVAL 7 DAY) AS starts FROM weeks)
+SELECT term, period_start, coalesce(n, 0) AS n_comments, coalesce(total, 0) AS n_total, n_comments / total AS share
+FROM (SELECT term, unnest((SELECT starts FROM span))::DATE AS period_start FROM terms)
+LEFT JOIN weekly USING (term, period_start) LEFT JOIN weeks USING (period_start)"""
+
+
 def term_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which talk about a watched term suddenly jumped."""
     return _by_month(trends.spikes(_monthly_trend(spark, data_dir)))
@@ -216,10 +241,11 @@ FROM marks"""
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the comments that the service labelled, save the model and label the whole corpus."""
-    labelled = sentiment_classifier.labelled_comments(dataset.comments(spark, data_dir), _calls(spark, data_dir))
-    model = sentiment_classifier.train(labelled)
+    comments = dataset.comment_texts(spark, data_dir)
+    labels = sentiment_classifier.service_labels(_calls(spark, data_dir))
+    model = sentiment_classifier.train(comments, labels)
     model.save(scratch_path(spark, "classifier"))
-    return sentiment_classifier.predict(model, labelled).drop("body")
+    return sentiment_classifier.beside_labels(sentiment_classifier.predict(model, comments), labels)
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""The declared shapes of a comment."""
+"""The declared shapes of comments and of recommendation requests."""
 
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 # Every known field. ``created_utc`` and ``edited`` stay text because archives mix quoted numbers,
 # bare numbers and booleans in them; ``functions.times`` turns them into instants.
@@ -38,3 +38,5 @@ _NOT_KEYED = {"author_flair_css_class", "author_flair_text", "edited", "likes",
 KEYED_COMMENT = StructType(
     [COMMENT[name] for name in ["id", *sorted(set(COMMENT.names) - _NOT_KEYED - {"id"})]]
 )
+
+REQUEST = StructType([StructField("request_id", LongType()), StructField("favourites", ArrayType(StringType()))])

@@ -1,7 +1,9 @@
 """Folder operations on any file system that Spark can reach."""
 
+import json
 import time
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -31,10 +33,26 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless it exists."""
+def write_json(spark: SparkSession, path: str, values: dict[str, Any]) -> None:
+    """Store a few settings in a new file, which appears complete or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, draft_path = locate(spark, draft)
+    stream = file_system.create(draft_path, False)
+    try:
+        stream.write(bytearray(json.dumps(values).encode()))
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The settings that ``write_json`` stored."""
     file_system, hadoop_path = locate(spark, path)
-    file_system.createNewFile(hadoop_path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -23,8 +23,6 @@ from threadloom.sources.buckets import BUCKET, bucket_of, default_bucket_count,
 # A read never has to combine more batches than this.
 COMPACT_EVERY = 64
 
-_BUCKET_COUNT_MARKER = "_buckets-"
-
 # Reduces rows, which carry their ``batch`` number, to one per key.
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -95,6 +93,10 @@ class KeyedTable:
             stored = stored.join(stored.where(condition).select(*self.key), list(self.key), "left_semi")
         return self._current(stored, n_batches).where(condition)
 
+    @property
+    def _layout_path(self) -> str:
+        return f"{self.path}/layout.json"
+
     @property
     def _changes(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/changes")
@@ -119,12 +121,12 @@ class KeyedTable:
 
     def _store(self, target: BatchTable, batch: int, rows: DataFrame) -> None:
         buckets = self._bucket_count()
-        files.touch(self.spark, f"{self.path}/{_BUCKET_COUNT_MARKER}{buckets}")
+        if not files.exists(self.spark, self._layout_path):
+            files.write_json(self.spark, self._layout_path, {"buckets": buckets})
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         target.write(batch, in_buckets(typed, self.key, buckets), [BUCKET])
 
     def _bucket_count(self) -> int:
-        for name in files.children(self.spark, self.path):
-            if name.startswith(_BUCKET_COUNT_MARKER):
-                return int(name.removeprefix(_BUCKET_COUNT_MARKER))
+        if files.exists(self.spark, self._layout_path):
+            return files.read_json(self.spark, self._layout_path)["buckets"]
         return self.buckets or default_bucket_count(self.spark)

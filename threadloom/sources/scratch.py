@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,6 +20,7 @@ from threadloom.sources import files
 # Every path that ``scratch_path`` handed out in this process. Nothing else is ever removed.
 _own_paths: set[str] = set()
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_stored_frames: WeakSet[DataFrame] = WeakSet()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -84,9 +86,11 @@ def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
     if totals:
         rows = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return Snapshot(spark.read.schema(rows.schema).parquet(path), observation.get if totals else {}, path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_frames.add(stored)
+    return Snapshot(stored, observation.get if totals else {}, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and return them without their lineage."""
-    return snapshot(rows).rows
+    """Compute ``rows`` now, unless that has been done, and return them without their lineage."""
+    return rows if rows in _stored_frames else snapshot(rows).rows

@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadloom.sources import files
 
@@ -51,17 +50,6 @@ def reuse_or_write(spark: SparkSession, path: str, build: Callable[[], DataFrame
     return write_table(build(), path, replace=True)
 
 
-def write_settings(spark: SparkSession, values: Mapping[str, Any], path: str) -> None:
-    """Store a few named values as a table of one row."""
-    row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
-    write_table(row, path)
-
-
-def read_settings(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The values that ``write_settings`` stored."""
-    return spark.read.parquet(path).first().asDict()
-
-
 def run_sql(
     spark: SparkSession,
     statement: str,

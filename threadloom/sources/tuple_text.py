@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadloom.functions.evaluation import computed_once
 from threadloom.operators.partitioning import clustered
 
 _QUOTED = r"""u?("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
@@ -21,7 +22,7 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     line = F.col("value")
     fields = F.from_json(F.regexp_replace(line, _INTERACTION, "[$1,$2,$3]"), "array<string>")
     lines = spark.read.text(path, lineSep="\n").where(line != "")
-    parsed = lines.withColumn("fields", F.explode(F.array(fields)))
+    parsed = lines.withColumn("fields", computed_once(fields))
     checked = F.when(line.startswith("(") & (F.size("fields") == 3), F.col("fields")).otherwise(
         F.raise_error(F.concat(F.lit("not an interaction line: "), line))
     )

@@ -10,6 +10,7 @@ from threadloom.functions.names import is_live
 from threadloom.functions.times import created_in
 from threadloom.operators.records import text_fields
 from threadloom.operators.terms import mentions, with_terms
+from threadloom.session import configured
 from threadloom.sources.keyed import KeyedTable
 from threadloom.streaming.job import StreamingJob
 
@@ -74,7 +75,9 @@ def _apply(counts: KeyedTable, increments: DataFrame, batch: int) -> None:
         # The counts are stored already, but Spark saves a batch's state only if its rows are read.
         increments.write.format("noop").mode("append").save()
     else:
-        counts.upsert(increments, batch)
+        # Spark turns adaptive execution off for stateful streams. This write has no state and needs it.
+        with configured(increments.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            counts.upsert(increments, batch)
 
 
 def _add_interactions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
