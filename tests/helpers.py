@@ -2,6 +2,7 @@
 
 import json
 import math
+from unittest import mock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadloom.schema import COMMENT
+from threadloom.sources.batches import BatchTable
 
 LINES = "line_id bigint, file_name string, line_text string"
 
@@ -75,6 +77,18 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def crash_before_writing(table_name: str):
+    """A block in which storing a batch of the named table fails."""
+    write = BatchTable.write
+
+    def write_or_crash(batches, *arguments):
+        if table_name in batches.path.split("/"):
+            raise OSError("crash made up for the test")
+        write(batches, *arguments)
+
+    return mock.patch.object(BatchTable, "write", write_or_crash)
+
+
 def _order(row):
     return repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)]
 

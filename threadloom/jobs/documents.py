@@ -10,10 +10,12 @@ from pyspark.sql.types import LongType
 from threadloom.operators import records
 from threadloom.operators.partitioning import cached
 from threadloom.operators.ranking import first_per_key
+from threadloom.schema import text_fields
 from threadloom.sources import bulk
 from threadloom.sources.archives import archive_names, listed_archives
 from threadloom.sources.batches import BATCH, BatchTable
 from threadloom.sources.keyed import KeyedTable
+from threadloom.sources.scratch import snapshot
 from threadloom.sources.tables import claim, write_table
 
 log = logging.getLogger(__name__)
@@ -21,8 +23,8 @@ log = logging.getLogger(__name__)
 # Gives the ``(file_name, line_id, line_text)`` of the named archives, as ``read_archives`` does.
 OpenArchives = Callable[[Sequence[str]], DataFrame]
 
-_DOCUMENT = records.text_fields("doc_id", "file_name", "source_line")
-_PROGRESS = records.text_fields("file_name").add("n_lines", LongType()).add("n_records", LongType())
+_DOCUMENT = text_fields("doc_id", "file_name", "source_line")
+_PROGRESS = text_fields("file_name").add("n_lines", LongType()).add("n_records", LongType())
 
 
 def archives_in(lines: DataFrame) -> OpenArchives:
@@ -74,17 +76,22 @@ def load_documents(
     store, progress = open_documents(spark, store_path), _progress(spark, store_path)
     listed = listed_archives(manifest)
     pending = archive_names(listed.join(load_progress(spark, store_path), "file_name", "left_anti"))[::-1]
-    batches = []
-    for start in range(0, len(pending), archives_per_step)[:max_steps]:
+    loaded = []
+    for start in range(0, len(pending), archives_per_step):
+        if len(loaded) == max_steps:
+            break
         names, batch = pending[start : start + archives_per_step], store.next_batch()
         with cached(records.parse_ids(open_archives(names))) as parsed:
+            counts = snapshot(records.line_counts(parsed), n_records=F.sum("n_records"))
+            if counts.totals["n_records"] is None:
+                continue
             placed = records.accepted(parsed).join(listed, "file_name")
             documents = placed.withColumnsRenamed({"id": "doc_id", "line_text": "source_line"})
             store.upsert(first_per_key(documents, ["doc_id"], ["placement", F.desc("line_id")]), batch)
-            progress.write(batch, records.line_counts(parsed))
-        batches.append(batch)
-        log.info("loaded archives %s to %s", names[0], names[-1])
-    return progress.read(_PROGRESS, batches).agg(F.sum("n_records")).first()[0] or 0
+        progress.write(batch, counts.rows)
+        loaded.append(counts.totals["n_records"])
+        log.info("loaded %d records from archives %s to %s", loaded[-1], names[0], names[-1])
+    return sum(loaded)
 
 
 def _progress(spark: SparkSession, store_path: str) -> BatchTable:

@@ -6,11 +6,12 @@ from threadloom.graph.pagerank import ITERATIONS, RESET_PROBABILITY
 from threadloom.operators import influence, records
 from threadloom.operators.partitioning import cached, clustered
 from threadloom.operators.replies import community_edges, reply_pairs, tally_pairs
+from threadloom.schema import text_fields
 from threadloom.sources import files
 from threadloom.sources.tables import claim, reuse_or_write, write_table
 from threadloom.sources.tuple_text import write_ranks
 
-_GRAPH_FIELDS = records.text_fields("id", "name", "parent_id", "subreddit", "author")
+_GRAPH_FIELDS = text_fields("id", "name", "parent_id", "subreddit", "author")
 
 
 def rank_communities(

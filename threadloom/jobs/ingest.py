@@ -1,13 +1,12 @@
 """Loading raw archives into Parquet tables. Refused lines go to a quarantine table, with a reason."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadloom.functions.times import created_in
 from threadloom.graph.property_graph import Graph
 from threadloom.operators import records
 from threadloom.operators.partitioning import cached, clustered
-from threadloom.operators.submissions import object_lines
+from threadloom.operators.submissions import USUAL_FIELDS, object_lines
 from threadloom.schema import COMMENT
 from threadloom.sources.archives import read_archives, read_lines, write_lines
 from threadloom.sources.edge_list import parse_edge_list
@@ -36,7 +35,7 @@ def convert_submissions(spark: SparkSession, source: str, table_path: str, repla
     # Inference sees only the valid lines, so that a cut or glued line cannot add to the schema.
     valid = scratch_path(spark, "objects")
     write_lines(object_lines(lines), valid)
-    return write_table(read_inferred(spark, valid), table_path)
+    return write_table(read_inferred(spark, valid, USUAL_FIELDS), table_path)
 
 
 def quarantine_refused(lines: DataFrame, quarantine_path: str, replace: bool = False) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql.types import IntegerType
 
 from threadloom.operators import search
 from threadloom.operators.comments import latest_fetch
-from threadloom.operators.records import text_fields
 from threadloom.operators.terms import SMALL_VOCABULARY, watched_terms, with_terms
+from threadloom.schema import text_fields
 from threadloom.sources import files
 from threadloom.sources.buckets import BUCKET, bucket_of, default_bucket_count, in_buckets
 from threadloom.sources.tables import claim, write_table

@@ -59,7 +59,9 @@ def holdout_split(
         .groupBy("author", "subreddit")
         .agg(F.count("*").alias("n_comments"), F.max(F.struct("retrieved_on", "id")).alias("latest"))
     )
-    latest = interactions.groupBy("author").agg(F.max_by("subreddit", "latest").alias("subreddit"), F.count("*").alias("n"))
+    latest = interactions.groupBy("author").agg(
+        F.max_by("subreddit", "latest").alias("subreddit"), F.count("*").alias("n")
+    )
     hidden = materialize(latest.where(F.col("n") >= min_communities).drop("n"))
     return materialize(interactions.drop("latest").join(hidden, ["author", "subreddit"], "left_anti")), hidden
 

@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from threadloom.functions.json_text import as_written, with_json_object
-from threadloom.schema import KEYED_COMMENT
+from threadloom.schema import KEYED_COMMENT, text_fields
 
 # Keys that a record must have, with the reason given when one is absent or null.
 NEEDS_ID = {"id": "no_id"}
@@ -16,11 +16,6 @@ NEEDS_KEY = {"id": "no_id", "subreddit_id": "no_community"}
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
 
 
-def text_fields(*names: str) -> StructType:
-    """A schema that reads the given keys as text, and so fits any value."""
-    return StructType([StructField(name, StringType()) for name in names])
-
-
 def parse_records(lines: DataFrame, schema: StructType, required: Mapping[str, str] = NEEDS_ID) -> DataFrame:
     """Add the fields of ``schema``, parsed from ``line_text``, and a ``reason`` to each refused line.
 

@@ -13,7 +13,7 @@ from threadloom.functions.json_text import with_json_object
 from threadloom.functions.names import DELETED
 from threadloom.functions.numbers import decimal_number
 from threadloom.operators.comments import latest_fetch
-from threadloom.operators.records import text_fields
+from threadloom.schema import text_fields
 
 LABELS = ("neutral", "positive", "negative")
 

@@ -6,50 +6,53 @@ from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from threadloom.functions.json_text import as_written, with_json_object
 from threadloom.functions.names import live_name
-from threadloom.functions.numbers import decimal_number
 from threadloom.functions.times import epoch_seconds
 from threadloom.operators.comments import latest_fetch
 from threadloom.operators.ranking import first_per_key
+from threadloom.schema import text_fields
+
+# What the commonest keys normally hold. Keys that are not listed here are stored all the same.
+USUAL_FIELDS = (
+    text_fields("id", "name", "subreddit", "author", "title", "created_utc")
+    .add("score", "long")
+    .add("is_self", "boolean")
+    .add("upvote_ratio", "double")
+    .add("media", StructType().add("embed", StructType().add("width", "long")))
+    .add("report_reasons", ArrayType(StringType()))
+)
 
 
 def object_lines(lines: DataFrame) -> DataFrame:
     """The rows whose ``line_text`` is exactly one JSON object."""
-    parsed = with_json_object(lines, "_post", F.col("line_text"), StructType().add("id", StringType()))
+    parsed = with_json_object(lines, "_post", F.col("line_text"), text_fields("id"))
     return parsed.where(F.col("_post").isNotNull()).drop("_post")
 
 
 def post_summary(posts: DataFrame) -> DataFrame:
-    """The usual fields of a submission table in fixed types, whatever types were inferred for it.
+    """The ``USUAL_FIELDS`` of a submission table in fixed types, whatever was inferred for them.
 
-    A field that is missing from the table, or a value that does not fit, gives null.
+    A field that is missing from the table, or a value of another kind, gives null.
     """
-
-    def text(name: str) -> Column:
-        if name not in posts.columns:
-            return F.lit(None).cast("string")
-        nested = isinstance(posts.schema[name].dataType, (StructType, ArrayType))
-        return F.to_json(name) if nested else F.col(name).cast("string")
-
-    def whole_number(value: Column) -> Column:
-        exact = value.try_cast("decimal(38, 18)")
-        return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
-
-    is_self = text("is_self")
-    return posts.select(
-        *(text(name).alias(name) for name in ("id", "name", "subreddit", "author", "title")),
-        whole_number(text("score")).alias("score"),
-        F.when(is_self.isin("true", "false"), is_self == "true").alias("is_self"),
-        decimal_number(text("upvote_ratio")).alias("upvote_ratio"),
-        epoch_seconds(text("created_utc")).alias("created_utc"),
-        whole_number(F.get_json_object(text("media"), "$.embed.width")).alias("media_width"),
-        F.json_array_length(text("report_reasons")).alias("n_report_reasons"),
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in USUAL_FIELDS if f.name not in posts.columns}
+    return posts.withColumns(missing).select(
+        "id",
+        "name",
+        "subreddit",
+        "author",
+        "title",
+        _value_of_kind("score", "BIGINT", "bigint").alias("score"),
+        _value_of_kind("is_self", "BOOLEAN", "boolean").alias("is_self"),
+        _value_of_kind("upvote_ratio", "BIGINT|DECIMAL|DOUBLE", "double").alias("upvote_ratio"),
+        epoch_seconds(F.col("created_utc")).alias("created_utc"),
+        _value_of_kind("media.embed.width", "BIGINT", "bigint").alias("media_width"),
+        F.array_size(_value_of_kind("report_reasons", "ARRAY", "array<variant>")).alias("n_report_reasons"),
     )
 
 
 def latest_posts(lines: DataFrame) -> DataFrame:
     """The ``(link_id, title)`` of each post in raw ``(line_id, line_text)`` rows, from its last line."""
     text = F.col("line_text")
-    parsed = with_json_object(lines, "post", text, StructType().add("name", VariantType()).add("title", StringType()))
+    parsed = with_json_object(lines, "post", text, text_fields("title").add("name", VariantType()))
     posts = parsed.where(F.schema_of_variant("post.name") == "STRING").select(
         F.col("post.name").cast("string").alias("link_id"),
         as_written(F.col("post.title"), text, "title").alias("title"),
@@ -71,3 +74,8 @@ def thread_engagement(posts: DataFrame, comments: DataFrame) -> DataFrame:
         )
     )
     return posts.join(per_thread, "link_id", "left").fillna(0, ["n_comments", "n_top_level", "n_authors"])
+
+
+def _value_of_kind(path: str, kinds: str, data_type: str) -> Column:
+    value = F.try_variant_get(F.to_variant_object(F.struct(path.split(".")[0])), f"$.{path}", "variant")
+    return F.when(F.schema_of_variant(value).rlike(f"^(?:{kinds})"), value.try_cast(data_type))

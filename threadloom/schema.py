@@ -40,3 +40,8 @@ KEYED_COMMENT = StructType(
 )
 
 REQUEST = StructType([StructField("request_id", LongType()), StructField("favourites", ArrayType(StringType()))])
+
+
+def text_fields(*names: str) -> StructType:
+    """A new schema of string fields. In JSON such a field fits any value."""
+    return StructType([StructField(name, StringType()) for name in names])

@@ -2,26 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from threadloom.session import configured
 from threadloom.sources.scratch import materialize
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
     """Read plain or compressed JSON Lines with a column for every key on any line.
 
+    Inference settles a conflict of types by widening, after which ``37`` and ``"37"`` look the same.
+    Where that happens to a key in ``expected``, its column becomes a variant, which keeps them apart.
+
     JSON keys are case-sensitive and column names are not. Where keys differ only in case, the most
     lower-case one keeps its name and the others get underscores appended.
     """
     with configured(spark, {"spark.sql.caseSensitive": "true"}):
-        rows = spark.read.json(path, lineSep="\n", encoding="UTF-8")
-        if not rows.columns:
-            return spark.read.json(path, schema="id string", lineSep="\n", encoding="UTF-8")
-        schema = _with_distinct_names(rows.schema)
-        if schema == rows.schema:
+        inferred = spark.read.json(path, lineSep="\n").schema
+        schema = _without_widening(inferred, expected) if inferred.fields else expected
+        rows = spark.read.json(path, schema, lineSep="\n")
+        renamed = _with_distinct_names(schema)
+        if renamed == schema:
             return rows
-        return materialize(rows.select(F.struct("*").cast(schema).alias("row")).select("row.*"))
+        return materialize(rows.select(F.struct("*").cast(renamed).alias("row")).select("row.*"))
+
+
+def _without_widening(inferred: DataType, expected: DataType | None) -> DataType:
+    if isinstance(inferred, StructType) and isinstance(expected, StructType):
+        known = {field.name: field.dataType for field in expected}
+        return StructType([StructField(f.name, _without_widening(f.dataType, known.get(f.name))) for f in inferred])
+    if expected is None or type(inferred) is type(expected) or (inferred, expected) == (LongType(), DoubleType()):
+        return inferred
+    return expected if expected == StringType() else VariantType()
 
 
 def _with_distinct_names(shape: DataType) -> DataType:
@@ -35,7 +56,4 @@ def _with_distinct_names(shape: DataType) -> DataType:
         while renamed[name].lower() in taken:
             renamed[name] += "_"
         taken.add(renamed[name].lower())
-    distinct = StructType()
-    for field in shape:
-        distinct.add(renamed[field.name], _with_distinct_names(field.dataType))
-    return distinct
+    return StructType([StructField(renamed[field.name], _with_distinct_names(field.dataType)) for field in shape])

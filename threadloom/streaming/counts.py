@@ -8,8 +8,8 @@ from pyspark.sql.types import DateType, LongType
 
 from threadloom.functions.names import is_live
 from threadloom.functions.times import created_in
-from threadloom.operators.records import text_fields
 from threadloom.operators.terms import mentions, with_terms
+from threadloom.schema import text_fields
 from threadloom.session import configured
 from threadloom.sources.keyed import KeyedTable
 from threadloom.streaming.job import StreamingJob

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
-from threadloom.operators.records import text_fields
 from threadloom.operators.replies import reply_pairs
-from threadloom.schema import COMMENT
+from threadloom.schema import COMMENT, text_fields
 from threadloom.sources.batches import BATCH, BatchTable
 from threadloom.streaming.job import StreamingJob
 
@@ -33,8 +32,8 @@ class ReplyPairs(StreamingJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.arrivals.write_once(batch, rows)
         before = [number for number in self.arrivals.finished() if number < batch]
-        new, earlier, so_far = (self.arrivals.read(_ARRIVAL, numbers) for numbers in ([batch], before, [*before, batch]))
-        pairs = reply_pairs(so_far, new, _FIELDS).union(reply_pairs(new, earlier, _FIELDS))
+        new, earlier = self.arrivals.read(_ARRIVAL, [batch]), self.arrivals.read(_ARRIVAL, before)
+        pairs = reply_pairs(earlier.union(new), new, _FIELDS).union(reply_pairs(new, earlier, _FIELDS))
         self.pairs.write_once(batch, pairs.select(*_PAIR.names))
 
     def result(self) -> DataFrame:

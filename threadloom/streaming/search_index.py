@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from threadloom.operators.comments import latest_fetch
-from threadloom.operators.records import text_fields
 from threadloom.operators.search import postings
 from threadloom.operators.terms import with_terms
+from threadloom.schema import text_fields
 from threadloom.sources.keyed import KeyedTable
 from threadloom.sources.scratch import materialize, snapshot
 from threadloom.streaming.job import StreamingJob
@@ -31,7 +31,8 @@ class IndexUpdate(StreamingJob):
         arrived = materialize(latest_fetch(rows))
         indexed = F.col("indexed_fetch")
         compared = arrived.join(self.versions.matching(arrived.select("id")), "id", "left")
-        newer = snapshot(compared.where(indexed.isNull() | (F.col("retrieved_on") > indexed)), replacing=F.count(indexed))
+        is_newer = indexed.isNull() | (F.col("retrieved_on") > indexed)
+        newer = snapshot(compared.where(is_newer), replacing=F.count(indexed))
 
         changes = postings(with_terms(newer.rows))
         if newer.totals["replacing"]:
