@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_rows, rows, table
+from threadloom.graph import components
 from threadloom.graph import pagerank as ranking
-from threadloom.graph.components import connected_components, strongly_connected_components
+from threadloom.graph.components import connected_components
 from threadloom.graph.iteration import NotConverged
 from threadloom.graph.pregel import pregel, shortest_paths
 from threadloom.graph.property_graph import Graph
+from threadloom.graph.strong_components import strongly_connected_components
 from threadloom.graph.triangles import triangle_count
 
 EDGE = "src bigint, dst bigint"
@@ -77,6 +79,13 @@ def test_components_of_long_rings_and_paths_need_few_iterations(spark, label, so
     assert_rows(labels, [(vertex, lowest, sizes[lowest]) for vertex, lowest in expected.items()])
 
 
+def test_components_need_few_iterations_when_no_task_sees_two_edges(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 1)
+    edges = [*tangle(), *pairwise(range(1000, 1300)), (77, 77)]
+    labels = connected_components(table(spark, EDGE, edges), max_iterations=10)
+    assert dict(rows(labels, "id", "component")) == brute_force.weak_components(edges)
+
+
 def test_components_stay_within_their_graph(spark):
     edges = [("x", "b", "a"), ("x", "Z", "Z"), ("y", "b", "é"), ("y", "é", "Z")]
     labels = connected_components(table(spark, "g string, src string, dst string", edges), by=["g"])

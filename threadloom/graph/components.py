@@ -1,24 +1,27 @@
-"""Weakly and strongly connected components.
+"""Weakly connected components, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-Both algorithms work on 64-bit vertex codes and use ``xxhash64`` to put them in a random order. On a
-single 64-bit value that hash is a permutation, so two vertices never share a code. The random order
-keeps the number of iterations small on long paths and rings, however their ids are arranged.
+Every vertex merges into a connected one that comes earlier in a random order, so the graph shrinks
+geometrically. Before anything is shuffled, each task combines the edges that it happens to hold into
+one offer per vertex. That saves iterations, above all the long tail of small ones.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from threadloom.graph.iteration import iterations
-from threadloom.graph.property_graph import edge_ends
-from threadloom.operators.partitioning import join_skewed
+from threadloom.graph.vertex_codes import encode, label_groups, rename_ends
 from threadloom.sources.scratch import Snapshot, materialize, snapshot
 
+# A task combines at most this many edges at a time, which bounds its memory.
+EDGES_PER_CHUNK = 1_000_000
+
 # These joins touch only vertices, and they save iterations that would touch every edge.
-_EXTRA_STEPS = 3
+_EXTRA_STEPS = 2
 
 
 def connected_components(
@@ -27,152 +30,90 @@ def connected_components(
     """The ``(*by, id, component, component_size)`` of every vertex, ignoring edge direction.
 
     ``component`` is the lowest id in it. The ``by`` columns split the edges into separate graphs, and
-    ``vertices`` adds vertices that have no edges.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex merges into a
-    nearby one that comes earlier in the order, so the graph shrinks geometrically until no edge is left.
+    ``vertices`` adds vertices that have no edges. ``edges`` is read more than once, so it should be
+    stored or cheap.
     """
-    codes, coded_edges = _encode(edges, by, vertices)
-    remaining = _undirected(coded_edges)
-    merges = []
+    codes, remaining = encode(edges, by, vertices)
+    merges, spent = [], []
     for _ in iterations(max_iterations, "connected components"):
-        if not remaining.totals["n"]:
+        offers = _lowest_offers(remaining)
+        # If no vertex got two different offers, both ends of every edge have the same one.
+        if not offers.totals["disputed"]:
+            merges.append(offers.rows.drop("disputed"))
             break
-        merges.append(materialize(_merge_targets(remaining.rows)))
-        previous, remaining = remaining, _undirected(_rename_ends(remaining.rows, merges[-1], "code", "merged"))
-        previous.discard()
-
-    # A component is known by the level at which it became one vertex and by that vertex's code.
-    # The merges are composed from the last, smallest one back to the first.
-    groups = codes.select("code", F.lit(0).alias("level"), F.col("code").alias("leader")).limit(0)
-    for level, merge in reversed(list(enumerate(merges))):
-        groups = merge.join(groups.withColumnRenamed("code", "merged"), "merged", "left").select(
-            "code", F.coalesce("level", F.lit(level)).alias("level"), F.coalesce("leader", "merged").alias("leader")
-        )
-    return _label(codes, groups, by)
-
-
-def strongly_connected_components(
-    edges: DataFrame, *, by: Sequence[str] = (), vertices: DataFrame | None = None, max_iterations: int = 10_000
-) -> DataFrame:
-    """Like ``connected_components``, for groups of vertices that all reach each other.
-
-    Every vertex learns the first vertex that reaches it and the first that it reaches. If they are
-    the same, it belongs to that vertex's component. Members of a component agree on both, so edges
-    between vertices that disagree are dropped, and the search repeats on all remaining pieces at once.
-    """
-    codes, coded_edges = _encode(edges, by, vertices)
-    remaining = _trimmed(coded_edges.where(F.col("src") != F.col("dst")).distinct())
-    found = [codes.select("code", F.col("code").alias("leader")).limit(0)]
-    for _ in iterations(max_iterations, "strongly connected components"):
-        if not remaining.totals["n"]:
-            break
-        reach = _first_in_reach(remaining.rows, max_iterations)
-        settled = F.col("upstream") == F.col("downstream")
-        found.append(reach.where(settled).select("code", F.col("upstream").alias("leader")))
-
-        undecided = reach.where(~settled)
-        agreeing = remaining.rows.join(undecided.withColumnRenamed("code", "src"), "src").join(
-            undecided.withColumnRenamed("code", "dst"), ["dst", "upstream", "downstream"], "left_semi"
-        )
-        previous, remaining = remaining, _trimmed(agreeing.select("src", "dst"))
-        previous.discard()
-    return _label(codes, reduce(DataFrame.union, found).withColumn("level", F.lit(0)), by)
-
-
-def _encode(edges: DataFrame, by: Sequence[str], vertices: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Give each vertex a unique ``code``, and return the edges between those codes."""
-    ids = edge_ends(edges, by)
-    ids = (ids if vertices is None else ids.union(vertices.select(*by, "id"))).distinct()
-    if not by and isinstance(ids.schema["id"].dataType, IntegralType):
-        code = {name: F.xxhash64(F.col(name).cast("bigint")) for name in ("id", "src", "dst")}
-        return ids.withColumn("code", code["id"]), edges.select(code["src"].alias("src"), code["dst"].alias("dst"))
-    codes = materialize(ids.withColumn("code", F.xxhash64(F.monotonically_increasing_id())))
-    return codes, _rename_ends(edges, codes, "id", "code", by)
-
-
-def _rename_ends(edges: DataFrame, names: DataFrame, old: str, new: str, by: Sequence[str] = ()) -> DataFrame:
-    for end in ("src", "dst"):
-        renamed = names.select(*by, F.col(old).alias(end), F.col(new).alias(f"new_{end}"))
-        edges = edges.join(renamed, [end, *by])
-    return edges.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+        merges.append(materialize(_merge_targets(offers.rows.drop("disputed"))))
+        contracted = snapshot(_undirected(rename_ends(remaining, merges[-1], "code", "merged")))
+        remaining = contracted.rows
+        spent += [offers, contracted]
+    for stored in spent:
+        stored.discard()
+    return label_groups(codes, _composed(merges), by)
+
+
+def _lowest_offers(edges: DataFrame) -> Snapshot:
+    """For each ``code``, the lowest connected code that any task found, and whether tasks disagreed."""
+    offers = edges.mapInArrow(partial(_offers, chunk_size=EDGES_PER_CHUNK), "code bigint, offer bigint")
+    lowest = offers.groupBy("code").agg(
+        F.min("offer").alias("merged"), (F.min("offer") != F.max("offer")).alias("disputed")
+    )
+    return snapshot(lowest, disputed=F.count_if("disputed"))
 
 
-def _merge_targets(edges: DataFrame) -> DataFrame:
-    """Where each vertex ends up after stepping to its lowest neighbour a few times, under a new code."""
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("code"), F.least("src", "dst").alias("merged"))
-    targets = lowest = materialize(offers.groupBy("code").agg(F.min("merged").alias("merged")))
+def _merge_targets(lowest: DataFrame) -> DataFrame:
+    """Where each vertex ends up after following the lowest offers a few times, in a new random order."""
+    targets = lowest
     for _ in range(_EXTRA_STEPS):
         stepped = targets.join(lowest.toDF("merged", "next"), "merged")
         targets = stepped.select("code", F.col("next").alias("merged"))
     return targets.withColumn("merged", F.xxhash64("merged"))
 
 
-def _undirected(edges: DataFrame) -> Snapshot:
+def _undirected(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("src") != F.col("dst"))
-    ordered = proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return snapshot(ordered.distinct(), n=F.count("*"))
-
-
-def _trimmed(edges: DataFrame) -> Snapshot:
-    """Drop the edges of vertices that nothing enters or nothing leaves: they lie on no cycle."""
-    stored = snapshot(edges, n=F.count("*"))
-    if not stored.totals["n"]:
-        return stored
-    kept = stored.rows
-    for end, other in (("src", "dst"), ("dst", "src")):
-        kept = join_skewed(kept, stored.rows.select(F.col(other).alias(end)).distinct(), [end], "left_semi")
-    trimmed = snapshot(kept.select("src", "dst"), n=F.count("*"))
-    stored.discard()
-    return trimmed
+    return proper.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
-def _first_in_reach(edges: DataFrame, max_iterations: int) -> DataFrame:
-    """For each ``code``, the lowest code ``upstream`` of it and the lowest ``downstream``.
+def _composed(merges: Sequence[DataFrame]) -> DataFrame:
+    """For each first ``code``, the ``level`` at which its component became one vertex, and that ``leader``.
 
-    Both directions run in the same iterations. A vertex listens to its neighbours and also to the
-    lowest vertex it knows so far, which lets a label jump along a path instead of walking it.
+    The merges are composed from the last, smallest one back to the first.
     """
-    arcs = edges.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(True).alias("forward"), F.col("src").alias("code"), F.col("dst").alias("listener")),
-                F.struct(F.lit(False).alias("forward"), F.col("dst").alias("code"), F.col("src").alias("listener")),
-            )
-        )
-    )
-    key = ["code", "forward"]
-    own = arcs.select(*key, F.col("code").alias("label"))
-    adjacent = arcs.select("listener", "forward", F.least("code", "listener"))
-    labels = snapshot(own.union(adjacent).groupBy(*key).agg(F.min("label").alias("label")))
-    for _ in iterations(max_iterations, "strongly connected components"):
-        previous = labels
-        jumps = previous.rows.select("forward", F.col("label").alias("code"), F.col("code").alias("listener"))
-        heard = arcs.union(jumps).join(previous.rows, key).select("listener", "forward", "label", F.lit(None))
-        known = previous.rows.select(*key, "label", F.col("label").alias("before"))
-        lowest = known.union(heard).groupBy(*key).agg(F.min("label").alias("label"), F.min("before").alias("before"))
-        labels = snapshot(lowest, changed=F.count_if(F.col("label") < F.col("before")))
-        previous.discard()
-        if not labels.totals["changed"]:
-            break
-    reach = materialize(
-        labels.rows.groupBy("code").agg(
-            F.min(F.when(F.col("forward"), F.col("label"))).alias("upstream"),
-            F.min(F.when(~F.col("forward"), F.col("label"))).alias("downstream"),
-        )
-    )
-    labels.discard()
-    return reach
-
-
-def _label(codes: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Name each ``(level, leader)`` group after its lowest id. A vertex in no group is on its own."""
-    members = materialize(
-        codes.join(groups, "code", "left").select(
-            *by, "id", F.coalesce("level", F.lit(-1)).alias("level"), F.coalesce("leader", "code").alias("leader")
+    *earlier, last = merges
+    groups = last.select("code", F.col("merged").alias("leader"), F.lit(len(earlier)).alias("level"))
+    for level, merge in reversed(list(enumerate(earlier))):
+        groups = merge.join(groups.withColumnRenamed("code", "merged"), "merged", "left").select(
+            "code", F.coalesce("leader", "merged").alias("leader"), F.coalesce("level", F.lit(level)).alias("level")
         )
-    )
-    summary = members.groupBy("leader", "level").agg(
-        F.min("id").alias("component"), F.count("*").alias("component_size")
-    )
-    return join_skewed(members, summary, ["leader", "level"]).select(*by, "id", "component", "component_size")
+    return groups
+
+
+def _offers(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
+    """Offer each vertex the lowest code that it is connected to within a chunk of edges."""
+    for chunk in _chunks(batches, chunk_size):
+        codes, ends = np.unique(np.concatenate([chunk["src"], chunk["dst"]]), return_inverse=True)
+        leaders = _lowest_connected(*np.split(ends, 2), len(codes))
+        yield pa.record_batch({"code": codes, "offer": codes[leaders]})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``size``, and a smaller one at the end."""
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while held.num_rows >= size:
+            yield held.slice(0, size)
+            held = held.slice(size)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def _lowest_connected(src: np.ndarray, dst: np.ndarray, n_vertices: int) -> np.ndarray:
+    """For vertices numbered from 0, the lowest number that the edges connect each to."""
+    leaders = np.arange(n_vertices)
+    while len(src):
+        np.minimum.at(leaders, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(leaders, further := leaders[leaders]):
+            leaders = further
+        apart = leaders[src] != leaders[dst]
+        src, dst = leaders[src[apart]], leaders[dst[apart]]
+    return leaders

@@ -1,6 +1,16 @@
-"""The bound that every loop to a fixed point runs under."""
+"""What iterative graph jobs share: a bound on their loops, and a layout that stays put between steps."""
 
+import math
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
+
+from pyspark.sql import SparkSession
+
+from threadloom.session import configured
+
+# A task of a loop gets at most about this many edges, and is not started for fewer than this many.
+_MOST_EDGES_PER_TASK = 5_000_000
+_FEWEST_EDGES_PER_TASK = 25_000
 
 
 class NotConverged(RuntimeError):
@@ -11,3 +21,21 @@ def iterations(limit: int, job: str) -> Iterator[int]:
     """Count from 0, and raise instead of ending, so that a loop cannot pass on a partial result."""
     yield from range(limit)
     raise NotConverged(f"{job} did not finish within {limit} iterations")
+
+
+def fixed_partitioning(spark: SparkSession, n_edges: int) -> AbstractContextManager[None]:
+    """A block in which every shuffle has the same number of partitions, chosen from the graph's size.
+
+    Tables that are partitioned by vertex then meet again in every step without moving. Adaptive
+    execution and broadcasts would undo that, so they are off, and the caller has to salt its hubs.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_edges / _FEWEST_EDGES_PER_TASK))
+    partitions = max(1, busy_cores, math.ceil(n_edges / _MOST_EDGES_PER_TASK))
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # Lets every step reuse the code that was compiled for the first.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return configured(spark, settings)

@@ -131,22 +131,27 @@ class _Walk:
 def _prepared(
     edges: DataFrame, by: Sequence[str], weight: str | None, vertices: DataFrame | None, reset: float
 ) -> Iterator[_Walk]:
+    """Encode the graph and keep its links on the executors. Lost links are read again from their table."""
     if not 0 < reset <= 1:
         raise ValueError("reset_probability must be above 0 and at most 1")
     if weight is None:
         edges, weight = edges.groupBy(*by, "src", "dst").count(), "count"
     edges = edges.select(*by, "src", "dst", F.col(weight).cast("double").alias("weight"))
     coded = snapshot(_coded_vertices(edges, by, vertices), most_slices=F.max("slices"))
-    links = snapshot(_links(edges, coded.rows, by))
+    links = snapshot(_links(edges, coded.rows, by), n=F.count("*"))
     has_hubs = (coded.totals["most_slices"] or 1) > 1
     key = _link_key(has_hubs)
-    with cached(links.rows.repartition(*key).sortWithinPartitions(*key)) as placed:
+    with (
+        iteration.fixed_partitioning(edges.sparkSession, links.totals["n"]),
+        cached(links.rows.repartition(*key).sortWithinPartitions(*key)) as placed,
+    ):
         yield _Walk(coded.rows.select("code", *by, "id"), placed, reset, has_hubs)
     coded.discard()
     links.discard()
 
 
 def _coded_vertices(edges: DataFrame, by: Sequence[str], vertices: DataFrame | None) -> DataFrame:
+    """Every vertex with a unique ``code``, its ``out_weight`` and the ``slices`` that its edges need."""
     ends = edges.select(*by, F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("id", "weight"))
     if vertices is not None:
         ends = ends.unionByName(vertices.select(*by, "id"), allowMissingColumns=True)
@@ -156,6 +161,7 @@ def _coded_vertices(edges: DataFrame, by: Sequence[str], vertices: DataFrame | N
 
 
 def _links(edges: DataFrame, coded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The edges between codes, each with its ``slice`` and the ``share`` of its source's rank."""
     targets = coded.select(*by, "id", "code", "slices").toDF(*by, "dst", "target", "target_slices")
     between = edges.join(coded.withColumnRenamed("id", "src"), ["src", *by]).join(targets, ["dst", *by])
     links = between.select(

@@ -44,19 +44,19 @@ def reply_depth(comments: DataFrame) -> DataFrame:
     )
     # Until a comment is done, ``root_id`` holds the farthest ancestor that it has reached.
     step = snapshot(forest, done=F.count_if(done), open=F.count_if(~done))
-    finished = step.rows.where(done)
+    ancestors, finished = step.rows, [step.rows.where(done)]
     for _ in iterations(_MAX_DOUBLINGS, "reply depth"):
         # Every step finishes the shallowest open comments, unless only circles are left.
         if not (step.totals["open"] and step.totals["done"]):
             break
-        waiting = step.rows.where(~done)
-        ancestors = finished.union(waiting).toDF("root_id", "next_id", "further", "orphaned")
-        jumped = waiting.drop("orphaned").join(ancestors, "root_id").select(
-            "id", F.col("next_id").alias("root_id"), (F.col("depth") + F.col("further")).alias("depth"), "orphaned"
-        )
-        step = snapshot(jumped, done=F.count_if(done), open=F.count_if(~done))
-        finished = finished.union(step.rows.where(done))
-    return finished.unionByName(step.rows.where(~done).select("id"), allowMissingColumns=True)
+        step = snapshot(_jump(step.rows.where(~done), ancestors), done=F.count_if(done), open=F.count_if(~done))
+        moved = step.rows.select(*forest.columns)
+        finished.append(moved.where(done))
+        # The next jump lands on a comment that moved in this one, or on one that this one landed on.
+        landings = step.rows.where(done).select("via", "root_id", "via_depth", "orphaned").distinct()
+        ancestors = moved.union(landings)
+    in_circles = step.rows.where(~done).select("id")
+    return reduce(DataFrame.union, finished).unionByName(in_circles, allowMissingColumns=True)
 
 
 def subtree_sizes(comments: DataFrame) -> DataFrame:
@@ -99,6 +99,13 @@ def subtree_sizes(comments: DataFrame) -> DataFrame:
     return totals.join(senders, "id", "left_anti") if n_senders else totals
 
 
+def _jump(waiting: DataFrame, ancestors: DataFrame) -> DataFrame:
+    """Move each comment on from the ancestor that it has reached, ``via``, to where that one has got."""
+    reached = waiting.select("id", F.col("root_id").alias("via"), "depth")
+    jumped = reached.join(ancestors.toDF("via", "root_id", "via_depth", "orphaned"), "via")
+    return jumped.withColumn("depth", F.col("depth") + F.col("via_depth"))
+
+
 def _forest(comments: DataFrame) -> DataFrame:
     """Each ``id`` with the id of its ``parent`` comment, null if that is not in the table."""
     parent_id = F.col("parent_id")

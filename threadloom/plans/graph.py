@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.names import UNKNOWN
 from threadloom.functions.numbers import or_zero
-from threadloom.graph import components, element_sets, neighbors, pagerank, pregel, triangles
+from threadloom.graph import components, element_sets, neighbors, pagerank, pregel, strong_components, triangles
 from threadloom.graph.property_graph import Graph
 from threadloom.plans import dataset
 from threadloom.plans.dataset import contact_graph, with_stored_names
@@ -359,7 +359,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex with the lowest id that it can both reach and be reached from."""
     graph = contact_graph(spark, data_dir)
-    labels = components.strongly_connected_components(graph.edges, vertices=graph.vertices)
+    labels = strong_components.strongly_connected_components(graph.edges, vertices=graph.vertices)
     return with_stored_names(labels.select("id", "component"))
 
 
