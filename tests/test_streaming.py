@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import LINES, comment, comments, crash_before_writing, line, rows, table
 from threadloom.models.factors import AlsSettings, FactorModel
+from threadloom.operators.postings import unpack
 from threadloom.schema import REQUEST
 from threadloom.streaming.counts import InteractionCounts, TermTrend
 from threadloom.streaming.inbox import stream_inbox
@@ -88,14 +89,21 @@ def test_postings_of_replaced_bodies_go_even_if_the_job_dies_halfway(spark, tmp_
     job.catch_up(deliver(job, comments(spark, *first)))
     second = [comment("a", body="kept kept new", retrieved_on=2), comment("b", retrieved_on=2), comment("c", body="x")]
     stream = deliver(job, comments(spark, *second))
-    with crash_before_writing("versions"), pytest.raises(StreamingQueryException, match="made up"):
+    with crash_before_writing("postings"), pytest.raises(StreamingQueryException, match="made up"):
         job.catch_up(stream)
     job.catch_up(stream)
 
     expected = [("kept", "a", 2, 3), ("new", "a", 1, 3)]
     assert rows(job.result()) == expected
-    job.postings.compact()
-    assert rows(spark.read.parquet(f"{job.postings.path}/compacted"), "term", "id", "tf", "doc_length") == expected
+    # Two of three comments were replaced, which is enough for the index to compact itself.
+    compacted = unpack(spark.read.parquet(f"{job.index.path}/postings/batch=2"))
+    assert rows(compacted, "term", "id", "tf", "doc_length") == expected
+
+
+def test_a_replayed_batch_is_indexed_once(spark, tmp_path):
+    first, second = comments(spark, comment("a", body="fox")), comments(spark, comment("b", body="fox"))
+    job = IndexUpdate(spark, str(tmp_path))
+    assert rows(run_with_a_replay(job, first, second)) == [("fox", "a", 1, 1), ("fox", "b", 1, 1)]
 
 
 def test_each_request_is_answered_once(spark, tmp_path):

@@ -13,6 +13,7 @@ from threadloom.functions.text import tokens
 from threadloom.jobs import search_index
 from threadloom.models import sentiment_classifier
 from threadloom.operators import search, sentiment, sentiment_service, terms, trends
+from threadloom.operators.service_calls import call_service
 
 SEARCH = "search_id bigint, query_text string, match_all boolean, min_ups int, min_gilded int"
 CALL = "call_id bigint, comment_id string, reply_text string"
@@ -63,7 +64,28 @@ def test_search_scores_by_bm25_with_and_without_an_index(spark, tmp_path, monkey
     expected = [(1, 1, "a", bm25("a"))] + [(2, place, key, bm25(key)) for place, key in enumerate("abcd", 1)]
     assert_rows(search.search_comments(stored, searches), expected)
     search_index.build_index(stored, str(tmp_path / "index"), buckets=2)
-    assert_rows(search_index.search_index(searches, str(tmp_path / "index")), expected)
+    assert_rows(search_index.SearchIndex(spark, str(tmp_path / "index")).search(searches), expected)
+
+
+def test_an_updated_index_answers_like_a_fresh_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search_index, "MAX_REPLACED_SHARE", math.inf)
+    additions = [
+        [comment("a", body="red fox"), comment("b", body="fox", retrieved_on=None), comment("c", body=None)],
+        [comment("a", body="blue", retrieved_on=2), comment("b", body="red red fox"), comment("c", body=None)],
+        [comment("a", body="fox at last", retrieved_on=3), comment("b", body="stale red", retrieved_on=0)],
+    ]
+    index = search_index.SearchIndex(spark, str(tmp_path), buckets=2)
+    searches = table(spark, SEARCH, [(1, "red fox blue", False, None, None)])
+    with pytest.raises(FileNotFoundError):
+        index.search(searches)
+    for addition in additions:
+        index.add(comments(spark, *addition))
+
+    expected = rows(search.search_comments(comments(spark, *sum(additions, [])), searches))
+    assert [row[2] for row in expected] == ["b", "a"]
+    assert_rows(index.search(searches), expected)
+    index.compact()
+    assert_rows(index.search(searches), expected)
 
 
 def test_popular_matches_and_null_thresholds(spark):
@@ -156,6 +178,20 @@ def test_a_failing_or_hanging_call_affects_only_its_comment(spark):
     )
 
 
+def test_a_slow_call_does_not_hold_up_the_others(spark):
+    answered = []
+
+    def service(text):
+        while text == "waits for all others" and len(answered) < 20:
+            time.sleep(0.01)
+        answered.append(text)
+        return text
+
+    texts = [("first", "waits for all others"), *((str(n), "quick") for n in range(20))]
+    stored = table(spark, "id string, body string", texts).coalesce(1)
+    assert_rows(call_service(stored, service, concurrency=2, timeout=20), [(*text, None) for text in texts])
+
+
 def test_classifier_learns_from_the_training_split_only(spark, tmp_path):
     cues = {"positive": "lovely", "negative": "awful", "neutral": None}
     truth = {f"c{n}": list(cues)[n % 3] for n in range(90)}

@@ -197,11 +197,23 @@ def build_index(
     search_index.build_index(spark.read.parquet(comments), index, buckets, replace)
 
 
+@command
+def update_index(spark: SparkSession, comments: str, index: str) -> None:
+    """Add a table of new and refetched comments to an index."""
+    search_index.SearchIndex(spark, index).add(spark.read.parquet(comments))
+
+
+@command
+def compact_index(spark: SparkSession, index: str) -> None:
+    """Fold the additions to an index into one, without the postings of replaced bodies."""
+    search_index.SearchIndex(spark, index).compact()
+
+
 @command
 def search(spark: SparkSession, index: str, text: str, match_all: bool = False, top: int = TOP_HITS) -> DataFrame:
     """Find the comments that match a text best, in a stored index."""
     searches = spark.createDataFrame([(0, text, match_all)], "search_id bigint, query_text string, match_all boolean")
-    return search_index.search_index(searches, index, top).drop("search_id").orderBy("place")
+    return search_index.SearchIndex(spark, index).search(searches, top).drop("search_id").orderBy("place")
 
 
 @command

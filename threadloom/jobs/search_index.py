@@ -1,51 +1,169 @@
-"""A stored inverted index, for answering searches without reading the bodies again."""
+"""A stored inverted index, for answering searches without reading the bodies again.
+
+Each addition of comments is a numbered segment with three parts:
+
+- ``documents/batch=N``: the fetches that it indexed, and which of them replace an earlier one;
+- ``postings/batch=N``: their posting blocks, in folders by a hash of the term and sorted by term;
+- ``commits/N.json``: the totals of the whole index. It is written last and makes the segment count.
+
+An addition never reads or rewrites stored postings. Those of a replaced fetch are left out of every
+read from then on, and out of the files at the next compaction. An index has one writer at a time.
+"""
+
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from threadloom.operators import search
+from threadloom.functions.numbers import or_zero
+from threadloom.operators import postings
 from threadloom.operators.comments import latest_fetch
+from threadloom.operators.search import TOP_HITS, CorpusSize, rank_by_relevance
 from threadloom.operators.terms import SMALL_VOCABULARY, watched_terms, with_terms
 from threadloom.schema import text_fields
 from threadloom.sources import files
+from threadloom.sources.batches import BATCH, BatchTable
 from threadloom.sources.buckets import BUCKET, bucket_of, default_bucket_count, in_buckets
-from threadloom.sources.tables import claim, write_table
-
-_STORED = text_fields("term", "id").add("tf", IntegerType()).add("doc_length", IntegerType()).add(BUCKET, IntegerType())
-
-
-def build_index(comments: DataFrame, index_path: str, buckets: int | None = None, replace: bool = False) -> None:
-    """Store the postings of every current comment in folders by a hash of the term, sorted by term."""
-    spark = comments.sparkSession
-    claim(spark, index_path, replace=replace)
-    buckets = buckets or default_bucket_count(spark)
-    postings = search.postings(with_terms(latest_fetch(comments)))
-    stored = write_table(in_buckets(postings, ["term", "id"], buckets), f"{index_path}/postings", partition_by=[BUCKET])
-    settings = {
-        "buckets": buckets,
-        "n_comments": comments.select("id").distinct().count(),
-        "n_tokens": stored.agg(F.sum("tf")).first()[0] or 0,
-    }
-    files.write_json(spark, f"{index_path}/settings.json", settings)
-
-
-def read_postings(spark: SparkSession, index_path: str, vocabulary: DataFrame | None = None) -> DataFrame:
-    """All stored postings, or those of a vocabulary. For a small one, only its buckets are opened."""
-    postings = spark.read.schema(_STORED).parquet(f"{index_path}/postings")
-    if vocabulary is not None:
-        bucket = bucket_of(F.col("term"), files.read_json(spark, f"{index_path}/settings.json")["buckets"])
-        wanted = dict(vocabulary.select("term", bucket).limit(SMALL_VOCABULARY + 1).collect())
+from threadloom.sources.tables import claim
+
+# The index is compacted once it holds this many replaced fetches per current one.
+MAX_REPLACED_SHARE = 0.25
+
+_STORED_BLOCK = StructType([*postings.BLOCK, StructField(BUCKET, IntegerType())])
+_DOCUMENT = (
+    text_fields("id")
+    .add("retrieved_on", LongType())
+    .add("doc_length", IntegerType())
+    .add("replaced_length", IntegerType())
+)
+
+
+@dataclass(frozen=True)
+class _Commit:
+    """What an index holds after its ``last_segment``."""
+
+    buckets: int
+    first_segment: int = 0
+    last_segment: int = -1
+    last_batch: int = -1
+    n_comments: int = 0
+    n_tokens: int = 0
+    n_replaced: int = 0
+
+    @property
+    def segments(self) -> range:
+        return range(self.first_segment, self.last_segment + 1)
+
+
+class SearchIndex:
+    """The postings of each comment's latest fetch, stored under ``path``.
+
+    ``buckets`` is the number of term folders in a new index, by default one per core. An existing
+    index keeps its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.spark, self.path = spark, path
+        self._empty = _Commit(buckets or default_bucket_count(spark))
+        self._documents = BatchTable(spark, f"{path}/documents")
+        self._blocks = BatchTable(spark, f"{path}/postings")
+
+    def add(self, comments: DataFrame, batch: int | None = None) -> None:
+        """Index the fetches that are newer than the indexed ones. Repeating a ``batch`` number does nothing."""
+        before = self._last_commit()
+        if batch is not None and batch <= before.last_batch:
+            return
+        segment, fetches = before.last_segment + 1, comments.select("id", "retrieved_on", "body")
+        self._documents.write(segment, self._newer_documents(fetches, before))
+        added = self._documents.read(_DOCUMENT, [segment])
+        bodies = latest_fetch(fetches)
+        if before.segments:
+            bodies = bodies.join(added.select("id"), "id")
+        self._write_blocks(segment, postings.posting_blocks(with_terms(bodies)), before.buckets)
+
+        n_added, n_replaced, token_change = added.agg(
+            F.count("*"), F.count("replaced_length"), or_zero(F.sum(F.col("doc_length") - or_zero("replaced_length")))
+        ).first()
+        after = replace(
+            before,
+            last_segment=segment,
+            last_batch=before.last_batch if batch is None else batch,
+            n_comments=before.n_comments + n_added - n_replaced,
+            n_tokens=before.n_tokens + token_change,
+            n_replaced=before.n_replaced + n_replaced,
+        )
+        self._commit(after)
+        if after.n_replaced > MAX_REPLACED_SHARE * after.n_comments:
+            self.compact()
+
+    def compact(self) -> None:
+        """Store the current postings as one segment, so that reads no longer open the earlier ones."""
+        before = self._last_commit()
+        if len(before.segments) <= 1:
+            return
+        segment = before.last_segment + 1
+        current = latest_fetch(self._documents.read(_DOCUMENT, before.segments).drop(BATCH))
+        self._documents.write(segment, current.withColumn("replaced_length", F.lit(None).cast("int")))
+        self._write_blocks(segment, postings.repack(self.postings(), before.n_comments), before.buckets)
+        self._commit(replace(before, first_segment=segment, last_segment=segment, n_replaced=0))
+
+    def postings(self) -> DataFrame:
+        """The ``(term, id, tf, doc_length)`` of every indexed comment."""
+        commit = self._last_commit()
+        return self._current(self._blocks.read(_STORED_BLOCK, commit.segments), commit)
+
+    def search(self, searches: DataFrame, k: int = TOP_HITS) -> DataFrame:
+        """The ``k`` most relevant comments for each search. For few terms, only their buckets are opened."""
+        commit, vocabulary = self._last_commit(), watched_terms(searches)
+        if not commit.segments:
+            raise FileNotFoundError(f"there is no search index at {self.path}")
+        blocks = self._blocks.read(_STORED_BLOCK, commit.segments)
+        placed = vocabulary.select("term", bucket_of(F.col("term"), commit.buckets))
+        wanted = dict(placed.limit(SMALL_VOCABULARY + 1).collect())
         if len(wanted) <= SMALL_VOCABULARY:
-            postings = postings.where(F.col(BUCKET).isin(set(wanted.values())) & F.col("term").isin(list(wanted)))
+            blocks = blocks.where(F.col(BUCKET).isin(set(wanted.values())) & F.col("term").isin(list(wanted)))
         else:
-            postings = postings.join(vocabulary, "term", "left_semi")
-    return postings.drop(BUCKET)
+            blocks = blocks.join(vocabulary, "term", "left_semi")
+        corpus = CorpusSize(commit.n_comments, commit.n_tokens)
+        return rank_by_relevance(self._current(blocks, commit), corpus, searches, k)
+
+    def _newer_documents(self, fetches: DataFrame, commit: _Commit) -> DataFrame:
+        """The latest of ``fetches`` for each comment, unless the index has that fetch or a later one."""
+        arrived = latest_fetch(with_terms(fetches).drop("terms"))
+        if not commit.segments:
+            return arrived.withColumn("replaced_length", F.lit(None).cast("int"))
+        known = self._documents.read(_DOCUMENT, commit.segments).join(fetches.select("id").distinct(), "id")
+        indexed = latest_fetch(known).select(
+            "id", F.col("retrieved_on").alias("indexed_on"), F.col("doc_length").alias("replaced_length")
+        )
+        is_newer = F.col("replaced_length").isNull() | (F.struct("retrieved_on") > F.struct("indexed_on"))
+        return arrived.join(indexed, "id", "left").where(is_newer).drop("indexed_on")
+
+    def _current(self, blocks: DataFrame, commit: _Commit) -> DataFrame:
+        """The postings in some blocks, without those of fetches that a later segment replaced."""
+        rows = postings.unpack(blocks)
+        if commit.n_replaced:
+            replacing = self._documents.read(_DOCUMENT, commit.segments[1:]).dropna(subset="replaced_length")
+            replaced = replacing.select(F.col("id").alias("replaced_id"), F.col(BATCH).alias("replaced_in"))
+            is_stale = (F.col("id") == F.col("replaced_id")) & (F.col(BATCH) < F.col("replaced_in"))
+            rows = rows.join(replaced, is_stale, "left_anti")
+        return rows.drop(BATCH, BUCKET)
+
+    def _write_blocks(self, segment: int, blocks: DataFrame, buckets: int) -> None:
+        self._blocks.write(segment, in_buckets(blocks, ["term"], buckets), [BUCKET])
+
+    def _commit(self, commit: _Commit) -> None:
+        files.write_json(self.spark, f"{self.path}/commits/{commit.last_segment:010}.json", asdict(commit))
+
+    def _last_commit(self) -> _Commit:
+        names = [name for name in files.children(self.spark, f"{self.path}/commits") if name.endswith(".json")]
+        return _Commit(**files.read_json(self.spark, f"{self.path}/commits/{names[-1]}")) if names else self._empty
 
 
-def search_index(searches: DataFrame, index_path: str, k: int = search.TOP_HITS) -> DataFrame:
-    """The ``k`` most relevant comments for each search, from the index alone."""
-    spark = searches.sparkSession
-    settings = files.read_json(spark, f"{index_path}/settings.json")
-    corpus = search.CorpusSize(settings["n_comments"], settings["n_tokens"])
-    return search.rank_by_relevance(read_postings(spark, index_path, watched_terms(searches)), corpus, searches, k)
+def build_index(comments: DataFrame, index_path: str, buckets: int | None = None, replace: bool = False) -> SearchIndex:
+    """Store a new index of a comment table."""
+    claim(comments.sparkSession, index_path, replace=replace)
+    index = SearchIndex(comments.sparkSession, index_path, buckets)
+    index.add(comments)
+    return index

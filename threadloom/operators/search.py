@@ -31,16 +31,6 @@ class CorpusSize:
     n_tokens: int
 
 
-def postings(documents: DataFrame) -> DataFrame:
-    """The ``(term, id, tf, doc_length)`` of tokenised documents that are unique on ``id``."""
-    return _frequencies(documents.select(F.explode("terms").alias("term"), "id", "doc_length"))
-
-
-def term_statistics(index: DataFrame) -> DataFrame:
-    """In how many comments, and how often in all, each term of some postings occurs."""
-    return index.groupBy("term").agg(F.count("*").alias("n_comments"), F.sum("tf").alias("n_occurrences"))
-
-
 def search_comments(comments: DataFrame, searches: DataFrame, k: int = TOP_HITS) -> DataFrame:
     """The ``k`` most relevant comments for each search, in one pass over the bodies and without an index."""
     vocabulary = watched_terms(searches)

@@ -1,11 +1,7 @@
 """Sentiment from an outside service that answers ``{"status", "docSentiment": {"score", "type"}}``."""
 
 import json
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor, wait
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +9,11 @@ from threadloom.functions.json_text import with_json_object
 from threadloom.functions.names import DELETED
 from threadloom.functions.numbers import decimal_number
 from threadloom.operators.comments import latest_fetch
+from threadloom.operators.service_calls import Service, call_service
 from threadloom.schema import text_fields
 
 LABELS = ("neutral", "positive", "negative")
 
-# Takes a text and returns the service's JSON reply. It is called from several threads at once.
-Scorer = Callable[[str], str]
-
 _OFFLINE_MAX_LENGTH = 5000
 
 
@@ -35,17 +29,15 @@ def logged_sentiment(calls: DataFrame) -> DataFrame:
     return chosen.select("comment_id", "call.call_id", "n_calls", "call.score", "call.label", "call.error")
 
 
-def score_with(comments: DataFrame, scorer: Scorer, *, concurrency: int = 16, timeout: float = 30.0) -> DataFrame:
-    """Send each current body to ``scorer``, giving ``(id, score, label, error)``.
+def score_with(comments: DataFrame, scorer: Service, *, concurrency: int = 16, timeout: float = 30.0) -> DataFrame:
+    """Send each current body to ``scorer``, which answers in JSON, giving ``(id, score, label, error)``.
 
-    Every task keeps up to ``concurrency`` calls going and gives each ``timeout`` seconds. A failure
-    affects only its own comment: ``no_text`` (nothing to send), ``timeout``, ``io_error``,
-    ``scorer_error`` (any other exception), or an error of ``logged_sentiment`` for a bad reply. Each
-    action on the result calls the service again, so store it.
+    A failure affects only its own comment. ``error`` is one of ``call_service`` for a failed call, or
+    one of ``logged_sentiment`` for a bad reply. Each action on the result calls the service again, so
+    store it.
     """
-    ask = partial(_ask_in_batches, scorer=scorer, concurrency=concurrency, timeout=timeout)
-    bodies = latest_fetch(comments).select("id", "body")
-    replies = _parse_replies(bodies.mapInArrow(ask, "id string, reply_text string, failure string"), needs_status=False)
+    calls = call_service(latest_fetch(comments), scorer, concurrency, timeout)
+    replies = _parse_replies(calls, needs_status=False)
     return replies.select("id", "score", "label", F.coalesce("failure", "error").alias("error"))
 
 
@@ -87,35 +79,3 @@ def _parse_replies(calls: DataFrame, needs_status: bool) -> DataFrame:
         .withColumn("label", F.when(usable, sentiment["type"]))
         .drop("_reply", "_bare")
     )
-
-
-def _ask_in_batches(
-    batches: Iterator[pa.RecordBatch], scorer: Scorer, concurrency: int, timeout: float
-) -> Iterator[pa.RecordBatch]:
-    pool = ThreadPoolExecutor(concurrency)
-    try:
-        for batch in batches:
-            bodies, outcomes = batch["body"].to_pylist(), []
-            for start in range(0, len(bodies), concurrency):
-                calls = [pool.submit(scorer, body) if body else None for body in bodies[start : start + concurrency]]
-                late = wait([call for call in calls if call], timeout).not_done
-                outcomes += [_outcome(call) for call in calls]
-                if late:
-                    # A thread cannot be stopped, so the stuck ones are left behind with their pool.
-                    pool.shutdown(wait=False)
-                    pool = ThreadPoolExecutor(concurrency)
-            replies, failures = (pa.array([outcome[i] for outcome in outcomes], pa.string()) for i in (0, 1))
-            yield pa.record_batch([batch["id"], replies, failures], ["id", "reply_text", "failure"])
-    finally:
-        pool.shutdown(wait=False)
-
-
-def _outcome(call: Future | None) -> tuple[str | None, str | None]:
-    """A call's reply text and its failure; at most one of them is set."""
-    if call is None:
-        return None, "no_text"
-    if not call.done() or isinstance(call.exception(), TimeoutError):
-        return None, "timeout"
-    if call.exception():
-        return None, "io_error" if isinstance(call.exception(), OSError) else "scorer_error"
-    return (call.result(), None) if isinstance(call.result(), str | None) else (None, "malformed")

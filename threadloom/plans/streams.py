@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.jobs.recommend import train_model
 from threadloom.operators.interactions import interaction_counts
-from threadloom.operators.search import term_statistics
+from threadloom.operators.postings import term_statistics
 from threadloom.plans import dataset
 from threadloom.plans import shared_sql as sql
 from threadloom.schema import COMMENT, KEYED_COMMENT

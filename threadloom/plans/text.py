@@ -44,9 +44,7 @@ moods AS (SELECT id, sum(tf) AS matched, sum(tf * best) AS mood FROM postings JO
 
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the inverted index of comment bodies, and read its postings back."""
-    index = scratch_path(spark, "index")
-    search_index.build_index(dataset.comments(spark, data_dir), index)
-    return search_index.read_postings(spark, index)
+    return search_index.build_index(dataset.comments(spark, data_dir), scratch_path(spark, "index")).postings()
 
 
 TERM_POSTINGS_SQL = f"WITH {_DOCUMENTS_SQL} SELECT * FROM postings"
@@ -77,9 +75,8 @@ FROM matches QUALIFY place <= 10"""
 
 def indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of ``search_comments`` from a stored index, reading only the searched terms."""
-    index = scratch_path(spark, "index")
-    search_index.build_index(dataset.comments(spark, data_dir), index)
-    return search_index.search_index(_searches(spark, data_dir), index)
+    index = search_index.build_index(dataset.comments(spark, data_dir), scratch_path(spark, "index"))
+    return index.search(_searches(spark, data_dir))
 
 
 INDEXED_SEARCH_SQL = SEARCH_COMMENTS_SQL

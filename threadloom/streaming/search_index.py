@@ -1,47 +1,26 @@
 """Keeping the inverted index current from a stream of comments."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
-
-from threadloom.operators.comments import latest_fetch
-from threadloom.operators.search import postings
-from threadloom.operators.terms import with_terms
-from threadloom.schema import text_fields
-from threadloom.sources.keyed import KeyedTable
-from threadloom.sources.scratch import materialize, snapshot
-from threadloom.streaming.job import StreamingJob
 
-_POSTING = text_fields("term", "id").add("tf", IntegerType()).add("doc_length", IntegerType())
-_VERSION = text_fields("id").add("indexed_fetch", LongType())
+from threadloom.jobs.search_index import SearchIndex
+from threadloom.streaming.job import StreamingJob
 
 
 class IndexUpdate(StreamingJob):
-    """Holds the ``postings`` of each comment's latest fetch. A newer fetch replaces all older ones."""
+    """Adds each batch to the search index under ``index``, which can be searched while the job runs.
+
+    A newer fetch of a comment replaces all its older postings. An older or repeated one changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.postings = KeyedTable(spark, f"{path}/postings", _POSTING, ["term", "id"], removes=F.col("tf").isNull())
-        self.versions = KeyedTable(spark, f"{path}/versions", _VERSION, ["id"])
+        self.index = SearchIndex(spark, f"{path}/index")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("id", "retrieved_on", "body")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = materialize(latest_fetch(rows))
-        indexed = F.col("indexed_fetch")
-        compared = arrived.join(self.versions.matching(arrived.select("id")), "id", "left")
-        is_newer = indexed.isNull() | (F.col("retrieved_on") > indexed)
-        newer = snapshot(compared.where(is_newer), replacing=F.count(indexed))
-
-        changes = postings(with_terms(newer.rows))
-        if newer.totals["replacing"]:
-            # An old posting that the new body lacks comes out of this join without a frequency.
-            old = self.postings.matching(newer.rows.where(indexed.isNotNull()).select("id"))
-            changes = changes.join(old.select("term", "id"), ["term", "id"], "full")
-        # Versions go last, so that a stop in between makes the replay find the same changes.
-        self.postings.upsert(changes, batch)
-        self.versions.upsert(newer.rows.select("id", F.col("retrieved_on").alias("indexed_fetch")), batch)
+        self.index.add(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.postings.read()
+        return self.index.postings()
