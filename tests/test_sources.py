@@ -34,6 +34,14 @@ def test_archives_round_trip_with_awkward_names_and_lines(spark, tmp_path):
     assert {name: [row.line_text for row in lines if row.file_name == name] for name in content} == content
 
 
+def test_a_large_archive_is_shared_by_tasks_and_keeps_every_line_in_order(spark, tmp_path):
+    texts = [f"{n} {n * 2654435761 % 2**32:x}" if n % 7 else "" for n in range(60_000)]
+    (tmp_path / "large.bz2").write_bytes(bz2.compress("".join(f"{text}\n" for text in texts).encode(), 1))
+    with archives.read_once(archives.read_archives(spark, str(tmp_path))) as lines:
+        assert lines.select("line_id.offset").distinct().count() > 1
+        assert lines.orderBy("line_id").toArrow()["line_text"].to_pylist() == texts
+
+
 def test_only_named_archives_are_opened(spark, tmp_path):
     (tmp_path / "good").write_text("text\n")
     (tmp_path / "broken.gz").write_text("made up for the test: not gzip")
@@ -85,16 +93,17 @@ def test_an_uncommitted_batch_is_invisible_and_can_be_redone(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_version_before_and_after_compaction(spark, tmp_path):
-    store = keyed(spark, tmp_path, merge=newest_by("version"), removes=F.col("value").isNull(), buckets=2)
+    store = keyed(spark, tmp_path, merge=newest_by("version"), buckets=2)
     assert rows(store.read()) == []
     store.upsert(table(spark, ENTRY, [("p", key, 2, "old") for key in "abcd"]))
     changes = [("p", "a", 3, "new"), ("p", "b", None, "stale"), ("p", "c", 3, None), ("q", "a", 1, "other")]
     store.upsert(table(spark, ENTRY, changes))
     store.upsert(table(spark, ENTRY, [("p", "a", 9, "repeated batch")]), batch=1)
 
-    current = [("p", "a", 3, "new"), ("p", "b", 2, "old"), ("p", "d", 2, "old"), ("q", "a", 1, "other")]
+    unchanged = [("p", "b", 2, "old"), ("p", "d", 2, "old")]
+    current = sorted([*unchanged, ("p", "a", 3, "new"), ("p", "c", 3, None), ("q", "a", 1, "other")])
     assert rows(store.read()) == current
-    assert rows(store.where(F.col("value") == "old")) == current[1:3]
+    assert rows(store.where(F.col("value") == "old")) == unchanged
     assert rows(store.lookup("p", "a")) == current[:1]
     store.compact()
     assert rows(store.read()) == current and "Exchange" not in final_plan(store.read())
@@ -102,6 +111,20 @@ def test_upserts_keep_the_newest_version_before_and_after_compaction(spark, tmp_
     assert rows(store.lookup("q")) == [("q", "a", 1, "later")]
 
 
+def test_merging_runs_counts_each_upsert_once_and_leaves_older_rows_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("threadloom.sources.keyed.MERGE_EVERY", 2)
+    schema = StructType.fromDDL("id string, n bigint")
+    store = KeyedTable(spark, str(tmp_path), schema, ["id"], lambda r, key: r.groupBy(*key).agg(F.sum("n").alias("n")))
+    for batch in range(7):
+        store.upsert(table(spark, schema, [("a", 2**batch)]))
+        if batch == 2:
+            store.compact()
+        assert rows(store.read()) == [("a", 2 ** (batch + 1) - 1)]
+    opened = {"/".join(Path(file).parts[-4:-2]) for file in store.read().inputFiles()}
+    assert opened == {"compacted/batch=3", "runs/batch=5", "changes/batch=6"}
+    assert rows(spark.read.parquet(str(tmp_path / "runs" / "batch=5")), "n") == [(16 + 32,)]
+
+
 def test_a_lookup_opens_only_its_own_bucket(spark, tmp_path):
     keyed(spark, tmp_path, buckets=5).upsert(table(spark, ENTRY, [(f"p{n}", "a", n, "") for n in range(40)]))
     own = spark.read.parquet(str(tmp_path / "changes")).where("part = 'p7'").first().bucket

@@ -22,6 +22,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAULT,
 }
+_RENDERED_DECIMAL = r"\A-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
 
 
@@ -45,7 +46,8 @@ def as_written(value: Column, text: Column, key: str) -> Column:
     The parser re-renders such numbers, turning ``1420070400.0`` into ``1.4200704E9``.
     """
     written = F.regexp_extract(text, rf'"{re.escape(key)}"\s*:\s*(-?[0-9]+[.eE][0-9eE+-]+)', 1)
-    rendered = (F.octet_length(value) <= 24) & value.rlike(r"\A-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z")
+    # The two cheap tests spare almost every value the pattern match.
+    rendered = (F.octet_length(value) <= 24) & value.contains(".") & value.rlike(_RENDERED_DECIMAL)
     same_number = written.try_cast("double") == value.try_cast("double")
     return F.when(rendered & same_number, written).otherwise(value)
 

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from threadloom.operators import records
-from threadloom.operators.partitioning import cached
-from threadloom.operators.ranking import first_per_key
 from threadloom.schema import text_fields
 from threadloom.sources import bulk
-from threadloom.sources.archives import archive_names, listed_archives
+from threadloom.sources.archives import archive_names, listed_archives, read_once
 from threadloom.sources.batches import BATCH, BatchTable
 from threadloom.sources.keyed import KeyedTable
 from threadloom.sources.scratch import snapshot
@@ -44,7 +42,7 @@ def export_bulk(
     """Write the records of the listed archives as bulk-upload batches for the index ``index_name``."""
     lines = open_archives(archive_names(listed_archives(manifest)))
     claim(manifest.sparkSession, output_dir, quarantine_path, replace=replace)
-    with cached(records.parse_ids(lines)) as parsed:
+    with read_once(records.parse_ids(lines)) as parsed:
         bulk.write_bulk_batches(records.accepted(parsed), output_dir, index_name, batch_size=batch_size)
         write_table(records.rejected(parsed), quarantine_path)
 
@@ -81,13 +79,13 @@ def load_documents(
         if len(loaded) == max_steps:
             break
         names, batch = pending[start : start + archives_per_step], store.next_batch()
-        with cached(records.parse_ids(open_archives(names))) as parsed:
+        with read_once(records.parse_ids(open_archives(names))) as parsed:
             counts = snapshot(records.line_counts(parsed), n_records=F.sum("n_records"))
             if counts.totals["n_records"] is None:
                 continue
             placed = records.accepted(parsed).join(listed, "file_name")
             documents = placed.withColumnsRenamed({"id": "doc_id", "line_text": "source_line"})
-            store.upsert(first_per_key(documents, ["doc_id"], ["placement", F.desc("line_id")]), batch)
+            store.upsert(documents, batch, precedence=["placement", F.desc("line_id")])
         progress.write(batch, counts.rows)
         loaded.append(counts.totals["n_records"])
         log.info("loaded %d records from archives %s to %s", loaded[-1], names[0], names[-1])

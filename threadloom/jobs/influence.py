@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.graph.pagerank import ITERATIONS, RESET_PROBABILITY
 from threadloom.operators import influence, records
-from threadloom.operators.partitioning import cached, clustered
+from threadloom.operators.partitioning import clustered
 from threadloom.operators.replies import community_edges, reply_pairs, tally_pairs
 from threadloom.schema import text_fields
 from threadloom.sources import files
+from threadloom.sources.archives import read_once
 from threadloom.sources.tables import claim, reuse_or_write, write_table
 from threadloom.sources.tuple_text import write_ranks
 
@@ -56,7 +57,7 @@ def influencers_from_archives(lines: DataFrame, work_dir: str, k: int = influenc
     def comments() -> DataFrame:
         if files.is_finished(spark, f"{work_dir}/comments"):
             return spark.read.parquet(f"{work_dir}/comments")
-        with cached(records.without_accepted_text(records.parse_records(lines, _GRAPH_FIELDS))) as parsed:
+        with read_once(records.without_accepted_text(records.parse_records(lines, _GRAPH_FIELDS))) as parsed:
             write_table(records.rejected(parsed), f"{work_dir}/quarantine", replace=True)
             fields = records.accepted(parsed).select(*_GRAPH_FIELDS.names)
             return write_table(fields, f"{work_dir}/comments", replace=True)

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from threadloom.functions.times import created_in
 from threadloom.graph.property_graph import Graph
 from threadloom.operators import records
-from threadloom.operators.partitioning import cached, clustered
 from threadloom.operators.submissions import USUAL_FIELDS, object_lines
 from threadloom.schema import COMMENT
-from threadloom.sources.archives import read_archives, read_lines, write_lines
+from threadloom.sources.archives import read_archives, read_lines, read_once, write_lines
 from threadloom.sources.edge_list import parse_edge_list
 from threadloom.sources.inferred import read_inferred
 from threadloom.sources.scratch import scratch_path
@@ -22,10 +21,11 @@ def convert_archives(
     lines = read_archives(spark, archive_dir)
     claim(spark, table_path, quarantine_path, replace=replace)
     parsed = records.without_accepted_text(records.parse_records(lines, COMMENT))
-    with cached(parsed.withColumn("month_start", created_in("month"))) as parsed:
+    with read_once(parsed.withColumn("month_start", created_in("month"))) as parsed:
         write_table(records.rejected(parsed), quarantine_path)
-        by_month = clustered(records.accepted(parsed), "month_start", "line_id")
-        return write_table(by_month.select(*COMMENT.names, "month_start"), table_path, partition_by=["month_start"])
+        # A quiet month becomes one file, and a busy one is shared by as many tasks as it needs.
+        by_month = records.accepted(parsed).select(*COMMENT.names, "month_start").hint("rebalance", "month_start")
+        return write_table(by_month, table_path, partition_by=["month_start"])
 
 
 def convert_submissions(spark: SparkSession, source: str, table_path: str, replace: bool = False) -> DataFrame:

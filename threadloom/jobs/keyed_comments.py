@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.operators import records
-from threadloom.operators.partitioning import cached
-from threadloom.operators.ranking import first_per_key
 from threadloom.schema import COMMENT_KEY, KEYED_COMMENT
-from threadloom.sources.archives import archive_names, listed_archives, read_archives
+from threadloom.sources.archives import archive_names, listed_archives, read_archives, read_once
 from threadloom.sources.batches import BatchTable
 from threadloom.sources.keyed import KeyedTable
 
@@ -29,17 +27,17 @@ def load_archives(manifest: DataFrame, archive_dir: str, table_path: str, quaran
     spark = manifest.sparkSession
     table, listed = open_comments(spark, table_path), listed_archives(manifest)
     lines = read_archives(spark, archive_dir, archive_names(listed))
-    with cached(records.parse_keyed_comments(lines)) as parsed:
+    with read_once(records.parse_keyed_comments(lines)) as parsed:
         BatchTable(spark, quarantine_path).write(table.next_batch(), records.rejected(parsed))
         precedence = [F.desc("placement"), F.desc("retrieved_on"), F.desc("line_text")]
-        table.upsert(first_per_key(records.accepted(parsed).join(listed, "file_name"), COMMENT_KEY, precedence))
+        table.upsert(records.accepted(parsed).join(listed, "file_name"), precedence=precedence)
     return table
 
 
 def load_comments(comments: DataFrame, table_path: str) -> KeyedTable:
     """Upsert the latest fetch of every comment that has a community id."""
     table = open_comments(comments.sparkSession, table_path)
-    table.upsert(first_per_key(comments.dropna(subset=COMMENT_KEY), COMMENT_KEY, [F.desc("retrieved_on")]))
+    table.upsert(comments.dropna(subset=COMMENT_KEY), precedence=[F.desc("retrieved_on")])
     return table
 
 

@@ -19,9 +19,11 @@ from threadloom.operators.ranking import top_per_group
 USERS_PER_BLOCK = 20_000
 ITEMS_PER_BLOCK = 50_000
 
+# To keep all cores busy, blocks of users shrink down to this size.
+_FEWEST_USERS_PER_BLOCK = 1000
+
 # A task holds this many scores in memory at a time.
 _SCORES_AT_ONCE = 4_000_000
-_TILE = ["user_block", "item_block"]
 _RESULT = "user_kind string, user_name string, place int, subreddit string, score double"
 
 
@@ -30,7 +32,8 @@ def best_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> D
 
     ``users`` and ``items`` are stored factor tables; ``seen`` pairs users with a ``subreddit``.
     """
-    n_user_blocks = max(1, math.ceil(users.count() / USERS_PER_BLOCK))
+    n_users, cores = users.count(), users.sparkSession.sparkContext.defaultParallelism
+    n_user_blocks = max(1, min(cores, n_users // _FEWEST_USERS_PER_BLOCK), math.ceil(n_users / USERS_PER_BLOCK))
     n_item_blocks = max(1, math.ceil(items.count() / ITEMS_PER_BLOCK))
     item_block = _block(["subreddit"], n_item_blocks)
 
@@ -45,9 +48,11 @@ def best_items(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> D
         .withColumn("user_block", _every_block(n_user_blocks))
         .withColumn("item_block", item_block)
     )
-    # Tiles are small in bytes but heavy in arithmetic, so their number sets the number of tasks.
+    # Tiles are small in bytes but heavy in arithmetic, so each gets a task of its own.
+    tile = F.col("user_block") * n_item_blocks + F.col("item_block")
     left, right = (
-        tiles.repartition(n_user_blocks * n_item_blocks, *_TILE).groupBy(*_TILE) for tiles in (user_tiles, item_tiles)
+        tiles.withColumn("tile", tile).repartitionById(n_user_blocks * n_item_blocks, "tile").groupBy("tile")
+        for tiles in (user_tiles, item_tiles)
     )
     best = left.cogroup(right).applyInArrow(lambda block, catalogue: _best_in_tile(block, catalogue, k), _RESULT)
     return best if n_item_blocks == 1 else top_per_group(best, USER, [F.desc("score"), "subreddit"], k)

@@ -13,7 +13,7 @@ from threadloom.functions.numbers import or_zero
 from threadloom.models.best_items import best_items
 from threadloom.models.factors import AlsSettings, FactorModel
 from threadloom.models.ratings import AUTHOR, REQUEST, USER, as_authors, rating_matrix, request_ratings
-from threadloom.operators.interactions import popular_comments
+from threadloom.operators.interactions import interaction_counts
 from threadloom.operators.partitioning import join_skewed
 from threadloom.operators.ranking import numbered
 from threadloom.sources.scratch import materialize
@@ -54,11 +54,7 @@ def holdout_split(
     comments: DataFrame, threshold: float | None = None, min_communities: int = 3
 ) -> tuple[DataFrame, DataFrame]:
     """Training interactions, and the hidden latest community of each author who has enough of them."""
-    interactions = materialize(
-        popular_comments(comments, threshold)
-        .groupBy("author", "subreddit")
-        .agg(F.count("*").alias("n_comments"), F.max(F.struct("retrieved_on", "id")).alias("latest"))
-    )
+    interactions = materialize(interaction_counts(comments, threshold, latest=F.max(F.struct("retrieved_on", "id"))))
     latest = interactions.groupBy("author").agg(
         F.max_by("subreddit", "latest").alias("subreddit"), F.count("*").alias("n")
     )

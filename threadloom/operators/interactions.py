@@ -1,12 +1,12 @@
 """The recommender's input: how often each author comments in each popular community."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.names import is_live
 from threadloom.operators.comments import scaled_threshold
 from threadloom.operators.profile import community_sizes
-from threadloom.sources.scratch import materialize, snapshot
+from threadloom.sources.scratch import snapshot
 
 # A community of a full archive is popular if it has more comments than this.
 POPULAR_COMMUNITY_COMMENTS = 10_000
@@ -14,19 +14,23 @@ POPULAR_COMMUNITY_COMMENTS = 10_000
 
 def popular_communities(comments: DataFrame, threshold: float | None = None) -> DataFrame:
     """The live communities with more than ``threshold`` rows, those of deleted authors included."""
+    sizes = snapshot(community_sizes(comments), all_comments=F.sum("n_comments"))
     if threshold is None:
-        threshold = scaled_threshold(POPULAR_COMMUNITY_COMMENTS, comments.count())
-    return materialize(community_sizes(comments.where(is_live("subreddit"))).where(F.col("n_comments") > threshold))
+        threshold = scaled_threshold(POPULAR_COMMUNITY_COMMENTS, sizes.totals["all_comments"] or 0)
+    return sizes.rows.where(is_live("subreddit") & (F.col("n_comments") > threshold))
 
 
-def popular_comments(comments: DataFrame, threshold: float | None = None) -> DataFrame:
-    """The rows of live authors in popular communities."""
-    return comments.where(is_live("author")).join(popular_communities(comments, threshold), "subreddit", "left_semi")
+def interaction_counts(comments: DataFrame, threshold: float | None = None, **aggregates: Column) -> DataFrame:
+    """The ``(author, subreddit, n_comments)`` of live authors in popular communities, and any ``aggregates``.
 
-
-def interaction_counts(comments: DataFrame, threshold: float | None = None) -> DataFrame:
-    """The ``(author, subreddit, n_comments)`` of live authors in popular communities."""
-    return popular_comments(comments, threshold).groupBy("author", "subreddit").agg(F.count("*").alias("n_comments"))
+    Spark moves the join ahead of the count if it can broadcast the communities. Otherwise the count
+    comes first, so a hot community's comments never meet in one task.
+    """
+    others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    live = comments.where(is_live("author"))
+    counts = live.groupBy("author", "subreddit").agg(F.count("*").alias("n_comments"), *others)
+    popular = counts.join(popular_communities(comments, threshold), "subreddit", "left_semi")
+    return popular.select(*counts.columns)
 
 
 def known_favourites(requests: DataFrame, communities: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.numbers import or_zero
 from threadloom.functions.times import created_in
 from threadloom.operators.comments import latest_fetch
+from threadloom.operators.partitioning import join_skewed
 from threadloom.operators.terms import occurrences, with_terms
 
 # Valences run from minus this to plus this.
@@ -22,8 +23,7 @@ def comment_sentiment(comments: DataFrame, words: DataFrame) -> DataFrame:
     valences = lexicon(words)
     documents = latest_fetch(with_terms(comments.select("id", "retrieved_on", "body"), valences))
     moods = (
-        documents.select("id", F.explode_outer("terms").alias("term"))
-        .join(valences, "term", "left")
+        join_skewed(documents.select("id", F.explode_outer("terms").alias("term")), valences, ["term"], "left")
         .groupBy("id")
         .agg(F.count("valence").cast("int").alias("n_matched"), F.avg("valence").alias("mood"))
     )

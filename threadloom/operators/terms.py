@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.evaluation import computed_once
 from threadloom.functions.text import tokens
+from threadloom.operators.partitioning import join_skewed
 
 # A vocabulary of up to this many terms travels with the tasks, as a set.
 SMALL_VOCABULARY = 5000
@@ -33,7 +34,7 @@ def with_terms(comments: DataFrame, vocabulary: DataFrame | None = None) -> Data
 
 def occurrences(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row for each time that a row of ``with_terms`` uses a term, with the vocabulary's columns."""
-    return documents.withColumn("term", F.explode("terms")).drop("terms").join(vocabulary, "term")
+    return join_skewed(documents.withColumn("term", F.explode("terms")).drop("terms"), vocabulary, ["term"])
 
 
 def mentions(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def comments_path(data_dir: str) -> str:
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment table: one row per fetch."""
-    return spark.read.parquet(comments_path(data_dir))
+    return read_table(spark, data_dir, "forum_comments")
 
 
 def comment_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def bulk_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the listed archives as bulk-upload batches for a search index, and read them back."""
     work = scratch_path(spark, "bulk-export")
     manifest = read_table(spark, data_dir, "archive_list")
-    archives = documents.archives_in(read_table(spark, data_dir, "archive_lines"))
+    archives = documents.archives_in(spread(read_table(spark, data_dir, "archive_lines"), "file_name"))
     documents.export_bulk(manifest, archives, f"{work}/batches", f"{work}/quarantine", index_name="comments")
     return read_bulk_batches(spark, f"{work}/batches")
 

@@ -10,7 +10,7 @@ from threadloom.sources.tables import read_table, run_sql, spread
 
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and communities of the comment table and of its reply pairs."""
-    return profile.corpus_profile(dataset.comments(spark, data_dir))
+    return profile.corpus_profile(spark.read.parquet(dataset.comments_path(data_dir)))
 
 
 CORPUS_PROFILE_SQL = f"""

@@ -9,7 +9,7 @@ from threadloom.plans import dataset
 from threadloom.plans import shared_sql as sql
 from threadloom.schema import COMMENT, KEYED_COMMENT
 from threadloom.sources.scratch import materialize, scratch_path
-from threadloom.sources.tables import read_table
+from threadloom.sources.tables import read_table, spread
 from threadloom.streaming.counts import InteractionCounts, TermTrend
 from threadloom.streaming.inbox import backfill
 from threadloom.streaming.ingest import ArchiveIngest, KeyedUpsert
@@ -23,7 +23,7 @@ _FETCH = ["id", "retrieved_on"]
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append archive lines to the typed comment table as they arrive, each exactly once."""
     job = ArchiveIngest(spark, scratch_path(spark, "archive-ingest"))
-    return backfill(job, read_table(spark, data_dir, "archive_lines"), ["line_id"])
+    return backfill(job, dataset.archive_lines(spark, data_dir), ["line_id"])
 
 
 STREAM_ARCHIVE_INGEST_SQL = f"""
@@ -34,7 +34,7 @@ SELECT line_id, file_name, {sql.typed_fields(COMMENT)} FROM records WHERE {sql.f
 def stream_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the keyed comment table current, never letting a stale fetch replace a newer one."""
     job = KeyedUpsert(spark, scratch_path(spark, "keyed-upsert"))
-    return backfill(job, read_table(spark, data_dir, "archive_lines"), ["line_id"])
+    return backfill(job, dataset.archive_lines(spark, data_dir), ["line_id"])
 
 
 STREAM_KEYED_UPSERT_SQL = f"""
@@ -69,7 +69,7 @@ FROM forum_comments WHERE author <> '[deleted]' AND subreddit <> '[deleted]' GRO
 def stream_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily mention counts of the watched terms current, late comments included."""
     job = TermTrend(spark, scratch_path(spark, "term-trend"), materialize(dataset.vocabulary(spark, data_dir)))
-    return backfill(job, _fetches(spark, data_dir, "created_utc", "body"), _FETCH)
+    return backfill(job, spread(_fetches(spark, data_dir, "created_utc", "body")), _FETCH)
 
 
 STREAM_TERM_TREND_SQL = f"""
@@ -82,7 +82,7 @@ JOIN terms USING (term) WHERE utc_date IS NOT NULL GROUP BY 1, 2"""
 def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the search index current through edits and deletions, and describe its terms."""
     job = IndexUpdate(spark, scratch_path(spark, "index-update"))
-    return term_statistics(backfill(job, _fetches(spark, data_dir, "body"), _FETCH))
+    return term_statistics(backfill(job, spread(_fetches(spark, data_dir, "body")), _FETCH))
 
 
 STREAM_INDEX_UPDATE_SQL = f"""

@@ -1,4 +1,4 @@
-"""The declared shapes of comments and of recommendation requests."""
+"""The declared shapes of comments, of recommendation requests and of the tables in a dataset folder."""
 
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -41,6 +41,24 @@ KEYED_COMMENT = StructType(
 
 REQUEST = StructType([StructField("request_id", LongType()), StructField("favourites", ArrayType(StringType()))])
 
+_ACCOUNT = "vertex_id bigint, attr struct<name: string, role: string, points: int>"
+
+# The columns that queries read from each table. A stored table may have more.
+TABLES: dict[str, StructType | str] = {
+    "forum_comments": COMMENT,
+    "archive_lines": "line_id bigint, file_name string, line_text string",
+    "archive_list": "entry_no bigint, file_name string",
+    "submission_lines": "line_id bigint, line_text string",
+    "edge_lines": "line_id bigint, line_text string",
+    "saved_searches": "search_id bigint, query_text string, match_all boolean, min_ups int, min_gilded int",
+    "recommend_requests": REQUEST,
+    "sentiment_replies": "call_id bigint, comment_id string, reply_text string",
+    "sentiment_words": "word string, valence int",
+    "graph_vertices": _ACCOUNT,
+    "vertex_feed": f"record_id bigint, {_ACCOUNT}",
+    "graph_edges": "src_id bigint, tgt_id bigint, relation string, weight int",
+}
+
 
 def text_fields(*names: str) -> StructType:
     """A new schema of string fields. In JSON such a field fits any value."""

@@ -6,13 +6,15 @@ tasks share a large archive.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.operators.partitioning import clustered
+from threadloom.operators.partitioning import cached, clustered
+from threadloom.session import configured
 from threadloom.sources import files
 
 _FOLDER_PREFIX = "file_name="
@@ -20,6 +22,10 @@ _FOLDER_PREFIX = "file_name="
 # Archive names become read paths, so they are held in memory; this bounds that list.
 MAX_LISTED_ARCHIVES = 1_000_000
 
+# By default Spark reckons that opening a file costs as much as reading 4 MB of it, and so gives the
+# largest few of many archives to one task. A byte of compressed JSON is far more work than that.
+EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "16k"}
+
 
 def write_archives(lines: DataFrame, folder: str, compression: str = "bzip2") -> None:
     """Export ``(file_name, line_id, line_text)`` rows as archives, in ``line_id`` order."""
@@ -52,6 +58,13 @@ def read_archives(spark: SparkSession, folder: str, names: Collection[str] | Non
     return scans[0] if len(scans) == 1 else scans[0].union(scans[1])
 
 
+@contextmanager
+def read_once(parsed: DataFrame) -> Iterator[DataFrame]:
+    """Decompress and parse archive lines once, in even splits, for all the outputs that a block writes."""
+    with configured(parsed.sparkSession, EVEN_SPLITS), cached(parsed) as held:
+        yield held
+
+
 def stream_archives(spark: SparkSession, folder: str, archives_per_batch: int = 12) -> DataFrame:
     """A stream of the lines of archive files as they appear in a folder.
 

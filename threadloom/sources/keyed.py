@@ -1,14 +1,18 @@
 """Upserts and key lookups on plain Parquet.
 
-An upsert stores only its own rows, as one more batch, so its cost does not grow with the table, it
-takes effect all at once, and it never touches stored files. Reads combine the rows of a key across
-batches. ``compact`` does that once and for all, after which reads are plain scans again.
+An upsert stores only its own rows, as one more batch under ``changes``, so its cost does not grow with
+the table, it takes effect all at once, and it never touches stored files. Reads combine the rows of a
+key across batches. To keep those few, recent batches are merged into ever longer ``runs``. ``compact``
+merges everything into ``compacted``, after which reads are plain scans again.
 
 A table has one writer at a time.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +24,9 @@ from threadloom.sources import files
 from threadloom.sources.batches import BATCH, BatchTable
 from threadloom.sources.buckets import BUCKET, bucket_of, default_bucket_count, in_buckets
 
-# A read never has to combine more batches than this.
-COMPACT_EVERY = 64
+# This many upserts are merged into a run, this many runs into a longer one, and so on. The number of
+# times that a row is rewritten, and of batches in a read, grows with the logarithm of the upserts.
+MERGE_EVERY = 16
 
 # Reduces rows, which carry their ``batch`` number, to one per key.
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -29,7 +34,7 @@ Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 def newest_by(*version: str) -> Merge:
     """Keep the row with the greatest ``version`` columns, nulls lowest, and then the latest batch."""
-    return lambda rows, key: first_per_key(rows, key, [F.desc(name) for name in (*version, BATCH)])
+    return lambda rows, key: _first_per_key(rows, key, [F.desc(name) for name in (*version, BATCH)])
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,7 +43,7 @@ class KeyedTable:
 
     Rows are stored in folders by a hash of the first key column and sorted by the whole key.
     ``buckets`` is the number of those folders in a new table, by default one per core; an existing
-    table keeps its own. Upserting a row that meets the condition ``removes`` deletes its key.
+    table keeps its own.
     """
 
     spark: SparkSession
@@ -46,21 +51,29 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     merge: Merge = newest_by()
-    removes: Column | None = None
     buckets: int | None = None
 
     def next_batch(self) -> int:
         """The number that the next upsert gets unless it brings its own."""
-        return max(self._changes.finished() + self._compacted.finished(), default=-1) + 1
+        return max(self._pieces(), default=-1) + 1
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge ``rows`` into the table. Repeating a ``batch`` number does nothing."""
+    def upsert(self, rows: DataFrame, batch: int | None = None, precedence: Sequence[Column | str] = ()) -> None:
+        """Merge ``rows`` into the table. Repeating a ``batch`` number does nothing.
+
+        Where ``rows`` repeat a key, the first in the order ``precedence`` wins. Without that order they
+        are merged like stored rows.
+        """
         next_batch = self.next_batch()
         batch = next_batch if batch is None else batch
-        if batch >= next_batch:
-            self._store(self._changes, batch, self.merge(rows.withColumn(BATCH, F.lit(batch)), self.key))
-            if (batch + 1) % COMPACT_EVERY == 0:
-                self.compact()
+        if batch < next_batch:
+            return
+        rows = rows.withColumn(BATCH, F.lit(batch))
+        distinct = _first_per_key(rows, self.key, precedence) if precedence else self.merge(rows, self.key)
+        self._store(self._changes, batch, distinct)
+        if _run_length(batch) > 1:
+            after = batch - _run_length(batch)
+            reaches_back = any(number > after for number in self._compacted.finished())
+            self._store(self._compacted if reaches_back else self._runs, batch, self._current(*self._scan(after)))
 
     def compact(self) -> None:
         """Store the current rows as one batch, so that reads no longer open the earlier ones."""
@@ -81,11 +94,6 @@ class KeyedTable:
             stored = stored.where(F.col(name) == F.lit(value))
         return self._current(stored, n_batches)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``keys``, whose columns are key columns."""
-        stored, n_batches = self._scan()
-        return self._current(stored.join(keys, keys.columns, "left_semi"), n_batches)
-
     def where(self, condition: Column) -> DataFrame:
         """The current rows that meet a condition on any column. Only candidates are merged."""
         stored, n_batches = self._scan()
@@ -101,23 +109,36 @@ class KeyedTable:
     def _changes(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/changes")
 
+    @property
+    def _runs(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.path}/runs")
+
     @property
     def _compacted(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/compacted")
 
-    def _scan(self) -> tuple[DataFrame, int]:
-        """The rows of the last compaction and of the upserts since, and how many batches that is."""
+    def _pieces(self) -> dict[int, tuple[BatchTable, int]]:
+        """For each upsert, where the longest batch that ends with it is, and how many upserts that has."""
+        return (
+            {number: (self._changes, 1) for number in self._changes.finished()}
+            | {number: (self._runs, _run_length(number)) for number in self._runs.finished()}
+            | {number: (self._compacted, number + 1) for number in self._compacted.finished()}
+        )
+
+    def _scan(self, after: int = -1) -> tuple[DataFrame, int]:
+        """The rows of the fewest batches that hold all upserts ``after`` a number, and how many those are."""
+        pieces, chosen, wanted = self._pieces(), defaultdict(list), math.inf
+        for number in sorted(pieces, reverse=True):
+            if after < number <= wanted:
+                table, length = pieces[number]
+                chosen[table].append(number)
+                wanted = number - length
         schema = StructType([*self.schema, StructField(BUCKET, IntegerType())])
-        base = self._compacted.finished()[-1:]
-        changes = [number for number in self._changes.finished() if not base or number > base[0]]
-        stored = self._changes.read(schema, changes)
-        if base:
-            stored = self._compacted.read(schema, base).unionByName(stored)
-        return stored, len(base) + len(changes)
+        scans = [table.read(schema, numbers) for table, numbers in chosen.items()] or [self._changes.read(schema, [])]
+        return reduce(DataFrame.unionByName, scans), sum(map(len, chosen.values()))
 
     def _current(self, stored: DataFrame, n_batches: int) -> DataFrame:
-        rows = (self.merge(stored, self.key) if n_batches > 1 else stored).select(*self.schema.names)
-        return rows if self.removes is None else rows.where(~self.removes)
+        return (self.merge(stored, self.key) if n_batches > 1 else stored).select(*self.schema.names)
 
     def _store(self, target: BatchTable, batch: int, rows: DataFrame) -> None:
         buckets = self._bucket_count()
@@ -130,3 +151,16 @@ class KeyedTable:
         if files.exists(self.spark, self._layout_path):
             return files.read_json(self.spark, self._layout_path)["buckets"]
         return self.buckets or default_bucket_count(self.spark)
+
+
+def _first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The last key column varies most, and Spark sorts fastest when the leading column tells rows apart."""
+    return first_per_key(rows, key[::-1], order)
+
+
+def _run_length(last: int) -> int:
+    """How many upserts the run that ends with the upsert ``last`` has; 1 if no run ends there."""
+    length = 1
+    while (last + 1) % (length * MERGE_EVERY) == 0:
+        length *= MERGE_EVERY
+    return length

@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadloom.schema import TABLES
 from threadloom.sources import files
 
 # Up to this size a table may consist of fewer row groups than there are cores.
@@ -12,15 +13,19 @@ SMALL_TABLE_BYTES = 512 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<name>.parquet``, a file or a folder, in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table stored as ``<name>.parquet``, a file or a folder, in ``data_dir``.
 
+    A table that ``schema.TABLES`` declares is read in that shape, which saves a job to discover it.
+    """
+    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores ahead of heavy per-row work. A large one is left alone."""
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_TABLE_BYTES:
-        return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+
+def spread(table: DataFrame, *key: str) -> DataFrame:
+    """Deal a small table of few files out to all cores ahead of heavy per-row work. Others are left alone."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES
+    return table.repartition(cores, *key) if is_small and len(table.inputFiles()) < cores else table
 
 
 def claim(spark: SparkSession, *paths: str, replace: bool = False) -> None:

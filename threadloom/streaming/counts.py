@@ -20,10 +20,20 @@ _INTERACTIONS = text_fields(*_PAIR).add("n_comments", LongType()).add("last_retr
 _TERM_DAY = ["term", "utc_date"]
 _TREND = text_fields("term").add("utc_date", DateType()).add("n_comments", LongType())
 
+# State that never expires belongs on disk, and only its changes should be uploaded per batch.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class InteractionCounts(StreamingJob):
     """Counts each live author's comments in each live community, and notes their latest fetch."""
 
+    settings = _DISK_STATE
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.counts = KeyedTable(spark, f"{path}/counts", _INTERACTIONS, _PAIR, _add_interactions)
@@ -42,6 +52,8 @@ class InteractionCounts(StreamingJob):
 class TermTrend(StreamingJob):
     """Counts the comments that mention each term of a fixed ``vocabulary`` on each UTC day."""
 
+    settings = _DISK_STATE
+
     def __init__(self, spark: SparkSession, path: str, vocabulary: DataFrame):
         super().__init__(spark, path)
         self.vocabulary = vocabulary

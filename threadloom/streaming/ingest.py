@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from threadloom.operators import records
 from threadloom.operators.partitioning import cached
 from threadloom.schema import COMMENT, COMMENT_KEY, KEYED_COMMENT
+from threadloom.sources.archives import EVEN_SPLITS
 from threadloom.sources.batches import BATCH, BatchTable
 from threadloom.sources.keyed import KeyedTable, newest_by
 from threadloom.streaming.job import StreamingJob
@@ -18,6 +19,8 @@ _VERSIONED = StructType([*KEYED_COMMENT, _LINE_ID])
 class ArchiveIngest(StreamingJob):
     """Appends every accepted line to ``comments`` and every refused one to ``quarantine``."""
 
+    settings = EVEN_SPLITS
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.comments = BatchTable(spark, f"{path}/comments")
@@ -35,6 +38,8 @@ class ArchiveIngest(StreamingJob):
 class KeyedUpsert(StreamingJob):
     """Keeps the latest fetch of each comment, in whatever order the fetches arrive."""
 
+    settings = EVEN_SPLITS
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         latest = newest_by("retrieved_on", "line_id")

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, saved progress and a way to start."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,18 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from threadloom.session import configured
 from threadloom.sources.scratch import scratch_scope
 
-# State that never expires belongs on disk, and only its changes should be uploaded per batch.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamingJob(ABC):
     """A job whose tables and progress live under ``path``. Starting it there again resumes it."""
 
+    # SQL settings for this job's stream alone.
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
@@ -39,7 +35,7 @@ class StreamingJob(ABC):
         """Work off what has arrived and stop, or keep looking for more ``every`` interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._store_and_tidy)
-        with configured(stream.sparkSession, _DISK_STATE):
+        with configured(stream.sparkSession, self.settings):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.path}/progress").start()
 
     def catch_up(self, stream: DataFrame) -> None:
