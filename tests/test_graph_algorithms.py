@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_rows, rows, table
-from threadloom.graph import components
+from threadloom.graph import components, placement
 from threadloom.graph import pagerank as ranking
 from threadloom.graph.components import connected_components
 from threadloom.graph.iteration import NotConverged
@@ -47,7 +47,7 @@ def test_pagerank_gives_known_values_in_both_conventions(spark):
 
 
 def test_pagerank_keeps_graphs_apart_and_is_unchanged_by_salting(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "EDGES_PER_SLICE", 4)
+    monkeypatch.setattr(placement, "EDGES_PER_SLICE", 4)
     graphs = {name: [(s, d, 1 + (s + d) % 3) for s, d in tangle(seed)] for seed, name in enumerate("xy")}
     edges = table(spark, f"g string, {EDGE}, w int", [(name, *edge) for name in graphs for edge in graphs[name]])
     expected = [
@@ -114,6 +114,16 @@ def test_shortest_paths_prefer_fewer_hops_and_skip_unusable_edges(spark):
     assert_rows(paths, [(vertex, *best.get(vertex, (None, None))) for vertex in [*range(1, 9), ISOLATED]])
 
 
+def test_salting_hubs_changes_neither_paths_nor_strong_components(spark, monkeypatch):
+    monkeypatch.setattr(placement, "EDGES_PER_SLICE", 3)
+    edges = [(0, spoke, spoke) for spoke in range(1, 12)] + [(spoke, 0, 1) for spoke in range(5, 15)] + [(1, 9, 2)]
+    graph = Graph.from_edges(table(spark, f"{EDGE}, weight int", edges))
+    best = brute_force.shortest_paths(edges, 12)
+    assert_rows(shortest_paths(graph, 12), [(vertex, *best.get(vertex, (None, None))) for vertex in range(15)])
+    labels = rows(strongly_connected_components(graph.edges), "id", "component")
+    assert dict(labels) == brute_force.strong_components([edge[:2] for edge in edges])
+
+
 def test_vertex_program_can_send_both_ways_and_raises_if_unfinished(spark):
     source, target = F.col("src.top"), F.col("dst.top")
     spread_maximum = {

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import final_plan, rows
-from threadloom.operators import records, replies
+from threadloom.graph import placement
+from threadloom.operators import records, replies, terms
 from threadloom.operators.comments import latest_fetch
 from threadloom.operators.partitioning import join_skewed
 from threadloom.operators.ranking import numbered, top_per_group
@@ -33,6 +34,10 @@ def skewed(spark):
         yield spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
+def largest_partition(result) -> int:
+    return max(n for _, n in rows(result.groupBy(F.spark_partition_id()).count()))
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed):
     joined = join_skewed(skewed, skewed.groupBy("key").count(), ["key"])
     assert "skew=true" in final_plan(joined)
@@ -60,6 +65,32 @@ def test_top_k_is_cut_before_the_shuffle(skewed):
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.S)
 
 
+def test_a_top_k_beyond_the_planners_limit_is_also_cut_early(skewed):
+    best = top_per_group(skewed, ["key"], ["value"], 1500).where("key = 0")
+    assert final_plan(best).count("Window [row_number()") == 2
+    lowest = sorted(value for (value,) in rows(skewed.where("key = 0"), "value"))[:1500]
+    assert sorted(rows(best, "place", "value")) == list(enumerate(lowest, 1))
+
+
+def test_placed_edges_spread_a_hub_and_do_not_move_again(skewed, monkeypatch):
+    monkeypatch.setattr(placement, "EDGES_PER_SLICE", 500)
+    monkeypatch.setattr(placement, "_MOST_EDGES_PER_TASK", 5000)
+    values = skewed.sparkSession.range(60_000).select((F.col("id") + 0).alias("key"))
+    with placement.placed(skewed.select("key"), ["key"]) as edges:
+        joined = edges.join(values)
+        assert re.search(r"SortMergeJoin[^\n]*\n(?:[^\n]*Filter[^\n]*\n)?[^\n]*InMemoryTableScan", final_plan(joined))
+        assert joined.count() == 60_000 and largest_partition(joined) < 10_000
+
+
+def test_a_hot_term_is_spread_without_adaptive_execution(skewed, monkeypatch):
+    monkeypatch.setattr(terms, "SMALL_VOCABULARY", 10)
+    bodies = skewed.select(F.col("key").cast("string").alias("body"))
+    vocabulary = skewed.sparkSession.range(100).select(F.col("id").cast("string").alias("term"))
+    with configured(skewed.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        found = terms.find_mentions(bodies, vocabulary)
+        assert found.count() == 20_066 and largest_partition(found) < 10_000
+
+
 def test_numbering_is_gapless_across_many_ranges(skewed):
     positions = rows(numbered(skewed, ["key", F.desc("value")], "n"))
     assert [row[2] for row in sorted(positions, key=lambda row: (row[0], -row[1]))] == list(range(1, 60_001))

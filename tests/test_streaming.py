@@ -71,7 +71,9 @@ def test_a_refetched_comment_counts_once(spark, tmp_path):
     assert rows(counts) == [("ann", "cats", 2, 7), ("bob", "cats", 1, 5)]
 
 
-def test_late_mentions_count_and_edits_retract_nothing(spark, tmp_path):
+@pytest.mark.parametrize("small_vocabulary", [0, 100])
+def test_late_mentions_count_and_edits_retract_nothing(spark, tmp_path, monkeypatch, small_vocabulary):
+    monkeypatch.setattr("threadloom.operators.terms.SMALL_VOCABULARY", small_vocabulary)
     first = comments(spark, comment("a", body="fox Fox"), comment("b", body="fox"), comment("x", created_utc=""))
     second = comments(
         spark,

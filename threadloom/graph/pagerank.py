@@ -16,15 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.graph import iteration
-from threadloom.operators.partitioning import cached, join_skewed
+from threadloom.graph.placement import PlacedEdges, placed
+from threadloom.operators.partitioning import join_skewed
 from threadloom.sources.scratch import materialize, snapshot
 
 ITERATIONS = 10
 RESET_PROBABILITY = 0.15
 
-# The outgoing edges of a hub are salted into slices of about this many.
-EDGES_PER_SLICE = 100_000
-
 # This many iterations run as one query; then the ranks are written to cut their lineage.
 _BLOCK = 10
 
@@ -103,80 +101,58 @@ class _Walk:
     """A graph made ready for iterating: ``links`` carry the ``share`` of a rank from ``code`` to ``target``."""
 
     vertices: DataFrame
-    links: DataFrame
+    links: PlacedEdges
     reset: float
-    has_hubs: bool
 
     def first_step(self, initial_rank: float) -> DataFrame:
-        return self._gather(self.links.withColumn("pagerank", F.lit(float(initial_rank))))
+        """The ranks after one iteration from equal ranks, which needs no join."""
+        return self._gather(self.links.rows.withColumn("pagerank", F.lit(float(initial_rank))))
 
     def step(self, ranks: DataFrame, times: int = 1) -> DataFrame:
         """Links never move, and without hubs neither do ranks: only the summed messages are shuffled."""
         for _ in range(times):
-            if self.has_hubs:
-                ranks = ranks.select("code", "pagerank", F.explode(F.sequence(F.lit(1), "slices")).alias("slice"))
-            ranks = self._gather(self.links.join(ranks, _link_key(self.has_hubs)))
+            ranks = self._gather(self.links.join(ranks))
         return ranks
 
     def named(self, ranks: DataFrame) -> DataFrame:
+        """Store the ranks under the ids of their vertices."""
         return materialize(self.vertices.join(ranks.select("code", "pagerank"), "code").drop("code"))
 
     def _gather(self, messages: DataFrame) -> DataFrame:
         rank = self.reset + (1 - self.reset) * F.sum(F.col("pagerank") * F.col("share"))
-        slices = [F.max("target_slices").alias("slices")] if self.has_hubs else []
-        return messages.groupBy(F.col("target").alias("code")).agg(rank.alias("pagerank"), *slices)
+        return messages.groupBy(F.col("target").alias("code")).agg(rank.alias("pagerank"))
 
 
 @contextmanager
 def _prepared(
     edges: DataFrame, by: Sequence[str], weight: str | None, vertices: DataFrame | None, reset: float
 ) -> Iterator[_Walk]:
-    """Encode the graph and keep its links on the executors. Lost links are read again from their table."""
     if not 0 < reset <= 1:
         raise ValueError("reset_probability must be above 0 and at most 1")
     if weight is None:
         edges, weight = edges.groupBy(*by, "src", "dst").count(), "count"
     edges = edges.select(*by, "src", "dst", F.col(weight).cast("double").alias("weight"))
-    coded = snapshot(_coded_vertices(edges, by, vertices), most_slices=F.max("slices"))
-    links = snapshot(_links(edges, coded.rows, by), n=F.count("*"))
-    has_hubs = (coded.totals["most_slices"] or 1) > 1
-    key = _link_key(has_hubs)
-    with (
-        iteration.fixed_partitioning(edges.sparkSession, links.totals["n"]),
-        cached(links.rows.repartition(*key).sortWithinPartitions(*key)) as placed,
-    ):
-        yield _Walk(coded.rows.select("code", *by, "id"), placed, reset, has_hubs)
+    coded = snapshot(_coded_vertices(edges, by, vertices))
+    with placed(_links(edges, coded.rows, by), ["code"]) as links:
+        yield _Walk(coded.rows.select("code", *by, "id"), links, reset)
     coded.discard()
-    links.discard()
 
 
 def _coded_vertices(edges: DataFrame, by: Sequence[str], vertices: DataFrame | None) -> DataFrame:
-    """Every vertex with a unique ``code``, its ``out_weight`` and the ``slices`` that its edges need."""
+    """Every vertex with a unique ``code`` and the ``out_weight`` of all its outgoing edges."""
     ends = edges.select(*by, F.stack(F.lit(2), "src", "weight", "dst", F.lit(None)).alias("id", "weight"))
     if vertices is not None:
         ends = ends.unionByName(vertices.select(*by, "id"), allowMissingColumns=True)
-    slices = (F.floor(F.count("weight") / EDGES_PER_SLICE) + 1).cast("int")
-    totals = ends.groupBy(*by, "id").agg(F.sum("weight").alias("out_weight"), slices.alias("slices"))
+    totals = ends.groupBy(*by, "id").agg(F.sum("weight").alias("out_weight"))
     return totals.withColumn("code", F.monotonically_increasing_id())
 
 
 def _links(edges: DataFrame, coded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The edges between codes, each with its ``slice`` and the ``share`` of its source's rank."""
-    targets = coded.select(*by, "id", "code", "slices").toDF(*by, "dst", "target", "target_slices")
+    targets = coded.select(*by, F.col("id").alias("dst"), F.col("code").alias("target"))
     between = edges.join(coded.withColumnRenamed("id", "src"), ["src", *by]).join(targets, ["dst", *by])
-    links = between.select(
-        "code",
-        (F.pmod(F.hash("target"), "slices") + 1).alias("slice"),
-        "target",
-        "target_slices",
-        (F.col("weight") / F.col("out_weight")).alias("share"),
-    )
+    links = between.select("code", "target", (F.col("weight") / F.col("out_weight")).alias("share"))
     # An empty link to itself keeps every vertex in the ranks, which saves an outer join per iteration.
-    return links.union(coded.select("code", F.lit(1), "code", "slices", F.lit(0.0)))
-
-
-def _link_key(has_hubs: bool) -> list[str]:
-    return ["code", "slice"] if has_hubs else ["code"]
+    return links.union(coded.select("code", "code", F.lit(0.0)))
 
 
 def _with_unit_mean(ranks: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.graph.iteration import iterations
-from threadloom.graph.property_graph import MESSAGE, Graph, send_messages, triplets_between
+from threadloom.graph.placement import PlacedEdges, placed
+from threadloom.graph.property_graph import MESSAGE, Graph, send_messages
+from threadloom.operators.partitioning import join_skewed
 from threadloom.sources.scratch import snapshot
 
 _ACTIVE = "_active"
+_END = "_end"
 
 
 def pregel(
@@ -34,25 +37,25 @@ def pregel(
     A combined message that fails the condition ``accept`` counts as not having arrived.
 
     Set ``source_only`` if the rules read no attribute of ``dst``. Edges are then tried only from their
-    source, and are not shuffled to meet their target.
+    source, and never move again after they have been placed there.
     """
     started = graph.vertices.withColumn(MESSAGE, initial_message).withColumns(dict(vertex_program))
-    state = snapshot(started.drop(MESSAGE).withColumn(_ACTIVE, F.lit(True)))
-    edges = snapshot(graph.edges)
+    state = snapshot(started.drop(MESSAGE).withColumn(_ACTIVE, F.lit(True)), active=F.count("*"))
+    by_source = graph.edges.select(F.col("src").alias(_END), F.struct("*").alias("edge"))
 
     arrived = F.col(MESSAGE).isNotNull()
     if accept is not None:
         arrived &= F.coalesce(accept, F.lit(False))
     updates = {name: F.when(arrived, rule).otherwise(F.col(name)) for name, rule in vertex_program.items()}
-    for _ in iterations(max_supersteps, "the vertex program"):
-        sent = send_messages(_active_triplets(state.rows, edges.rows, source_only), to_src, to_dst)
-        inbox = sent.groupBy("id").agg(combine(F.col(MESSAGE)).alias(MESSAGE))
-        updated = state.rows.join(inbox, "id", "left").withColumns({**updates, _ACTIVE: arrived})
-        previous, state = state, snapshot(updated.drop(MESSAGE), active=F.count_if(_ACTIVE))
-        previous.discard()
-        if not state.totals["active"]:
-            break
-    edges.discard()
+    with placed(by_source, [_END], n_vertices=state.totals["active"], skewed_joins=not source_only) as edges:
+        for _ in iterations(max_supersteps, "the vertex program"):
+            sent = send_messages(_active_triplets(state.rows, edges, source_only), to_src, to_dst)
+            inbox = sent.groupBy("id").agg(combine(F.col(MESSAGE)).alias(MESSAGE))
+            updated = state.rows.join(inbox, "id", "left").withColumns({**updates, _ACTIVE: arrived})
+            previous, state = state, snapshot(updated.drop(MESSAGE), active=F.count_if(_ACTIVE))
+            previous.discard()
+            if not state.totals["active"]:
+                break
     return Graph(state.rows.drop(_ACTIVE), graph.edges)
 
 
@@ -81,7 +84,11 @@ def shortest_paths(graph: Graph, source: Any, cost: str = "weight") -> DataFrame
     return finished.vertices.select("id", "best.distance", "best.hops")
 
 
-def _active_triplets(vertices: DataFrame, edges: DataFrame, source_only: bool) -> DataFrame:
+def _active_triplets(vertices: DataFrame, edges: PlacedEdges, source_only: bool) -> DataFrame:
+    """The triplets of the edges that may send in this superstep."""
+    sources, targets = (vertices.select(F.col("id").alias(_END), F.struct("*").alias(end)) for end in ("src", "dst"))
     if source_only:
-        return triplets_between(vertices.where(_ACTIVE), edges, None)
-    return triplets_between(vertices, edges, vertices).where(F.col("src")[_ACTIVE] | F.col("dst")[_ACTIVE])
+        outgoing = edges.join(sources.where(F.col("src")[_ACTIVE]))
+        return outgoing.withColumn("dst", F.struct(F.col("edge.dst").alias("id")))
+    triplets = join_skewed(edges.join(sources).withColumn(_END, F.col("edge.dst")), targets, [_END])
+    return triplets.where(F.col("src")[_ACTIVE] | F.col("dst")[_ACTIVE])

@@ -121,7 +121,7 @@ class Graph:
             vertices, kept = self.vertices, self.triplets()
         else:
             vertices = self.filter_vertices(vertex_condition)
-            kept = triplets_between(vertices, self.edges, vertices)
+            kept = _triplets_within(vertices, self.edges)
         if edge_condition is not None:
             kept = kept.where(edge_condition)
         return Graph(vertices, kept.select("edge.*"))
@@ -177,22 +177,6 @@ def edge_ends(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return edges.select(*by, F.explode(F.array("src", "dst")).alias("id"))
 
 
-def triplets_between(sources: DataFrame, edges: DataFrame, targets: DataFrame | None) -> DataFrame:
-    """The triplets of the edges that lead from a vertex in ``sources`` to one in ``targets``.
-
-    Without ``targets`` an edge may lead anywhere, and ``dst`` has only its ``id``.
-    """
-    rows = edges.select(F.struct("*").alias("edge"))
-    for end, vertices in (("src", sources), ("dst", targets)):
-        end_id = F.col(f"edge.{end}")
-        if vertices is None:
-            rows = rows.withColumn(end, F.struct(end_id.alias("id")))
-        else:
-            packed = vertices.select(F.col("id").alias("_id"), F.struct("*").alias(end))
-            rows = join_skewed(rows.withColumn("_id", end_id), packed, ["_id"])
-    return rows.select("src", "edge", "dst")
-
-
 def send_messages(triplets: DataFrame, to_src: Column | None, to_dst: Column | None) -> DataFrame:
     """The ``(id, message)`` rows that two rules over triplets address to the ends of each edge."""
     letters = [
@@ -205,6 +189,15 @@ def send_messages(triplets: DataFrame, to_src: Column | None, to_dst: Column | N
     return triplets.select(F.inline(F.array(*letters))).where(F.col(MESSAGE).isNotNull())
 
 
+def _triplets_within(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """The triplets of the edges that have both ends in ``vertices``."""
+    rows = edges.select(F.struct("*").alias("edge"))
+    for end in ("src", "dst"):
+        packed = vertices.select(F.col("id").alias("_id"), F.struct("*").alias(end))
+        rows = join_skewed(rows.withColumn("_id", F.col(f"edge.{end}")), packed, ["_id"])
+    return rows.select("src", "edge", "dst")
+
+
 def _named(columns: Mapping[str, Column], reserved: Sequence[str] = ("src", "dst")) -> list[Column]:
     if clashes := sorted(set(columns) & set(reserved)):
         raise ValueError(f"{clashes} hold the graph's structure and cannot be attributes")

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.graph.iteration import iterations
+from threadloom.graph.placement import PlacedEdges, placed
 from threadloom.graph.vertex_codes import encode, label_groups
 from threadloom.operators.partitioning import join_skewed
 from threadloom.sources.scratch import Snapshot, materialize, snapshot
 
 _JOB = "strongly connected components"
 
+# A vertex takes part in the search twice: once along the edges and once against them.
+_SEARCHER = ["code", "forward"]
+
 
 def strongly_connected_components(
     edges: DataFrame, *, by: Sequence[str] = (), vertices: DataFrame | None = None, max_iterations: int = 10_000
@@ -59,33 +63,18 @@ def _trimmed(edges: DataFrame) -> Snapshot:
 
 
 def _first_in_reach(edges: DataFrame, max_iterations: int) -> DataFrame:
-    """For each ``code``, the lowest code ``upstream`` of it and the lowest ``downstream``.
-
-    Both directions run in the same iterations. A vertex listens to its neighbours and also to the
-    lowest vertex it knows so far, which lets a label jump along a path instead of walking it.
-    """
-    arcs = edges.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(True).alias("forward"), F.col("src").alias("code"), F.col("dst").alias("listener")),
-                F.struct(F.lit(False).alias("forward"), F.col("dst").alias("code"), F.col("src").alias("listener")),
-            )
-        )
-    )
-    key = ["code", "forward"]
-    own = arcs.select(*key, F.col("code").alias("label"))
-    adjacent = arcs.select("listener", "forward", F.least("code", "listener"))
-    labels = snapshot(own.union(adjacent).groupBy(*key).agg(F.min("label").alias("label")))
-    for _ in iterations(max_iterations, _JOB):
-        previous = labels
-        jumps = previous.rows.select("forward", F.col("label").alias("code"), F.col("code").alias("listener"))
-        heard = arcs.union(jumps).join(previous.rows, key).select("listener", "forward", "label", F.lit(None))
-        known = previous.rows.select(*key, "label", F.col("label").alias("before"))
-        lowest = known.union(heard).groupBy(*key).agg(F.min("label").alias("label"), F.min("before").alias("before"))
-        labels = snapshot(lowest, changed=F.count_if(F.col("label") < F.col("before")))
-        previous.discard()
-        if not labels.totals["changed"]:
-            break
+    """For each ``code``, the lowest code ``upstream`` of it and the lowest ``downstream``."""
+    both_ways = F.stack(F.lit(2), "src", F.lit(True), "dst", "dst", F.lit(False), "src").alias(*_SEARCHER, "listener")
+    with placed(edges.select(both_ways), _SEARCHER, skewed_joins=True) as arcs:
+        own = arcs.rows.select(*_SEARCHER, F.col("code").alias("label"))
+        adjacent = arcs.rows.select("listener", "forward", F.least("code", "listener"))
+        nearby = own.union(adjacent).groupBy(*_SEARCHER).agg(F.min("label").alias("label"))
+        labels = snapshot(nearby.withColumn("changed", F.lit(True)))
+        for _ in iterations(max_iterations, _JOB):
+            previous, labels = labels, snapshot(_lower_labels(labels.rows, arcs), changed=F.count_if("changed"))
+            previous.discard()
+            if not labels.totals["changed"]:
+                break
     reach = materialize(
         labels.rows.groupBy("code").agg(
             F.min(F.when(F.col("forward"), F.col("label"))).alias("upstream"),
@@ -94,3 +83,19 @@ def _first_in_reach(edges: DataFrame, max_iterations: int) -> DataFrame:
     )
     labels.discard()
     return reach
+
+
+def _lower_labels(labels: DataFrame, arcs: PlacedEdges) -> DataFrame:
+    """One step of the search, in which every vertex keeps the lowest ``label`` that it hears.
+
+    It hears the neighbours whose label has just ``changed``. It also hears the lowest vertex that it knows
+    so far, which lets a label jump along a path instead of walking it.
+    """
+    jumps = labels.select(F.col("label").alias("code"), "forward", F.col("code").alias("listener"))
+    heard = arcs.join(labels.where("changed")).unionByName(jumps.join(labels, _SEARCHER))
+    known = labels.select(*_SEARCHER, "label", F.col("label").alias("before"))
+    return (
+        known.union(heard.select("listener", "forward", "label", F.lit(None)))
+        .groupBy(*_SEARCHER)
+        .agg(F.min("label").alias("label"), (F.min("label") < F.min("before")).alias("changed"))
+    )

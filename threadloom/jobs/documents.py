@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from threadloom.operators import records
+from threadloom.operators.partitioning import join_skewed
 from threadloom.schema import text_fields
 from threadloom.sources import bulk
 from threadloom.sources.archives import archive_names, listed_archives, read_once
@@ -83,7 +84,7 @@ def load_documents(
             counts = snapshot(records.line_counts(parsed), n_records=F.sum("n_records"))
             if counts.totals["n_records"] is None:
                 continue
-            placed = records.accepted(parsed).join(listed, "file_name")
+            placed = join_skewed(records.accepted(parsed), listed, ["file_name"])
             documents = placed.withColumnsRenamed({"id": "doc_id", "line_text": "source_line"})
             store.upsert(documents, batch, precedence=["placement", F.desc("line_id")])
         progress.write(batch, counts.rows)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.operators import records
+from threadloom.operators.partitioning import join_skewed
 from threadloom.schema import COMMENT_KEY, KEYED_COMMENT
 from threadloom.sources.archives import archive_names, listed_archives, read_archives, read_once
 from threadloom.sources.batches import BatchTable
@@ -30,7 +31,7 @@ def load_archives(manifest: DataFrame, archive_dir: str, table_path: str, quaran
     with read_once(records.parse_keyed_comments(lines)) as parsed:
         BatchTable(spark, quarantine_path).write(table.next_batch(), records.rejected(parsed))
         precedence = [F.desc("placement"), F.desc("retrieved_on"), F.desc("line_text")]
-        table.upsert(records.accepted(parsed).join(listed, "file_name"), precedence=precedence)
+        table.upsert(join_skewed(records.accepted(parsed), listed, ["file_name"]), precedence=precedence)
     return table
 
 

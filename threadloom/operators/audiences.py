@@ -14,8 +14,9 @@ from threadloom.sources.scratch import materialize, snapshot
 # An author in more communities than this, such as a bot, is a roamer.
 ROAMER_COMMUNITIES = 256
 
-# An audience is sampled down to this many authors, of whom this many look for partners.
-SKETCH_SIZE = 1024
+# An audience is sampled down to this many authors, of whom this many look for partners. A thousand
+# is the most that Spark picks from a group without first shuffling all its rows.
+SKETCH_SIZE = 1000
 PROBES = 128
 
 

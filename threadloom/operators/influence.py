@@ -14,7 +14,7 @@ from threadloom.operators.comments import scaled_threshold
 from threadloom.operators.partitioning import join_skewed
 from threadloom.operators.ranking import numbered, top_per_group
 from threadloom.operators.replies import live_edges, tally_replies
-from threadloom.operators.terms import mentions, with_terms
+from threadloom.operators.terms import find_mentions
 from threadloom.sources.scratch import materialize, snapshot
 
 # A community of a full archive is ranked if it has more reply pairs than this.
@@ -53,7 +53,7 @@ def rank_community(comments: DataFrame, community: str, **options) -> DataFrame:
 
 def rank_topics(comments: DataFrame, vocabulary: DataFrame, **options) -> DataFrame:
     """Rank authors for each ``term``, on the replies to comments that mention it."""
-    parents = mentions(with_terms(comments.select("name", "author", "body"), vocabulary), vocabulary)
+    parents = find_mentions(comments.select("name", "author", "body"), vocabulary)
     return rank_authors(tally_replies(comments, ["term"], parents), ["term"], **options)
 
 

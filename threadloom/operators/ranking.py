@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from threadloom.sources.scratch import snapshot
 
+_PLANNED_CUT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+_TASK = "_task"
+
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -17,11 +20,13 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of every group, numbered from 1 in ``alias``.
 
-    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), each task keeps only its
-    own first ``k`` per group before the shuffle, so a hot group costs no more than any other.
+    Each task's rows are cut to their own first ``k`` per group before a group is brought together, so a
+    hot group costs no more than any other. Up to a threshold for ``k``, Spark plans that step itself.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(alias, place).where(F.col(alias) <= k)
+    if k > int(rows.sparkSession.conf.get(_PLANNED_CUT_THRESHOLD)):
+        per_task = rows.withColumn(_TASK, F.spark_partition_id())
+        rows = _first_rows(per_task, [*group, _TASK], order, k, alias).drop(_TASK, alias)
+    return _first_rows(rows, group, order, k, alias)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -43,3 +48,8 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], alias: str) -> Data
     starts = accumulate((sizes.get(number, 0) for number in range(last_range)), initial=1)
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_no]
     return stored.rows.withColumn(alias, start + F.col(alias).bitwiseAND(2**_ROW_BITS - 1))
+
+
+def _first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, alias: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(alias, place).where(F.col(alias) <= k)

@@ -10,6 +10,9 @@ from threadloom.operators.partitioning import join_skewed
 # A vocabulary of up to this many terms travels with the tasks, as a set.
 SMALL_VOCABULARY = 5000
 
+# Where a join has to be salted, the rows of one term are spread over this many tasks.
+_SALTS = 64
+
 
 def watched_terms(searches: DataFrame) -> DataFrame:
     """The vocabulary of all words in the ``query_text`` of saved searches."""
@@ -23,13 +26,7 @@ def with_terms(comments: DataFrame, vocabulary: DataFrame | None = None) -> Data
     dropped here in the scan, so that later shuffles carry a few words in place of each body. With a
     large one they stay until the join in ``mentions`` or ``occurrences``.
     """
-    terms = F.col("terms")
-    if vocabulary is not None:
-        words = [row.term for row in vocabulary.select("term").limit(SMALL_VOCABULARY + 1).collect()]
-        if len(words) <= SMALL_VOCABULARY:
-            terms = F.filter(terms, lambda token: token.isin(words))
-    tokenised = comments.withColumn("terms", computed_once(tokens("body"))).drop("body")
-    return tokenised.withColumns({"doc_length": F.size("terms"), "terms": terms})
+    return _tokenised(comments, None if vocabulary is None else _few_terms(vocabulary))
 
 
 def occurrences(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -40,3 +37,30 @@ def occurrences(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def mentions(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Like ``occurrences``, but a row counts once for a term however often it uses it."""
     return occurrences(documents.withColumn("terms", F.array_distinct("terms")), vocabulary)
+
+
+def find_mentions(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace ``body`` by each ``term`` of the vocabulary that it has. This also suits a stream.
+
+    A small vocabulary needs no join. The join with a large one is salted, because a stateful stream
+    has no adaptive execution to split a hot term.
+    """
+    words = _few_terms(vocabulary)
+    documents = _tokenised(comments, words)
+    found = documents.withColumn("term", F.explode(F.array_distinct("terms"))).drop("terms", "doc_length")
+    if words is not None:
+        return found
+    copies = vocabulary.select("term", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("_salt"))
+    return found.withColumn("_salt", F.spark_partition_id() % _SALTS).join(copies, ["term", "_salt"]).drop("_salt")
+
+
+def _few_terms(vocabulary: DataFrame) -> list[str] | None:
+    """All terms of a small vocabulary; None for a large one."""
+    words = [row.term for row in vocabulary.select("term").limit(SMALL_VOCABULARY + 1).collect()]
+    return words if len(words) <= SMALL_VOCABULARY else None
+
+
+def _tokenised(comments: DataFrame, words: list[str] | None) -> DataFrame:
+    kept = F.col("terms") if words is None else F.filter("terms", lambda token: token.isin(words))
+    tokenised = comments.withColumn("terms", computed_once(tokens("body"))).drop("body")
+    return tokenised.withColumns({"doc_length": F.size("terms"), "terms": kept})

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, LongType
 
 from threadloom.functions.names import is_live
 from threadloom.functions.times import created_in
-from threadloom.operators.terms import mentions, with_terms
+from threadloom.operators.terms import find_mentions
 from threadloom.schema import text_fields
 from threadloom.session import configured
 from threadloom.sources.keyed import KeyedTable
@@ -61,7 +61,7 @@ class TermTrend(StreamingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.select("id", created_in("day").alias("utc_date"), "body").where(F.col("utc_date").isNotNull())
-        return _increments(mentions(with_terms(dated, self.vocabulary), self.vocabulary), _TERM_DAY)
+        return _increments(find_mentions(dated, self.vocabulary), _TERM_DAY)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         _apply(self.counts, rows, batch)
