@@ -4,12 +4,14 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from tests import awkward_dataset
 from threadloom.session import LOCAL_SETTINGS, build_session
 from threadloom.sources.scratch import scratch_scope
 
 
 def pytest_addoption(parser):
-    parser.addoption("--dataset", default="sf0.01", help="the folder under TEST_DATA_DIR that queries run on")
+    choices = "a folder under TEST_DATA_DIR, or 'awkward' or 'empty' for a generated one"
+    parser.addoption("--dataset", default="sf0.01", help=f"the dataset that queries run on: {choices}")
 
 
 @pytest.fixture(scope="session")
@@ -34,8 +36,11 @@ def spark(session):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("dataset", "sf0.01"))
+def data_dir(request, session, tmp_path_factory):
+    name = request.config.getoption("dataset", "sf0.01")
+    if name in ("awkward", "empty"):
+        return awkward_dataset.write(tmp_path_factory.mktemp(name), empty=name == "empty")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")

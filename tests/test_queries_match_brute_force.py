@@ -31,7 +31,7 @@ def test_components(spark, data_dir, contacts, query, solve):
 
 def test_shortest_paths(spark, data_dir, contacts):
     edges, vertices = contacts
-    best = brute_force.shortest_paths(edges, min(edge[0] for edge in edges))
+    best = brute_force.shortest_paths(edges, min((edge[0] for edge in edges), default=None))
     assert_rows(graph.pregel_shortest_paths(spark, data_dir), [(v, *best.get(v, (None, None))) for v in vertices])
 
 

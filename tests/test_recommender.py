@@ -9,7 +9,8 @@ import pytest
 
 from tests.helpers import assert_rows, comment, comments, rows, table
 from threadloom.models import best_items, recommender
-from threadloom.models.factors import AlsSettings, FactorModel
+from threadloom.models.factors import FactorModel
+from threadloom.models.least_squares import AlsSettings
 from threadloom.models.ratings import rating_matrix
 from threadloom.operators import audiences, cooccurrence, interactions
 from threadloom.schema import REQUEST
@@ -50,7 +51,9 @@ def test_requests_are_cleaned_and_never_mistaken_for_authors(spark):
     ]
 
 
-def test_a_stored_model_recovers_planted_tastes(spark, tmp_path):
+@pytest.mark.parametrize("ratings_in_one_task", [10, 1000], ids=["by joins", "in blocks"])
+def test_a_stored_model_recovers_planted_tastes(spark, tmp_path, monkeypatch, ratings_in_one_task):
+    monkeypatch.setattr("threadloom.models.factors.MAX_RATINGS_IN_ONE_TASK", ratings_in_one_task)
     matrix = rating_matrix(table(spark, INTERACTION, two_camps()))
     FactorModel.fit(matrix, AlsSettings(rank=2), str(tmp_path / "model"))
     model = FactorModel.load(spark, str(tmp_path / "model"))

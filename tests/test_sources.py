@@ -2,6 +2,7 @@
 
 import ast
 import bz2
+import hashlib
 from pathlib import Path
 
 import pytest
@@ -166,6 +167,14 @@ def test_rank_files_ascend_across_the_parts_of_a_large_community(spark, tmp_path
     assert lines(odd) == ["(1.0,b\\nc)"]
 
 
+def test_a_name_that_no_folder_can_have_is_stored_under_its_digest(spark, tmp_path):
+    unfit = ["é" * 121, "%" * 81, "a\0b"]
+    ranks = [(name, "ann", 1.0) for name in [*unfit, "%" * 80]]
+    tuple_text.write_ranks(table(spark, "subreddit string, author string, pagerank double", ranks), f"{tmp_path}/r")
+    folders = {name for (name,) in rows(spark.read.text(f"{tmp_path}/r"), "subreddit")}
+    assert folders == {"%" * 80, *(hashlib.sha256(name.encode()).hexdigest() for name in unfit)}
+
+
 def test_edge_lines(spark):
     good = ["1 2", "1 2", " \t-3\t \t004 extra ", f"{2**63 - 1} {-(2**63)}"]
     skipped = ["", " \t", "# 1 2", "  #note"]

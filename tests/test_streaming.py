@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import LINES, comment, comments, crash_before_writing, line, rows, table
-from threadloom.models.factors import AlsSettings, FactorModel
+from threadloom.models.factors import FactorModel
+from threadloom.models.least_squares import AlsSettings
 from threadloom.operators.postings import unpack
 from threadloom.schema import REQUEST
 from threadloom.streaming.counts import InteractionCounts, TermTrend

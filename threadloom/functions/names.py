@@ -23,6 +23,11 @@ UNKNOWN = "Unknown"
 
 HASHED_ID_RANGE = 10**9
 
+# File systems allow 255 bytes in a name. A partition folder spends some of them on its column's name.
+_FOLDER_NAME_BYTES = 240
+# The characters that take three bytes in a partition folder's name, because Spark escapes them.
+_ESCAPED_IN_PATHS = r"""[\x00-\x1F\x7F"#%'*/:=?\\^{\[\]]"""
+
 
 def is_live(column: str) -> Column:
     """Whether a name belongs to a real account or community. Never null."""
@@ -49,3 +54,11 @@ def id_type_name(code: Column) -> Column:
 def hashed_id(name: Column) -> Column:
     """An id of up to nine digits that depends on the name alone. Two names can share one."""
     return F.pmod(F.xxhash64(name), F.lit(HASHED_ID_RANGE)).cast("int")
+
+
+def folder_name(column: str) -> Column:
+    """A name as the value of a partition folder. One that no folder can have becomes its SHA-256 digest."""
+    name = F.col(column)
+    length = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_PATHS))
+    is_too_long = (F.octet_length(name) > _FOLDER_NAME_BYTES // 3) & (length > _FOLDER_NAME_BYTES)
+    return F.when(is_too_long | name.contains("\0"), F.sha2(name, 256)).otherwise(name)

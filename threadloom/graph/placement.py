@@ -20,7 +20,7 @@ EDGES_PER_SLICE = 100_000
 
 # A partition gets at most about this many edges, and is not made for fewer than this many.
 _MOST_EDGES_PER_TASK = 5_000_000
-_FEWEST_EDGES_PER_TASK = 25_000
+_FEWEST_EDGES_PER_TASK = 50_000
 
 _SLICE, _N_SLICES = "_slice", "_n_slices"
 

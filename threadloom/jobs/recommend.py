@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.models import recommender
-from threadloom.models.factors import AlsSettings, FactorModel
+from threadloom.models.factors import FactorModel
+from threadloom.models.least_squares import AlsSettings
 from threadloom.models.ratings import rating_matrix
 from threadloom.operators.interactions import interaction_counts, popular_communities
 from threadloom.sources.tables import claim

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.models.factors import as_matrix
+from threadloom.models.least_squares import as_matrix
 from threadloom.models.ratings import USER
 from threadloom.operators.ranking import top_per_group
 

@@ -1,4 +1,9 @@
-"""Taste vectors from implicit feedback, by alternating least squares (Hu, Koren and Volinsky, 2008)."""
+"""Taste vectors from implicit feedback, by alternating least squares (Hu, Koren and Volinsky, 2008).
+
+MLlib does the training where it can. It solves each community in one task, which has to hold the
+vectors of all that community's authors. If a community is too large for that, the same steps run as
+joins and aggregates instead.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +12,19 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.functions.numbers import dot_product
+from threadloom.models.least_squares import AlsSettings, gram_matrix, solve_factors
 from threadloom.models.ratings import USER, RatingMatrix, as_authors
 from threadloom.sources import files
-from threadloom.sources.scratch import scratch_path, snapshot
+from threadloom.sources.scratch import Snapshot, scratch_path, snapshot
 from threadloom.sources.tables import claim, write_table
 
-
-@dataclass(frozen=True)
-class AlsSettings:
-    """A rating ``r`` is a preference held with the confidence ``1 + alpha * r``."""
-
-    rank: int = 10
-    iterations: int = 10
-    alpha: float = 0.01
-    regularisation: float = 0.01
-    seed: int = 5
+# The vectors of this many users take about a gigabyte.
+MAX_RATINGS_IN_ONE_TASK = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -75,37 +71,26 @@ class FactorModel:
 
     def fold_in(self, ratings: DataFrame) -> DataFrame:
         """Factors for new users from their ratings: one least-squares step against the frozen items."""
-        gram, settings = self._item_gram, self.settings
-
-        @F.arrow_udf("array<float>")
-        def solve(rated: pa.Array) -> pa.Array:
-            return _solve_users(rated, gram, settings.alpha, settings.regularisation)
-
-        rated = F.sort_array(F.collect_list(F.struct("subreddit", "rating", "factors")))
-        return ratings.join(self.items, "subreddit").groupBy(*USER).agg(solve(rated).alias("factors"))
+        return solve_factors(ratings.join(self.items, "subreddit"), USER, self._item_gram, self.settings)
 
     @cached_property
     def _item_gram(self) -> np.ndarray:
-        """The rank-by-rank product of the item matrix with itself."""
-        cells = self.items.select("factors", F.posexplode("factors").alias("i", "x")).select(
-            "i", "x", F.posexplode("factors").alias("j", "y")
-        )
-        gram = np.zeros((self.settings.rank, self.settings.rank))
-        for i, j, total in cells.groupBy("i", "j").agg(F.sum(F.col("x").cast("double") * F.col("y"))).collect():
-            gram[i, j] = total
-        return gram
-
-
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix of doubles."""
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+        return gram_matrix(self.items, self.settings.rank)
 
 
 def _factorise(ratings: DataFrame, n_ratings: int, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    """The factors by user id and by item id. MLlib checkpoints them to the session's checkpoint folder."""
+    """The factors by ``user_id`` and by ``item_id``."""
     if not n_ratings:
         nothing = F.lit(None).cast("array<float>").alias("factors")
         return ratings.select("user_id", nothing), ratings.select("item_id", nothing)
+    too_large = ratings.groupBy("item_id").count().where(F.col("count") > MAX_RATINGS_IN_ONE_TASK)
+    if n_ratings > MAX_RATINGS_IN_ONE_TASK and not too_large.isEmpty():
+        return _factorise_by_joins(ratings, settings)
+    return _factorise_in_blocks(ratings, n_ratings, settings)
+
+
+def _factorise_in_blocks(ratings: DataFrame, n_ratings: int, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+    """Train with MLlib, which checkpoints its factors to the session's checkpoint folder."""
     # Every user block exchanges factors with every item block, so their number grows only as a root.
     blocks = math.ceil(math.sqrt(n_ratings / 50_000))
     fitted = ALS(
@@ -124,16 +109,21 @@ def _factorise(ratings: DataFrame, n_ratings: int, settings: AlsSettings) -> tup
     return fitted.userFactors.toDF("user_id", "factors"), fitted.itemFactors.toDF("item_id", "factors")
 
 
-def _solve_users(rated: pa.Array, gram: np.ndarray, alpha: float, regularisation: float) -> pa.Array:
-    entries, rank = pc.list_flatten(rated), len(gram)
-    items = as_matrix(entries.field("factors"))
-    extra_confidence = alpha * entries.field("rating").to_numpy().astype(np.float64)
-    counts = pc.list_value_length(rated).to_numpy()
-    starts = np.cumsum(counts) - counts
-
-    # As in training, a user's regularisation grows with their number of ratings.
-    left = gram + regularisation * counts[:, None, None] * np.eye(rank)
-    left += np.add.reduceat(np.einsum("n,ni,nj->nij", extra_confidence, items, items), starts)
-    right = np.add.reduceat((1 + extra_confidence)[:, None] * items, starts)
-    solved = np.linalg.solve(left, right[:, :, None]).astype(np.float32).ravel()
-    return pa.ListArray.from_arrays(np.arange(0, len(solved) + 1, rank, dtype=np.int32), solved)
+def _factorise_by_joins(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
+    """Start from random user vectors of about unit length, then solve for items and users in turn."""
+
+    def solved(fixed: Snapshot, fixed_key: str, key: str) -> Snapshot:
+        gram = gram_matrix(fixed.rows, settings.rank)
+        return snapshot(solve_factors(ratings.join(fixed.rows, fixed_key), [key], gram, settings))
+
+    scale = math.sqrt(3 / settings.rank) / 2**31
+    draws = [F.hash("user_id", F.lit(settings.seed), F.lit(i)) * scale for i in range(settings.rank)]
+    users = snapshot(ratings.select("user_id").distinct().withColumn("factors", F.array(*draws)))
+    items = None
+    for _ in range(settings.iterations):
+        if items is not None:
+            items.discard()
+        items = solved(users, "user_id", "item_id")
+        users.discard()
+        users = solved(items, "item_id", "user_id")
+    return users.rows, items.rows

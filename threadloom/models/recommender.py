@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.numbers import or_zero
 from threadloom.models.best_items import best_items
-from threadloom.models.factors import AlsSettings, FactorModel
+from threadloom.models.factors import FactorModel
+from threadloom.models.least_squares import AlsSettings
 from threadloom.models.ratings import AUTHOR, REQUEST, USER, as_authors, rating_matrix, request_ratings
 from threadloom.operators.interactions import interaction_counts
 from threadloom.operators.partitioning import join_skewed

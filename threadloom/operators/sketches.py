@@ -14,6 +14,9 @@ from threadloom.operators.comments import latest_fetch
 # A frequent-items sketch with this many slots miscounts by at most 3.5 / slots of its input.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# Those sketches are large and years are few, so each year's are first merged by this many tasks.
+_MERGING_TASKS = 256
+
 
 def distinct_authors(comments: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated numbers of live authors and of threads per community.
@@ -59,13 +62,18 @@ def frequent_terms(comments: DataFrame, min_share: float = 0.001) -> DataFrame:
     slots = math.ceil(_FREQUENT_ITEMS_ERROR / (min_share / 4))
     most_reported = math.ceil(2 / min_share)
     dated = latest_fetch(comments).select(F.year(created_in("day")).alias("utc_year"), "body")
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(slots))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots))
     years = (
         dated.dropna(subset="utc_year")
-        .select("utc_year", F.explode(tokens("body")).alias("term"))
+        .withColumn("salt", F.spark_partition_id() % _MERGING_TASKS)
+        .select("utc_year", "salt", F.explode(tokens("body")).alias("term"))
+        .groupBy("utc_year", "salt")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_tokens"))
         .groupBy("utc_year")
         .agg(
-            F.call_function("approx_top_k", F.col("term"), F.lit(most_reported), F.lit(slots)).alias("top"),
-            F.count("*").alias("n_tokens"),
+            F.call_function("approx_top_k_estimate", merged, F.lit(most_reported)).alias("top"),
+            F.sum("n_tokens").alias("n_tokens"),
         )
     )
     terms = years.select("utc_year", F.inline("top").alias("term", "approx_count"), "n_tokens")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.functions.names import is_live
+from threadloom.functions.names import folder_name, is_live
 from threadloom.jobs import documents, ingest, keyed_comments
 from threadloom.operators import line_profile
 from threadloom.operators.comments import most_common
@@ -54,7 +54,7 @@ def keyed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the listed archives, as bzip2 files, into a table keyed by community id and comment id."""
     work = scratch_path(spark, "keyed-load")
     write_archives(read_table(spark, data_dir, "archive_lines"), f"{work}/archives")
-    manifest = read_table(spark, data_dir, "archive_list")
+    manifest = read_table(spark, data_dir, "archive_list").withColumn("file_name", folder_name("file_name"))
     return keyed_comments.load_archives(manifest, f"{work}/archives", f"{work}/comments", f"{work}/quarantine").read()
 
 
@@ -73,7 +73,7 @@ def bulk_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = read_table(spark, data_dir, "archive_list")
     archives = documents.archives_in(spread(read_table(spark, data_dir, "archive_lines"), "file_name"))
     documents.export_bulk(manifest, archives, f"{work}/batches", f"{work}/quarantine", index_name="comments")
-    return read_bulk_batches(spark, f"{work}/batches")
+    return read_bulk_batches(spark, f"{work}/batches", listed_archives(manifest))
 
 
 def resumable_index_load(spark: SparkSession, data_dir: str) -> DataFrame:

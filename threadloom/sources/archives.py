@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadloom.functions.names import folder_name
 from threadloom.operators.partitioning import cached, clustered
 from threadloom.session import configured
 from threadloom.sources import files
@@ -28,8 +29,9 @@ EVEN_SPLITS = {"spark.sql.files.openCostInBytes": "16k"}
 
 
 def write_archives(lines: DataFrame, folder: str, compression: str = "bzip2") -> None:
-    """Export ``(file_name, line_id, line_text)`` rows as archives, in ``line_id`` order."""
-    ordered = clustered(lines, "file_name", "line_id").select("file_name", "line_text")
+    """Export ``(file_name, line_id, line_text)`` rows in ``line_id`` order, as archives named by ``folder_name``."""
+    in_folders = lines.withColumn("file_name", folder_name("file_name"))
+    ordered = clustered(in_folders, "file_name", "line_id").select("file_name", "line_text")
     ordered.write.partitionBy("file_name").text(folder, compression=compression)
 
 

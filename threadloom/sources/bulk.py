@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadloom.functions.names import folder_name
+from threadloom.operators.partitioning import join_skewed
+from threadloom.sources import files
+
 BATCH_SIZE = 5000
 DOC_TYPE = "posts"
 
@@ -21,18 +25,28 @@ def write_bulk_batches(
         F.lit(index_name).alias("_index"), F.lit(doc_type).alias("_type"), F.col("id").alias("_id")
     )
     action = F.to_json(F.struct(target.alias("index")))
-    pairs = records.select("file_name", F.concat_ws("\n", action, "line_text").alias("pair"))
+    pairs = records.select(folder_name("file_name"), F.concat_ws("\n", action, "line_text")).toDF("file_name", "pair")
     pairs.write.option("maxRecordsPerFile", batch_size).partitionBy("file_name").text(folder)
 
 
-def read_bulk_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per action and record in the batches under ``folder``."""
-    batches = spark.read.schema("value string, file_name string").text(folder, wholetext=True)
+def read_bulk_batches(spark: SparkSession, folder: str, listed: DataFrame | None = None) -> DataFrame:
+    """One row per action and record in the batches under ``folder``. A task holds one batch at a time.
+
+    ``file_name`` is the name of a batch's folder. Given the ``listed`` archives, it is the archive's
+    own name, which differs if no folder could have it.
+    """
+    if any(name.startswith("file_name=") for name in files.children(spark, folder)):
+        batches = spark.read.schema("value string, file_name string").text(folder, wholetext=True)
+    else:
+        batches = spark.read.text(folder).withColumn("file_name", F.lit(""))
     pairs = batches.select(
         "file_name",
         F.concat_ws("/", "file_name", "_metadata.file_name").alias("batch_name"),
         F.explode(F.regexp_extract_all("value", F.lit(r"([^\n]*+\n[^\n]*+)\n"))).alias("pair"),
     )
+    if listed is not None:
+        names = listed.select(folder_name("file_name").alias("folder"), "file_name")
+        pairs = join_skewed(pairs.withColumnRenamed("file_name", "folder"), names, ["folder"])
     action = F.from_json(
         F.substring_index("pair", "\n", 1), "index struct<_index: string, _type: string, _id: string>"
     )

@@ -15,6 +15,7 @@ from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from threadloom.session import is_local
 from threadloom.sources import files
 
 # Every path that ``scratch_path`` handed out in this process. Nothing else is ever removed.
@@ -28,7 +29,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="threadloom-")
     if not context.getCheckpointDir():

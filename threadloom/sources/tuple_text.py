@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.functions.evaluation import computed_once
+from threadloom.functions.names import folder_name
 from threadloom.operators.partitioning import clustered
 
 _QUOTED = r"""u?("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
@@ -37,7 +38,8 @@ def write_ranks(ranks: DataFrame, folder: str) -> None:
     A large community spans several part files, which continue each other in name order.
     """
     line = F.concat(F.lit("("), F.col("pagerank").cast("string"), F.lit(","), _one_line("author"), F.lit(")"))
-    ordered = clustered(ranks, "subreddit", "pagerank", "author").select("subreddit", line.alias("line"))
+    in_folders = ranks.withColumn("subreddit", folder_name("subreddit"))
+    ordered = clustered(in_folders, "subreddit", "pagerank", "author").select("subreddit", line.alias("line"))
     ordered.write.partitionBy("subreddit").text(folder, compression="bzip2")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from threadloom.session import configured
+from threadloom.session import configured, is_local
 from threadloom.sources.scratch import scratch_scope
 
 
@@ -35,7 +35,7 @@ class StreamingJob(ABC):
         """Work off what has arrived and stop, or keep looking for more ``every`` interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._store_and_tidy)
-        with configured(stream.sparkSession, self.settings):
+        with configured(stream.sparkSession, {**_local_partitions(stream.sparkSession), **self.settings}):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.path}/progress").start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -45,3 +45,11 @@ class StreamingJob(ABC):
     def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.spark):
             self.store(rows, batch)
+
+
+def _local_partitions(spark: SparkSession) -> dict[str, str]:
+    """A stream keeps one state store per shuffle partition. On one machine, the default 200 are too many."""
+    name = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(name, None) is None:
+        return {name: str(spark.sparkContext.defaultParallelism)}
+    return {}
