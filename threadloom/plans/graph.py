@@ -37,7 +37,11 @@ triplets AS (
 
 
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vertices of a graph built from a raw export: repeats merged and missing edge ends added."""
+    """The vertices of a graph built from a raw export: repeats merged and missing edge ends added.
+
+    A vertex that was exported twice keeps its first record. An edge end without a record is named
+    ``Unknown`` and has ``declared`` false, so that no edge has to be dropped.
+    """
     graph = Graph(dataset.exported_accounts(spark, data_dir), dataset.contacts(spark, data_dir))
     return with_stored_names(graph.completed(_UNDECLARED).vertices)
 
@@ -49,7 +53,10 @@ UNION ALL SELECT vertex_id, 'Unknown', NULL, NULL, false FROM ends ANTI JOIN exp
 
 
 def graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of vertices, edges, loops, isolated vertices and undeclared edge ends."""
+    """The numbers of vertices, edges, loops, isolated vertices and undeclared edge ends.
+
+    A single row, as a check after an import. Parallel edges each count.
+    """
     return contact_graph(spark, data_dir).size()
 
 
@@ -63,7 +70,10 @@ FROM graph_edges"""
 
 
 def graph_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incoming, outgoing and total edges of every vertex that has any."""
+    """The incoming, outgoing and total edges of every vertex that has any.
+
+    This is how hubs are found. Parallel edges each count, and a loop counts in both directions.
+    """
     return with_stored_names(_edges_only(spark, data_dir).degrees())
 
 
@@ -74,7 +84,10 @@ FULL JOIN (SELECT src_id AS vertex_id, count(*) AS n_out FROM graph_edges GROUP
 
 
 def graph_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edge with the attributes of both its ends."""
+    """Every edge with the attributes of both its ends.
+
+    One row per edge. An end without a vertex row is named ``Unknown``.
+    """
     ends = [
         F.col(f"{end}.{name}").alias(f"{prefix}_{name}")
         for end, prefix in (("src", "src"), ("dst", "tgt"))
@@ -87,7 +100,10 @@ GRAPH_TRIPLETS_SQL = f"WITH {_GRAPH_SQL} SELECT * FROM triplets"
 
 
 def map_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite every vertex by a rule: the name twice as a label, and the points doubled."""
+    """Rewrite every vertex by a rule: the name twice as a label, and the points doubled.
+
+    It applies ``Graph.map_vertices``, which takes any column expressions and keeps the ids.
+    """
     mapped = contact_graph(spark, data_dir).map_vertices(
         label=F.concat("name", F.lit(":"), "name"), doubled_points=F.col("points").cast("bigint") * 2
     )
@@ -99,7 +115,10 @@ WITH {_GRAPH_SQL} SELECT vertex_id, name || ':' || name AS label, points::BIGINT
 
 
 def map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite every edge by a rule: its weight as a logarithmic strength."""
+    """Rewrite every edge by a rule: its weight as a logarithmic strength.
+
+    It applies ``Graph.map_edges``, which keeps both ends. An edge without a positive weight has strength 0.
+    """
     strength = F.when(F.col("weight") > 0, F.log1p("weight")).otherwise(0.0)
     mapped = _edges_only(spark, data_dir).map_edges(relation=F.col("relation"), strength=strength)
     return with_stored_names(mapped.edges)
@@ -110,7 +129,10 @@ SELECT src_id, tgt_id, relation, ln(1 + greatest(coalesce(weight, 0), 0)::DOUBLE
 
 
 def map_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every edge by its two ends: whether their roles agree, and their gap in points."""
+    """Describe every edge by its two ends: whether their roles agree, and their gap in points.
+
+    It applies ``Graph.map_triplets``. A value is null where either end lacks the attribute.
+    """
     mapped = contact_graph(spark, data_dir).map_triplets(
         relation=F.col("edge.relation"),
         same_role=F.col("src.role") == F.col("dst.role"),
@@ -126,7 +148,10 @@ FROM triplets"""
 
 
 def filter_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that are moderators or have at least 100 points."""
+    """The accounts that are moderators or have at least 100 points.
+
+    It applies ``Graph.filter_vertices``, which takes any condition and leaves the edges alone.
+    """
     trusted = (F.col("role") == "moderator") | (F.col("points") >= 100)
     return with_stored_names(contact_graph(spark, data_dir).filter_vertices(trusted))
 
@@ -135,7 +160,11 @@ FILTER_VERTICES_SQL = f"WITH {_GRAPH_SQL} SELECT * FROM accounts WHERE role = 'm
 
 
 def graph_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts known not to be bots, and the replies of positive weight between them."""
+    """The accounts known not to be bots, and the replies of positive weight between them.
+
+    ``element`` tells the kept vertices, whose id is in ``src_id``, from the kept edges. An edge goes when
+    either of its ends goes, so none is left dangling.
+    """
     kept = contact_graph(spark, data_dir).subgraph(
         vertex_condition=F.col("role") != "bot",
         edge_condition=(F.col("edge.relation") == "reply") & (F.col("edge.weight") > 0),
@@ -153,7 +182,11 @@ UNION ALL SELECT 'vertex', vertex_id, NULL, NULL FROM accounts WHERE role <> 'bo
 
 
 def reverse_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edge with its direction flipped."""
+    """Every edge with its direction flipped.
+
+    An algorithm that follows edges then answers the opposite question: who reaches a vertex, not whom it
+    reaches.
+    """
     return with_stored_names(_edges_only(spark, data_dir).reverse().edges)
 
 
@@ -161,7 +194,10 @@ REVERSE_EDGES_SQL = "SELECT e.tgt_id AS src_id, e.src_id AS tgt_id, relation, we
 
 
 def group_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One edge per ordered pair of vertices, with the count, weight and relations of those merged."""
+    """One edge per ordered pair of vertices, with the count, weight and relations of those merged.
+
+    Merging parallel edges first makes every later join smaller. Opposite directions stay apart.
+    """
     merged = _edges_only(spark, data_dir).group_edges(
         n_edges=F.count("*"), total_weight=F.sum("weight"), relations=F.sort_array(F.collect_set("relation"))
     )
@@ -175,7 +211,11 @@ FROM graph_edges GROUP BY 1, 2"""
 
 
 def vertex_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored accounts beside those of the export, as an inner and as a left join."""
+    """The stored accounts beside those of the export, as an inner and as a left join.
+
+    ``join_kind`` says which join a row belongs to. ``matched`` tells an account that the export lacks from
+    one whose exported attributes are null.
+    """
     stored, exported = dataset.accounts(spark, data_dir), dataset.exported_accounts(spark, data_dir)
     theirs = [F.col(f"other.{name}").alias(f"other_{name}") for name in _ATTRIBUTES]
     inner, left = (
@@ -198,7 +238,10 @@ SELECT 'inner' AS join_kind, * FROM joined WHERE matched UNION ALL SELECT 'left'
 
 
 def vertex_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported values of the accounts whose attributes differ from the stored ones."""
+    """The exported values of the accounts whose attributes differ from the stored ones.
+
+    These are the updates that the export would bring. Accounts in only one of the two sets are not changes.
+    """
     stored, exported = dataset.accounts(spark, data_dir), dataset.exported_accounts(spark, data_dir)
     return with_stored_names(element_sets.diff_vertex_sets(stored, exported))
 
@@ -208,7 +251,11 @@ WITH {_GRAPH_SQL} SELECT * FROM exported SEMI JOIN accounts USING (vertex_id) EX
 
 
 def edge_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged reply edges beside the merged mention edges, as an inner and as a left join."""
+    """The merged reply edges beside the merged mention edges, as an inner and as a left join.
+
+    ``join_kind`` says which join a row belongs to. A null ``mention_weight`` means that the source never
+    mentioned the target.
+    """
     contacts = dataset.contacts(spark, data_dir)
     replies, mentions = (
         Graph.from_edges(contacts.where(F.col("relation") == relation)).group_edges(weight=F.sum(or_zero("weight")))
@@ -234,7 +281,11 @@ SELECT 'inner' AS join_kind, * FROM joined WHERE mention_weight IS NOT NULL UNIO
 
 
 def join_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add exported points to stored ones: only for matched accounts, and for all accounts."""
+    """Add exported points to stored ones: only for matched accounts, and for all accounts.
+
+    ``joined_points`` leaves an unmatched account as it was. ``outer_points`` puts it through the rule as
+    well, which gives null.
+    """
     exported = dataset.exported_accounts(spark, data_dir)
     own = F.col("points").cast("bigint")
     total = own + F.col("other.points")
@@ -258,7 +309,11 @@ FROM accounts a LEFT JOIN exported x ON a.vertex_id = x.vertex_id"""
 
 
 def collect_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's neighbours, with their names, for each edge direction."""
+    """Every account's neighbours, with their names, for each edge direction.
+
+    Each account has the rows ``out``, ``in`` and ``either``, with one entry per edge in id order. Lists are
+    never cut, so a hub's row is as large as the hub; ``neighbor_pages`` has no such rows.
+    """
     lists = neighbors.collect_neighbors(_named_graph(spark, data_dir), defaults=_UNDECLARED)
     return with_stored_names(
         lists.select(
@@ -287,7 +342,11 @@ LEFT JOIN lists USING (vertex_id, direction)"""
 
 
 def neighbor_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's neighbours in pages of 100, so that no row grows with the size of a hub."""
+    """Every account's neighbours in pages of 100, so that no row grows with the size of a hub.
+
+    A neighbour is listed once per direction, in id order, and ``edge_counts`` has the number of edges to
+    it.
+    """
     pages = neighbors.neighbor_pages(_named_graph(spark, data_dir), page_size=100, defaults=_UNDECLARED)
     return with_stored_names(
         pages.select(
@@ -314,7 +373,11 @@ FROM entries GROUP BY 1, 2, 3"""
 
 
 def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's contacts with accounts that have more points: how many, their sum and their best."""
+    """Each account's contacts with accounts that have more points: how many, their sum and their best.
+
+    It applies ``Graph.aggregate_messages``: every edge sends the points of its stronger end to its weaker
+    one. Accounts that receive nothing have no row.
+    """
     source, target = F.col("src.points"), F.col("dst.points")
     received = contact_graph(spark, data_dir).aggregate_messages(
         to_src=F.when(target > source, target),
@@ -335,7 +398,11 @@ FROM triplets WHERE src_points <> tgt_points GROUP BY 1"""
 
 
 def map_graph_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run Python routines over batches: name lengths of vertices, and each weight as debit and credit."""
+    """Run Python routines over batches: name lengths of vertices, and each weight as debit and credit.
+
+    This is the way out for logic that no column expression can state. A routine may yield any number of
+    rows, and ``element`` says which routine a row came from.
+    """
     graph, schema = contact_graph(spark, data_dir), "vertex_id bigint, amount bigint"
     lengths = graph.map_vertices(name=F.col("name")).map_vertex_batches(_name_lengths, schema)
     flows = graph.map_edges(weight=F.col("weight")).map_edge_batches(_weight_flows, schema)
@@ -350,21 +417,32 @@ FROM graph_edges WHERE weight IS NOT NULL"""
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vertex with the lowest id that it is connected to, ignoring direction."""
+    """Every vertex with the lowest id that it is connected to, ignoring direction.
+
+    Vertices with the same ``component`` form one island of the graph. A vertex without edges is its own.
+    """
     graph = contact_graph(spark, data_dir)
     labels = components.connected_components(graph.edges, vertices=graph.vertices)
     return with_stored_names(labels.select("id", "component"))
 
 
 def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vertex with the lowest id that it can both reach and be reached from."""
+    """Every vertex with the lowest id that it can both reach and be reached from.
+
+    Vertices with the same ``component`` are in mutual contact, if only through others. A vertex on no cycle
+    is its own.
+    """
     graph = contact_graph(spark, data_dir)
     labels = strong_components.strongly_connected_components(graph.edges, vertices=graph.vertices)
     return with_stored_names(labels.select("id", "component"))
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of triangles through every vertex."""
+    """The number of triangles through every vertex.
+
+    It shows how many of an account's contacts know each other. Direction, loops and parallel edges are
+    ignored.
+    """
     return with_stored_names(triangles.triangle_count(contact_graph(spark, data_dir)))
 
 
@@ -381,14 +459,22 @@ SELECT vertex_id, count(corner) AS n_triangles FROM everyone LEFT JOIN corners O
 
 
 def pregel_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest paths from the lowest account that has an outgoing edge, by a vertex program."""
+    """The cheapest paths from the lowest account that has an outgoing edge, by a vertex program.
+
+    Weights are costs, and an edge with a null or negative one cannot be used. ``hops`` is the length of the
+    shortest among the cheapest paths. A vertex out of reach has nulls.
+    """
     graph = contact_graph(spark, data_dir)
     source = graph.edges.agg(F.min("src")).first()[0]
     return with_stored_names(pregel.shortest_paths(graph, source))
 
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The PageRank of every vertex, to within 1% of its true value."""
+    """The PageRank of every vertex, to within 1% of its true value.
+
+    Ten iterations are enough to order the top of a ranking, but not for the values to settle. This runs
+    until the error is proven small at every vertex.
+    """
     graph = contact_graph(spark, data_dir)
     return with_stored_names(pagerank.converged_pagerank(graph.edges, vertices=graph.vertices, tolerance=0.01))
 

@@ -21,7 +21,11 @@ author, pagerank FROM ranks QUALIFY place <= 20"""
 
 
 def active_reply_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The communities with enough reply pairs to get a ranking of their own."""
+    """The communities with enough reply pairs to get a ranking of their own.
+
+    That is more than 1,000 pairs, or more than a thousandth of all pairs if that is fewer. Pairs of deleted
+    accounts count.
+    """
     return influence.active_communities(pairs_per_community(dataset.comments(spark, data_dir)))
 
 
@@ -32,7 +36,13 @@ GROUP BY 1 HAVING n_pairs > least(1000, (SELECT count(*) FROM pairs) / 1000)"""
 
 
 def community_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the authors of every active community separately, and save each community's ranking."""
+    """Rank the authors of every active community separately, and save each community's ranking.
+
+    Every reply is a vote of its author for the author whom it answers, and votes from authors who draw
+    replies themselves weigh more. Each of the ``active_reply_communities`` is a graph of its own, without
+    deleted accounts. The result has the ``pagerank`` of every author in it after ten iterations. The reply
+    pairs are saved on the way, and the rankings as one folder of bzip2 text per community.
+    """
     work = scratch_path(spark, "community-ranks")
     return jobs.rank_communities(spark, dataset.comments_path(data_dir), f"{work}/pairs", f"{work}/rankings")
 
@@ -42,7 +52,11 @@ WITH {sql.PAIRS}, {_ACTIVE_RANKS_SQL} SELECT graph AS subreddit, author, pageran
 
 
 def top_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most influential authors of every active community."""
+    """The 20 most influential authors of every active community.
+
+    The head of each ranking of ``community_pagerank``, computed straight from the comments. Ranks that
+    agree to six decimals are placed by name.
+    """
     ranks = influence.rank_communities(tally_replies(dataset.comments(spark, data_dir)))
     return influence.top_authors(ranks, "subreddit")
 
@@ -51,7 +65,11 @@ TOP_INFLUENCERS_SQL = f"WITH {sql.PAIRS}, {_ACTIVE_RANKS_SQL} SELECT graph AS su
 
 
 def single_community_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the authors of the community with the most reply pairs, and save the sorted ranking."""
+    """Rank the authors of the community with the most reply pairs, and save the sorted ranking.
+
+    The job behind it takes any community name and joins only that community's parents. ``sort_order``
+    numbers the authors from the lowest rank up, as in the saved file.
+    """
     comments = dataset.comments(spark, data_dir)
     busiest = most_common(pairs_per_community(comments), "subreddit", weight="n_pairs")
     return jobs.rank_community(comments, busiest, scratch_path(spark, "ranking"))
@@ -69,7 +87,11 @@ FROM ranks"""
 
 
 def global_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank authors across the whole site, on one reply graph."""
+    """Rank authors across the whole site, on one reply graph.
+
+    Unlike in ``community_pagerank``, standing that an author earns in one community carries over to those
+    they answer in another. Every live author with a reply to or from a live author has a row.
+    """
     return influence.rank_authors(tally_replies(dataset.comments(spark, data_dir), by=[]))
 
 
@@ -77,7 +99,11 @@ GLOBAL_PAGERANK_SQL = f"WITH {sql.PAIRS}, {_SITE_RANKS_SQL} SELECT author, pager
 
 
 def score_weighted_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank authors across the site so that well-received replies carry more influence."""
+    """Rank authors across the site so that well-received replies carry more influence.
+
+    As ``global_pagerank``, but authors divide their rank among their replies by score instead of evenly. A
+    reply with no positive score weighs 1.
+    """
     return influence.rank_authors(tally_replies(dataset.comments(spark, data_dir), by=[]), weight="score_weight")
 
 
@@ -87,7 +113,11 @@ SELECT author, pagerank FROM ranks"""
 
 
 def influence_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether authors of higher rank also write better-received comments, by tenths of the ranking."""
+    """Whether authors of higher rank also write better-received comments, by tenths of the ranking.
+
+    The authors of ``global_pagerank`` are cut into ten equal groups, best first. Each group has its mean
+    rank, and the number, mean score and number of awarded ones among all its authors' stored comments.
+    """
     return influence.reception_by_decile(global_pagerank(spark, data_dir), dataset.comments(spark, data_dir))
 
 
@@ -106,7 +136,11 @@ JOIN (
 
 
 def topic_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 authors who drive the conversation about each watched term."""
+    """The 20 authors who drive the conversation about each watched term.
+
+    Each term has a graph of the replies to comments that mention it, across all communities. All those
+    graphs are ranked in one job.
+    """
     ranks = influence.rank_topics(dataset.comment_texts(spark, data_dir), dataset.vocabulary(spark, data_dir))
     return influence.top_authors(ranks, "term")
 
@@ -119,7 +153,12 @@ TOPIC_INFLUENCERS_SQL = f"WITH {sql.PAIRS}, {sql.TERMS}, {_TOPIC_RANKS_SQL} SELE
 
 
 def archive_to_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from raw archives to each community's top authors in one restartable run."""
+    """Go from raw archives to each community's top authors in one restartable run.
+
+    The parsed comments, the reply pairs and the rankings are each stored, so a second run in the same
+    folder resumes after the last finished stage. Every community is ranked, however small, and its first 20
+    authors are returned.
+    """
     return jobs.influencers_from_archives(dataset.archive_lines(spark, data_dir), scratch_path(spark, "influencers"))
 
 

@@ -18,7 +18,13 @@ from threadloom.sources.tables import read_table, spread
 
 
 def archive_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the archives, as bzip2 files, into a typed comment table partitioned by month."""
+    """Convert the archives, as bzip2 files, into a typed comment table partitioned by month.
+
+    Parsing JSON is the slowest part of any analysis, so it is done once, here. The result has a row for
+    every valid line, repeats included: the fields of ``schema.COMMENT`` and ``month_start``, the UTC month
+    in which the comment was written or null if its time is unreadable. Every other line goes to a
+    quarantine table with its reason.
+    """
     work = scratch_path(spark, "conversion")
     write_archives(read_table(spark, data_dir, "archive_lines"), f"{work}/archives")
     return ingest.convert_archives(spark, f"{work}/archives", f"{work}/comments", f"{work}/quarantine")
@@ -31,7 +37,11 @@ FROM (SELECT {sql.typed_fields(COMMENT)} FROM records WHERE {sql.fields_fit(COMM
 
 
 def submissions_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the posts that open threads under an inferred schema, and show their usual fields."""
+    """Store the posts that open threads under an inferred schema, and show their usual fields.
+
+    Posts change shape over the years, so the stored table gets a column for any key that any line has. The
+    result has one row per line that is a JSON object. A field that is missing or of the wrong kind is null.
+    """
     work = scratch_path(spark, "submissions")
     write_lines(spread(read_table(spark, data_dir, "submission_lines")), f"{work}/lines")
     return post_summary(ingest.convert_submissions(spark, f"{work}/lines", f"{work}/posts"))
@@ -51,10 +61,14 @@ FROM objects WHERE doc IS NOT NULL"""
 
 
 def keyed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the listed archives, as bzip2 files, into a table keyed by community id and comment id."""
+    """Upsert the listed archives, as bzip2 files, into a table keyed by community id and comment id.
+
+    The table serves lookups, so it holds one row per key, with the fields of ``schema.KEYED_COMMENT``. An
+    archive further down the manifest overwrites an earlier one. Within an archive the latest fetch wins.
+    Unlisted archives are not opened, and refused lines are quarantined.
+    """
     work = scratch_path(spark, "keyed-load")
-    write_archives(read_table(spark, data_dir, "archive_lines"), f"{work}/archives")
-    manifest = read_table(spark, data_dir, "archive_list").withColumn("file_name", folder_name("file_name"))
+    manifest = _staged_manifest(spark, data_dir, f"{work}/archives")
     return keyed_comments.load_archives(manifest, f"{work}/archives", f"{work}/comments", f"{work}/quarantine").read()
 
 
@@ -67,8 +81,31 @@ QUALIFY row_number() OVER (
 ) = 1"""
 
 
+def keyed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the manifest into the keyed table in two runs, as a growing archive would be, and compact it.
+
+    The rows are those of ``keyed_table_load``. After the compaction they are read by a plain scan, with no
+    merging of the two runs.
+    """
+    work = scratch_path(spark, "keyed-compaction")
+    manifest = _staged_manifest(spark, data_dir, f"{work}/archives")
+    is_later = F.col("entry_no") > F.lit(manifest.agg(F.avg("entry_no")).first()[0])
+    for entries in (manifest.where(~is_later), manifest.where(is_later)):
+        table = keyed_comments.load_archives(entries, f"{work}/archives", f"{work}/comments", f"{work}/quarantine")
+    table.compact()
+    return table.read()
+
+
+KEYED_TABLE_COMPACTION_SQL = KEYED_TABLE_LOAD_SQL
+
+
 def bulk_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the listed archives as bulk-upload batches for a search index, and read them back."""
+    """Write the listed archives as bulk-upload batches for a search index, and read them back.
+
+    A search engine takes documents far faster in bulk than one by one. Each batch file has up to 5,000
+    records of one archive, each after the action line that indexes it. The result has one row per exported
+    record, with its batch, the target that its action names and its untouched line.
+    """
     work = scratch_path(spark, "bulk-export")
     manifest = read_table(spark, data_dir, "archive_list")
     archives = documents.archives_in(spread(read_table(spark, data_dir, "archive_lines"), "file_name"))
@@ -77,7 +114,12 @@ def bulk_index_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resumable_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the listed archives into a document store in two runs, the second resuming the first."""
+    """Load the listed archives into a document store in two runs, the second resuming the first.
+
+    A load can take days, so each archive is marked as done once its documents are stored. Archives go in
+    from the end of the manifest, so that recent comments are searchable first, and a later write replaces
+    an earlier one. The result has the winning ``source_line`` and its archive for every ``doc_id``.
+    """
     store = scratch_path(spark, "documents")
     manifest = read_table(spark, data_dir, "archive_list")
     archives = documents.archives_in(dataset.archive_lines(spark, data_dir))
@@ -93,7 +135,11 @@ QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY placement, line_id DESC)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every archive line that the keyed load would refuse, with the reason."""
+    """Quarantine every archive line that the keyed load would refuse, with the reason.
+
+    This is the dry run before a load. ``reason`` is ``blank``, ``malformed``, ``no_id``, ``no_community``
+    or ``bad_field``, and the line is kept as it came so that it can be repaired.
+    """
     return ingest.quarantine_refused(dataset.archive_lines(spark, data_dir), scratch_path(spark, "quarantine"))
 
 
@@ -109,7 +155,12 @@ FROM objects WHERE reason IS NOT NULL"""
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the manifest with the archives: lines, records and upload batches per file."""
+    """Reconcile the manifest with the archives: lines, records and upload batches per file.
+
+    There is a row for every archive that has lines or is listed, which shows both forgotten and missing
+    archives. ``load_order`` is an archive's turn in an index load. It is null for an unlisted archive,
+    which also needs no batches.
+    """
     listed = listed_archives(read_table(spark, data_dir, "archive_list"))
     return line_profile.reconcile_manifest(dataset.archive_lines(spark, data_dir), listed)
 
@@ -125,7 +176,11 @@ FROM counts FULL JOIN ordered USING (file_name)"""
 
 
 def json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the keys and value kinds in raw comments and submissions, to expose schema drift."""
+    """Count the keys and value kinds in raw comments and submissions, to expose schema drift.
+
+    One row per dataset, top-level key and kind of JSON value, with the number and the ``share`` of the
+    lines that have it. A key with two kinds, or with a share below 1, needs care in a typed table.
+    """
     comments, submissions = (
         spread(read_table(spark, data_dir, table)).select(F.lit(name).alias("dataset"), "line_text")
         for name, table in (("comments", "archive_lines"), ("submissions", "submission_lines"))
@@ -149,7 +204,11 @@ FROM keys GROUP BY 1, 2, 3"""
 
 
 def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store comments by key, then look up the largest community and the comment with the last key."""
+    """Store comments by key, then look up the largest community and the comment with the last key.
+
+    ``lookup`` says which of the two a row answers. Each opens only the folder that its community id hashes
+    to, and within it skips the row groups that cannot hold the key.
+    """
     table = keyed_comments.load_comments(dataset.comments(spark, data_dir), scratch_path(spark, "keyed"))
     largest = most_common(table.read(), "subreddit_id")
     last_key = table.read().agg(F.max(F.struct(*COMMENT_KEY))).first()[0] or (None, None)
@@ -172,7 +231,11 @@ UNION ALL (SELECT 'comment', * FROM stored ORDER BY subreddit_id DESC, id DESC L
 
 
 def lookup_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store comments by key, then look up those of the busiest author and of the longest thread."""
+    """Store comments by key, then look up those of the busiest author and of the longest thread.
+
+    ``lookup`` says which of the two a row answers. Neither column is part of the key, so these are filtered
+    scans. The deleted account is never chosen as the author.
+    """
     table = keyed_comments.load_comments(dataset.comments(spark, data_dir), scratch_path(spark, "keyed"))
     author = most_common(table.read().where(is_live("author")), "author")
     thread = most_common(table.read(), "link_id")
@@ -193,7 +256,11 @@ UNION ALL SELECT 'thread', * FROM stored WHERE link_id = (
 
 
 def edge_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a graph from text files of ``src dst`` lines, and return its edges."""
+    """Load a graph from text files of ``src dst`` lines, and return its edges.
+
+    Every line that starts with two integers is an edge of weight 1, repeats and loops included. Blank lines
+    and ``#`` comments are skipped, and anything else is quarantined.
+    """
     work = scratch_path(spark, "edge-list")
     write_lines(read_table(spark, data_dir, "edge_lines"), f"{work}/lines")
     return dataset.with_stored_names(ingest.load_edge_list(spark, f"{work}/lines", f"{work}/quarantine").edges)
@@ -206,6 +273,12 @@ WHERE regexp_full_match(fields[1], '-?[0-9]+') AND regexp_full_match(fields[2],
   AND src_id IS NOT NULL AND tgt_id IS NOT NULL"""
 
 
+def _staged_manifest(spark: SparkSession, data_dir: str, archive_dir: str) -> DataFrame:
+    """Write the dataset's archive lines as bzip2 archives, and return the manifest under their stored names."""
+    write_archives(read_table(spark, data_dir, "archive_lines"), archive_dir)
+    return read_table(spark, data_dir, "archive_list").withColumn("file_name", folder_name("file_name"))
+
+
 def _labelled(**lookups: DataFrame) -> DataFrame:
     first, second = (rows.select(F.lit(name).alias("lookup"), "*") for name, rows in lookups.items())
     return first.union(second)

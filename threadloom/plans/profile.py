@@ -9,7 +9,11 @@ from threadloom.sources.tables import read_table, run_sql, spread
 
 
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns and communities of the comment table and of its reply pairs."""
+    """Rows, columns and communities of the comment table and of its reply pairs.
+
+    A first check after a load, and the way to learn how large the pair table will be before building it.
+    Counts are exact and include repeated rows.
+    """
     return profile.corpus_profile(spark.read.parquet(dataset.comments_path(data_dir)))
 
 
@@ -23,7 +27,11 @@ UNION ALL SELECT 'reply_pairs', count(*), 17, count(DISTINCT [subreddit]) FROM p
 
 
 def community_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All communities, placed by their number of comments."""
+    """All communities, placed by their number of comments.
+
+    Every stored row counts, and the null and deleted communities get a row too, so the counts add up to the
+    table. Equal sizes are placed by name.
+    """
     return profile.community_leaderboard(dataset.comments(spark, data_dir))
 
 
@@ -38,7 +46,12 @@ FROM comments WHERE subreddit_id IS NOT NULL GROUP BY subreddit_id HAVING n_high
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An analyst's parameterised statement: the communities that have a score of at least 10."""
+    """An analyst's parameterised statement: the communities that have a score of at least 10.
+
+    It shows how ad-hoc SQL runs here: the table is registered as the view ``comments``, and the threshold
+    is bound as a value. Each community id gets its numbers of rows, high scores, names and threads, and its
+    mean score.
+    """
     return run_sql(spark, _HIGH_SCORE_REPORT, {"comments": dataset.comments(spark, data_dir)}, {"min_score": 10})
 
 
@@ -49,7 +62,10 @@ FROM forum_comments WHERE subreddit_id IS NOT NULL GROUP BY 1 HAVING max(score)
 
 
 def preview_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable first page of the comment table."""
+    """A repeatable first page of the comment table.
+
+    The 50 rows that come first by id and fetch time, with all their columns.
+    """
     return comments.first_page(dataset.comments(spark, data_dir))
 
 
@@ -57,7 +73,11 @@ PREVIEW_COMMENTS_SQL = "SELECT * FROM forum_comments ORDER BY id, retrieved_on L
 
 
 def classify_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What kinds of thing each identifier column points at, by type prefix."""
+    """What kinds of thing each identifier column points at, by type prefix.
+
+    An identifier such as ``t1_abc`` carries a type digit. One row per column and ``type_code`` counts the
+    values; 0 stands for those without a prefix. An unexpected type in a column points to a broken export.
+    """
     return profile.id_types(dataset.comments(spark, data_dir))
 
 
@@ -75,12 +95,20 @@ FROM ids GROUP BY 1, 2"""
 
 
 def hashed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine-digit ids for authors and communities that need no dictionary, with collisions flagged."""
+    """Nine-digit ids for authors and communities that need no dictionary, with collisions flagged.
+
+    One row per ``kind`` and live name. The id depends only on the name, so separate jobs agree on it.
+    ``collides`` marks the names that a model would mix up; ``author_ids`` never has any.
+    """
     return profile.hashed_names(dataset.comments(spark, data_dir))
 
 
 def comment_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw epoch texts of every row as UTC times."""
+    """The raw epoch texts of every row as UTC times.
+
+    It gives the instants of creation and of the last edit, the UTC date, and how many seconds after its
+    creation the row was fetched. A time that is not one to ten plain digits gives null.
+    """
     return comments.utc_times(dataset.comments(spark, data_dir))
 
 
@@ -93,7 +121,12 @@ FROM forum_comments"""
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each community's comments, active authors and newcomers per month."""
+    """Each community's comments, active authors and newcomers per month.
+
+    This is the growth chart of a community, on each comment's latest fetch and in UTC months. A newcomer is
+    an author in their first month there. Comments of deleted accounts count in ``n_comments`` and
+    ``n_deleted``, but not as authors.
+    """
     return profile.monthly_activity(dataset.comments(spark, data_dir))
 
 
@@ -112,7 +145,11 @@ FROM (SELECT *, min(month_start) OVER (PARTITION BY subreddit, author) AS first_
 
 
 def thread_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much discussion each post drew."""
+    """How much discussion each post drew.
+
+    One row per post, from its last line, with its numbers of comments, direct answers and live authors, and
+    its best comment's score. An unanswered post has zeros; comments without a post are left out.
+    """
     posts = submissions.latest_posts(spread(read_table(spark, data_dir, "submission_lines")))
     return submissions.thread_engagement(posts, dataset.comments(spark, data_dir))
 
@@ -130,15 +167,27 @@ FROM posts LEFT JOIN latest USING (link_id) GROUP BY 1, 2"""
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of different authors and threads in each community."""
+    """Estimated numbers of different authors and threads in each community.
+
+    Sketches replace the two large shuffles that exact counts would need. Their standard error is under 1%,
+    and ``n_rows`` is exact.
+    """
     return sketches.distinct_authors(dataset.comments(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What an ordinary, a good and an outstanding score is in each community."""
+    """What an ordinary, a good and an outstanding score is in each community.
+
+    ``p50``, ``p90`` and ``p99`` help to set the popularity thresholds of saved searches. They are real
+    scores of current comments, at most 0.05% of the community away from the exact position.
+    """
     return sketches.score_quantiles(dataset.comments(spark, data_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's most used words, as candidates for trend watching."""
+    """Each year's most used words, as candidates for trend watching.
+
+    Every term with a thousandth of a UTC year's tokens is listed, and some just below that may be.
+    ``approx_count`` comes from a sketch; ``n_tokens``, the year's total, is exact.
+    """
     return sketches.frequent_terms(dataset.comments(spark, data_dir))

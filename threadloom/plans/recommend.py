@@ -25,7 +25,11 @@ known AS (SELECT subreddit, count(*) AS n_authors FROM interactions GROUP BY 1)"
 
 
 def popular_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the communities that are large enough to be accepted as recommender input."""
+    """Publish the communities that are large enough to be accepted as recommender input.
+
+    A community needs more than 10,000 stored comments, or more than a thousandth of the table if that is
+    fewer. Smaller ones give too little signal. The names are also written as a text list.
+    """
     return jobs.publish_communities(dataset.comments(spark, data_dir), scratch_path(spark, "communities"))
 
 
@@ -33,7 +37,11 @@ POPULAR_COMMUNITIES_SQL = f"WITH {_INTERACTIONS_SQL} SELECT * FROM popular"
 
 
 def interaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each author's number of comments in each popular community, and read the counts back."""
+    """Save each author's number of comments in each popular community, and read the counts back.
+
+    These counts stand in for ratings, which nobody gives. They are stored as one tuple per text line, so
+    that the recommender can be trained again without reading the corpus. Deleted accounts are left out.
+    """
     return jobs.count_interactions(spark, dataset.comments_path(data_dir), scratch_path(spark, "interactions"))
 
 
@@ -41,7 +49,12 @@ INTERACTION_COUNTS_SQL = f"WITH {_INTERACTIONS_SQL} SELECT * FROM interactions"
 
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interactions and visitors' favourites as the integer rows that a factor model trains on."""
+    """Interactions and visitors' favourites as the integer rows that a factor model trains on.
+
+    An author rates a community with their number of comments there, and a request rates each known
+    favourite with 100. Names stand beside ``user_id`` and ``item_id``, which follow name order and never
+    collide.
+    """
     return ratings.rating_matrix(_interactions(spark, data_dir), _requests(spark, data_dir)).ratings
 
 
@@ -58,7 +71,11 @@ FROM ratings"""
 
 
 def favourite_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which favourites of each request the recommender knows, and how many candidates are left."""
+    """Which favourites of each request the recommender knows, and how many candidates are left.
+
+    It explains a thin or empty answer. Names are matched exactly, so a misspelt or small community ends up
+    in ``refused``. A request with nothing in ``accepted`` has no candidates.
+    """
     return interactions.check_favourites(_requests(spark, data_dir), _interactions(spark, data_dir))
 
 
@@ -76,20 +93,32 @@ FROM lists"""
 
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store taste vectors for authors and communities, and read them back."""
+    """Learn and store taste vectors for authors and communities, and read them back.
+
+    Each ``kind`` and ``name`` has ten ``factors``. The dot product of an author's and a community's
+    predicts how much the one likes the other.
+    """
     model = jobs.train_model(_interactions(spark, data_dir), scratch_path(spark, "factors"))
     communities = model.items.select(F.lit("community"), "subreddit", "factors")
     return model.users.select("user_kind", "user_name", "factors").union(communities).toDF("kind", "name", "factors")
 
 
 def als_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each author's own communities fit their taste, by a stored model."""
+    """How well each author's own communities fit their taste, by a stored model.
+
+    One row per interaction, with both vectors and their product as ``score``. A low score marks a community
+    that is unusual for its author.
+    """
     counts = materialize(_interactions(spark, data_dir))
     return jobs.train_model(counts, scratch_path(spark, "factors")).score_pairs(counts)
 
 
 def recommend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30 best other communities for a visitor whose favourites are the three busiest."""
+    """The 30 best other communities for a visitor whose favourites are the three busiest.
+
+    The interaction counts are saved, and the visitor joins the training as one more user. ``score`` is the
+    predicted preference.
+    """
     saved = scratch_path(spark, "interactions")
     counts = jobs.count_interactions(spark, dataset.comments_path(data_dir), saved)
     totals = counts.groupBy("subreddit").agg(F.sum("n_comments").alias("total"))
@@ -98,23 +127,39 @@ def recommend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the whole table of recommendation requests with one model fit."""
+    """Answer the whole table of recommendation requests with one model fit.
+
+    Training once per request would repeat nearly all the work, so each request is a user in the same fit.
+    It gets the 30 best communities besides its favourites, or no rows if none of those is known.
+    """
     return recommender.fit_and_answer(_interactions(spark, data_dir), _requests(spark, data_dir))
 
 
 def recommend_all_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every author, the 30 best communities in which they have not commented yet."""
+    """For every author, the 30 best communities in which they have not commented yet.
+
+    This precomputes what a site would show to its members. Every candidate is scored, so the lists are
+    exact for the model.
+    """
     counts = materialize(_interactions(spark, data_dir))
     return recommender.recommend_to_authors(FactorModel.fit(ratings.rating_matrix(counts)), counts)
 
 
 def recommender_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hide each author's latest community, and see whether the model or popularity finds it again."""
+    """Hide each author's latest community, and see whether the model or popularity finds it again.
+
+    One row per author with at least three communities. ``model_hit`` and ``popularity_hit`` say whether the
+    hidden one is among their 30 suggestions. The model earns its keep if it hits clearly more often.
+    """
     return recommender.evaluate_holdout(*recommender.holdout_split(dataset.comments(spark, data_dir)))
 
 
 def similar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each popular community, the ten others whose commenters are most alike."""
+    """For each popular community, the ten others whose commenters are most alike.
+
+    ``n_shared`` counts the authors of both, and ``cosine`` sets that against the sizes of the two
+    audiences, so that the largest communities do not top every list. The result is exact.
+    """
     return audiences.similar_communities(_interactions(spark, data_dir))
 
 
@@ -134,7 +179,11 @@ FROM scored QUALIFY place <= 10"""
 
 
 def approx_community_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of communities, small ones included, whose audiences overlap strongly."""
+    """Pairs of communities, small ones included, whose audiences overlap strongly.
+
+    ``approx_overlap`` estimates the share of their joint audience that is active in both. It aims at pairs
+    with 15% or more, such as a renamed community and its old name, and reports estimates from 10% up.
+    """
     return audiences.overlapping_communities(dataset.comments(spark, data_dir))
 
 

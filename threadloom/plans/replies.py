@@ -10,7 +10,12 @@ from threadloom.sources.tables import write_table
 
 
 def reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every reply with its parent, and store this narrow table for later graph work."""
+    """Pair every reply with its parent, and store this narrow table for later graph work.
+
+    ``orig_`` columns describe the parent and ``resp_`` columns the reply, and the community is the
+    parent's. Bodies are left out, which makes the table a fraction of the corpus. Nothing is filtered, so a
+    comment that was fetched twice pairs twice.
+    """
     return write_table(replies.reply_pairs(dataset.comments(spark, data_dir)), scratch_path(spark, "pairs"))
 
 
@@ -24,7 +29,10 @@ FROM forum_comments p JOIN forum_comments r ON p.name = r.parent_id"""
 
 
 def author_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable integer vertex id for each author who takes part in a reply."""
+    """A repeatable integer vertex id for each author who takes part in a reply.
+
+    Live authors are numbered from 1 in name order, so the ids do not depend on how the table is stored.
+    """
     return replies.author_dictionary(dataset.comments(spark, data_dir))
 
 
@@ -35,7 +43,11 @@ FROM (SELECT DISTINCT unnest([src, dst]) AS author FROM pairs) WHERE author <> '
 
 
 def author_reply_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who answers whom in every community, with parallel replies merged."""
+    """Who answers whom in every community, with parallel replies merged.
+
+    One row per community, replying author and answered author, with the number of replies and the sum of
+    their scores. Deleted accounts are left out, and self-replies stay.
+    """
     edges = _community_edges(spark, data_dir).select("subreddit", "src", "dst", "n_replies", "total_score")
     return edges.withColumnsRenamed({"src": "src_author", "dst": "dst_author"})
 
@@ -48,7 +60,10 @@ FROM live_pairs WHERE subreddit IS NOT NULL GROUP BY 1, 2, 3"""
 
 
 def author_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reply graph on the ids of ``author_ids``, for tools that need integer vertices."""
+    """The reply graph on the ids of ``author_ids``, for tools that need integer vertices.
+
+    One row per community and directed pair of live authors, with the number of replies between them.
+    """
     edges = replies.author_graph(dataset.comments(spark, data_dir)).edges
     return dataset.with_stored_names(edges.select("subreddit", "src", "dst", "n_replies"))
 
@@ -60,12 +75,21 @@ FROM pairs JOIN ids s ON s.author = src JOIN ids t ON t.author = dst GROUP BY 1,
 
 
 def author_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate circles of conversation inside every community."""
+    """The separate circles of conversation inside every community.
+
+    Authors share a ``component`` if a chain of replies in that community links them, in either direction.
+    It is named after its first author by name. Many small components mean a community whose members do not
+    meet.
+    """
     return cohesion.conversation_circles(_community_edges(spark, data_dir))
 
 
 def community_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How mutual and how tightly knit each community's reply network is."""
+    """How mutual and how tightly knit each community's reply network is.
+
+    Two different authors have a link if either answered the other, and a mutual one if both did.
+    ``transitivity`` is the chance that two partners of an author are linked themselves.
+    """
     return cohesion.community_cohesion(_community_edges(spark, data_dir))
 
 
@@ -93,7 +117,11 @@ LEFT JOIN triangles USING (subreddit)"""
 
 
 def comment_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph whose edges lead from each comment to its parent."""
+    """The graph whose edges lead from each comment to its parent.
+
+    One edge of weight 1 per current comment. ``dst_kind`` tells a reply to a ``comment`` from one to the
+    ``thread`` itself, and from one whose parent is ``missing`` from the archive.
+    """
     return threads.parent_edges(dataset.comments(spark, data_dir))
 
 
@@ -117,7 +145,12 @@ depths AS (
 
 
 def reply_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deep each comment sits in its conversation, and which comment began it."""
+    """How deep each comment sits in its conversation, and which comment began it.
+
+    A root has no parent comment in the table and a depth of 0. ``orphaned`` marks conversations whose root
+    does not answer a thread, so that their real start is lost. Comments whose parents run in a circle get
+    nulls.
+    """
     return threads.reply_depth(dataset.comments(spark, data_dir))
 
 
@@ -127,7 +160,11 @@ SELECT id, root_id, depth, orphaned FROM forest LEFT JOIN depths USING (id)"""
 
 
 def reply_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much discussion each comment set off, directly and through replies to replies."""
+    """How much discussion each comment set off, directly and through replies to replies.
+
+    ``n_replies`` counts its direct answers, ``n_descendants`` everything below it, and ``height`` the
+    longest chain down from it. Comments in or under a circle of parents are left out.
+    """
     return threads.subtree_sizes(dataset.comments(spark, data_dir))
 
 

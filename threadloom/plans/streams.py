@@ -21,7 +21,11 @@ _FETCH = ["id", "retrieved_on"]
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append archive lines to the typed comment table as they arrive, each exactly once."""
+    """Append archive lines to the typed comment table as they arrive, each exactly once.
+
+    The result has every valid line as a typed comment, with its ``line_id`` and archive. The others are
+    quarantined.
+    """
     job = ArchiveIngest(spark, scratch_path(spark, "archive-ingest"))
     return backfill(job, dataset.archive_lines(spark, data_dir), ["line_id"])
 
@@ -32,7 +36,11 @@ SELECT line_id, file_name, {sql.typed_fields(COMMENT)} FROM records WHERE {sql.f
 
 
 def stream_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the keyed comment table current, never letting a stale fetch replace a newer one."""
+    """Keep the keyed comment table current, never letting a stale fetch replace a newer one.
+
+    For each community id and comment id, the line with the latest fetch time wins, and then the later line,
+    in whatever order they arrive.
+    """
     job = KeyedUpsert(spark, scratch_path(spark, "keyed-upsert"))
     return backfill(job, dataset.archive_lines(spark, data_dir), ["line_id"])
 
@@ -44,7 +52,11 @@ QUALIFY row_number() OVER (PARTITION BY subreddit_id, id ORDER BY retrieved_on D
 
 
 def stream_reply_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the reply-pair table as comments arrive, also when a reply comes before its parent."""
+    """Extend the reply-pair table as comments arrive, also when a reply comes before its parent.
+
+    The final table has the pairs of ``reply_pairs``, with the ids and authors of both sides and the reply's
+    score.
+    """
     comments = _fetches(spark, data_dir, "name", "parent_id", "subreddit", "author", "score")
     return backfill(ReplyPairs(spark, scratch_path(spark, "reply-pairs")), comments, _FETCH)
 
@@ -56,7 +68,11 @@ FROM forum_comments p JOIN forum_comments r ON p.name = r.parent_id"""
 
 
 def stream_interaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep author-community counts current, without counting a refetched comment twice."""
+    """Keep author-community counts current, without counting a refetched comment twice.
+
+    One row per live author and community, with the time of the latest fetch. Small communities are kept,
+    because any of them may become popular.
+    """
     job = InteractionCounts(spark, scratch_path(spark, "interaction-counts"))
     return backfill(job, _fetches(spark, data_dir, "author", "subreddit"), _FETCH)
 
@@ -67,7 +83,11 @@ FROM forum_comments WHERE author <> '[deleted]' AND subreddit <> '[deleted]' GRO
 
 
 def stream_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily mention counts of the watched terms current, late comments included."""
+    """Keep daily mention counts of the watched terms current, late comments included.
+
+    One row per term and UTC day with a mention. A comment counts once however often it is fetched, and an
+    edit does not take a mention back.
+    """
     job = TermTrend(spark, scratch_path(spark, "term-trend"), materialize(dataset.vocabulary(spark, data_dir)))
     return backfill(job, spread(_fetches(spark, data_dir, "created_utc", "body")), _FETCH)
 
@@ -80,7 +100,11 @@ JOIN terms USING (term) WHERE utc_date IS NOT NULL GROUP BY 1, 2"""
 
 
 def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the search index current through edits and deletions, and describe its terms."""
+    """Keep the search index current through edits and deletions, and describe its terms.
+
+    The index holds only each comment's latest body. The result has, for every term in it, the number of
+    comments and of occurrences.
+    """
     job = IndexUpdate(spark, scratch_path(spark, "index-update"))
     return term_statistics(backfill(job, spread(_fetches(spark, data_dir, "body")), _FETCH))
 
@@ -92,7 +116,11 @@ FROM (SELECT id, unnest({sql.tokens('body')}) AS term FROM latest) GROUP BY 1"""
 
 
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer requests as they arrive, from a model that is trained and saved once."""
+    """Answer requests as they arrive, from a model that is trained and saved once.
+
+    A visitor's taste is solved against the frozen community vectors, which takes no retraining. Each
+    request with a known favourite gets the 30 best other communities.
+    """
     model = train_model(interaction_counts(dataset.comments(spark, data_dir)), scratch_path(spark, "factors"))
     job = Recommendations(spark, scratch_path(spark, "recommendations"), model)
     return backfill(job, read_table(spark, data_dir, "recommend_requests"), ["request_id"])

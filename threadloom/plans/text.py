@@ -43,7 +43,11 @@ moods AS (SELECT id, sum(tf) AS matched, sum(tf * best) AS mood FROM postings JO
 
 
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the inverted index of comment bodies, and read its postings back."""
+    """Build and store the inverted index of comment bodies, and read its postings back.
+
+    One row per current comment and term in it: how often it has the term, as ``tf``, and how many tokens it
+    has in all. Tokens are lower-cased, and none is stemmed or dropped.
+    """
     return search_index.build_index(dataset.comments(spark, data_dir), scratch_path(spark, "index")).postings()
 
 
@@ -51,7 +55,11 @@ TERM_POSTINGS_SQL = f"WITH {_DOCUMENTS_SQL} SELECT * FROM postings"
 
 
 def search_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten comments that match each saved search best, by BM25."""
+    """The ten comments that match each saved search best, by BM25.
+
+    A search needs all its words or any of them, as ``match_all`` says. Rare words and short bodies raise
+    the ``relevance``. All searches are answered in one pass over the bodies.
+    """
     return search.search_comments(dataset.comment_texts(spark, data_dir), _searches(spark, data_dir))
 
 
@@ -74,7 +82,10 @@ FROM matches QUALIFY place <= 10"""
 
 
 def indexed_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers of ``search_comments`` from a stored index, reading only the searched terms."""
+    """The answers of ``search_comments`` from a stored index, reading only the searched terms.
+
+    Building the index costs more than one pass over the bodies, and pays off when searches keep coming.
+    """
     index = search_index.build_index(dataset.comments(spark, data_dir), scratch_path(spark, "index"))
     return index.search(_searches(spark, data_dir))
 
@@ -83,7 +94,11 @@ INDEXED_SEARCH_SQL = SEARCH_COMMENTS_SQL
 
 
 def search_popular(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches of each saved search that earned the most upvotes or awards."""
+    """The matches of each saved search that earned the most upvotes or awards.
+
+    A match has to reach the search's ``min_ups`` or ``min_gilded``, unless it sets neither. The ten with
+    the most upvotes are listed, with awards breaking ties.
+    """
     return search.search_popular(dataset.comment_texts(spark, data_dir), _searches(spark, data_dir))
 
 
@@ -102,7 +117,12 @@ WHERE ups >= min_ups OR gilded >= min_gilded OR min_ups IS NULL AND min_gilded I
 
 
 def term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many comments mention each watched term, month by month and without gaps."""
+    """How many comments mention each watched term, month by month and without gaps.
+
+    The watched terms are the words of the saved searches. A comment counts once however often it uses a
+    term. ``share`` divides by all comments of that UTC month, which takes the growth of the site out of the
+    chart.
+    """
     return _by_month(_monthly_trend(spark, data_dir)).drop("n_total")
 
 
@@ -115,7 +135,10 @@ LEFT JOIN counts USING (term, month_start) LEFT JOIN totals USING (month_start)"
 
 
 def weekly_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mentions of each watched term week by week, fine enough to tie a spike to a news story."""
+    """Mentions of each watched term week by week, fine enough to tie a spike to a news story.
+
+    Like ``term_trend``, for weeks that start on Monday. ``n_total`` counts all comments of the week.
+    """
     return trends.term_trend(dataset.comment_texts(spark, data_dir), dataset.vocabulary(spark, data_dir), "week")
 
 
@@ -130,7 +153,11 @@ LEFT JOIN weekly USING (term, period_start) LEFT JOIN weeks USING (period_start)
 
 
 def term_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which talk about a watched term suddenly jumped."""
+    """The months in which talk about a watched term suddenly jumped.
+
+    A spike has at least five mentions, and at least three times the term's share in the six months before;
+    ``lift`` is that ratio. It usually marks a news story.
+    """
     return _by_month(trends.spikes(_monthly_trend(spark, data_dir)))
 
 
@@ -149,7 +176,11 @@ WHERE n_comments >= 5 AND n_comments * base_total >= 3 * (base_comments + 1) * n
 
 
 def term_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which watched terms peak at the same time every year."""
+    """Which watched terms peak at the same time every year.
+
+    Twelve rows per mentioned term, with all years pooled. A ``lift`` above 1 means more talk than usual in
+    that month. A high ``n_peak_years`` tells a yearly event from a single spike.
+    """
     return trends.seasonality(dataset.comment_texts(spark, data_dir), dataset.vocabulary(spark, data_dir))
 
 
@@ -173,7 +204,11 @@ FROM grid LEFT JOIN seasons USING (term, calendar_month) LEFT JOIN pooled USING
 
 
 def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sentiment score and label for every comment, from a word list."""
+    """A sentiment score and label for every comment, from a word list.
+
+    ``score`` is the mean valence of the ``n_matched`` listed words in the body, scaled to run from -1 to 1,
+    and ``label`` follows its sign. A body without listed words is neutral. Negation is not understood.
+    """
     return sentiment.comment_sentiment(dataset.comment_texts(spark, data_dir), _words(spark, data_dir))
 
 
@@ -185,7 +220,11 @@ FROM documents LEFT JOIN moods USING (id)"""
 
 
 def term_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the mood of comments about each watched term changes from month to month."""
+    """How the mood of comments about each watched term changes from month to month.
+
+    Comments are labelled as in ``comment_sentiment``. ``net_sentiment`` is the positive share of a month's
+    mentions less the negative one. Months without a mention have no row.
+    """
     comments, vocabulary = dataset.comment_texts(spark, data_dir), dataset.vocabulary(spark, data_dir)
     return _by_month(sentiment.sentiment_trend(comments, vocabulary, _words(spark, data_dir)))
 
@@ -198,7 +237,11 @@ FROM mentions LEFT JOIN moods USING (id) GROUP BY 1, 2"""
 
 
 def service_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each comment's score and label from the logged replies of an outside service, or why it has none."""
+    """Each comment's score and label from the logged replies of an outside service, or why it has none.
+
+    Calls time out, fail and are retried, so a comment's last usable reply counts. If it has none, ``error``
+    describes its last call: ``no_reply``, ``malformed``, ``refused`` or ``no_sentiment``.
+    """
     return sentiment_service.logged_sentiment(_calls(spark, data_dir))
 
 
@@ -219,7 +262,11 @@ FROM outcomes QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY error
 
 
 def sentiment_with_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every comment through the offline scorer, recording failures instead of failing."""
+    """Score every comment through the offline scorer, recording failures instead of failing.
+
+    It rehearses a run against a real service, which would be passed to ``score_with`` in the same way. Each
+    current comment has either a ``score`` and ``label``, or an ``error``.
+    """
     return sentiment_service.score_with(dataset.comments(spark, data_dir), sentiment_service.offline_scorer)
 
 
@@ -237,7 +284,12 @@ FROM marks"""
 
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the comments that the service labelled, save the model and label the whole corpus."""
+    """Learn from the comments that the service labelled, save the model and label the whole corpus.
+
+    Calls cost money, so a classifier takes over from the service. A fifth of the labelled comments is held
+    out as the ``test`` split; comparing their ``service_label`` and ``predicted_label`` gives the model's
+    accuracy.
+    """
     comments = dataset.comment_texts(spark, data_dir)
     labels = sentiment_classifier.service_labels(_calls(spark, data_dir))
     model = sentiment_classifier.train(comments, labels)
