@@ -35,6 +35,13 @@ def spark(session):
         yield session
 
 
+@pytest.fixture(params=["small tables", "as if huge"])
+def either_table_size(request, monkeypatch):
+    """Runs a test a second time with every table counting as huge, so that joins are narrowed first."""
+    if request.param == "as if huge":
+        monkeypatch.setattr("threadloom.operators.partitioning.SMALL_TABLE_BYTES", -1)
+
+
 @pytest.fixture(scope="session")
 def data_dir(request, session, tmp_path_factory):
     name = request.config.getoption("dataset", "sf0.01")

@@ -47,6 +47,22 @@ def test_an_unknown_query_lists_the_known_ones(run):
         run("query nothing @data")
 
 
+def test_queries_are_described_without_a_session(capsys, monkeypatch):
+    monkeypatch.delattr(cli, "build_session")
+    cli.main(["describe"])
+    assert "reply_depth: How deep" in capsys.readouterr().out
+    cli.main(["describe", "--name", "reply_depth"])
+    assert "orphaned" in capsys.readouterr().out
+
+
+def test_edge_list_to_components(run, spark, tmp_path):
+    (tmp_path / "edges.txt").write_text("# two islands\n2 1\n3 2\n8 9\n")
+    run("load-edges @edges.txt @refused --save-as @edges")
+    run("find-components @edges --save-as @labels")
+    labels = rows(spark.read.parquet(str(tmp_path / "labels")), "id", "component")
+    assert labels == [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)]
+
+
 def test_every_command_is_in_the_help():
     help_text = cli.build_parser().format_help()
     assert all(command.__name__.replace("_", "-") in help_text for command in COMMANDS)

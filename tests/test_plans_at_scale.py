@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import final_plan, rows
 from threadloom.graph import placement
-from threadloom.operators import records, replies, terms
+from threadloom.operators import partitioning, records, replies, terms
 from threadloom.operators.comments import latest_fetch
-from threadloom.operators.partitioning import join_skewed
+from threadloom.operators.partitioning import join_skewed, narrowed
 from threadloom.operators.ranking import numbered, top_per_group
 from threadloom.plans import dataset, graph, profile, text
 from threadloom.session import configured
@@ -54,6 +54,15 @@ def test_a_hot_parent_is_split_in_the_reply_join(skewed):
     assert "skew=true" in final_plan(replies.tally_replies(stored))
 
 
+@pytest.mark.parametrize(("filter_words", "most_kept"), [(2**21, 1010), (16, 60_000)])
+def test_narrowing_never_drops_a_match_even_if_its_filter_is_full(skewed, monkeypatch, filter_words, most_kept):
+    monkeypatch.setattr(partitioning, "SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr(partitioning, "_FILTER_WORDS", filter_words)
+    wanted = skewed.where(F.col("key").between(1, 1500))
+    kept = set(rows(narrowed(skewed, ["key", "value"], wanted)))
+    assert set(rows(wanted)) <= kept and len(kept) <= most_kept
+
+
 def test_a_hot_bucket_is_written_by_several_tasks(skewed, tmp_path):
     in_buckets(skewed, ["key"], 64).write.partitionBy("bucket").parquet(str(tmp_path / "table"))
     stored = skewed.sparkSession.read.parquet(str(tmp_path / "table"))

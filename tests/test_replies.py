@@ -65,6 +65,7 @@ def test_activity_threshold_is_strict_and_counts_deleted_authors(conversation):
     assert rows(influence.active_communities(sizes, threshold=4)) == []
 
 
+@pytest.mark.usefixtures("either_table_size")
 def test_one_community_may_have_any_name(spark):
     name = "it's \"odd\" \\ %"
     rows_in = [comment("a", subreddit=name), comment("b", "a", author="bob"), comment("c", "b", author="cy")]

@@ -93,6 +93,7 @@ def test_an_uncommitted_batch_is_invisible_and_can_be_redone(spark, tmp_path):
     assert rows(batches.read()) == rows(spark.read.parquet(str(tmp_path))) == [(0, 0), (0, 1), (1, 0)]
 
 
+@pytest.mark.usefixtures("either_table_size")
 def test_upserts_keep_the_newest_version_before_and_after_compaction(spark, tmp_path):
     store = keyed(spark, tmp_path, merge=newest_by("version"), buckets=2)
     assert rows(store.read()) == []

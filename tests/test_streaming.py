@@ -56,6 +56,7 @@ def test_a_stale_fetch_never_replaces_a_newer_one(spark, tmp_path):
     assert rows(stored, "id", "body") == [("a", "newer"), ("b", "later line"), ("c", None)]
 
 
+@pytest.mark.usefixtures("either_table_size")
 def test_pairs_form_whichever_side_comes_first(spark, tmp_path):
     first = comments(spark, comment("b", "a"), comment("c", "b"))
     second = comments(spark, comment("a"), comment("a"), comment("d", "c"), comment("e", "d"))

@@ -67,6 +67,7 @@ def test_search_scores_by_bm25_with_and_without_an_index(spark, tmp_path, monkey
     assert_rows(search_index.SearchIndex(spark, str(tmp_path / "index")).search(searches), expected)
 
 
+@pytest.mark.usefixtures("either_table_size")
 def test_an_updated_index_answers_like_a_fresh_scan(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(search_index, "MAX_REPLACED_SHARE", math.inf)
     additions = [

@@ -15,11 +15,17 @@ from threadloom.sources.tables import claim, write_table
 
 _SHOWN_ROWS = 50
 
+# A command gets a session if it has a parameter of this name.
+_SESSION = "spark"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and remove its intermediate results afterwards."""
     arguments = vars(build_parser().parse_args(argv))
     run, save_as = arguments.pop("run"), arguments.pop("save_as", None)
+    if _SESSION not in inspect.signature(run).parameters:
+        run(**arguments)
+        return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("threadloom").setLevel(logging.INFO)
 
@@ -46,7 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_arguments(parser: argparse.ArgumentParser, run: Callable) -> None:
     """Parameters without a default are positional, and the others are options."""
     signature = inspect.signature(run)
-    for parameter in list(signature.parameters.values())[1:]:
+    for parameter in signature.parameters.values():
+        if parameter.name == _SESSION:
+            continue
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         option = f"--{parameter.name.replace('_', '-')}"
         if parameter.default is parameter.empty:

@@ -8,7 +8,9 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from threadloom.graph.pagerank import ITERATIONS, RESET_PROBABILITY
+from threadloom.graph.components import connected_components
+from threadloom.graph.pagerank import ITERATIONS, RESET_PROBABILITY, converged_pagerank
+from threadloom.graph.strong_components import strongly_connected_components
 from threadloom.jobs import documents, influence, ingest, keyed_comments, search_index
 from threadloom.jobs import recommend as recommend_jobs
 from threadloom.models import recommender, sentiment_classifier
@@ -16,7 +18,7 @@ from threadloom.models.factors import FactorModel
 from threadloom.operators.influence import TOP_AUTHORS
 from threadloom.operators.search import TOP_HITS
 from threadloom.operators.terms import watched_terms
-from threadloom.plans.catalog import all_queries
+from threadloom.plans.catalog import Query, all_queries
 from threadloom.schema import COMMENT, REQUEST
 from threadloom.sources.archives import read_archives, read_manifest, stream_archives
 from threadloom.sources.bulk import BATCH_SIZE
@@ -42,14 +44,19 @@ def command(run: Callable) -> Callable:
     return run
 
 
+@command
+def describe(name: str | None = None) -> None:
+    """List the ready-made queries, or explain one of them."""
+    if name is not None:
+        print(inspect.getdoc(_query_named(name)))
+    else:
+        print(_query_list())
+
+
 @command
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a ready-made query on a dataset folder."""
-    queries = all_queries()
-    if name not in queries:
-        known = "\n".join(f"  {key}: {inspect.getdoc(run)}" for key, run in sorted(queries.items()))
-        raise SystemExit(f"there is no query {name!r}; choose from\n{known}")
-    return queries[name](spark, data_dir)
+    return _query_named(name)(spark, data_dir)
 
 
 @command
@@ -70,6 +77,19 @@ def load_edges(spark: SparkSession, source: str, quarantine: str, replace: bool
     return ingest.load_edge_list(spark, source, quarantine, replace).edges
 
 
+@command
+def rank_vertices(spark: SparkSession, edges: str, tolerance: float = 0.01) -> DataFrame:
+    """Give every vertex of a stored (src, dst) edge table its PageRank, to within a share of its true value."""
+    return converged_pagerank(spark.read.parquet(edges), tolerance=tolerance)
+
+
+@command
+def find_components(spark: SparkSession, edges: str, strong: bool = False) -> DataFrame:
+    """Label every vertex of a stored (src, dst) edge table with its weakly or strongly connected component."""
+    label = strongly_connected_components if strong else connected_components
+    return label(spark.read.parquet(edges))
+
+
 @command
 def load_keyed(spark: SparkSession, manifest: str, archive_dir: str, table: str, quarantine: str) -> None:
     """Upsert the archives that a manifest lists into the keyed comment table."""
@@ -181,6 +201,14 @@ def recommend(
     return answers.drop("request_id").orderBy("place")
 
 
+@command
+def answer_requests(
+    spark: SparkSession, model: str, requests: str, top: int = recommender.TOP_COMMUNITIES
+) -> DataFrame:
+    """Suggest communities for a stored (request_id, favourites) table, from a stored model."""
+    return recommender.answer(FactorModel.load(spark, model), spark.read.parquet(requests), top)
+
+
 @command
 def train_and_recommend(
     spark: SparkSession, interactions: str, favourites: list[str], top: int = recommender.TOP_COMMUNITIES
@@ -274,6 +302,16 @@ def stream_answers(spark: SparkSession, inbox: str, model: str, job_dir: str, ev
     return _follow(job, stream_inbox(spark, inbox, REQUEST), every)
 
 
+def _query_named(name: str) -> Query:
+    if name not in all_queries():
+        raise SystemExit(f"there is no query {name!r}; choose from\n{_query_list()}")
+    return all_queries()[name]
+
+
+def _query_list() -> str:
+    return "\n".join(f"{name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in sorted(all_queries().items()))
+
+
 def _follow(job: StreamingJob, stream: DataFrame, every: str | None) -> DataFrame:
     job.start(stream, every).awaitTermination()
     return job.result()

@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from threadloom.functions.numbers import or_zero
 from threadloom.operators import postings
 from threadloom.operators.comments import latest_fetch
+from threadloom.operators.partitioning import narrowed
 from threadloom.operators.search import TOP_HITS, CorpusSize, rank_by_relevance
 from threadloom.operators.terms import SMALL_VOCABULARY, watched_terms, with_terms
 from threadloom.schema import text_fields
@@ -59,8 +60,7 @@ class _Commit:
 class SearchIndex:
     """The postings of each comment's latest fetch, stored under ``path``.
 
-    ``buckets`` is the number of term folders in a new index, by default one per core. An existing
-    index keeps its own.
+    ``buckets`` is the number of term folders in a new index; an existing index keeps its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
@@ -133,7 +133,7 @@ class SearchIndex:
         arrived = latest_fetch(with_terms(fetches).drop("terms"))
         if not commit.segments:
             return arrived.withColumn("replaced_length", F.lit(None).cast("int"))
-        known = self._documents.read(_DOCUMENT, commit.segments).join(fetches.select("id").distinct(), "id")
+        known = narrowed(self._documents.read(_DOCUMENT, commit.segments), ["id"], fetches.select("id"))
         indexed = latest_fetch(known).select(
             "id", F.col("retrieved_on").alias("indexed_on"), F.col("doc_length").alias("replaced_length")
         )

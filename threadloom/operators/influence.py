@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.numbers import sort_score
 from threadloom.graph.pagerank import pagerank
 from threadloom.operators.comments import scaled_threshold
-from threadloom.operators.partitioning import join_skewed
+from threadloom.operators.partitioning import join_skewed, narrowed
 from threadloom.operators.ranking import numbered, top_per_group
 from threadloom.operators.replies import live_edges, tally_replies
 from threadloom.operators.terms import find_mentions
@@ -46,7 +46,9 @@ def rank_communities(tally: DataFrame, threshold: float | None = None, **options
 def rank_community(comments: DataFrame, community: str, **options) -> DataFrame:
     """Rank the authors of one community. ``sort_order`` numbers them from the lowest rank up."""
     parents = comments.where(F.col("subreddit") == F.lit(community))
-    ranks = rank_authors(tally_replies(comments, [], parents), **options)
+    # A reply may be filed under another community than its parent, so replies are picked by parent.
+    replies = narrowed(comments, ["parent_id"], parents.select("name"))
+    ranks = rank_authors(tally_replies(replies, [], parents), **options)
     ordered = numbered(ranks, [sort_score("pagerank"), "author"], "sort_order")
     return ordered.select(F.lit(community).cast("string").alias("subreddit"), "*")
 

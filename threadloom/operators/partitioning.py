@@ -1,11 +1,18 @@
-"""Keeping tasks even when one key holds a large share of the rows."""
+"""Keeping tasks even and shuffles small, also when one key holds a large share of the rows."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this size a table is cheap to shuffle, and may consist of fewer row groups than there are cores.
+SMALL_TABLE_BYTES = 512 * 2**20
+
+# A key filter has at most this many rows of 64 bits. With ten million keys, it passes about 2% of others.
+_FILTER_WORDS = 2**21
+
 _KEY_HASH = "_key_hash"
 
 
@@ -22,6 +29,28 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: st
     return left.join(right, [_KEY_HASH, *key], how).drop(_KEY_HASH)
 
 
+def narrowed(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Drop most ``rows`` whose ``key`` is not a row of ``wanted``, so that a join need not shuffle them.
+
+    This is for joining a huge table to a much smaller one that is still too large to broadcast. What is
+    broadcast instead is a Bloom filter of its keys, whose size is fixed. No matching row is ever dropped;
+    with more keys, more of the others get through. ``wanted`` must have the types of ``key``.
+    """
+    if _is_small(rows):
+        return rows
+    word, bits = _filter_cell(wanted.columns)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _filter_cell(key)
+    may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
+def spread(table: DataFrame, *key: str) -> DataFrame:
+    """Deal a small table of few files out to all cores ahead of heavy per-row work. Others are left alone."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *key) if _is_small(table) and len(table.inputFiles()) < cores else table
+
+
 def clustered(rows: DataFrame, *order: str) -> DataFrame:
     """Sort stored or cached rows into even ranges, ahead of a write partitioned by ``order[0]``.
 
@@ -33,9 +62,22 @@ def clustered(rows: DataFrame, *order: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several outputs are written. Lost blocks are recomputed."""
+    """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed."""
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _is_small(table: DataFrame) -> bool:
+    """By the planner's estimate, which for a stored table is the size of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES
+
+
+def _filter_cell(key: Sequence[str]) -> tuple[Column, Column]:
+    """The word of a key filter that a key belongs to, and the three bits that it sets there."""
+    hashed = F.xxhash64(*key)
+    # A shift of a 64-bit value looks only at the lowest six bits of its distance.
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, at)) for at in (32, 40, 48)]
+    return F.pmod(hashed, F.lit(_FILTER_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.graph.property_graph import Graph
+from threadloom.operators.partitioning import spread
 from threadloom.operators.ranking import first_per_key
 from threadloom.operators.terms import watched_terms
-from threadloom.sources.tables import read_table, spread
+from threadloom.sources.tables import read_table
 
 
 def comments_path(data_dir: str) -> str:

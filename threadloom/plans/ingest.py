@@ -7,6 +7,7 @@ from threadloom.functions.names import folder_name, is_live
 from threadloom.jobs import documents, ingest, keyed_comments
 from threadloom.operators import line_profile
 from threadloom.operators.comments import most_common
+from threadloom.operators.partitioning import spread
 from threadloom.operators.submissions import post_summary
 from threadloom.plans import dataset
 from threadloom.plans import shared_sql as sql
@@ -14,7 +15,7 @@ from threadloom.schema import COMMENT, COMMENT_KEY, KEYED_COMMENT
 from threadloom.sources.archives import listed_archives, write_archives, write_lines
 from threadloom.sources.bulk import read_bulk_batches
 from threadloom.sources.scratch import scratch_path
-from threadloom.sources.tables import read_table, spread
+from threadloom.sources.tables import read_table
 
 
 def archive_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.operators import comments, profile, sketches, submissions
+from threadloom.operators.partitioning import spread
 from threadloom.plans import dataset
 from threadloom.plans import shared_sql as sql
-from threadloom.sources.tables import read_table, run_sql, spread
+from threadloom.sources.tables import read_table, run_sql
 
 
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:

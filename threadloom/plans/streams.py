@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.jobs.recommend import train_model
 from threadloom.operators.interactions import interaction_counts
+from threadloom.operators.partitioning import spread
 from threadloom.operators.postings import term_statistics
 from threadloom.plans import dataset
 from threadloom.plans import shared_sql as sql
 from threadloom.schema import COMMENT, KEYED_COMMENT
 from threadloom.sources.scratch import materialize, scratch_path
-from threadloom.sources.tables import read_table, spread
+from threadloom.sources.tables import read_table
 from threadloom.streaming.counts import InteractionCounts, TermTrend
 from threadloom.streaming.inbox import backfill
 from threadloom.streaming.ingest import ArchiveIngest, KeyedUpsert

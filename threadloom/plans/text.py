@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from threadloom.jobs import search_index
 from threadloom.models import sentiment_classifier
 from threadloom.operators import search, sentiment, sentiment_service, trends
+from threadloom.operators.partitioning import spread
 from threadloom.plans import dataset
 from threadloom.plans import shared_sql as sql
 from threadloom.sources.scratch import scratch_path
-from threadloom.sources.tables import read_table, spread
+from threadloom.sources.tables import read_table
 
 _DOCUMENTS_SQL = f"""
 {sql.LATEST},

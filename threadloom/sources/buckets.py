@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
-_MIN_BUCKETS = 8
+
+# Even a small write makes a file in every bucket, which is why there is an upper limit.
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 256
 
 
 def default_bucket_count(spark: SparkSession) -> int:
-    """One bucket per core of the cluster that writes the table."""
-    return max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism)
+    """One bucket per core of the cluster that writes the table, within limits."""
+    return min(_MAX_BUCKETS, max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism))
 
 
 def bucket_of(value: Column, buckets: int) -> Column:

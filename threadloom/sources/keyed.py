@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from threadloom.operators.partitioning import narrowed
 from threadloom.operators.ranking import first_per_key
 from threadloom.sources import files
 from threadloom.sources.batches import BATCH, BatchTable
@@ -42,8 +43,7 @@ class KeyedTable:
     """A table with one row per ``key``.
 
     Rows are stored in folders by a hash of the first key column and sorted by the whole key.
-    ``buckets`` is the number of those folders in a new table, by default one per core; an existing
-    table keeps its own.
+    ``buckets`` is the number of those folders in a new table; an existing table keeps its own.
     """
 
     spark: SparkSession
@@ -98,7 +98,7 @@ class KeyedTable:
         """The current rows that meet a condition on any column. Only candidates are merged."""
         stored, n_batches = self._scan()
         if n_batches > 1:
-            stored = stored.join(stored.where(condition).select(*self.key), list(self.key), "left_semi")
+            stored = narrowed(stored, self.key, stored.where(condition).select(*self.key))
         return self._current(stored, n_batches).where(condition)
 
     @property

@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from threadloom.schema import TABLES
 from threadloom.sources import files
 
-# Up to this size a table may consist of fewer row groups than there are cores.
-SMALL_TABLE_BYTES = 512 * 2**20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<name>.parquet``, a file or a folder, in ``data_dir``.
@@ -21,13 +18,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(table: DataFrame, *key: str) -> DataFrame:
-    """Deal a small table of few files out to all cores ahead of heavy per-row work. Others are left alone."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    is_small = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_TABLE_BYTES
-    return table.repartition(cores, *key) if is_small and len(table.inputFiles()) < cores else table
-
-
 def claim(spark: SparkSession, *paths: str, replace: bool = False) -> None:
     """Make sure that output paths are free. With ``replace``, their content is kept as a backup."""
     taken = [path for path in paths if files.exists(spark, path)]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
+from threadloom.operators.partitioning import narrowed
 from threadloom.operators.replies import reply_pairs
 from threadloom.schema import COMMENT, text_fields
 from threadloom.sources.batches import BATCH, BatchTable
@@ -17,8 +18,8 @@ class ReplyPairs(StreamingJob):
     """Stores each pair in the batch that brings the later of its two comments.
 
     Either side may wait without limit, so the past is a narrow Parquet table rather than the state of
-    a stream-to-stream join. That way a hot parent can be split over tasks, and a small batch is
-    broadcast against the past, which is then scanned but not shuffled.
+    a stream-to-stream join. That way a hot parent can be split over tasks. Each batch scans the past,
+    but shuffles only the part of it that can match.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,7 +34,9 @@ class ReplyPairs(StreamingJob):
         self.arrivals.write_once(batch, rows)
         before = [number for number in self.arrivals.finished() if number < batch]
         new, earlier = self.arrivals.read(_ARRIVAL, [batch]), self.arrivals.read(_ARRIVAL, before)
-        pairs = reply_pairs(earlier.union(new), new, _FIELDS).union(reply_pairs(new, earlier, _FIELDS))
+        old_parents = narrowed(earlier, ["name"], new.select("parent_id"))
+        old_replies = narrowed(earlier, ["parent_id"], new.select("name"))
+        pairs = reply_pairs(old_parents.union(new), new, _FIELDS).union(reply_pairs(new, old_replies, _FIELDS))
         self.pairs.write_once(batch, pairs.select(*_PAIR.names))
 
     def result(self) -> DataFrame:
