@@ -12,6 +12,7 @@ from threadloom.operators.comments import latest_fetch
 from threadloom.operators.partitioning import join_skewed, narrowed
 from threadloom.operators.ranking import numbered, top_per_group
 from threadloom.plans import dataset, graph, profile, text
+from threadloom.schema import COMMENT
 from threadloom.session import configured
 from threadloom.sources.buckets import in_buckets
 
@@ -119,6 +120,12 @@ def test_a_line_is_parsed_once_and_a_body_is_tokenised_once(spark, data_dir):
     assert final_plan(text.search_popular(spark, data_dir)).count("regexp_extract_all(lower(coalesce(body") == 1
 
 
+def test_the_generated_parser_is_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        records.parse_records(dataset.archive_lines(spark, data_dir), COMMENT).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize(
     "query",
     [

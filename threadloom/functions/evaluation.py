@@ -1,4 +1,4 @@
-"""Control over how often an expression is evaluated."""
+"""Control over how, and how often, an expression is evaluated."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,12 @@ def computed_once(costly: Column) -> Column:
     filter past the generator that produces the filtered column.
     """
     return F.explode(F.array(costly))
+
+
+def interpreted(rare: Column) -> Column:
+    """The same value, kept out of generated code, for a long branch that few rows take.
+
+    The JVM never compiles a method of over 8,000 bytes, so such branches can make every row slow. Spark
+    generates no code for an expression with a lambda, and splits the rest of its projection into methods.
+    """
+    return F.transform(F.array(rare), lambda value: value)[0]

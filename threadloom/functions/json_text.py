@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from threadloom.functions.evaluation import computed_once
+from threadloom.functions.evaluation import computed_once, interpreted
 
 _BODY = "__envelope_body__"
 _END = "__envelope_end__"
@@ -46,10 +46,9 @@ def as_written(value: Column, text: Column, key: str) -> Column:
     The parser re-renders such numbers, turning ``1420070400.0`` into ``1.4200704E9``.
     """
     written = F.regexp_extract(text, rf'"{re.escape(key)}"\s*:\s*(-?[0-9]+[.eE][0-9eE+-]+)', 1)
-    # The two cheap tests spare almost every value the pattern match.
-    rendered = (F.octet_length(value) <= 24) & value.contains(".") & value.rlike(_RENDERED_DECIMAL)
-    same_number = written.try_cast("double") == value.try_cast("double")
-    return F.when(rendered & same_number, written).otherwise(value)
+    was_rendered = value.rlike(_RENDERED_DECIMAL) & (written.try_cast("double") == value.try_cast("double"))
+    may_be_decimal = (F.octet_length(value) <= 24) & value.contains(".")
+    return F.when(may_be_decimal, interpreted(F.when(was_rendered, written).otherwise(value))).otherwise(value)
 
 
 def with_json_kinds(rows: DataFrame, alias: str, text: Column) -> DataFrame:

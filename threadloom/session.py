@@ -21,7 +21,9 @@ SETTINGS = {
 # For one machine, where most tasks are short: small memory pages and a throughput collector.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
     "spark.ui.showConsoleProgress": "false",
 }
 

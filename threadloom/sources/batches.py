@@ -44,10 +44,14 @@ class BatchTable:
         ``schema`` may be left out if at least one batch is read.
         """
         folders = [self._folder(number) for number in (self.finished() if numbers is None else numbers)]
-        reader = self.spark.read.option("basePath", self.path) if folders else self.spark.read
-        if schema is not None:
-            reader = reader.schema(StructType([*schema, StructField(BATCH, LongType())]))
-        return reader.parquet(*folders)
+        reader = self.spark.read.option("basePath", self.path)
+        if schema is None:
+            return reader.parquet(*folders)
+        numbered = StructType([*schema, StructField(BATCH, LongType())])
+        if not folders:
+            # The limit tells the planner that there are no rows, so that it can drop joins with them.
+            return self.spark.createDataFrame([], numbered).limit(0)
+        return reader.schema(numbered).parquet(*folders)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{BATCH}={number}"
