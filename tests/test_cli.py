@@ -4,9 +4,10 @@ import bz2
 
 import pytest
 
-from tests.helpers import line, rows
+from tests.helpers import comment, comments, line, rows, table
 from threadloom import cli
 from threadloom.commands import COMMANDS
+from threadloom.schema import REQUEST
 
 
 @pytest.fixture
@@ -28,6 +29,29 @@ def test_convert_index_and_search(run, capsys):
     assert "|  b|" in shown and "|  a|" not in shown
 
 
+def test_an_index_takes_later_fetches(run, spark, tmp_path, capsys):
+    comments(spark, comment("a", body="red fox")).write.parquet(str(tmp_path / "first"))
+    comments(spark, comment("a", retrieved_on=2), comment("b", body="fox")).write.parquet(str(tmp_path / "later"))
+    for words in ("build-index @first @index", "update-index @later @index", "compact-index @index"):
+        run(words)
+    run("search @index fox")
+    shown = capsys.readouterr().out
+    assert "|  b|" in shown and "|  a|" not in shown
+
+
+def test_count_train_and_answer(run, spark, tmp_path, capsys):
+    posts = [("ann", "cats"), ("ann", "kittens"), ("bob", "cats"), ("bob", "kittens"), ("cy", "chess")]
+    stored = comments(spark, *(comment("x", author=author, subreddit=community) for author, community in posts))
+    stored.write.parquet(str(tmp_path / "comments"))
+    table(spark, REQUEST, [(7, ["kittens"])]).write.parquet(str(tmp_path / "requests"))
+    run("count-interactions @comments @interactions")
+    run("train-recommender @interactions @model")
+    run("recommend @model cats unknown --top 1")
+    assert "kittens" in capsys.readouterr().out
+    run("answer-requests @model @requests --top 1 --save-as @answers")
+    assert rows(spark.read.parquet(str(tmp_path / "answers")), "request_id", "subreddit") == [(7, "cats")]
+
+
 def test_keyed_load_and_saved_lookup(run, spark, tmp_path):
     run("load-keyed @manifest @archives @keyed @quarantine")
     run("find @keyed --author bob --save-as @found")

@@ -5,6 +5,7 @@ import bz2
 import hashlib
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -136,6 +137,17 @@ def test_a_lookup_opens_only_its_own_bucket(spark, tmp_path):
     assert rows(keyed(spark, tmp_path, buckets=99).lookup("p7")) == [("p7", "a", 7, "")]
 
 
+def test_only_searchable_columns_get_bloom_filters(spark, tmp_path):
+    store = keyed(spark, tmp_path, buckets=1, searchable=["value"])
+    store.upsert(table(spark, ENTRY, [("p", f"id{n}", n, f"value {n}") for n in range(500)]))
+    chunks = duckdb.execute(
+        "SELECT path_in_schema FROM parquet_metadata(?) WHERE bloom_filter_offset IS NOT NULL",
+        [f"{tmp_path}/**/*.parquet"],
+    )
+    assert chunks.fetchall() == [("value",)]
+    assert rows(store.where(F.col("value") == "value 7"), "id") == [("id7",)]
+
+
 def test_interaction_lines_round_trip_any_name(spark, tmp_path):
     names = ["plain", "d'Art, \\o", 'say "hi")', "two\nlines\r", "é峰🙂", "", " [x] ", " "]
     counts = [(name, name[::-1], 2**40 + n) for n, name in enumerate(names)]

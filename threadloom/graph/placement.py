@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.operators.partitioning import cached
@@ -18,7 +18,7 @@ from threadloom.sources.scratch import snapshot
 # The edges of a hub are salted into slices of about this many.
 EDGES_PER_SLICE = 100_000
 
-# A partition gets at most about this many edges, and is not made for fewer than this many.
+# A partition should have at most this many edges, and is not made for fewer than this many.
 _MOST_EDGES_PER_TASK = 5_000_000
 _FEWEST_EDGES_PER_TASK = 50_000
 
@@ -58,9 +58,7 @@ def placed(
     hubs = _hubs(stored.rows, key) if stored.totals["n"] > EDGES_PER_SLICE else None
     rows, layout = (stored.rows, key) if hubs is None else (_salted(stored.rows, hubs, key), [*key, _SLICE])
 
-    size = max(stored.totals["n"], n_vertices, 1)
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _FEWEST_EDGES_PER_TASK))
-    partitions = max(busy_cores, math.ceil(size / _MOST_EDGES_PER_TASK))
+    partitions = _partition_count(spark, max(stored.totals["n"], n_vertices))
     settings = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -77,6 +75,14 @@ def placed(
     stored.discard()
 
 
+def _partition_count(spark: SparkSession, n_edges: int) -> int:
+    """As many as the graph needs, but no more than the session's shuffles were sized for."""
+    cores = spark.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(n_edges / _FEWEST_EDGES_PER_TASK))
+    needed = min(math.ceil(n_edges / _MOST_EDGES_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, busy_cores, needed)
+
+
 def _hubs(edges: DataFrame, key: list[str]) -> DataFrame | None:
     """The keys with too many edges for one slice, and how many slices each needs. None if there are none."""
     sizes = edges.groupBy(*key).agg(F.ceil(F.count("*") / EDGES_PER_SLICE).alias(_N_SLICES))

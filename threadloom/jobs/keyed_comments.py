@@ -16,7 +16,7 @@ from threadloom.sources.keyed import KeyedTable
 
 def open_comments(spark: SparkSession, table_path: str) -> KeyedTable:
     """The keyed table at a path. A later load overwrites the rows of an earlier one."""
-    return KeyedTable(spark, table_path, KEYED_COMMENT, COMMENT_KEY)
+    return KeyedTable(spark, table_path, KEYED_COMMENT, COMMENT_KEY, searchable=("author", "link_id"))
 
 
 def load_archives(manifest: DataFrame, archive_dir: str, table_path: str, quarantine_path: str) -> KeyedTable:

@@ -234,8 +234,8 @@ UNION ALL (SELECT 'comment', * FROM stored ORDER BY subreddit_id DESC, id DESC L
 def lookup_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store comments by key, then look up those of the busiest author and of the longest thread.
 
-    ``lookup`` says which of the two a row answers. Neither column is part of the key, so these are filtered
-    scans. The deleted account is never chosen as the author.
+    ``lookup`` says which of the two a row answers. Neither column is part of the key, so these are scans
+    that skip row groups by their Bloom filters. The deleted account is never chosen as the author.
     """
     table = keyed_comments.load_comments(dataset.comments(spark, data_dir), scratch_path(spark, "keyed"))
     author = most_common(table.read().where(is_live("author")), "author")

@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from threadloom.operators.partitioning import narrowed
 from threadloom.operators.ranking import first_per_key
+from threadloom.session import configured
 from threadloom.sources import files
 from threadloom.sources.batches import BATCH, BatchTable
 from threadloom.sources.buckets import BUCKET, bucket_of, default_bucket_count, in_buckets
@@ -44,6 +45,8 @@ class KeyedTable:
 
     Rows are stored in folders by a hash of the first key column and sorted by the whole key.
     ``buckets`` is the number of those folders in a new table; an existing table keeps its own.
+    The ``searchable`` columns get Parquet Bloom filters, so that ``where`` can skip most row groups when it
+    asks for one of their values.
     """
 
     spark: SparkSession
@@ -52,6 +55,7 @@ class KeyedTable:
     key: Sequence[str]
     merge: Merge = newest_by()
     buckets: int | None = None
+    searchable: Sequence[str] = ()
 
     def next_batch(self) -> int:
         """The number that the next upsert gets unless it brings its own."""
@@ -145,7 +149,9 @@ class KeyedTable:
         if not files.exists(self.spark, self._layout_path):
             files.write_json(self.spark, self._layout_path, {"buckets": buckets})
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        target.write(batch, in_buckets(typed, self.key, buckets), [BUCKET])
+        bloom_filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.searchable}
+        with configured(rows.sparkSession, bloom_filters):
+            target.write(batch, in_buckets(typed, self.key, buckets), [BUCKET])
 
     def _bucket_count(self) -> int:
         if files.exists(self.spark, self._layout_path):
