@@ -15,6 +15,7 @@ from threadloom.jobs import documents, influence, ingest, keyed_comments, search
 from threadloom.jobs import recommend as recommend_jobs
 from threadloom.models import recommender, sentiment_classifier
 from threadloom.models.factors import FactorModel
+from threadloom.models.least_squares import AlsSettings
 from threadloom.operators.influence import TOP_AUTHORS
 from threadloom.operators.search import TOP_HITS
 from threadloom.operators.terms import watched_terms
@@ -158,9 +159,18 @@ def rank_communities(
 
 
 @command
-def rank_community(spark: SparkSession, comments: str, community: str, output_dir: str, replace: bool = False) -> None:
+def rank_community(
+    spark: SparkSession,
+    comments: str,
+    community: str,
+    output_dir: str,
+    iterations: int = ITERATIONS,
+    reset_probability: float = RESET_PROBABILITY,
+    replace: bool = False,
+) -> None:
     """Rank the authors of one community."""
-    influence.rank_community(spark.read.parquet(comments), community, output_dir, replace)
+    stored = spark.read.parquet(comments)
+    influence.rank_community(stored, community, output_dir, iterations, reset_probability, replace)
 
 
 @command
@@ -187,9 +197,19 @@ def count_interactions(
 
 
 @command
-def train_recommender(spark: SparkSession, interactions: str, model: str, replace: bool = False) -> None:
+def train_recommender(
+    spark: SparkSession,
+    interactions: str,
+    model: str,
+    rank: int = AlsSettings.rank,
+    iterations: int = AlsSettings.iterations,
+    alpha: float = AlsSettings.alpha,
+    regularisation: float = AlsSettings.regularisation,
+    replace: bool = False,
+) -> None:
     """Fit a factor model to saved interaction counts and store it."""
-    recommend_jobs.train_model(read_interactions(spark, interactions), model, replace=replace)
+    settings = AlsSettings(rank, iterations, alpha, regularisation)
+    recommend_jobs.train_model(read_interactions(spark, interactions), model, settings, replace)
 
 
 @command

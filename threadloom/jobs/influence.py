@@ -38,10 +38,17 @@ def rank_communities(
     return ranks
 
 
-def rank_community(comments: DataFrame, community: str, output_dir: str, replace: bool = False) -> DataFrame:
+def rank_community(
+    comments: DataFrame,
+    community: str,
+    output_dir: str,
+    iterations: int = ITERATIONS,
+    reset_probability: float = RESET_PROBABILITY,
+    replace: bool = False,
+) -> DataFrame:
     """Write the ranking of one community, whatever characters its name has, and return the ranks."""
     claim(comments.sparkSession, output_dir, replace=replace)
-    ranks = influence.rank_community(comments, community)
+    ranks = influence.rank_community(comments, community, iterations=iterations, reset_probability=reset_probability)
     write_ranks(ranks, output_dir)
     return ranks
 

@@ -14,6 +14,9 @@ from threadloom.sources.scratch import materialize, snapshot
 # An author in more communities than this, such as a bot, is a roamer.
 ROAMER_COMMUNITIES = 256
 
+# Cosines are compared to six decimals, so one that is lower by less than this may still tie.
+_TIE_MARGIN = 2e-6
+
 # An audience is sampled down to this many authors, of whom this many look for partners. A thousand
 # is the most that Spark picks from a group without first shuffling all its rows.
 SKETCH_SIZE = 1000
@@ -87,9 +90,13 @@ def _most_alike(shared: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
 
 
 def _add_roamers(shared: DataFrame, roamers: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
-    """Complete the counts of all pairs that can reach the ``k``-th cosine that ``a`` has without roamers."""
-    bars = _most_alike(shared, sizes, k).where(F.col("place") == k)
-    bars = bars.select(F.col("a").alias("subreddit"), (F.col("cosine") - 2e-6).alias("bar"))
+    """The full ``n_shared`` of every pair ``(a, b)`` that can be among the top ``k`` of ``a``.
+
+    ``shared`` has the counts of ordinary authors. Roamers only add to a cosine, so a pair that cannot
+    reach the ``k``-th cosine that ``a`` has without them, its ``bar``, is out whatever they add.
+    """
+    kth = _most_alike(shared, sizes, k).where(F.col("place") == k)
+    bars = kth.select(F.col("a").alias("subreddit"), (F.col("cosine") - _TIE_MARGIN).alias("bar"))
     sizes = materialize(sizes.join(bars, "subreddit", "left").withColumn("bar", F.greatest("bar", F.lit(0.0))))
 
     at_most = _cosine(F.col("n_shared") + F.least("roamers_a", "roamers_b"))
@@ -97,23 +104,31 @@ def _add_roamers(shared: DataFrame, roamers: DataFrame, sizes: DataFrame, k: int
     contenders = materialize(contenders.select("a", "b", "n_shared"))
     in_both = contenders.join(roamers.toDF("author", "a"), "a").join(roamers.toDF("author", "b"), ["author", "b"])
 
-    # Roamers alone give a cosine of at most the root of the product of their shares of both audiences.
-    # So communities are put in tiers by that share, and each looks only in the tiers that can suffice.
-    share = F.col("roamers") / F.col("size")
-    tier = F.floor(-F.log2(share))
-    last_tier = F.least(F.floor(-F.log2(F.pow("bar", 2) / share)), F.lit(sizes.agg(F.max(tier)).first()[0]))
-    visits = roamers.join(sizes, "subreddit")
-    seeking = visits.where(last_tier >= 0).withColumn("tier", F.explode(F.sequence(F.lit(0), last_tier)))
-    newcomers = count_shared(seeking, ["author", "tier"], "subreddit", visits.withColumn("tier", tier))
-
-    by_roamers = in_both.groupBy("a", "b").count().union(newcomers)
+    # A pair may be found in both ways, and then has the same count twice.
+    by_roamers = in_both.groupBy("a", "b").count().union(_linked_by_roamers(roamers, sizes)).toDF("a", "b", "n_roamers")
     return (
         contenders.unionByName(by_roamers, allowMissingColumns=True)
         .groupBy("a", "b")
-        .agg((or_zero(F.max("n_shared")) + or_zero(F.max("count"))).alias("n_shared"))
+        .agg((or_zero(F.max("n_shared")) + or_zero(F.max("n_roamers"))).alias("n_shared"))
     )
 
 
+def _linked_by_roamers(roamers: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The number of shared roamers of the pairs that could reach the ``bar`` of ``a`` through roamers alone.
+
+    Their cosine is at most the root of the product of the roamers' shares of both audiences. So
+    communities are put in tiers, each with half the share of the one before, and every community looks
+    for partners only in the tiers that can suffice.
+    """
+    share = F.col("roamers") / F.col("size")
+    tier = F.floor(-F.log2(share))
+    lowest_tier = sizes.agg(F.max(tier)).first()[0]
+    last_useful_tier = F.least(F.floor(-F.log2(F.pow("bar", 2) / share)), F.lit(lowest_tier))
+    visits = roamers.join(sizes, "subreddit")
+    seeking = visits.where(last_useful_tier >= 0).withColumn("tier", F.explode(F.sequence(F.lit(0), last_useful_tier)))
+    return count_shared(seeking, ["author", "tier"], "subreddit", others=visits.withColumn("tier", tier))
+
+
 def _probes(sample: DataFrame, min_overlap: float) -> DataFrame:
     """The first authors of each sample, without its most widespread ones.
 

@@ -14,6 +14,8 @@ SETTINGS = {
     # Let every iteration of a graph algorithm reuse the code compiled for the first.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Totals taken during a write arrive as an event, which a flood of task events must not push out.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording the Python call site of each expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
