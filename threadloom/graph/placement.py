@@ -22,6 +22,14 @@ EDGES_PER_SLICE = 100_000
 _MOST_EDGES_PER_TASK = 5_000_000
 _FEWEST_EDGES_PER_TASK = 50_000
 
+# With these, what one step aggregates by vertex meets the edges in the next without moving, many steps
+# run as one job, and each reuses the code that was compiled for the first.
+_FIXED_PLAN = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 _SLICE, _N_SLICES = "_slice", "_n_slices"
 
 
@@ -48,10 +56,9 @@ def placed(
 ) -> Iterator[PlacedEdges]:
     """Keep ``edges`` ready for joins on ``key`` for the length of a block. Lost ones are reread from a table.
 
-    Within the block every shuffle has as many partitions as the edges, and nothing is broadcast, so what
-    is aggregated by vertex in one step meets the edges in the next without moving. ``n_vertices`` raises
-    that number for a loop that carries more vertices than edges. Set ``skewed_joins`` if the loop has
-    other joins with hot keys; adaptive execution then stays on to split them.
+    Within the block every shuffle has as many partitions as the edges, so that the edges never have to
+    follow. ``n_vertices`` raises that number for a loop that carries more vertices than edges. Set
+    ``skewed_joins`` if the loop has other joins with hot keys; adaptive execution then stays on to split them.
     """
     spark, key = edges.sparkSession, list(key)
     stored = snapshot(edges, n=F.count("*"))
@@ -59,14 +66,7 @@ def placed(
     rows, layout = (stored.rows, key) if hubs is None else (_salted(stored.rows, hubs, key), [*key, _SLICE])
 
     partitions = _partition_count(spark, max(stored.totals["n"], n_vertices))
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": str(skewed_joins).lower(),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        # Lets every step reuse the code that was compiled for the first.
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
+    settings = {"spark.sql.shuffle.partitions": str(partitions), **({} if skewed_joins else _FIXED_PLAN)}
     with cached(rows.repartition(partitions, *layout).sortWithinPartitions(*layout)) as rows:
         # The planner knows a cache's partitioning only once the cache is filled.
         rows.count()
