@@ -57,7 +57,7 @@ def test_bulk_export_round_trip(spark, data_dir, duck):
     """).fetchall()
     assert Counter((row[0], *row[2:]) for row in exported) == Counter(expected)
     batches = Counter(row[:2] for row in exported)
-    assert max(batches.values()) <= 5000
+    assert all(size <= 5000 for size in batches.values())
     assert len({batch_name for _, batch_name in batches}) == len(batches)
 
 
