@@ -91,7 +91,7 @@ def _offers(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.R
     """Offer each vertex the lowest code that it is connected to within a chunk of edges."""
     for chunk in _chunks(batches, chunk_size):
         codes, ends = np.unique(np.concatenate([chunk["src"], chunk["dst"]]), return_inverse=True)
-        leaders = _lowest_connected(*np.split(ends, 2), len(codes))
+        leaders = lowest_connected(*np.split(ends, 2), len(codes))
         yield pa.record_batch({"code": codes, "offer": codes[leaders]})
 
 
@@ -107,7 +107,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield held
 
 
-def _lowest_connected(src: np.ndarray, dst: np.ndarray, n_vertices: int) -> np.ndarray:
+def lowest_connected(src: np.ndarray, dst: np.ndarray, n_vertices: int) -> np.ndarray:
     """For vertices numbered from 0, the lowest number that the edges connect each to."""
     leaders = np.arange(n_vertices)
     while len(src):
