@@ -67,7 +67,7 @@ def near_duplicate_groups(
     are linked like any other. A null key names a group only if all of the group's keys are null.
     """
     prints = _fingerprints(documents, F.col(key), text, shingle_words)
-    groups = prints.join(_groups(prints, max_distance), "fingerprint")
+    groups = prints.join(_groups(prints, max_distance).drop("key"), "fingerprint")
     return groups.select(F.col("key").alias(key), "fingerprint", F.col("lowest").alias("component_id"))
 
 
