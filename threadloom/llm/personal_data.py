@@ -9,18 +9,21 @@ from threadloom.llm.person_names import CAPITALISED_WORD, NamePools, find_person
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 
+# A phone number of open length stops before a card or social security number.
+_NO_NEW_NUMBER = r"(?! \d{4}(?:[ -]?\d{4}){3}| \d{3}-\d{2}-\d{4})"
+
 # Tried in this order at each position. Phone numbers: North American, international, and with a trunk zero.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,20}\p{L}{2,}+",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "ipv6": rf"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?=[a-fA-F]{{0,3}}\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})(?!\w)",
     "iban": r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?(?![A-Z]{3})[A-Z0-9]{4}){1,6}(?: ?\d[A-Z0-9]{0,2})?(?![A-Z0-9])",
-    "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})(?!\d)",
+    "card": r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})(?!\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}(?!-?\d)",
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-        r"|\+[1-9](?:[ ()-]{0,2}\d){7,14}(?!\.?\d)"
-        r"|(?:0\d{1,4}|\(0\d{1,4}\))[ /]\d(?: ?\d){5,8}(?!\.?\d)"
+        rf"|\+[1-9](?:{_NO_NEW_NUMBER}[ ()-]{{0,2}}\d){{7,14}}(?!\.?\d)"
+        rf"|(?:0\d{{1,4}}|\(0\d{{1,4}}\))[ /]\d(?:{_NO_NEW_NUMBER} ?\d){{5,8}}(?!\.?\d)"
     ),
 }
 
@@ -44,8 +47,9 @@ _DIALLING_PREFIX = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]
 def entity_of(mention: Column, people: Column, pools: NamePools) -> Column:
     """The ``(kind, value, pool)`` that a match stands for, or null if it is no personal data after all.
 
-    ``value`` leaves out case, separators and dialling prefixes. A card or IBAN must pass its checksum, and a
-    capitalised word must be among the ``people`` of its document. Only names can have a ``pool``.
+    ``value`` leaves out case, separators and dialling prefixes. An IBAN must pass its checksum, and so must a
+    card unless it has the usual 16 digits: a mistyped card number still gives the real one away. A capitalised
+    word must be among the ``people`` of its document. Only names can have a ``pool``.
     """
 
     def structured(kind: Column) -> Column:
@@ -57,7 +61,7 @@ def entity_of(mention: Column, people: Column, pools: NamePools) -> Column:
             .otherwise(mention)
         )
         is_valid = (
-            F.when(kind == "card", luhn_remainder(compact) == 0)
+            F.when(kind == "card", (F.length(compact) == 16) | compact.rlike("^[2-6]") & (luhn_remainder(compact) == 0))
             .when(kind == "iban", iban_remainder(compact) == 1)
             .otherwise(kind.isNotNull())
         )

@@ -16,6 +16,7 @@ from threadloom.llm.arrays import characters, constant, count_below, let, runnin
 from threadloom.llm.columns import text_of, with_fields
 from threadloom.llm.keyed_permutation import permute_digits, permute_text
 from threadloom.llm.person_names import NAME_POOLS, NamePools, named_people
+from threadloom.llm.personal_data import iban_remainder, luhn_remainder
 
 # After this many collisions a name is no longer taken from its pool but spelled anew.
 _POOL_ATTEMPTS = 8
@@ -44,8 +45,8 @@ def replace_personal_data(
 
     It replaces e-mail and IP addresses, phone, card, IBAN and social security numbers, and the names of
     people; a name that was introduced once is also replaced where it stands alone. Spellings of one entity
-    that differ in case, separators or dialling prefix get one surrogate, each in its own format. Cards and
-    IBANs keep a valid checksum. Names come from the pool of their script and gender, or else keep their
+    that differ in case, separators or dialling prefix get one surrogate, each in its own format. A valid
+    checksum stays valid. Names come from the pool of their script and gender, or else keep their
     script, their pattern of vowels and a gendered ending. Offsets are code points of the new text.
 
     Whoever knows ``secret``, or its digest in the query plan, can undo the replacement. A collision changes a
@@ -149,8 +150,8 @@ def _draw(entity: Column, attempt: Column, key: str, pools: NamePools) -> Column
         return F.coalesce(*(F.when(kind == of, F.regexp_extract(value, f"^{it}$", group)) for of, it in layouts))
 
     def with_checksum(permuted: Column) -> Column:
-        card_digit = (10 - personal_data.luhn_remainder(F.concat(permuted, F.lit("0")))) % 10
-        iban_digits = 98 - personal_data.iban_remainder(F.overlay(permuted, F.lit("00"), 3, 0))
+        card_digit = F.pmod(luhn_remainder(value) - luhn_remainder(F.concat(permuted, F.lit("0"))), 10)
+        iban_digits = 98 - iban_remainder(F.overlay(permuted, F.lit("00"), 3, 0))
         return (
             F.when(kind == "card", F.concat(permuted, card_digit.cast("string")))
             .when(kind == "iban", F.overlay(permuted, F.format_string("%02d", iban_digits), 3, 0))
