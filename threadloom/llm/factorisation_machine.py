@@ -9,11 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 
 _BATCH_ROWS = 64
-_WEIGHT_RATE, _FACTOR_RATE = 1.0, 0.02
+_WEIGHT_RATE, _FACTOR_RATE = 2.0, 0.05
 _PENALTY = 1e-4
 
 # Steps start as if gradients of this squared size had been seen, so one row cannot decide a rare feature.
-_INITIAL_SQUARES = 0.05
+_INITIAL_SQUARES = 1.0
 
 # Imagined labels of 1 and 0 that stand beside the real ones when the bias is set.
 _PRIOR_ONES, _PRIOR_ZEROS = 3, 1

@@ -25,6 +25,9 @@ WORD_FEATURES, METADATA_FEATURES = 2**17, 2**12
 _N_STATISTICS = 9
 _FIRST_STATISTIC = WORD_FEATURES + METADATA_FEATURES
 
+# Statistics differ by hundredths between texts. Unscaled, they would be learned far more slowly than words.
+_STATISTIC_GAIN = 20
+
 # A run of symbols counts as a word, since junk often shows in them.
 _WORD = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 
@@ -50,7 +53,7 @@ def train_quality_model(
     metadata: Sequence[Column | str] = (),
     max_training_rows: int = 20_000,
     rank: int = 8,
-    steps: int = 400,
+    steps: int = 320,
     seed: int = 0,
 ) -> QualityModel:
     """Fit a model to the ``label`` (0 or 1) of at most ``max_training_rows`` documents, chosen by hash of ``key``.
@@ -152,7 +155,7 @@ def _statistics(text: Column, words: Column, distinct: Column) -> Column:
 def _sparse_rows(features: pa.StructArray, typical: np.ndarray, n_tags: int) -> SparseRows:
     """The machine's input. A text's words together have length 1, and statistics count from the typical ones."""
     words, n_words = flattened(features.field("words"))
-    statistics = _matrix(features.field("statistics"), _N_STATISTICS) - typical
+    statistics = _STATISTIC_GAIN * (_matrix(features.field("statistics"), _N_STATISTICS) - typical)
     tags = _matrix(features.field("tags"), n_tags)
     numbers = np.broadcast_to(_FIRST_STATISTIC + np.arange(_N_STATISTICS), statistics.shape)
     row_ends = np.repeat(np.cumsum(n_words), _N_STATISTICS + n_tags)
