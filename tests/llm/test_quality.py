@@ -69,4 +69,4 @@ def test_odd_texts_and_labels(spark):
 def test_without_labels_nothing_is_rejected(spark):
     stored = documents(spark, ODD_TEXTS)
     model = train_quality_model(stored, table(spark, LABELS, []))
-    assert column(score_quality(stored, model), "score") == pytest.approx([0.75] * len(ODD_TEXTS), abs=0.01)
+    assert column(score_quality(stored, model), "score") == pytest.approx([0.75] * len(ODD_TEXTS))

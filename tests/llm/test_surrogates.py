@@ -53,6 +53,11 @@ def test_surrogates_keep_type_and_format(spark):
     assert [ipaddress.ip_address(address).version for address in new[7:]] == [4, 6]
 
 
+def test_a_mistyped_card_number_is_replaced_too(spark):
+    right, mistyped = (row.text for row in rewritten(spark, ["4111111111111111", "4111111111111112"]))
+    assert passes_luhn(right) and not passes_luhn(mistyped) and "11111111" not in right + mistyped
+
+
 def test_names_keep_gender_and_script(spark):
     texts = ["Anna Smith", "Peter Quill", "Ольга Петрова", "Νίκος Παππάς", "Mrs. Xanthe Roe", "Herr Dr. Ulf Roe"]
     new = [mentions(row) for row in rewritten(spark, texts)]
@@ -102,7 +107,7 @@ def test_texts_without_personal_data_stay_as_they_are(spark):
     texts = [
         *ODD_TEXTS,
         "Licensed under the Apache License, Version 2.0. See 1.2.3.4.5 or 999.1.1.1 on 2020-01-02 at 12:30:45.",
-        "Order 4111111111111112 of 01-02-2020 cost 1 000 000 in New York; std::vector, DE00 1234 5678 9012.",
+        "Order 41111111111112 of 01-02-2020 cost 1 000 000 in New York; std::vector, DE00 1234 5678 9012.",
         "a" * 300_000 + " 1 " + "a." * 100_000 + "+" * 100_000,
     ]
     assert [(row.text, row.n_entities, row.surrogates) for row in rewritten(spark, texts)] == [(t, 0, []) for t in texts]

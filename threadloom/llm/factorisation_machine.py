@@ -68,11 +68,12 @@ class FactorisationMachine:
 def fit(
     rows: SparseRows, labels: np.ndarray, n_features: int, rank: int, steps: int, seed: int
 ) -> FactorisationMachine:
-    """Minimise the log loss with ``steps`` of AdaGrad on random batches. Without rows, all scores are near 0.75."""
+    """Minimise the log loss with ``steps`` of AdaGrad on random batches. Without rows, all scores are 0.75."""
     random = np.random.default_rng(seed)
     odds = (labels.sum() + _PRIOR_ONES) / ((1 - labels).sum() + _PRIOR_ZEROS)
-    parameters = random.standard_normal((n_features, 1 + rank), np.float32) / 100
-    parameters[:, 0] = 0
+    # A feature that no row has stays zero, and so has no effect on later scores.
+    parameters, present = np.zeros((n_features, 1 + rank), np.float32), np.flatnonzero(np.bincount(rows.features))
+    parameters[present, 1:] = random.standard_normal((len(present), rank)) / 100
     machine = FactorisationMachine(float(np.log(odds)), parameters[:, 0].copy(), parameters[:, 1:].copy())
     squares = np.full_like(parameters, _INITIAL_SQUARES)
     rates = np.array([_WEIGHT_RATE, *[_FACTOR_RATE] * rank], np.float32)

@@ -61,7 +61,7 @@ def train_quality_model(
     Only their features are collected, at four bytes per distinct hashed word. ``metadata`` are columns of
     ``documents`` that count as categories, null being one of them. Labels that are null or have no document
     are ignored, several labels of one key are averaged, and of several documents with one key one is used.
-    A model that saw no label scores everything near 0.75. The fit does not depend on partitioning.
+    A model that saw no label scores everything 0.75. The fit does not depend on partitioning.
     """
     usable = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
     targets = usable.join(documents.select(F.col(key).alias("key")).distinct(), "key", "left_semi")
