@@ -49,11 +49,13 @@ def named_people(text: Column, pools: NamePools) -> Column:
     A person is introduced by a title before a capitalised word, or by a known given name before one. The
     gender is that of the title, for the first of several parts, and otherwise ``unknown``.
     """
-    titles = _any_of(title for listed in TITLES.values() for title in listed)
-    given = _any_of(name for pool, names in pools.items() if not pool.endswith("family") for name in names)
-    titled, further = rf"(?:{titles}\.? ){{1,3}}+", rf"[ -](?:\p{{Lu}}\. |O')?{_PART}"
-    # The look-ahead rules out nearly every position before the long lists are tried.
-    before_capital = r"(?<!\p{L})(?=\p{L}++\.?[ -]\p{Lu})"
+    titles = [title for listed in TITLES.values() for title in listed]
+    given_names = [name for pool, names in pools.items() if not pool.endswith("family") for name in names]
+    titled, given = rf"(?:{_any_of(titles)}\.? ){{1,3}}+", _any_of(given_names)
+    further = rf"[ -](?:\p{{Lu}}\. |O')?{_PART}"
+    # The look-arounds rule out nearly every position before the long lists are tried.
+    initials = re.escape("".join(sorted({word[0] for word in (*titles, *given_names) if not word[0].isupper()})))
+    before_capital = rf"(?=[\p{{Lu}}{initials}])(?<!\p{{L}})(?=\p{{L}}++\.?[ -]\p{{Lu}})"
     introduction = f"{before_capital}(?:{titled}(?:O')?{_PART}|{given}{further})(?:{further}){{0,2}}"
 
     def parts(found: Column) -> Column:

@@ -30,6 +30,7 @@ _STATISTIC_GAIN = 20
 
 # A run of symbols counts as a word, since junk often shows in them.
 _WORD = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
+_CAPITAL, _SYMBOL, _FULL_STOP = r"\p{Lu}", r"[^\p{L}\p{N}\s.,]", r"\."
 
 _WORDS_PER_SLICE = 2**17
 
@@ -136,20 +137,21 @@ def _statistics(text: Column, words: Column, distinct: Column) -> Column:
 
     n_bytes, n_words = F.octet_length(text), F.size(words)
     stutters = F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
-    return let(
-        F.split(text, "\n"),
-        lambda lines: F.array(
+
+    def measures(lines: Column, marks: Column) -> Column:
+        return F.array(
             F.log1p(n_words) / 16,
             F.log(F.size(distinct) + 2) / F.log(n_words + 2),
             share(n_words, n_bytes),
             share(stutters, n_words),
-            share(F.regexp_count(text, F.lit(r"\p{Lu}")), n_bytes),
-            share(F.regexp_count(text, F.lit(r"[^\p{L}\s.,\p{N}]")), n_bytes),
-            share(n_bytes - F.octet_length(F.replace(text, F.lit("."))), n_bytes),
+            *(share(F.regexp_count(marks, F.lit(kind)), n_bytes) for kind in (_CAPITAL, _SYMBOL, _FULL_STOP)),
             share(F.size(lines) - 1, n_bytes),
             share(F.size(lines) - F.size(F.array_distinct(lines)), F.size(lines)),
-        ),
-    )
+        )
+
+    # Little is left of a text without its small letters and spaces, so the counts need only one pass over it.
+    unusual = F.regexp_replace(text, "[a-z ]+", "")
+    return let(F.split(text, "\n"), lambda lines: let(unusual, lambda marks: measures(lines, marks)))
 
 
 def _sparse_rows(features: pa.StructArray, typical: np.ndarray, n_tags: int) -> SparseRows:

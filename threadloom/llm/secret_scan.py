@@ -19,12 +19,16 @@ from threadloom.llm.columns import text_of
 
 @dataclass(frozen=True)
 class Signature:
-    """A match of ``pattern`` is a secret of this ``kind`` if its ``group`` has ``min_length`` characters."""
+    """A match of ``pattern`` is a secret of this ``kind`` if its ``group`` has ``min_length`` characters.
+
+    ``hint`` is a pattern that is faster to search for and that every such secret contains.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    hint: str | None = None
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,11 @@ class CharacterClass:
 
 SIGNATURES = (
     Signature(
-        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+        hint=r"""[:=]\x20*+["']?[A-Za-z0-9+/_.=-]{8}""",
     ),
     Signature("access", "AKIA[A-Z0-9]{12,}"),
     Signature("hex", "[0-9a-f]{32,}"),
@@ -140,7 +148,8 @@ def _signature_spans(text: Column, signature: Signature, order: int) -> Column:
     def long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match["value"], signature.pattern, signature.group)) >= signature.min_length
 
-    matches = F.filter(located_matches(text, signature.pattern), long_enough)
+    searched = F.when(text.rlike(signature.hint), text).otherwise("") if signature.hint else text
+    matches = F.filter(located_matches(searched, signature.pattern), long_enough)
     no_entropy = F.lit(None).cast("double")
     return F.transform(matches, lambda match: _span(match["start"], match["end"], order, signature.kind, no_entropy))
 

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from threadloom.llm.arrays import count_below, let
 from threadloom.llm.columns import text_of
 
-# Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
-_UNSPACED = r"฀-໿　-鿿"
-
-WORDS = rf"[^\s{_UNSPACED}]+|\S"
+# The ranges leave out white space, and Thai, Lao, kana and Han, in which each character counts as a word.
+WORDS = r"[\x{21}-\x{DFF}]++|[\x{F00}-\x{2FFF}\x{A000}-\x{10FFFF}]++|\S"
 CHARACTERS = "(?s)."
 
 
