@@ -234,7 +234,7 @@ def train_and_recommend(
     spark: SparkSession, interactions: str, favourites: list[str], top: int = recommender.TOP_COMMUNITIES
 ) -> DataFrame:
     """Suggest communities for a list of favourites, from a model that is trained with them."""
-    return recommend_jobs.recommend(spark, interactions, favourites, top).orderBy("place")
+    return recommend_jobs.recommend(read_interactions(spark, interactions), favourites, top).orderBy("place")
 
 
 @command

@@ -44,10 +44,7 @@ def train_model(
     return FactorModel.fit(rating_matrix(interactions), settings, model_path)
 
 
-def recommend(
-    spark: SparkSession, interactions_path: str, favourites: Sequence[str], k: int = recommender.TOP_COMMUNITIES
-) -> DataFrame:
+def recommend(interactions: DataFrame, favourites: Sequence[str], k: int = recommender.TOP_COMMUNITIES) -> DataFrame:
     """The ``(place, subreddit, score)`` of the best communities for one visitor, who joins the training."""
-    request = recommender.single_request(spark, favourites)
-    answers = recommender.fit_and_answer(read_interactions(spark, interactions_path), request, k)
-    return answers.drop("request_id")
+    request = recommender.single_request(interactions.sparkSession, favourites)
+    return recommender.fit_and_answer(interactions, request, k).drop("request_id")

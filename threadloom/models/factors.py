@@ -1,8 +1,7 @@
 """Taste vectors from implicit feedback, by alternating least squares (Hu, Koren and Volinsky, 2008).
 
-MLlib does the training where it can. It solves each community in one task, which has to hold the
-vectors of all that community's authors. If a community is too large for that, the same steps run as
-joins and aggregates instead.
+MLlib does the training at every size. It solves each community in one task, which has to hold the
+vectors of all that community's authors: about 50 bytes each at rank 10.
 """
 
 from __future__ import annotations
@@ -20,12 +19,9 @@ from threadloom.functions.numbers import dot_product
 from threadloom.models.least_squares import AlsSettings, gram_matrix, solve_factors
 from threadloom.models.ratings import USER, RatingMatrix, as_authors
 from threadloom.sources import files
-from threadloom.sources.scratch import Snapshot, scratch_path, snapshot
+from threadloom.sources.scratch import scratch_path, snapshot
 from threadloom.sources.tables import claim, write_table
 
-# The vectors of this many users take about a gigabyte.
-MAX_RATINGS_IN_ONE_TASK = 20_000_000
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -79,18 +75,10 @@ class FactorModel:
 
 
 def _factorise(ratings: DataFrame, n_ratings: int, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    """The factors by ``user_id`` and by ``item_id``."""
+    """The factors by ``user_id`` and by ``item_id``. MLlib checkpoints them to the session's checkpoint folder."""
     if not n_ratings:
         nothing = F.lit(None).cast("array<float>").alias("factors")
         return ratings.select("user_id", nothing), ratings.select("item_id", nothing)
-    too_large = ratings.groupBy("item_id").count().where(F.col("count") > MAX_RATINGS_IN_ONE_TASK)
-    if n_ratings > MAX_RATINGS_IN_ONE_TASK and not too_large.isEmpty():
-        return _factorise_by_joins(ratings, settings)
-    return _factorise_in_blocks(ratings, n_ratings, settings)
-
-
-def _factorise_in_blocks(ratings: DataFrame, n_ratings: int, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    """Train with MLlib, which checkpoints its factors to the session's checkpoint folder."""
     # Every user block exchanges factors with every item block, so their number grows only as a root.
     blocks = math.ceil(math.sqrt(n_ratings / 50_000))
     fitted = ALS(
@@ -107,23 +95,3 @@ def _factorise_in_blocks(ratings: DataFrame, n_ratings: int, settings: AlsSettin
         numItemBlocks=blocks,
     ).fit(ratings)
     return fitted.userFactors.toDF("user_id", "factors"), fitted.itemFactors.toDF("item_id", "factors")
-
-
-def _factorise_by_joins(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    """Start from random user vectors of about unit length, then solve for items and users in turn."""
-
-    def solved(fixed: Snapshot, fixed_key: str, key: str) -> Snapshot:
-        gram = gram_matrix(fixed.rows, settings.rank)
-        return snapshot(solve_factors(ratings.join(fixed.rows, fixed_key), [key], gram, settings))
-
-    scale = math.sqrt(3 / settings.rank) / 2**31
-    draws = [F.hash("user_id", F.lit(settings.seed), F.lit(i)) * scale for i in range(settings.rank)]
-    users = snapshot(ratings.select("user_id").distinct().withColumn("factors", F.array(*draws)))
-    items = None
-    for _ in range(settings.iterations):
-        if items is not None:
-            items.discard()
-        items = solved(users, "user_id", "item_id")
-        users.discard()
-        users = solved(items, "item_id", "user_id")
-    return users.rows, items.rows

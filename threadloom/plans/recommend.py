@@ -120,10 +120,10 @@ def recommend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted preference.
     """
     saved = scratch_path(spark, "interactions")
-    counts = jobs.count_interactions(spark, dataset.comments_path(data_dir), saved)
+    counts = materialize(jobs.count_interactions(spark, dataset.comments_path(data_dir), saved))
     totals = counts.groupBy("subreddit").agg(F.sum("n_comments").alias("total"))
     favourites = [row.subreddit for row in totals.orderBy(F.desc("total"), "subreddit").take(3)]
-    return jobs.recommend(spark, saved, favourites)
+    return jobs.recommend(counts, favourites)
 
 
 def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
