@@ -4,8 +4,8 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import tokens
@@ -17,10 +17,8 @@ from threadloom.sources.scratch import materialize, snapshot
 # One in this many labelled comments is held out for testing.
 TEST_EVERY = 5
 
-# Bounds the size of the model, which every task holds.
-MAX_FEATURES = 2**18
-
-_NO_WORD = ""
+# Every word is hashed to one of this many features, so the model has a fixed size and ignores no word.
+N_FEATURES = 2**16
 
 
 def service_labels(calls: DataFrame) -> DataFrame:
@@ -30,21 +28,21 @@ def service_labels(calls: DataFrame) -> DataFrame:
     return materialize(usable.select("comment_id", split, "label").toDF("id", "split", "service_label"))
 
 
-def train(comments: DataFrame, labels: DataFrame, max_iterations: int = 20) -> PipelineModel:
+def train(
+    comments: DataFrame, labels: DataFrame, max_iterations: int = 20, n_features: int = N_FEATURES
+) -> PipelineModel:
     """Fit a sparse logistic regression on the words of the ``train`` split alone.
 
     With nothing to learn from, the model calls every text neutral.
     """
     labelled = latest_fetch(join_skewed(comments, labels.where(F.col("split") == "train"), ["id"]))
     label = F.array_position(F.lit(list(LABELS)), F.col("service_label")) - 1
-    rows = labelled.select(_words().alias("words"), label.cast("double").alias("label"))
+    rows = labelled.select(tokens("body").alias("words"), label.cast("double").alias("label"))
     examples = snapshot(rows, n=F.count("*"))
     n = examples.totals["n"]
     if not n:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", binary=True, minDF=min(2, n), vocabSize=MAX_FEATURES
-    )
+    vectorizer = HashingTF(inputCol="words", outputCol="features", binary=True, numFeatures=n_features)
     # Few words carry sentiment, so the penalty is L1, at the usual strength for this many examples.
     regression = LogisticRegression(
         family="multinomial", elasticNetParam=1.0, regParam=0.5 / math.sqrt(n), maxIter=max_iterations
@@ -55,7 +53,7 @@ def train(comments: DataFrame, labels: DataFrame, max_iterations: int = 20) -> P
 def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:
     """The ``(id, predicted_label)`` of every current comment. Bodies are classified where they are read."""
     predicted = F.lit(list(LABELS))[F.col("prediction").cast("int")]
-    scored = model.transform(comments.select("id", "retrieved_on", _words().alias("words")))
+    scored = model.transform(comments.select("id", "retrieved_on", tokens("body").alias("words")))
     return latest_fetch(scored.select("id", "retrieved_on", predicted.alias("predicted_label"))).drop("retrieved_on")
 
 
@@ -63,8 +61,3 @@ def beside_labels(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """Predictions with the service's label and the split, which is ``unlabelled`` without one."""
     joined = predictions.join(labels, "id", "left").fillna({"split": "unlabelled"})
     return joined.select("id", "split", "service_label", "predicted_label")
-
-
-def _words() -> Column:
-    """A body's tokens and one that every body has, so that the vocabulary is never empty."""
-    return F.array_append(tokens("body"), _NO_WORD)
