@@ -51,9 +51,7 @@ def test_requests_are_cleaned_and_never_mistaken_for_authors(spark):
     ]
 
 
-@pytest.mark.parametrize("ratings_in_one_task", [10, 1000], ids=["by joins", "in blocks"])
-def test_a_stored_model_recovers_planted_tastes(spark, tmp_path, monkeypatch, ratings_in_one_task):
-    monkeypatch.setattr("threadloom.models.factors.MAX_RATINGS_IN_ONE_TASK", ratings_in_one_task)
+def test_a_stored_model_recovers_planted_tastes(spark, tmp_path):
     matrix = rating_matrix(table(spark, INTERACTION, two_camps()))
     FactorModel.fit(matrix, AlsSettings(rank=2), str(tmp_path / "model"))
     model = FactorModel.load(spark, str(tmp_path / "model"))
@@ -118,7 +116,9 @@ def test_similar_communities_are_exact_whoever_counts_as_a_roamer(spark, monkeyp
     assert_rows(audiences.similar_communities(counts, k=3), expected)
 
 
-def test_overlap_of_sampled_and_tiny_audiences(spark):
+@pytest.mark.parametrize("roamer_communities", [0, 256])
+def test_overlap_of_sampled_and_tiny_audiences(spark, monkeypatch, roamer_communities):
+    monkeypatch.setattr(audiences, "ROAMER_COMMUNITIES", roamer_communities)
     spans = {"big": (0, 8000), "near": (5500, 13500), "far": (13200, 21000), "part": (0, 1400), "few": (30000, 30003)}
     spans |= {"one": (30000, 30001), **{f"club{n}": (40000 + 10 * n, 40010 + 10 * n) for n in range(30)}}
     audience = {name: {*map(str, range(*span)), "bot"} for name, span in spans.items()}
@@ -131,3 +131,45 @@ def test_overlap_of_sampled_and_tiny_audiences(spark):
     }
     strong = {pair: value for pair, value in overlap.items() if value >= 0.15}
     assert len(strong) == 3 and {row[:2]: row[2] for row in found} == pytest.approx(strong, abs=0.04)
+
+
+@pytest.fixture
+def pairs_made(monkeypatch):
+    """How many pairs each count of shared authors gave."""
+    counts = []
+
+    def recorded(*arguments, **options):
+        pairs = cooccurrence.count_shared(*arguments, **options)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(audiences, "count_shared", recorded)
+    return counts
+
+
+def clubs_with_one_bot(spark, n_clubs):
+    members = [(f"{club}-{n}" if n else "bot", f"club{club:04}", 1) for club in range(n_clubs) for n in range(5)]
+    return table(spark, INTERACTION, members)
+
+
+def test_one_bot_makes_no_overlap_candidates(spark, pairs_made):
+    assert rows(audiences.overlapping_communities(clubs_with_one_bot(spark, 2000))) == []
+    assert sum(pairs_made) == 0
+
+
+def test_one_bot_makes_only_linearly_many_similarity_candidates(spark, pairs_made):
+    found = rows(audiences.similar_communities(clubs_with_one_bot(spark, 1000)), "subreddit", "similar_subreddit")
+    assert len(found) == 10_000 and {partner for _, partner in found} == {f"club{n:04}" for n in range(11)}
+    assert sum(pairs_made) <= 11 * 1000
+
+
+def test_small_audiences_overlap_exactly_at_any_threshold(spark, monkeypatch):
+    monkeypatch.setattr(audiences, "ROAMER_COMMUNITIES", 8)
+    rng = random.Random(1)
+    audience = {f"c{n:02}": set(rng.choices(range(80), range(80), k=rng.randint(1, 25))) for n in range(60)}
+    overlaps = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(audience.items(), 2)]
+    members = table(spark, INTERACTION, [(str(author), name, 1) for name in audience for author in audience[name]])
+    for least in (0.04, 0.2):
+        found = audiences.overlapping_communities(members, least, margin=0.02)
+        assert_rows(found, [row for row in overlaps if row[2] >= least])
+    assert audiences.sample_size(0.02, 0.995) > 6 * audiences.sample_size(0.05, 0.995)

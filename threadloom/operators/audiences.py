@@ -1,5 +1,8 @@
 """Comparing communities by their audiences: the sets of authors who comment in them."""
 
+import math
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +20,8 @@ ROAMER_COMMUNITIES = 256
 # Cosines are compared to six decimals, so one that is lower by less than this may still tie.
 _TIE_MARGIN = 2e-6
 
-# An audience is sampled down to this many authors, of whom this many look for partners. A thousand
-# is the most that Spark picks from a group without first shuffling all its rows.
-SKETCH_SIZE = 1000
-PROBES = 128
+# Sample sizes are put in this many tiers per doubling.
+_TIERS_PER_DOUBLING = 2
 
 
 def similar_communities(interactions: DataFrame, k: int = 10) -> DataFrame:
@@ -33,10 +34,7 @@ def similar_communities(interactions: DataFrame, k: int = 10) -> DataFrame:
     interactions = materialize(interactions)
     reach = interactions.groupBy("author").agg((F.count("*") > ROAMER_COMMUNITIES).alias("roams"))
     members = materialize(join_skewed(interactions, reach, ["author"]).select("author", "subreddit", "roams"))
-    sizes = snapshot(
-        members.groupBy("subreddit").agg(F.count("*").alias("size"), F.count_if("roams").alias("roamers")),
-        roamers=F.sum("roamers"),
-    )
+    sizes = snapshot(audience_sizes(members), roamers=F.sum("roamers"))
     ordinary = count_shared(members.where(~F.col("roams")), ["author"], "subreddit")
     shared = ordinary.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "n_shared")
     if sizes.totals["roamers"]:
@@ -45,31 +43,81 @@ def similar_communities(interactions: DataFrame, k: int = 10) -> DataFrame:
     return best.withColumnsRenamed({"a": "subreddit", "b": "similar_subreddit"})
 
 
-def overlapping_communities(comments: DataFrame, min_overlap: float = 0.15, margin: float = 0.05) -> DataFrame:
+def audience_sizes(members: DataFrame) -> DataFrame:
+    """Each community's ``size``, its number of ``roamers``, and a 128-bit digest of their set, its ``crowd``."""
+    halves = (F.bit_xor(F.when(F.col("roams"), F.xxhash64(F.lit(half), "author"))) for half in range(2))
+    counts = [F.count("*").alias("size"), F.count_if("roams").alias("roamers")]
+    return members.groupBy("subreddit").agg(*counts, F.struct(*halves).alias("crowd"))
+
+
+def overlapping_communities(
+    comments: DataFrame, min_overlap: float = 0.15, margin: float = 0.05, confidence: float = 0.995
+) -> DataFrame:
     """Pairs of communities whose audiences have a Jaccard overlap of about ``min_overlap`` or more.
 
-    Each audience is cut down to the authors with the lowest hashes, a sample that is coordinated
-    across communities and whole for a small one. Only pairs that share enough of their first
-    authors are compared. To make up for sampling error, estimates down to ``margin`` below
-    ``min_overlap`` are reported.
+    Each audience is cut down to the authors with the lowest hashes, a sample that is coordinated across
+    communities. It is so large that an estimate is within ``margin`` of the truth with probability
+    ``confidence``. Estimates down to ``margin`` below ``min_overlap`` are reported, so that is also the least
+    chance of finding a true pair. Two audiences that fit in their samples are held to ``min_overlap`` itself.
     """
+    if not (0 < margin < min_overlap <= 1 and 0 < confidence < 1):
+        raise ValueError("need 0 < margin < min_overlap <= 1 and 0 < confidence < 1")
+    limit = sample_size(margin, confidence)
     live = comments.where(is_live("author") & F.col("subreddit").isNotNull())
     members = live.select("subreddit", F.xxhash64("author").alias("author")).distinct()
-    sample = materialize(top_per_group(members, ["subreddit"], ["author"], SKETCH_SIZE))
-    sketches = materialize(
-        sample.groupBy("subreddit").agg(F.collect_list("author").alias("sketch"), F.count("*").alias("size"))
-    )
-    met = count_shared(materialize(_probes(sample, min_overlap)), ["author"], "subreddit")
-
-    cutoff = min_overlap - margin
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    # A true pair is expected to share at least three times as many probes as are asked for here.
-    enough = F.col("n_shared") >= F.floor(min_overlap / 6 * F.least(larger, F.lit(PROBES)))
-    candidates = _with_both_sides(met, sketches.drop("sketch")).where(enough & (smaller >= cutoff * larger))
-    estimates = _with_both_sides(candidates, sketches.drop("size")).select(
-        "a", "b", computed_once(_jaccard(F.col("sketch_a"), F.col("sketch_b")))
+    sample = materialize(top_per_group(members, ["subreddit"], ["author"], limit).drop("place"))
+    sketches = materialize(sample.groupBy("subreddit").agg(F.collect_list("author").alias("sketch")))
+    pairs = _with_both_sides(overlap_candidates(sample, limit, min_overlap, margin), sketches)
+
+    is_exact = F.greatest(F.size("sketch_a"), F.size("sketch_b")) < limit
+    cutoff = F.when(is_exact, min_overlap).otherwise(min_overlap - margin)
+    estimates = pairs.select("a", "b", cutoff, computed_once(_jaccard(F.col("sketch_a"), F.col("sketch_b"), limit)))
+    estimates = estimates.toDF("subreddit_a", "subreddit_b", "cutoff", "approx_overlap")
+    return estimates.where(F.col("approx_overlap") >= F.col("cutoff")).drop("cutoff")
+
+
+def sample_size(margin: float, confidence: float) -> int:
+    """How many draws estimate any share to within ``margin`` with probability ``confidence``."""
+    return math.ceil((NormalDist().inv_cdf((1 + confidence) / 2) / (2 * margin)) ** 2)
+
+
+def overlap_candidates(sample: DataFrame, limit: int, min_overlap: float, margin: float) -> DataFrame:
+    """All ``(a, b)`` whose samples of up to ``limit`` authors may share enough of them to be reported.
+
+    What ordinary authors share is counted. A pair that shares none of those has a roamer as its rarest
+    shared author, and can share at most the authors from there on, in order of rising reach. So a roamer
+    pairs a community only with those so small that its ``remaining`` authors would be enough.
+    """
+
+    def needed(ours: Column, theirs: Column) -> Column:
+        exact = min_overlap / (1 + min_overlap) * (ours + theirs)
+        sampled = F.least(exact, F.lit((min_overlap - margin) * limit))
+        return F.when(F.greatest(ours, theirs) < limit, exact).otherwise(sampled) - 1e-9
+
+    def tier(size: Column) -> Column:
+        return F.when(size < limit, F.floor(_TIERS_PER_DOUBLING * F.log2(size))).otherwise(-1)
+
+    reach = join_skewed(sample, sample.groupBy("author").agg(F.count("*").alias("reach")), ["author"])
+    roams = F.col("reach") > ROAMER_COMMUNITIES
+    members = materialize(reach)
+    sizes = snapshot(
+        members.groupBy("subreddit").agg(F.count("*").alias("size"), F.count_if(roams).alias("roamers")),
+        roamers=F.sum("roamers"),
     )
-    return estimates.toDF("subreddit_a", "subreddit_b", "approx_overlap").where(F.col("approx_overlap") >= cutoff)
+    met = count_shared(members.where(~roams), ["author"], "subreddit")
+    if sizes.totals["roamers"]:
+        from_last = Window.partitionBy("subreddit").orderBy(F.desc("reach"), F.desc("author"))
+        visits = members.where(roams).withColumn("remaining", F.row_number().over(from_last))
+        visits = visits.join(sizes.rows, "subreddit").withColumn("own", tier(F.col("size")))
+        visits = visits.withColumn("other", F.explode(F.sequence(F.lit(-1), tier(F.lit(limit - 1)))))
+        smallest = F.when(F.col("other") < 0, limit).otherwise(F.pow(2, F.col("other") / _TIERS_PER_DOUBLING))
+        visits = materialize(visits.where(F.col("remaining") >= needed(F.col("size"), smallest)))
+        mirrored = visits.withColumns({"own": F.col("other"), "other": F.col("own")})
+        linked = count_shared(visits, ["author", "own", "other"], "subreddit", others=mirrored)
+        met = met.union(linked.where(F.col("a") < F.col("b")).withColumn("n_shared", F.lit(0)))
+    at_most = F.col("n_shared") + F.least("roamers_a", "roamers_b")
+    possible = _with_both_sides(met, sizes.rows).where(at_most >= needed(F.col("size_a"), F.col("size_b")))
+    return possible.select("a", "b").distinct()
 
 
 def _with_both_sides(pairs: DataFrame, communities: DataFrame) -> DataFrame:
@@ -101,11 +149,11 @@ def _add_roamers(shared: DataFrame, roamers: DataFrame, sizes: DataFrame, k: int
 
     at_most = _cosine(F.col("n_shared") + F.least("roamers_a", "roamers_b"))
     contenders = _with_both_sides(shared, sizes).where(at_most >= F.col("bar_a"))
-    contenders = materialize(contenders.select("a", "b", "n_shared"))
-    in_both = contenders.join(roamers.toDF("author", "a"), "a").join(roamers.toDF("author", "b"), ["author", "b"])
+    contenders = materialize(contenders.select("a", "b", "n_shared", "crowd_a", "crowd_b"))
 
     # A pair may be found in both ways, and then has the same count twice.
-    by_roamers = in_both.groupBy("a", "b").count().union(_linked_by_roamers(roamers, sizes)).toDF("a", "b", "n_roamers")
+    by_roamers = _roamers_in_both(contenders, roamers, sizes).union(linked_by_roamers(roamers, sizes, k))
+    by_roamers = by_roamers.toDF("a", "b", "n_roamers")
     return (
         contenders.unionByName(by_roamers, allowMissingColumns=True)
         .groupBy("a", "b")
@@ -113,40 +161,42 @@ def _add_roamers(shared: DataFrame, roamers: DataFrame, sizes: DataFrame, k: int
     )
 
 
-def _linked_by_roamers(roamers: DataFrame, sizes: DataFrame) -> DataFrame:
+def _roamers_in_both(pairs: DataFrame, roamers: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The number of shared roamers of given pairs, counted once for each two crowds."""
+    crowds = materialize(roamers.join(sizes, "subreddit").select("author", "crowd").distinct())
+    both = ["crowd_a", "crowd_b"]
+    in_first = pairs.select(*both).distinct().join(crowds.toDF("author", "crowd_a"), "crowd_a")
+    counts = in_first.join(crowds.toDF("author", "crowd_b"), ["author", "crowd_b"]).groupBy(*both).count()
+    return join_skewed(pairs, counts, both).select("a", "b", "count")
+
+
+def linked_by_roamers(roamers: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
     """The number of shared roamers of the pairs that could reach the ``bar`` of ``a`` through roamers alone.
 
     Their cosine is at most the root of the product of the roamers' shares of both audiences. So
     communities are put in tiers, each with half the share of the one before, and every community looks
     for partners only in the tiers that can suffice.
+
+    Partners with the same crowd share the same roamers with anyone, so only the smallest of them can place:
+    ``k`` and the seeker itself, and those so close in size that a rounded cosine could tie with theirs.
     """
     share = F.col("roamers") / F.col("size")
     tier = F.floor(-F.log2(share))
-    lowest_tier = sizes.agg(F.max(tier)).first()[0]
+    lowest_tier, largest = sizes.agg(F.max(tier), F.max("size")).first()
     last_useful_tier = F.least(F.floor(-F.log2(F.pow("bar", 2) / share)), F.lit(lowest_tier))
     visits = roamers.join(sizes, "subreddit")
     seeking = visits.where(last_useful_tier >= 0).withColumn("tier", F.explode(F.sequence(F.lit(0), last_useful_tier)))
-    return count_shared(seeking, ["author", "tier"], "subreddit", others=visits.withColumn("tier", tier))
 
-
-def _probes(sample: DataFrame, min_overlap: float) -> DataFrame:
-    """The first authors of each sample, without its most widespread ones.
-
-    Those, such as bots, would pair every community with every other. Fewer are left out than a true
-    pair must share, so a true pair still meets through its other authors.
-    """
-    reach = sample.groupBy("author").agg(F.count("*").alias("reach"))
-    audience = Window.partitionBy("subreddit")
-    must_share = min_overlap * F.count("*").over(audience)
-    spare = F.least(F.ceil(must_share) - 1, F.ceil(must_share / 2))
-    widespread = F.row_number().over(audience.orderBy(F.desc("reach"), F.desc("author"))) <= spare
-    marked = join_skewed(sample, reach, ["author"]).withColumn("widespread", widespread)
-    return marked.where(~F.col("widespread") & (F.col("place") <= PROBES)).select("author", "subreddit")
+    by_name = materialize(top_per_group(sizes, ["crowd", "size"], ["subreddit"], k + 1).drop("place"))
+    last_placed = top_per_group(by_name, ["crowd"], ["size"], k + 1).groupBy("crowd").agg(F.max("size").alias("limit"))
+    may_place = F.pow("size", -0.5) >= F.pow("limit", -0.5) - _TIE_MARGIN * math.sqrt(largest)
+    partners = roamers.join(join_skewed(by_name, last_placed, ["crowd"]).where(may_place), "subreddit")
+    return count_shared(seeking, ["author", "tier"], "subreddit", others=partners.withColumn("tier", tier))
 
 
-def _jaccard(a: Column, b: Column) -> Column:
+def _jaccard(a: Column, b: Column, limit: int) -> Column:
     """The overlap of two samples within the range of hashes that both cover completely."""
-    covered = F.least(*(F.when(F.size(sketch) >= SKETCH_SIZE, F.array_max(sketch)) for sketch in (a, b)))
+    covered = F.least(*(F.when(F.size(sketch) >= limit, F.array_max(sketch)) for sketch in (a, b)))
     either = F.array_union(a, b)
     n_either = F.coalesce(F.array_position(F.sort_array(either), covered), F.size(either))
     return F.size(F.array_intersect(a, b)) / n_either
