@@ -62,6 +62,21 @@ def test_submissions_keep_every_key_and_tolerate_mixed_types(spark, tmp_path):
     )
 
 
+def test_submissions_with_repeated_keys_empty_objects_and_empty_strings(spark, tmp_path):
+    lines = [
+        '{"id":"a","score":1,"media_embed":{},"secure":{"x":{ }},"report_reasons":[1,2],"title":"{} \\"\\"","":""}',
+        '{"id":"b","score":2,"score":3,"media":{"embed":{"width":"x","width":5}},"report_reasons":["",3]}',
+        '{"id":"c","id":"d","is_self":1,"is_self":true,"media":{}}',
+    ]
+    stored = ingest.convert_submissions(spark, write_archives(tmp_path / "in", posts=lines), str(tmp_path / "table"))
+    assert rows(post_summary(stored), "id", "title", "score", "is_self", "media_width", "n_report_reasons") == [
+        ("a", '{} ""', 1, None, None, 2),
+        ("b", None, 3, None, 5, 2),
+        ("d", None, None, True, None, None),
+    ]
+    assert rows(stored.where("id = 'a'").selectExpr("to_json(media_embed)", "to_json(secure.x)")) == [("{}", "{}")]
+
+
 def test_keyed_load_follows_list_order_and_can_be_repeated(spark, tmp_path):
     archive_dir = write_archives(
         tmp_path / "in",

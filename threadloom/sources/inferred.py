@@ -1,5 +1,7 @@
 """Reading JSON Lines whose schema nobody declared."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -16,19 +18,26 @@ from pyspark.sql.types import (
 from threadloom.session import configured
 from threadloom.sources.scratch import materialize
 
+_FILLER_KEY = "__filler_for_inference__"
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+
+# Inference ignores empty objects and takes empty strings for null, so it is shown these in their place.
+_FILLED = {r"\{\s*\}": f'{{"{_FILLER_KEY}":0}}', r'""(?!\s*:)': '"text"'}
+
 
 def read_inferred(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
     """Read plain or compressed JSON Lines with a column for every key on any line.
 
     Inference settles a conflict of types by widening, after which ``37`` and ``"37"`` look the same.
     Where that happens to a key in ``expected``, its column becomes a variant, which keeps them apart.
+    So does that of a key that only ever holds empty objects. Of a repeated key the last value counts.
 
     JSON keys are case-sensitive and column names are not. Where keys differ only in case, the most
     lower-case one keeps its name and the others get underscores appended.
     """
     with configured(spark, {"spark.sql.caseSensitive": "true"}):
-        inferred = spark.read.json(path, lineSep="\n").schema
-        schema = _without_widening(inferred, expected) if inferred.fields else expected
+        inferred = _inferred_schema(spark, path)
+        schema = _without_widening(inferred, expected) if isinstance(inferred, StructType) else expected
         rows = spark.read.json(path, schema, lineSep="\n")
         renamed = _with_distinct_names(schema)
         if renamed == schema:
@@ -36,6 +45,31 @@ def read_inferred(spark: SparkSession, path: str, expected: StructType) -> DataF
         return materialize(rows.select(F.struct("*").cast(renamed).alias("row")).select("row.*"))
 
 
+def _inferred_schema(spark: SparkSession, path: str) -> DataType:
+    text = F.col("value")
+    for empty, filled in _FILLED.items():
+        outside_strings = rf'\G((?:[^"{{]++|(?!{empty})(?:\{{|{_STRING_LITERAL}))*+){empty}'
+        text = F.regexp_replace(text, outside_strings, f"$1{filled}")
+    # Only the JVM's reader takes a table of strings, and it does not refuse repeated keys as the file reader does.
+    as_strings = getattr(spark.read.text(path, lineSep="\n").select(text)._jdf, "as")
+    lines = as_strings(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return _merged([DataFrame(spark._jsparkSession.read().json(lines), spark).schema])
+
+
+def _merged(shapes: list[DataType]) -> DataType:
+    """One type for the values of all ``shapes``, in which no struct is empty or repeats a name."""
+    kinds = {type(shape) for shape in shapes}
+    if kinds == {ArrayType}:
+        return ArrayType(_merged([shape.elementType for shape in shapes]))
+    if kinds != {StructType}:
+        return shapes[0] if len(set(shapes)) == 1 else VariantType()
+    by_name = defaultdict(list)
+    for field in (field for shape in shapes for field in shape if field.name != _FILLER_KEY):
+        by_name[field.name].append(field.dataType)
+    fields = [StructField(name, _merged(types)) for name, types in sorted(by_name.items())]
+    return StructType(fields) if fields else VariantType()
+
+
 def _without_widening(inferred: DataType, expected: DataType | None) -> DataType:
     if isinstance(inferred, StructType) and isinstance(expected, StructType):
         known = {field.name: field.dataType for field in expected}
