@@ -115,8 +115,8 @@ def test_narrow_jobs_do_not_read_bodies(spark, data_dir):
 
 def test_a_line_is_parsed_once_and_a_body_is_tokenised_once(spark, data_dir):
     accepted = records.accepted(records.parse_keyed_comments(dataset.archive_lines(spark, data_dir)))
-    # The second parser is given only the lines that the first refused.
-    assert final_plan(accepted).count("from_json(") == 2
+    # The second parser is given only the lines that the first refused, and any other only a re-rendered number.
+    assert len(re.findall(r"(?<!THEN regexp_replace\()from_json\(", final_plan(accepted))) == 2
     assert final_plan(text.search_popular(spark, data_dir)).count("regexp_extract_all(lower(coalesce(body") == 1
 
 

@@ -30,6 +30,7 @@ REASONS = {
     f"{line('a')},{line('b')}": "malformed",
     line("a") + "]}": "malformed",
     line("a") + ',{}],"x":[1': "malformed",
+    '{"id":"a","subreddit_id":"s"},{"__envelope_end__":""}]} junk': "malformed",
     "{'id': 'a'}": "malformed",
     '{"id": "a", "x": NaN}': "malformed",
     '{"id": "a", "x": 01}': "malformed",
@@ -91,6 +92,13 @@ def test_string_fields_take_other_values_as_their_json_text(spark):
     ]
 
 
+def test_numbers_in_string_fields_keep_their_spelling(spark):
+    written = ["1420070400.0", '{"t":1420070400.0,"s":"\\" 1.0"}', "1e400", "-1E+400", "-0", "0", "[0.10,-0,true]", "1e2"]
+    texts = [f'{{"id":"{n}","x":{{"edited":2.5}},"edited":7.5,"edited": {value}}}' for n, value in enumerate(written)]
+    parsed = records.parse_records(archive_lines(spark, a=[*texts, line("9", edited="[link](1.50)]")]), COMMENT)
+    assert [edited for _, edited in rows(parsed, "id", "edited")] == [*written, "[link](1.50)]"]
+
+
 def test_key_profile_tells_all_kinds_apart(spark):
     texts = [
         '{"a": 1, "A": "1", "b": 1.0, "c": 1e2, "d": 123456789012345678901234567890, "": null}',

@@ -2,11 +2,11 @@
 
 On its own ``from_json`` is forgiving: it accepts single quotes and ``NaN``, and it stops after the
 first value, so two records glued into one line would pass as one. Here the text is parsed inside
-an envelope that closes with an end marker. The marker comes out as the second and last element
-only if the text was exactly one complete object.
+an envelope that closes with a random end marker, which no text can imitate. The marker comes out as
+the second and last element only if the text was exactly one complete object.
 """
 
-import re
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,33 +22,43 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAULT,
 }
-_RENDERED_DECIMAL = r"\A-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
 
+# From the end of the last match: everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+# What the parser's rendering of a decimal, of -0, of an overflow or of a container with a number looks like.
+_RENDERED = r'\A(?:-?[0-9]++\.[0-9E-]++\z|0\z|"-?Infinity"\z|[\[{](?=.*[\]}]\z).*?(?:[0-9]|Infinity))'
+_RENDERED_STARTS = [ord(character) for character in '-0123456789"[{']
+
 
 def with_json_object(rows: DataFrame, alias: str, text: Column, shape: StructType | MapType) -> DataFrame:
     """Add ``alias``: the text's value, or null unless it is one JSON object that fits ``shape``."""
     is_struct = isinstance(shape, StructType)
     element = StructType([*shape, StructField(_END, StringType())]) if is_struct else shape
     envelope = StructType().add(_BODY, ArrayType(element)).add(_FAULT, StringType())
-    wrapped = F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(f',{{"{_END}":"{marker}"}}]}}'))
 
     parsed = rows.withColumn(alias, computed_once(F.from_json(wrapped, envelope, _STRICT)))
     body = F.col(alias)[_BODY]
-    whole = F.col(alias)[_FAULT].isNull() & (F.size(body) == 2) & F.get(body, 1)[_END].isNotNull()
+    whole = F.col(alias)[_FAULT].isNull() & (F.size(body) == 2) & (F.get(body, 1)[_END] == marker)
     value = F.get(body, 0)
     return parsed.withColumn(alias, F.when(whole, value.dropFields(_END) if is_struct else value))
 
 
 def as_written(value: Column, text: Column, key: str) -> Column:
-    """Restore the spelling of a bare decimal that was read into a string field.
+    """Restore the spelling of the numbers in a top-level value that was read into a string field.
 
-    The parser re-renders such numbers, turning ``1420070400.0`` into ``1.4200704E9``.
+    The parser re-renders them, turning ``1420070400.0`` into ``1.4200704E9``. Only where a value looks like such
+    a rendering, the text is parsed again with each number quoted between two random marks.
     """
-    written = F.regexp_extract(text, rf'"{re.escape(key)}"\s*:\s*(-?[0-9]+[.eE][0-9eE+-]+)', 1)
-    was_rendered = value.rlike(_RENDERED_DECIMAL) & (written.try_cast("double") == value.try_cast("double"))
-    may_be_decimal = (F.octet_length(value) <= 24) & value.contains(".")
-    return F.when(may_be_decimal, interpreted(F.when(was_rendered, written).otherwise(value))).otherwise(value)
+    opening, closing = uuid.uuid4().hex, uuid.uuid4().hex
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{opening}$2\\{closing}"')
+    marked = F.from_json(quoted, StructType().add(key, StringType()))[key]
+    written = F.regexp_replace(marked, f'"?{opening}|{closing}"?', "")
+    restored = interpreted(F.when(value.rlike(_RENDERED), written).otherwise(value))
+    return F.when(F.ascii(value).isin(_RENDERED_STARTS), restored).otherwise(value)
 
 
 def with_json_kinds(rows: DataFrame, alias: str, text: Column) -> DataFrame:
