@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. The library works on any session."""
 
+import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def local_checkpoint_dir(spark: SparkSession) -> str:
+    """A checkpoint folder for a session on one machine that names none. It goes when this process ends."""
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _own_temporary_folder().name
+
+
+@cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="threadloom-", ignore_cleanup_errors=True)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, and then put the earlier values back."""

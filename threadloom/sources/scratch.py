@@ -4,7 +4,6 @@ Lineage is cut with Parquet tables. They outlive any executor, later steps read
 they need, and the planner sees their true size, so it broadcasts one only if it really is small.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,7 +14,7 @@ from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from threadloom.session import is_local
+from threadloom.session import local_checkpoint_dir
 from threadloom.sources import files
 
 # Every path that ``scratch_path`` handed out in this process. Nothing else is ever removed.
@@ -27,20 +26,22 @@ _stored_frames: WeakSet[DataFrame] = WeakSet()
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder. Only a local session may go without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="threadloom-")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or local_checkpoint_dir(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in this application's part of the checkpoint folder."""
-    application = spark.sparkContext.applicationId
-    path = f"{checkpoint_dir(spark)}/threadloom-{application}/{label}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, label: str, beside: str | None = None) -> str:
+    """A new, unused path in this application's part of the checkpoint folder.
+
+    Files that will be renamed into place need the same file system, and get a hidden path ``beside`` their target.
+    """
+    name = f"{label}-{uuid.uuid4().hex}"
+    if beside:
+        path = f"{files.locate(spark, beside)[1].getParent().toString() or '.'}/_{name}"
+    else:
+        path = f"{checkpoint_dir(spark)}/threadloom-{spark.sparkContext.applicationId}/{name}"
     _own_paths.add(path)
     _made_in_scope.get([]).append(path)
     return path
@@ -56,10 +57,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for path in made:
-            _remove_own(spark, path)
+            remove_scratch(spark, path)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a path that ``scratch_path`` handed out. Any other is left alone."""
     if path in _own_paths:
         file_system, hadoop_path = files.locate(spark, path)
         file_system.delete(hadoop_path, True)
@@ -76,7 +78,7 @@ class Snapshot:
 
     def discard(self) -> None:
         """Give the space back once nothing will read ``rows`` again."""
-        _remove_own(self.rows.sparkSession, self.path)
+        remove_scratch(self.rows.sparkSession, self.path)
 
 
 def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
