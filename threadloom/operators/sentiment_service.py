@@ -10,6 +10,7 @@ from threadloom.functions.names import DELETED
 from threadloom.functions.numbers import decimal_number
 from threadloom.operators.comments import latest_fetch
 from threadloom.operators.service_calls import Service, call_service
+from threadloom.sources.scratch import materialize
 from threadloom.schema import text_fields
 
 LABELS = ("neutral", "positive", "negative")
@@ -33,10 +34,10 @@ def score_with(comments: DataFrame, scorer: Service, *, concurrency: int = 16, t
     """Send each current body to ``scorer``, which answers in JSON, giving ``(id, score, label, error)``.
 
     A failure affects only its own comment. ``error`` is one of ``call_service`` for a failed call, or
-    one of ``logged_sentiment`` for a bad reply. Each action on the result calls the service again, so
-    store it.
+    one of ``logged_sentiment`` for a bad reply. The replies are stored at once, so using the result never
+    calls the service again.
     """
-    calls = call_service(latest_fetch(comments), scorer, concurrency, timeout)
+    calls = materialize(call_service(latest_fetch(comments), scorer, concurrency, timeout))
     replies = _parse_replies(calls, needs_status=False)
     return replies.select("id", "score", "label", F.coalesce("failure", "error").alias("error"))
 

@@ -15,13 +15,19 @@ Service = Callable[[str], str]
 # A call's reply text and its failure; at most one of them is set.
 Outcome = tuple[str | None, str | None]
 
+# A task leaves at most about this many hung calls behind for each one that it may have going.
+HUNG_CALLS_PER_SLOT = 4
+
+_THREAD_NAME = "threadloom-service-call"
+
 
 def call_service(texts: DataFrame, service: Service, concurrency: int, timeout: float) -> DataFrame:
     """Send the ``body`` of each ``(id, body)`` row to ``service``, giving ``(id, reply_text, failure)``.
 
     Every task keeps ``concurrency`` calls going and gives each ``timeout`` seconds. The failures are
     ``no_text`` (nothing to send), ``timeout``, ``io_error``, ``scorer_error`` (any other exception) and
-    ``malformed`` (the reply is not text).
+    ``malformed`` (the reply is not text). If so many calls hang that no more may start, the rest of the rows
+    at hand fail with ``timeout`` too, so a dead service cannot exhaust the worker.
     """
     if concurrency < 1 or timeout <= 0:
         raise ValueError("concurrency and timeout must be positive")
@@ -33,12 +39,12 @@ def _call_in_batches(
     batches: Iterator[pa.RecordBatch], service: Service, concurrency: int, timeout: float
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        outcomes = _call_all(batch["body"].to_pylist(), service, concurrency, timeout)
+        outcomes = call_all(batch["body"].to_pylist(), service, concurrency, timeout)
         replies, failures = (pa.array([outcome[part] for outcome in outcomes], pa.string()) for part in (0, 1))
         yield pa.record_batch({"id": batch["id"], "reply_text": replies, "failure": failures})
 
 
-def _call_all(texts: Sequence[str | None], service: Service, concurrency: int, timeout: float) -> list[Outcome]:
+def call_all(texts: Sequence[str | None], service: Service, concurrency: int, timeout: float) -> list[Outcome]:
     """Each thread takes the next text as soon as it is free, so a slow call delays only its own thread."""
     waiting, finished = deque(range(len(texts))), threading.Event()
     deadlines: dict[int, float] = {}
@@ -63,14 +69,20 @@ def _call_all(texts: Sequence[str | None], service: Service, concurrency: int, t
             if not settle(row, _call(service, texts[row])):
                 return
 
-    for _ in range(min(concurrency, len(texts))):
-        threading.Thread(target=work, daemon=True).start()
-    while texts and not finished.wait(timeout / 10):
+    def start_thread() -> bool:
+        """A thread cannot be stopped, so hung ones of earlier batches and tasks count towards the limit."""
+        has_room = sum(thread.name == _THREAD_NAME for thread in threading.enumerate()) < most_threads
+        if has_room:
+            threading.Thread(target=work, name=_THREAD_NAME, daemon=True).start()
+        return has_room
+
+    most_threads = concurrency * (1 + HUNG_CALLS_PER_SLOT)
+    working = sum(start_thread() for _ in range(min(concurrency, len(texts))))
+    while working and not finished.wait(timeout / 10):
         for row, deadline in deadlines.copy().items():
-            if time.monotonic() > deadline and settle(row, (None, "timeout")):
-                # A thread cannot be stopped, so a stuck one is left behind and another takes its place.
-                threading.Thread(target=work, daemon=True).start()
-    return [outcomes[row] for row in range(len(texts))]
+            if time.monotonic() > deadline and settle(row, (None, "timeout")) and not start_thread():
+                working -= 1
+    return [outcomes.get(row, (None, "timeout" if text else "no_text")) for row, text in enumerate(texts)]
 
 
 def _call(service: Service, text: str | None) -> Outcome:
