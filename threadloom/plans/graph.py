@@ -16,7 +16,6 @@ from threadloom.plans.dataset import contact_graph, with_stored_names
 
 _UNDECLARED = {"name": UNKNOWN}
 _ATTRIBUTES = ("name", "role", "points")
-_JOIN_KINDS = ("inner", "left")
 
 _GRAPH_SQL = """
 accounts AS (SELECT vertex_id, attr.name AS name, attr.role AS role, attr.points AS points FROM graph_vertices),
@@ -218,13 +217,8 @@ def vertex_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored, exported = dataset.accounts(spark, data_dir), dataset.exported_accounts(spark, data_dir)
     theirs = [F.col(f"other.{name}").alias(f"other_{name}") for name in _ATTRIBUTES]
-    inner, left = (
-        element_sets.join_vertex_sets(stored, exported, how).select(
-            F.lit(how).alias("join_kind"), "id", *_ATTRIBUTES, *theirs, "matched"
-        )
-        for how in _JOIN_KINDS
-    )
-    return with_stored_names(inner.union(left))
+    joined = _as_both_kinds(element_sets.join_vertex_sets(stored, exported, "left"))
+    return with_stored_names(joined.select("join_kind", "id", *_ATTRIBUTES, *theirs, "matched"))
 
 
 VERTEX_JOIN_SQL = f"""
@@ -262,13 +256,8 @@ def edge_join(spark: SparkSession, data_dir: str) -> DataFrame:
         for relation in ("reply", "mention")
     )
     weights = [F.col("weight").alias("reply_weight"), F.col("other.weight").alias("mention_weight")]
-    inner, left = (
-        element_sets.join_edge_sets(replies.edges, mentions.edges, how).select(
-            F.lit(how).alias("join_kind"), "src", "dst", *weights
-        )
-        for how in _JOIN_KINDS
-    )
-    return with_stored_names(inner.union(left))
+    joined = _as_both_kinds(element_sets.join_edge_sets(replies.edges, mentions.edges, "left"))
+    return with_stored_names(joined.select("join_kind", "src", "dst", *weights))
 
 
 EDGE_JOIN_SQL = """
@@ -499,3 +488,9 @@ def _weight_flows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         weight = weighted["weight"].cast("int64")
         yield pa.record_batch({"vertex_id": weighted["src"], "amount": pc.negate(weight)})
         yield pa.record_batch({"vertex_id": weighted["dst"], "amount": weight})
+
+
+def _as_both_kinds(left_join: DataFrame) -> DataFrame:
+    """The rows of a left join, and its matched rows once more as those of the inner join."""
+    kinds = F.when(F.col("matched"), F.lit(["inner", "left"])).otherwise(F.lit(["left"]))
+    return left_join.withColumn("join_kind", F.explode(kinds))
