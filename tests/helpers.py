@@ -5,6 +5,7 @@ import math
 from unittest import mock
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,6 +90,14 @@ def crash_before_writing(table_name: str):
     return mock.patch.object(BatchTable, "write", write_or_crash)
 
 
+def spoil_files_without(folder, column: str, *values) -> int:
+    """Make every Parquet file under a folder unreadable unless it has one of the values. Returns how many."""
+    spoiled = [file for file in folder.rglob("*.parquet") if not {*values} & {*pq.read_table(file)[column].to_pylist()}]
+    for file in spoiled:
+        file.write_text("made up for the test: unreadable")
+    return len(spoiled)
+
+
 def _order(row):
     return repr([v for v in row if not isinstance(v, float)]), [v for v in row if isinstance(v, float)]
 

@@ -29,6 +29,24 @@ def test_convert_index_and_search(run, capsys):
     assert "|  b|" in shown and "|  a|" not in shown
 
 
+def test_popular_search_and_trends_from_an_index(run, spark, tmp_path):
+    stored = comments(spark, comment("a", body="fox", ups=3), comment("b", body="red fox", ups=9))
+    stored.write.parquet(str(tmp_path / "comments"))
+    run("build-index @comments @index")
+    run("search-popular @index fox --min-ups 5 --save-as @popular")
+    run("search @index fox --where ups<5 --save-as @narrowed")
+    run("trend @index fox --save-as @trend")
+    expected = {"popular": ("id", "b"), "narrowed": ("id", "a"), "trend": ("n_comments", 2)}
+    for name, (column, value) in expected.items():
+        assert rows(spark.read.parquet(str(tmp_path / name)), column) == [(value,)]
+
+
+def test_rankings_can_be_saved_as_parquet(run, spark, tmp_path):
+    comments(spark, comment("a"), comment("b", "a", author="bob")).write.parquet(str(tmp_path / "comments"))
+    run("rank-communities @comments @pairs @text --iterations 1 --reset-probability 0.5 --save-as @ranks")
+    assert rows(spark.read.parquet(str(tmp_path / "ranks"))) == [("cats", "ann", 0.75), ("cats", "bob", 0.5)]
+
+
 def test_an_index_takes_later_fetches(run, spark, tmp_path, capsys):
     comments(spark, comment("a", body="red fox")).write.parquet(str(tmp_path / "first"))
     comments(spark, comment("a", retrieved_on=2), comment("b", body="fox")).write.parquet(str(tmp_path / "later"))

@@ -37,6 +37,8 @@ def test_conversion_partitions_by_utc_month_and_loses_no_line(spark, tmp_path):
     )
     assert (tmp_path / "table" / "month_start=2015-01-01").is_dir()
     assert rows(spark.read.parquet(paths[2]), "reason") == [("bad_field",), ("blank",)]
+    assert rows(spark.read.parquet(paths[2]), "file_name", "line_text") == [("any.bz2", ""), ("any.bz2", lines[-2])]
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["in", "quarantine", "table"]
     with pytest.raises(FileExistsError):
         ingest.convert_archives(spark, *paths)
 
@@ -136,13 +138,24 @@ def test_document_load_resumes_after_a_crash_between_data_and_progress(spark, tm
 
     assert opened == ["due.bz2", "feb.bz2", "jan.bz2"]
     assert rows(documents.load_progress(spark, store)) == [("feb.bz2", 3, 2), ("jan.bz2", 2, 2), ("mar.bz2", 2, 2)]
-    assert rows(documents.open_documents(spark, store).read()) == [
+    assert rows(documents.stored_documents(spark, store)) == [
         ("a", "jan.bz2", line("a", body="last of earliest")),
         ("b", "feb.bz2", line("b", body="feb")),
         ("c", "mar.bz2", line("c")),
     ]
 
 
+def test_a_late_archive_gives_the_same_documents_as_one_run(spark, tmp_path):
+    lines = archive_lines(spark, jan=[line("a", body="jan")], feb=[line("a", body="feb"), line("b")])
+    listed, late, stopped = manifest(spark, "jan", "feb"), str(tmp_path / "late"), str(tmp_path / "stopped")
+    documents.load_documents(listed, documents.archives_in(lines.where("file_name = 'jan'")), late)
+    documents.load_documents(listed, documents.archives_in(lines), stopped, archives_per_step=1, max_steps=1)
+    assert rows(documents.load_progress(spark, stopped), "file_name") == [("feb",)]
+    for store in (late, stopped):
+        documents.load_documents(listed, documents.archives_in(lines), store)
+        assert rows(documents.stored_documents(spark, store), "doc_id", "file_name") == [("a", "jan"), ("b", "feb")]
+
+
 def test_community_ranking_reuses_saved_pairs(spark, tmp_path):
     comments(spark, comment("a"), comment("b", "a", author="bob")).write.parquet(str(tmp_path / "comments"))
     for source, output in (("comments", "first"), ("no longer needed", "second")):

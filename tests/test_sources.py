@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.helpers import archive_lines, assert_rows, final_plan, rows, table
+from threadloom.session import configured
 from threadloom.sources import archives, files, tuple_text
 from threadloom.sources.batches import BatchTable
 from threadloom.sources.edge_list import parse_edge_list
@@ -137,6 +138,22 @@ def test_a_lookup_opens_only_its_own_bucket(spark, tmp_path):
     assert rows(keyed(spark, tmp_path, buckets=99).lookup("p7")) == [("p7", "a", 7, "")]
 
 
+def test_buckets_follow_the_size_of_each_write_and_their_files_do_not_overlap(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("threadloom.sources.buckets.BYTES_PER_BUCKET", 50_000)
+    store = keyed(spark, tmp_path)
+    part = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    entries = spark.range(20_000).select(part, F.md5(F.hex("id")), "id", F.lit("old")).toDF(*store.schema.names)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.upsert(snapshot(entries).rows)
+    store.upsert(snapshot(entries.where("version = 7").withColumn("value", F.lit("new"))).rows)
+    large, small = (len(list(tmp_path.glob(f"changes/batch={number}/bucket=*"))) for number in (0, 1))
+    assert large >= 16 and small == 1 and rows(store.lookup("7"), "value") == [("new",)]
+
+    hot = spark.read.parquet(str(tmp_path / "changes")).where("part = 'hot'")
+    spans = rows(hot.groupBy("_metadata.file_name").agg(F.min("id"), F.max("id")).drop("file_name"))
+    assert len(spans) > 1 and all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
+
+
 def test_only_searchable_columns_get_bloom_filters(spark, tmp_path):
     store = keyed(spark, tmp_path, buckets=1, searchable=["value"])
     store.upsert(table(spark, ENTRY, [("p", f"id{n}", n, f"value {n}") for n in range(500)]))

@@ -6,11 +6,12 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import LINES, comment, comments, crash_before_writing, line, rows, table
+from tests.helpers import LINES, comment, comments, crash_before_writing, line, rows, spoil_files_without, table
 from threadloom.models.factors import FactorModel
 from threadloom.models.least_squares import AlsSettings
 from threadloom.operators.postings import unpack
 from threadloom.schema import REQUEST
+from threadloom.sources.archives import stream_archives
 from threadloom.streaming.counts import InteractionCounts, TermTrend
 from threadloom.streaming.inbox import stream_inbox
 from threadloom.streaming.ingest import ArchiveIngest, KeyedUpsert
@@ -64,6 +65,30 @@ def test_pairs_form_whichever_side_comes_first(spark, tmp_path):
     assert rows(pairs, "orig_id", "resp_id") == [(f"t1_{a}", f"t1_{b}") for a, b in ("ab", "ab", "bc", "cd", "de")]
 
 
+def test_a_small_batch_opens_only_the_past_that_can_match(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("threadloom.sources.buckets.BYTES_PER_BUCKET", 200)
+    pairs, index = ReplyPairs(spark, str(tmp_path / "pairs")), IndexUpdate(spark, str(tmp_path / "search"))
+    past = comments(spark, *(comment(f"{n}0000", f"{n}zzzz", body="old") for n in range(20)))
+    for job in (pairs, index):
+        job.catch_up(deliver(job, past))
+    assert spoil_files_without(tmp_path / "pairs" / "past", "name", "t1_30000", "t1_70000") > 5
+    assert spoil_files_without(tmp_path / "search" / "index" / "documents", "id", "70000") > 5
+
+    pairs.catch_up(deliver(pairs, comments(spark, comment("3zzzz", "70000"))))
+    assert rows(pairs.result(), "orig_id", "resp_id") == [("t1_3zzzz", "t1_30000"), ("t1_70000", "t1_3zzzz")]
+    index.catch_up(deliver(index, comments(spark, comment("70000", body="new", retrieved_on=2))))
+    assert rows(index.result().where("id = '70000'"), "term") == [("new",)]
+
+
+def test_the_later_line_of_a_streamed_archive_wins_a_tie(spark, tmp_path):
+    lines = [line(f"c{n}", body=body) for body in ("earlier", "later") for n in range(400)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "jan").write_text("\n".join(lines))
+    job = KeyedUpsert(spark, str(tmp_path / "job"))
+    job.catch_up(stream_archives(spark, str(tmp_path / "in")))
+    assert rows(job.result(), "body") == [("later",)] * 400
+
+
 def test_a_refetched_comment_counts_once(spark, tmp_path):
     first = comments(spark, comment("a"), comment("a"), comment("b", author="bob", retrieved_on=5))
     second = comments(

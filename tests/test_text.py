@@ -2,10 +2,12 @@
 
 import json
 import math
+import threading
 import time
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.ml import PipelineModel
 
 from tests.helpers import assert_rows, comment, comments, rows, table
@@ -13,7 +15,7 @@ from threadloom.functions.text import tokens
 from threadloom.jobs import search_index
 from threadloom.models import sentiment_classifier
 from threadloom.operators import search, sentiment, sentiment_service, terms, trends
-from threadloom.operators.service_calls import call_service
+from threadloom.operators.service_calls import HUNG_CALLS_PER_SLOT, call_all, call_service
 
 SEARCH = "search_id bigint, query_text string, match_all boolean, min_ups int, min_gilded int"
 CALL = "call_id bigint, comment_id string, reply_text string"
@@ -89,6 +91,30 @@ def test_an_updated_index_answers_like_a_fresh_scan(spark, tmp_path, monkeypatch
     assert_rows(index.search(searches), expected)
 
 
+def test_popular_search_and_trends_from_an_index_equal_the_scans_after_edits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search_index, "MAX_REPLACED_SHARE", math.inf)
+    first = [comment(key, body="red fox", ups=5) for key in "abc"] + [comment("d", body="owl", created_utc="1425168000")]
+    later = [comment("a", body="[deleted]", retrieved_on=2), comment("c", body="fox", ups=9, author="cy", retrieved_on=2)]
+    index = search_index.build_index(comments(spark, *first), str(tmp_path / "index"))
+    index.add(comments(spark, *later))
+    stored, searches = comments(spark, *first, *later), table(spark, SEARCH, [(1, "red fox", False, 5, None)])
+    vocabulary = terms.watched_terms(searches)
+    for _ in ("in segments", "compacted"):
+        assert rows(index.search_popular(searches), "place", "id") == [(1, "c"), (2, "b")]
+        assert rows(index.search_popular(searches)) == rows(search.search_popular(stored, searches))
+        assert rows(index.trend(vocabulary)) == rows(trends.term_trend(stored, vocabulary))
+        assert rows(index.search(searches, where=F.col("author") == "ann"), "id") == [("b",)]
+        index.compact()
+
+
+def test_an_index_keeps_the_field_that_it_was_built_on(spark, tmp_path):
+    path = str(tmp_path / "index")
+    search_index.build_index(comments(spark, comment("a", body="vet")), path, field="author_flair_text")
+    index = search_index.SearchIndex(spark, path)
+    index.add(comments(spark, comment("b", body="cats", author_flair_text="Vet")))
+    assert rows(index.postings()) == [("vet", "b", 1, 1)]
+
+
 def test_popular_matches_and_null_thresholds(spark):
     votes = {"a": (10, 0), "b": (None, 1), "c": (9, None), "d": (None, None)}
     stored = comments(spark, *(comment(key, body="fox", ups=ups, gilded=gold) for key, (ups, gold) in votes.items()))
@@ -193,6 +219,33 @@ def test_a_slow_call_does_not_hold_up_the_others(spark):
     assert_rows(call_service(stored, service, concurrency=2, timeout=20), [(*text, None) for text in texts])
 
 
+def test_a_dead_service_leaves_a_bounded_number_of_threads():
+    released, calls = threading.Event(), []
+
+    def hang(text):
+        calls.append(text)
+        released.wait()
+
+    try:
+        for _ in range(2):
+            assert call_all(["text"] * 500, hang, concurrency=2, timeout=0.05) == [(None, "timeout")] * 500
+        assert len(calls) == 2 * (1 + HUNG_CALLS_PER_SLOT)
+    finally:
+        released.set()
+
+
+def test_using_the_scores_twice_calls_the_service_once(spark, tmp_path):
+    log = tmp_path / "calls"
+
+    def scorer(text):
+        with log.open("a") as file:
+            file.write(text)
+        return "{}"
+
+    scores = sentiment_service.score_with(comments(spark, comment("a", body="x")), scorer)
+    assert rows(scores) == rows(scores) and log.read_text() == "x"
+
+
 def test_classifier_learns_from_the_training_split_only(spark, tmp_path):
     cues = {"positive": "lovely", "negative": "awful", "neutral": None}
     truth = {f"c{n}": list(cues)[n % 3] for n in range(90)}

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadloom.graph.components import connected_components
 from threadloom.graph.pagerank import ITERATIONS, RESET_PROBABILITY, converged_pagerank
@@ -20,7 +21,7 @@ from threadloom.operators.influence import TOP_AUTHORS
 from threadloom.operators.search import TOP_HITS
 from threadloom.operators.terms import watched_terms
 from threadloom.plans.catalog import Query, all_queries
-from threadloom.schema import COMMENT, REQUEST
+from threadloom.schema import COMMENT, REQUEST, TABLES
 from threadloom.sources.archives import read_archives, read_manifest, stream_archives
 from threadloom.sources.bulk import BATCH_SIZE
 from threadloom.sources.scratch import materialize
@@ -134,7 +135,11 @@ def export_bulk(
 
 @command
 def load_documents(
-    spark: SparkSession, manifest: str, archive_dir: str, store: str, archives_per_step: int = 12
+    spark: SparkSession,
+    manifest: str,
+    archive_dir: str,
+    store: str,
+    archives_per_step: int = documents.ARCHIVES_PER_STEP,
 ) -> DataFrame:
     """Load the listed archives into a document store, resuming an earlier run, and report on each."""
     archives = partial(read_archives, spark, archive_dir)
@@ -153,9 +158,13 @@ def rank_communities(
     iterations: int = ITERATIONS,
     reset_probability: float = RESET_PROBABILITY,
     replace: bool = False,
-) -> None:
-    """Rank the authors of every community with more reply pairs than a threshold."""
-    influence.rank_communities(spark, comments, pairs, output_dir, threshold, iterations, reset_probability, replace)
+) -> DataFrame:
+    """Rank the authors of every community with more reply pairs than a threshold.
+
+    OUTPUT_DIR gets the rankings as text. --save-as stores them as Parquet as well.
+    """
+    settings = (threshold, iterations, reset_probability, replace)
+    return influence.rank_communities(spark, comments, pairs, output_dir, *settings)
 
 
 @command
@@ -167,10 +176,13 @@ def rank_community(
     iterations: int = ITERATIONS,
     reset_probability: float = RESET_PROBABILITY,
     replace: bool = False,
-) -> None:
-    """Rank the authors of one community."""
+) -> DataFrame:
+    """Rank the authors of one community.
+
+    OUTPUT_DIR gets the ranking as text. --save-as stores it as Parquet as well.
+    """
     stored = spark.read.parquet(comments)
-    influence.rank_community(stored, community, output_dir, iterations, reset_probability, replace)
+    return influence.rank_community(stored, community, output_dir, iterations, reset_probability, replace)
 
 
 @command
@@ -239,10 +251,15 @@ def train_and_recommend(
 
 @command
 def build_index(
-    spark: SparkSession, comments: str, index: str, buckets: int | None = None, replace: bool = False
+    spark: SparkSession,
+    comments: str,
+    index: str,
+    field: str = "body",
+    buckets: int | None = None,
+    replace: bool = False,
 ) -> None:
-    """Build the inverted index of a comment table."""
-    search_index.build_index(spark.read.parquet(comments), index, buckets, replace)
+    """Build the inverted index of one text column of a comment table."""
+    search_index.build_index(spark.read.parquet(comments), index, buckets, replace, field)
 
 
 @command
@@ -258,10 +275,38 @@ def compact_index(spark: SparkSession, index: str) -> None:
 
 
 @command
-def search(spark: SparkSession, index: str, text: str, match_all: bool = False, top: int = TOP_HITS) -> DataFrame:
-    """Find the comments that match a text best, in a stored index."""
-    searches = spark.createDataFrame([(0, text, match_all)], "search_id bigint, query_text string, match_all boolean")
-    return search_index.SearchIndex(spark, index).search(searches, top).drop("search_id").orderBy("place")
+def search(
+    spark: SparkSession, index: str, text: str, match_all: bool = False, top: int = TOP_HITS, where: str | None = None
+) -> DataFrame:
+    """Find the comments that match a text best, in a stored index.
+
+    --where takes a SQL condition on subreddit, author, created_utc, ups or gilded.
+    """
+    condition = F.expr(where) if where else None
+    found = search_index.SearchIndex(spark, index).search(_one_search(spark, text, match_all), top, condition)
+    return found.drop("search_id").orderBy("place")
+
+
+@command
+def search_popular(
+    spark: SparkSession,
+    index: str,
+    text: str,
+    match_all: bool = False,
+    min_ups: int | None = None,
+    min_gilded: int | None = None,
+    top: int = TOP_HITS,
+) -> DataFrame:
+    """Find the most upvoted comments that match a text, in a stored index."""
+    searches = _one_search(spark, text, match_all, min_ups, min_gilded)
+    return search_index.SearchIndex(spark, index).search_popular(searches, top).drop("search_id").orderBy("place")
+
+
+@command
+def trend(spark: SparkSession, index: str, text: str, period: str = "month") -> DataFrame:
+    """Count the comments that mention each word of a text over time, in a stored index."""
+    vocabulary = watched_terms(_one_search(spark, text, False))
+    return search_index.SearchIndex(spark, index).trend(vocabulary, period).orderBy("term", "period_start")
 
 
 @command
@@ -332,6 +377,12 @@ def _query_list() -> str:
     return "\n".join(f"{name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in sorted(all_queries().items()))
 
 
+def _one_search(
+    spark: SparkSession, text: str, match_all: bool, min_ups: int | None = None, min_gilded: int | None = None
+) -> DataFrame:
+    return spark.createDataFrame([(0, text, match_all, min_ups, min_gilded)], TABLES["saved_searches"])
+
+
 def _follow(job: StreamingJob, stream: DataFrame, every: str | None) -> DataFrame:
     job.start(stream, every).awaitTermination()
     return job.result()

@@ -7,22 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from threadloom.functions.names import folder_name
+from threadloom.jobs.quarantine import write_with_quarantine
 from threadloom.operators import records
 from threadloom.operators.partitioning import join_skewed
+from threadloom.operators.ranking import first_per_key
 from threadloom.schema import text_fields
 from threadloom.sources import bulk
 from threadloom.sources.archives import archive_names, listed_archives, read_once
 from threadloom.sources.batches import BATCH, BatchTable
 from threadloom.sources.keyed import KeyedTable
 from threadloom.sources.scratch import snapshot
-from threadloom.sources.tables import claim, write_table
+from threadloom.sources.tables import claim
 
 log = logging.getLogger(__name__)
 
 # Gives the ``(file_name, line_id, line_text)`` of the named archives, as ``read_archives`` does.
 OpenArchives = Callable[[Sequence[str]], DataFrame]
 
-_DOCUMENT = text_fields("doc_id", "file_name", "source_line")
+# The most that a crash can cost. Each step has a fixed cost of a few jobs, which matters only for tiny archives.
+ARCHIVES_PER_STEP = 8
+
+_DOCUMENT = text_fields("doc_id", "file_name", "source_line").add("placement", LongType())
 _PROGRESS = text_fields("file_name").add("n_lines", LongType()).add("n_records", LongType())
 
 
@@ -40,17 +46,29 @@ def export_bulk(
     batch_size: int = bulk.BATCH_SIZE,
     replace: bool = False,
 ) -> None:
-    """Write the records of the listed archives as bulk-upload batches for the index ``index_name``."""
-    lines = open_archives(archive_names(listed_archives(manifest)))
+    """Write the records of the listed archives as bulk-upload batches for ``index_name``, a folder per archive.
+
+    Nothing is shuffled; each task closes its own last batch, which may be smaller than ``batch_size``.
+    """
+    if batch_size < 1:
+        raise ValueError("batch_size must be at least 1")
+    parsed = records.parse_ids(open_archives(archive_names(listed_archives(manifest))))
     claim(manifest.sparkSession, output_dir, quarantine_path, replace=replace)
-    with read_once(records.parse_ids(lines)) as parsed:
-        bulk.write_bulk_batches(records.accepted(parsed), output_dir, index_name, batch_size=batch_size)
-        write_table(records.rejected(parsed), quarantine_path)
+    folder = F.when(F.col("reason").isNull(), folder_name("file_name")).otherwise(F.col("file_name"))
+    write_with_quarantine(
+        parsed.withColumns({"pair": bulk.bulk_pair(index_name), "file_name": folder}),
+        output_dir,
+        quarantine_path,
+        columns=["pair"],
+        partition_by="file_name",
+        file_format="text",
+        maxRecordsPerFile=str(batch_size),
+    )
 
 
-def open_documents(spark: SparkSession, store_path: str) -> KeyedTable:
-    """The raw record of every loaded comment, by ``doc_id``."""
-    return KeyedTable(spark, f"{store_path}/documents", _DOCUMENT, ["doc_id"])
+def stored_documents(spark: SparkSession, store_path: str) -> DataFrame:
+    """The ``(doc_id, file_name, source_line)`` of every loaded comment."""
+    return _store(spark, store_path).read().drop("placement")
 
 
 def load_progress(spark: SparkSession, store_path: str) -> DataFrame:
@@ -62,17 +80,17 @@ def load_documents(
     manifest: DataFrame,
     open_archives: OpenArchives,
     store_path: str,
-    archives_per_step: int = 48,
+    archives_per_step: int = ARCHIVES_PER_STEP,
     max_steps: int | None = None,
 ) -> int:
     """Load the listed archives, last entry first, and return the number of records that this run loaded.
 
-    A record replaces any stored document with its id. Each step stores the documents of several
-    archives and only then marks them as done, so a run that stops anywhere, or after ``max_steps``,
-    can simply be started again. An archive without lines stays pending until it arrives.
+    Of the records with one id, that of the earliest-listed archive wins, in whatever order the archives arrive.
+    Each step stores the documents of a few archives and only then marks them as done, so a run that stops
+    anywhere, or after ``max_steps``, can simply be started again. An archive without lines stays pending.
     """
     spark = manifest.sparkSession
-    store, progress = open_documents(spark, store_path), _progress(spark, store_path)
+    store, progress = _store(spark, store_path), _progress(spark, store_path)
     listed = listed_archives(manifest)
     pending = archive_names(listed.join(load_progress(spark, store_path), "file_name", "left_anti"))[::-1]
     loaded = []
@@ -93,5 +111,12 @@ def load_documents(
     return sum(loaded)
 
 
+def _store(spark: SparkSession, store_path: str) -> KeyedTable:
+    def earliest_listed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return first_per_key(rows, key, ["placement", F.desc(BATCH)])
+
+    return KeyedTable(spark, f"{store_path}/documents", _DOCUMENT, ["doc_id"], earliest_listed)
+
+
 def _progress(spark: SparkSession, store_path: str) -> BatchTable:
     return BatchTable(spark, f"{store_path}/progress")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.functions.times import created_in
 from threadloom.graph.property_graph import Graph
+from threadloom.jobs.quarantine import write_with_quarantine
 from threadloom.operators import records
 from threadloom.operators.submissions import USUAL_FIELDS, object_lines
 from threadloom.schema import COMMENT
-from threadloom.sources.archives import read_archives, read_lines, read_once, write_lines
+from threadloom.sources.archives import read_archives, read_lines, write_lines
 from threadloom.sources.edge_list import parse_edge_list
 from threadloom.sources.inferred import read_inferred
 from threadloom.sources.scratch import scratch_path
@@ -20,12 +21,17 @@ def convert_archives(
     """Store every archive in a folder as one typed comment table, partitioned by UTC month."""
     lines = read_archives(spark, archive_dir)
     claim(spark, table_path, quarantine_path, replace=replace)
-    parsed = records.without_accepted_text(records.parse_records(lines, COMMENT))
-    with read_once(parsed.withColumn("month_start", created_in("month"))) as parsed:
-        write_table(records.rejected(parsed), quarantine_path)
+    parsed = records.parse_records(lines, COMMENT).withColumn("month_start", created_in("month"))
+    write_with_quarantine(
+        parsed,
+        table_path,
+        quarantine_path,
+        columns=COMMENT.names,
+        partition_by="month_start",
         # A quiet month becomes one file, and a busy one is shared by as many tasks as it needs.
-        by_month = records.accepted(parsed).select(*COMMENT.names, "month_start").hint("rebalance", "month_start")
-        return write_table(by_month, table_path, partition_by=["month_start"])
+        arrange=lambda rows: rows.hint("rebalance", "month_start"),
+    )
+    return spark.read.schema(parsed.select(*COMMENT.names, "month_start").schema).parquet(table_path)
 
 
 def convert_submissions(spark: SparkSession, source: str, table_path: str, replace: bool = False) -> DataFrame:

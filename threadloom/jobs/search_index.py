@@ -2,7 +2,8 @@
 
 Each addition of comments is a numbered segment with three parts:
 
-- ``documents/batch=N``: the fetches that it indexed, and which of them replace an earlier one;
+- ``documents/batch=N``: the ``ATTRIBUTES`` of the fetches that it indexed, and which of them replace an
+  earlier one, in folders by id;
 - ``postings/batch=N``: their posting blocks, in folders by a hash of the term and sorted by term;
 - ``commits/N.json``: the totals of the whole index. It is written last and makes the segment count.
 
@@ -12,31 +13,34 @@ read from then on, and out of the files at the next compaction. An index has one
 
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from threadloom.functions.numbers import or_zero
 from threadloom.operators import postings
 from threadloom.operators.comments import latest_fetch
 from threadloom.operators.partitioning import narrowed
-from threadloom.operators.search import TOP_HITS, CorpusSize, rank_by_relevance
+from threadloom.operators.search import TOP_HITS, CorpusSize, rank_by_popularity, rank_by_relevance
 from threadloom.operators.terms import SMALL_VOCABULARY, watched_terms, with_terms
-from threadloom.schema import text_fields
+from threadloom.operators.trends import trend_of
+from threadloom.schema import COMMENT
 from threadloom.sources import files
 from threadloom.sources.batches import BATCH, BatchTable
-from threadloom.sources.buckets import BUCKET, bucket_of, default_bucket_count, in_buckets
+from threadloom.sources.buckets import BUCKET, bucket_count, id_stem, in_buckets, may_hold
+from threadloom.sources.scratch import snapshot
 from threadloom.sources.tables import claim
 
 # The index is compacted once it holds this many replaced fetches per current one.
 MAX_REPLACED_SHARE = 0.25
 
+# What is stored of each comment, for narrowing a search, ranking by popularity and charting trends.
+ATTRIBUTES = ["id", "retrieved_on", "subreddit", "author", "created_utc", "ups", "gilded"]
+
 _STORED_BLOCK = StructType([*postings.BLOCK, StructField(BUCKET, IntegerType())])
-_DOCUMENT = (
-    text_fields("id")
-    .add("retrieved_on", LongType())
-    .add("doc_length", IntegerType())
-    .add("replaced_length", IntegerType())
+_LENGTHS = ["doc_length", "replaced_length"]
+_DOCUMENT = StructType(
+    [*(COMMENT[name] for name in ATTRIBUTES), *(StructField(name, IntegerType()) for name in (*_LENGTHS, BUCKET))]
 )
 
 
@@ -44,7 +48,7 @@ _DOCUMENT = (
 class _Commit:
     """What an index holds after its ``last_segment``."""
 
-    buckets: int
+    field: str
     first_segment: int = 0
     last_segment: int = -1
     last_batch: int = -1
@@ -60,12 +64,13 @@ class _Commit:
 class SearchIndex:
     """The postings of each comment's latest fetch, stored under ``path``.
 
-    ``buckets`` is the number of term folders in a new index; an existing index keeps its own.
+    ``field`` is the text column that a new index makes searchable; an existing index keeps its own. Each
+    addition makes as many folders as its size needs, and at least ``buckets``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark, self.path = spark, path
-        self._empty = _Commit(buckets or default_bucket_count(spark))
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, field: str = "body"):
+        self.spark, self.path, self._buckets = spark, path, buckets
+        self._empty = _Commit(field)
         self._documents = BatchTable(spark, f"{path}/documents")
         self._blocks = BatchTable(spark, f"{path}/postings")
 
@@ -74,17 +79,19 @@ class SearchIndex:
         before = self._last_commit()
         if batch is not None and batch <= before.last_batch:
             return
-        segment, fetches = before.last_segment + 1, comments.select("id", "retrieved_on", "body")
-        self._documents.write(segment, self._newer_documents(fetches, before))
-        added = self._documents.read(_DOCUMENT, [segment])
-        bodies = latest_fetch(fetches)
-        if before.segments:
-            bodies = bodies.join(added.select("id"), "id")
-        self._write_blocks(segment, postings.posting_blocks(with_terms(bodies)), before.buckets)
-
-        n_added, n_replaced, token_change = added.agg(
-            F.count("*"), F.count("replaced_length"), or_zero(F.sum(F.col("doc_length") - or_zero("replaced_length")))
-        ).first()
+        fetches = comments.select(*ATTRIBUTES, F.col(before.field).alias("body"))
+        # Each text is read and tokenised once; both parts of the segment come from these tokens.
+        added = snapshot(
+            with_terms(self._newer_fetches(fetches, before)),
+            n_added=F.count("*"),
+            n_replaced=F.count("replaced_length"),
+            token_change=or_zero(F.sum(F.col("doc_length") - or_zero("replaced_length"))),
+        )
+        segment = before.last_segment + 1
+        self._write(segment, added.rows, postings.posting_blocks(added.rows))
+        added.discard()
+
+        n_added, n_replaced, token_change = (added.totals[name] for name in ("n_added", "n_replaced", "token_change"))
         after = replace(
             before,
             last_segment=segment,
@@ -103,9 +110,8 @@ class SearchIndex:
         if len(before.segments) <= 1:
             return
         segment = before.last_segment + 1
-        current = latest_fetch(self._documents.read(_DOCUMENT, before.segments).drop(BATCH))
-        self._documents.write(segment, current.withColumn("replaced_length", F.lit(None).cast("int")))
-        self._write_blocks(segment, postings.repack(self.postings(), before.n_comments), before.buckets)
+        current = self._current_documents(before).withColumn("replaced_length", F.lit(None).cast("int"))
+        self._write(segment, current, postings.repack(self.postings(), before.n_comments))
         self._commit(replace(before, first_segment=segment, last_segment=segment, n_replaced=0))
 
     def postings(self) -> DataFrame:
@@ -113,27 +119,46 @@ class SearchIndex:
         commit = self._last_commit()
         return self._current(self._blocks.read(_STORED_BLOCK, commit.segments), commit)
 
-    def search(self, searches: DataFrame, k: int = TOP_HITS) -> DataFrame:
-        """The ``k`` most relevant comments for each search. For few terms, only their buckets are opened."""
-        commit, vocabulary = self._last_commit(), watched_terms(searches)
-        if not commit.segments:
-            raise FileNotFoundError(f"there is no search index at {self.path}")
-        blocks = self._blocks.read(_STORED_BLOCK, commit.segments)
-        placed = vocabulary.select("term", bucket_of(F.col("term"), commit.buckets))
-        wanted = dict(placed.limit(SMALL_VOCABULARY + 1).collect())
-        if len(wanted) <= SMALL_VOCABULARY:
-            blocks = blocks.where(F.col(BUCKET).isin(set(wanted.values())) & F.col("term").isin(list(wanted)))
-        else:
-            blocks = blocks.join(vocabulary, "term", "left_semi")
+    def search(self, searches: DataFrame, k: int = TOP_HITS, where: Column | None = None) -> DataFrame:
+        """The ``k`` most relevant comments for each search, of those whose ``ATTRIBUTES`` meet ``where``."""
+        commit = self._existing_commit()
+        among = None if where is None else self._current_documents(commit).where(where).select("id")
         corpus = CorpusSize(commit.n_comments, commit.n_tokens)
-        return rank_by_relevance(self._current(blocks, commit), corpus, searches, k)
+        return rank_by_relevance(self._hits(watched_terms(searches), commit), corpus, searches, k, among)
+
+    def search_popular(self, searches: DataFrame, k: int = TOP_HITS) -> DataFrame:
+        """The result of ``operators.search.search_popular``, without reading a text."""
+        return rank_by_popularity(self._with_terms(watched_terms(searches), "inner"), searches, k)
+
+    def trend(self, vocabulary: DataFrame, period: str = "month") -> DataFrame:
+        """The result of ``operators.trends.term_trend``, without reading a text."""
+        return trend_of(self._with_terms(vocabulary, "left"), vocabulary, period)
 
-    def _newer_documents(self, fetches: DataFrame, commit: _Commit) -> DataFrame:
+    def _hits(self, vocabulary: DataFrame, commit: _Commit) -> DataFrame:
+        """The current postings of some terms. Only their buckets are opened."""
+        blocks = self._blocks.read(_STORED_BLOCK, commit.segments).where(may_hold(vocabulary.select("term")))
+        wanted = [row.term for row in vocabulary.select("term").limit(SMALL_VOCABULARY + 1).collect()]
+        if len(wanted) <= SMALL_VOCABULARY:
+            return self._current(blocks.where(F.col("term").isin(wanted)), commit)
+        return self._current(blocks.join(vocabulary, "term", "left_semi"), commit)
+
+    def _with_terms(self, vocabulary: DataFrame, how: str) -> DataFrame:
+        """The current documents, joined to the ``terms`` of a vocabulary that they have."""
+        commit = self._existing_commit()
+        used = self._hits(vocabulary, commit).groupBy("id").agg(F.collect_list("term").alias("terms"))
+        return self._current_documents(commit).join(used, "id", how).withColumn("terms", F.coalesce("terms", F.array()))
+
+    def _current_documents(self, commit: _Commit) -> DataFrame:
+        stored = self._documents.read(_DOCUMENT, commit.segments).drop(BATCH, BUCKET)
+        return latest_fetch(stored) if commit.n_replaced else stored
+
+    def _newer_fetches(self, fetches: DataFrame, commit: _Commit) -> DataFrame:
         """The latest of ``fetches`` for each comment, unless the index has that fetch or a later one."""
-        arrived = latest_fetch(with_terms(fetches).drop("terms"))
+        arrived = latest_fetch(fetches)
         if not commit.segments:
             return arrived.withColumn("replaced_length", F.lit(None).cast("int"))
-        known = narrowed(self._documents.read(_DOCUMENT, commit.segments), ["id"], fetches.select("id"))
+        nearby = self._documents.read(_DOCUMENT, commit.segments).where(may_hold(fetches.select(id_stem("id"))))
+        known = narrowed(nearby, ["id"], fetches.select("id"))
         indexed = latest_fetch(known).select(
             "id", F.col("retrieved_on").alias("indexed_on"), F.col("doc_length").alias("replaced_length")
         )
@@ -150,9 +175,18 @@ class SearchIndex:
             rows = rows.join(replaced, is_stale, "left_anti")
         return rows.drop(BATCH, BUCKET)
 
-    def _write_blocks(self, segment: int, blocks: DataFrame, buckets: int) -> None:
+    def _write(self, segment: int, documents: DataFrame, blocks: DataFrame) -> None:
+        buckets = bucket_count(blocks, self._buckets)
+        by_id = documents.select(id_stem("id").alias("stem"), *ATTRIBUTES, *_LENGTHS)
+        self._documents.write(segment, in_buckets(by_id, ["stem", "id"], buckets).drop("stem"), [BUCKET])
         self._blocks.write(segment, in_buckets(blocks, ["term"], buckets), [BUCKET])
 
+    def _existing_commit(self) -> _Commit:
+        commit = self._last_commit()
+        if not commit.segments:
+            raise FileNotFoundError(f"there is no search index at {self.path}")
+        return commit
+
     def _commit(self, commit: _Commit) -> None:
         files.write_json(self.spark, f"{self.path}/commits/{commit.last_segment:010}.json", asdict(commit))
 
@@ -161,9 +195,11 @@ class SearchIndex:
         return _Commit(**files.read_json(self.spark, f"{self.path}/commits/{names[-1]}")) if names else self._empty
 
 
-def build_index(comments: DataFrame, index_path: str, buckets: int | None = None, replace: bool = False) -> SearchIndex:
-    """Store a new index of a comment table."""
+def build_index(
+    comments: DataFrame, index_path: str, buckets: int | None = None, replace: bool = False, field: str = "body"
+) -> SearchIndex:
+    """Store a new index of one text ``field`` of a comment table."""
     claim(comments.sparkSession, index_path, replace=replace)
-    index = SearchIndex(comments.sparkSession, index_path, buckets)
+    index = SearchIndex(comments.sparkSession, index_path, buckets, field)
     index.add(comments)
     return index

@@ -22,6 +22,8 @@ TOP_HITS = 10
 K1 = 1.2
 B = 0.75
 
+_SHOWN = ["id", "subreddit", "author", "ups", "gilded"]
+
 
 @dataclass(frozen=True)
 class CorpusSize:
@@ -42,8 +44,13 @@ def search_comments(comments: DataFrame, searches: DataFrame, k: int = TOP_HITS)
     return rank_by_relevance(_frequencies(occurrences(stored.rows, vocabulary)), corpus, searches, k)
 
 
-def rank_by_relevance(hits: DataFrame, corpus: CorpusSize, searches: DataFrame, k: int = TOP_HITS) -> DataFrame:
-    """The ``k`` best matches of each search by BM25. ``hits`` has all postings of the searched terms."""
+def rank_by_relevance(
+    hits: DataFrame, corpus: CorpusSize, searches: DataFrame, k: int = TOP_HITS, among: DataFrame | None = None
+) -> DataFrame:
+    """The ``k`` best matches of each search by BM25. ``hits`` has all postings of the searched terms.
+
+    ``among`` has the only ids that may match. It does not change their relevance.
+    """
     hits = materialize(hits)
     df, tf = F.count("*"), F.col("tf")
     rarity = hits.groupBy("term").agg(F.log(1 + (corpus.n_comments - df + 0.5) / (df + 0.5)).alias("idf"))
@@ -51,8 +58,9 @@ def rank_by_relevance(hits: DataFrame, corpus: CorpusSize, searches: DataFrame,
 
     average_length = corpus.n_tokens / corpus.n_comments if corpus.n_tokens else 1.0
     saturation = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("doc_length") / average_length))
+    eligible = hits if among is None else hits.join(among, "id", "left_semi")
     matches = (
-        hits.join(weighted_terms, "term")
+        eligible.join(weighted_terms, "term")
         .groupBy("search_id", "n_needed", "id")
         .agg(F.count("*").alias("n_found"), F.sum(F.col("idf") * saturation).alias("relevance"))
         .where(F.col("n_found") >= F.col("n_needed"))
@@ -66,8 +74,12 @@ def search_popular(comments: DataFrame, searches: DataFrame, k: int = TOP_HITS)
 
     A search with neither threshold takes every match.
     """
-    shown = ["id", "subreddit", "author", "ups", "gilded"]
-    documents = latest_fetch(with_terms(comments.select(*shown, "retrieved_on", "body"), watched_terms(searches)))
+    fetches = comments.select(*_SHOWN, "retrieved_on", "body")
+    return rank_by_popularity(latest_fetch(with_terms(fetches, watched_terms(searches))), searches, k)
+
+
+def rank_by_popularity(documents: DataFrame, searches: DataFrame, k: int = TOP_HITS) -> DataFrame:
+    """``search_popular`` for current comments that already have their searched ``terms``."""
     popular = (
         (F.col("ups") >= F.col("min_ups"))
         | (F.col("gilded") >= F.col("min_gilded"))
@@ -76,12 +88,12 @@ def search_popular(comments: DataFrame, searches: DataFrame, k: int = TOP_HITS)
     matches = (
         mentions(documents, _search_terms(searches, "min_ups", "min_gilded"))
         .where(popular)
-        .groupBy("search_id", "n_needed", *shown)
+        .groupBy("search_id", "n_needed", *_SHOWN)
         .agg(F.count("*").alias("n_found"))
         .where(F.col("n_found") >= F.col("n_needed"))
     )
     best = top_per_group(matches, ["search_id"], [F.desc("ups"), F.desc("gilded"), "id"], k)
-    return best.select("search_id", "place", *shown)
+    return best.select("search_id", "place", *_SHOWN)
 
 
 def _search_terms(searches: DataFrame, *carried: str) -> DataFrame:

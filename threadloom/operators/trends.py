@@ -20,7 +20,12 @@ _ANY = ""
 
 def term_trend(comments: DataFrame, vocabulary: DataFrame, period: str = "month") -> DataFrame:
     """For every term and period in the corpus's span: ``n_comments`` that mention it, of ``n_total``."""
-    counts = _period_counts(comments, vocabulary, period)
+    return trend_of(_documents(comments, vocabulary), vocabulary, period)
+
+
+def trend_of(documents: DataFrame, vocabulary: DataFrame, period: str = "month") -> DataFrame:
+    """``term_trend`` for current comments that already have their watched ``terms``."""
+    counts = _period_counts(documents, vocabulary, period)
     days = F.sequence(*(F.lit(counts.totals[end]).cast("int") for end in ("first_day", "last_day")))
     starts = F.array_distinct(F.transform(days, lambda day: period_start(F.date_from_unix_date(day), period)))
     grid = vocabulary.select("term", F.explode(starts).alias("period_start"))
@@ -58,7 +63,7 @@ def seasonality(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     ``lift`` is the term's share of that month's comments over its share of all comments.
     """
-    counts = _period_counts(comments, vocabulary, "month")
+    counts = _period_counts(_documents(comments, vocabulary), vocabulary, "month")
     per_term, totals = _split(counts.rows.withColumn("calendar_month", F.month("period_start")))
     key = ["term", "calendar_month"]
 
@@ -80,11 +85,14 @@ def seasonality(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _period_counts(comments: DataFrame, vocabulary: DataFrame, period: str) -> Snapshot:
+def _documents(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return latest_fetch(with_terms(comments.select("id", "retrieved_on", "created_utc", "body"), vocabulary))
+
+
+def _period_counts(documents: DataFrame, vocabulary: DataFrame, period: str) -> Snapshot:
     """Mentions per term and period and, in the same pass, all comments per period under ``_ANY``."""
-    dated = comments.select("id", "retrieved_on", created_in(period).alias("period_start"), "body")
-    documents = latest_fetch(with_terms(dated, vocabulary)).where(F.col("period_start").isNotNull())
-    any_comment = comments.sparkSession.range(1, numPartitions=1).select(F.lit(_ANY).alias("term"))
+    documents = documents.select(created_in(period).alias("period_start"), "terms").dropna(subset="period_start")
+    any_comment = documents.sparkSession.range(1, numPartitions=1).select(F.lit(_ANY).alias("term"))
     counted = mentions(
         documents.withColumn("terms", F.array_append("terms", _ANY)), vocabulary.select("term").union(any_comment)
     )

@@ -124,9 +124,9 @@ def resumable_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_path(spark, "documents")
     manifest = read_table(spark, data_dir, "archive_list")
     archives = documents.archives_in(dataset.archive_lines(spark, data_dir))
-    documents.load_documents(manifest, archives, store, max_steps=1)
+    documents.load_documents(manifest, archives, store, archives_per_step=1, max_steps=1)
     documents.load_documents(manifest, archives, store)
-    return documents.open_documents(spark, store).read()
+    return documents.stored_documents(spark, store)
 
 
 RESUMABLE_INDEX_LOAD_SQL = f"""

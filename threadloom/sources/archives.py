@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.functions.names import folder_name
-from threadloom.operators.partitioning import cached, clustered
+from threadloom.operators.partitioning import clustered
 from threadloom.session import configured
 from threadloom.sources import files
+from threadloom.sources.scratch import snapshot
 
 _FOLDER_PREFIX = "file_name="
+_SPLIT_START = "split_start"
 
 # Archive names become read paths, so they are held in memory; this bounds that list.
 MAX_LISTED_ARCHIVES = 1_000_000
@@ -62,19 +64,32 @@ def read_archives(spark: SparkSession, folder: str, names: Collection[str] | Non
 
 @contextmanager
 def read_once(parsed: DataFrame) -> Iterator[DataFrame]:
-    """Decompress and parse archive lines once, in even splits, for all the outputs that a block writes."""
-    with configured(parsed.sparkSession, EVEN_SPLITS), cached(parsed) as held:
-        yield held
+    """Decompress and parse archive lines once, in even splits, for a block that needs several passes.
 
+    They are held as a table in shared storage, so each pass reads only its columns and a lost executor costs nothing.
+    """
+    with configured(parsed.sparkSession, EVEN_SPLITS):
+        stored = snapshot(parsed)
+    try:
+        yield stored.rows
+    finally:
+        stored.discard()
 
-def stream_archives(spark: SparkSession, folder: str, archives_per_batch: int = 12) -> DataFrame:
-    """A stream of the lines of archive files as they appear in a folder.
 
-    A stream cannot number its rows, so ``line_id`` is a hash of the line: stable, but not ordered.
-    """
+def stream_archives(spark: SparkSession, folder: str, archives_per_batch: int = 12) -> DataFrame:
+    """A stream of the lines of archive files as they appear in a folder. ``with_line_ids`` numbers a batch."""
     text = spark.readStream.option("maxFilesPerTrigger", archives_per_batch).text(folder, lineSep="\n")
-    lines = text.select(_own_file_name().alias("file_name"), F.col("value").alias("line_text"))
-    return lines.select(F.xxhash64("file_name", "line_text").alias("line_id"), "*")
+    split_start = F.col("_metadata.file_block_start").alias(_SPLIT_START)
+    return text.select(split_start, _own_file_name().alias("file_name"), F.col("value").alias("line_text"))
+
+
+def with_line_ids(batch: DataFrame) -> DataFrame:
+    """Give a batch of ``stream_archives`` a ``line_id`` that ascends within each file. Other lines keep theirs."""
+    if _SPLIT_START not in batch.columns:
+        return batch
+    # Splits are at least 8 KB apart, which leaves room for the 33 bits in which a task counts its rows.
+    line_id = F.shiftleft(_SPLIT_START, 20) + F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return batch.select(line_id.alias("line_id"), "file_name", "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

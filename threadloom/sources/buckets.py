@@ -1,27 +1,64 @@
-"""A Parquet layout for lookups: folders by a hash of the first key column, files sorted by key."""
+"""A Parquet layout for lookups: folders by a hash of the first key column, files sorted by key.
 
+Each write picks its own number of buckets, a power of two that follows its size. A write of ``n`` buckets
+numbers them from ``n``, so a folder's number says which values it holds, and small and large writes can be
+read together.
+"""
+
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
 
-# Even a small write makes a file in every bucket, which is why there is an upper limit.
-_MIN_BUCKETS, _MAX_BUCKETS = 8, 256
+# There is about one bucket for this much compressed input. That changes the layout, never a result.
+BYTES_PER_BUCKET = 2**29
+
+_BUCKET_COUNTS = [2**power for power in range(18)]
+
+# Comment ids count up in base 36, so those that differ only in this many last digits are close in time.
+_STEM_CUT = 4
+
+
+def bucket_count(rows: DataFrame, at_least: int | None = None) -> int:
+    """Enough buckets for all the files that ``rows`` are computed from."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(number).stats().sizeInBytes() for number in range(leaves.size()))
+    wanted = max(at_least or 1, math.ceil(sum(size for size in sizes if size < unknown) / BYTES_PER_BUCKET))
+    return next((count for count in _BUCKET_COUNTS if count >= wanted), _BUCKET_COUNTS[-1])
+
 
+def buckets_of(value: Column) -> list[Column]:
+    """The bucket that holds a value in a write of each size. For a literal these fold to constants."""
+    return [_bucket_of(value, count) for count in _BUCKET_COUNTS]
 
-def default_bucket_count(spark: SparkSession) -> int:
-    """One bucket per core of the cluster that writes the table, within limits."""
-    return min(_MAX_BUCKETS, max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism))
 
+def may_hold(values: DataFrame) -> Column:
+    """A condition that prunes all buckets but those of a column of values. Only bucket numbers are collected."""
+    finest = values.select(_bucket_of(values[0], _BUCKET_COUNTS[-1])).distinct().collect()
+    numbers = {count + bucket % count for (bucket,) in finest for count in _BUCKET_COUNTS}
+    return F.expr(f"{BUCKET} IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)
 
-def bucket_of(value: Column, buckets: int) -> Column:
-    """The bucket that holds a value. For a literal this folds to a constant that prunes folders."""
-    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
+
+def id_stem(name: str) -> Column:
+    """What a comment's id shares with those of its time. Bucketed by this, recent comments are in few buckets."""
+    return F.left(F.col(name), F.length(name) - _STEM_CUT)
 
 
 def in_buckets(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
-    """Arrange rows for a write partitioned by ``bucket``. Many tasks share a hot bucket, a file each."""
-    bucketed = rows.withColumn(BUCKET, bucket_of(F.col(key[0]), buckets))
+    """Arrange rows for a write partitioned by ``bucket``. Many tasks share a hot key, a file each."""
+    bucketed = rows.withColumn(BUCKET, _bucket_of(F.col(key[0]), buckets))
     return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *key)
+
+
+def in_key_ranges(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
+    """Like ``in_buckets``, for a unique key. The files of a bucket do not overlap, so only one can hold a key."""
+    bucketed = rows.withColumn(BUCKET, _bucket_of(F.col(key[0]), buckets))
+    return bucketed.repartitionByRange(BUCKET, *key).sortWithinPartitions(BUCKET, *key)
+
+
+def _bucket_of(value: Column, buckets: int) -> Column:
+    return (buckets + F.pmod(F.xxhash64(value), F.lit(buckets))).cast("int")

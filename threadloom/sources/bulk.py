@@ -1,6 +1,6 @@
 """Bulk-upload batches for a search index: newline-delimited JSON, an action before each record."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.functions.names import folder_name
@@ -11,22 +11,10 @@ BATCH_SIZE = 5000
 DOC_TYPE = "posts"
 
 
-def write_bulk_batches(
-    records: DataFrame, folder: str, index_name: str, doc_type: str = DOC_TYPE, batch_size: int = BATCH_SIZE
-) -> None:
-    """Write ``(file_name, id, line_text)`` records as batch files, in one folder per archive.
-
-    An action and its record are written as one row, so no batch ends between them. Nothing is
-    shuffled; each task closes its own last batch, which may be smaller than ``batch_size``.
-    """
-    if batch_size < 1:
-        raise ValueError("batch_size must be at least 1")
-    target = F.struct(
-        F.lit(index_name).alias("_index"), F.lit(doc_type).alias("_type"), F.col("id").alias("_id")
-    )
-    action = F.to_json(F.struct(target.alias("index")))
-    pairs = records.select(folder_name("file_name"), F.concat_ws("\n", action, "line_text")).toDF("file_name", "pair")
-    pairs.write.option("maxRecordsPerFile", batch_size).partitionBy("file_name").text(folder)
+def bulk_pair(index_name: str, doc_type: str = DOC_TYPE) -> Column:
+    """The action for a record's ``id`` and its ``line_text`` as one value, so that no batch can end between them."""
+    target = F.struct(F.lit(index_name).alias("_index"), F.lit(doc_type).alias("_type"), F.col("id").alias("_id"))
+    return F.concat_ws("\n", F.to_json(F.struct(target.alias("index"))), "line_text")
 
 
 def read_bulk_batches(spark: SparkSession, folder: str, listed: DataFrame | None = None) -> DataFrame:

@@ -27,6 +27,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that ``folder`` is complete, and make it if it would be empty."""
+    file_system, marker = locate(spark, f"{folder}/_SUCCESS")
+    file_system.create(marker, False).close()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if it does not exist."""
     file_system, hadoop_path = locate(spark, folder)

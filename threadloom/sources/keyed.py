@@ -22,9 +22,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from threadloom.operators.partitioning import narrowed
 from threadloom.operators.ranking import first_per_key
 from threadloom.session import configured
-from threadloom.sources import files
 from threadloom.sources.batches import BATCH, BatchTable
-from threadloom.sources.buckets import BUCKET, bucket_of, default_bucket_count, in_buckets
+from threadloom.sources.buckets import BUCKET, bucket_count, buckets_of, in_key_ranges, may_hold
 
 # This many upserts are merged into a run, this many runs into a longer one, and so on. The number of
 # times that a row is rewritten, and of batches in a read, grows with the logarithm of the upserts.
@@ -44,7 +43,7 @@ class KeyedTable:
     """A table with one row per ``key``.
 
     Rows are stored in folders by a hash of the first key column and sorted by the whole key.
-    ``buckets`` is the number of those folders in a new table; an existing table keeps its own.
+    Each write makes as many of those folders as its size needs, and at least ``buckets``.
     The ``searchable`` columns get Parquet Bloom filters, so that ``where`` can skip most row groups when it
     asks for one of their values.
     """
@@ -67,13 +66,17 @@ class KeyedTable:
         Where ``rows`` repeat a key, the first in the order ``precedence`` wins. Without that order they
         are merged like stored rows.
         """
+        rows = rows.withColumn(BATCH, F.lit(0))
+        distinct = _first_per_key(rows, self.key, precedence) if precedence else self.merge(rows, self.key)
+        self.upsert_distinct(distinct, batch)
+
+    def upsert_distinct(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Like ``upsert``, for rows that repeat no key."""
         next_batch = self.next_batch()
         batch = next_batch if batch is None else batch
         if batch < next_batch:
             return
-        rows = rows.withColumn(BATCH, F.lit(batch))
-        distinct = _first_per_key(rows, self.key, precedence) if precedence else self.merge(rows, self.key)
-        self._store(self._changes, batch, distinct)
+        self._store(self._changes, batch, rows)
         if _run_length(batch) > 1:
             after = batch - _run_length(batch)
             reaches_back = any(number > after for number in self._compacted.finished())
@@ -90,14 +93,19 @@ class KeyedTable:
         return self._current(*self._scan())
 
     def lookup(self, first: Any, *rest: Any) -> DataFrame:
-        """The rows whose leading key columns have these values. Only one bucket is opened."""
+        """The rows whose leading key columns have these values. One bucket of each batch is opened."""
         stored, n_batches = self._scan()
         typed = F.lit(first).cast(self.schema[self.key[0]].dataType)
-        stored = stored.where(F.col(BUCKET) == bucket_of(typed, self._bucket_count()))
+        stored = stored.where(F.col(BUCKET).isin(buckets_of(typed)))
         for name, value in zip(self.key[: 1 + len(rest)], (first, *rest), strict=True):
             stored = stored.where(F.col(name) == F.lit(value))
         return self._current(stored, n_batches)
 
+    def around(self, first_values: DataFrame) -> DataFrame:
+        """The rows of the buckets that hold a column of values of the first key. No other bucket is opened."""
+        stored, n_batches = self._scan()
+        return self._current(stored.where(may_hold(first_values)) if n_batches else stored, n_batches)
+
     def where(self, condition: Column) -> DataFrame:
         """The current rows that meet a condition on any column. Only candidates are merged."""
         stored, n_batches = self._scan()
@@ -105,10 +113,6 @@ class KeyedTable:
             stored = narrowed(stored, self.key, stored.where(condition).select(*self.key))
         return self._current(stored, n_batches).where(condition)
 
-    @property
-    def _layout_path(self) -> str:
-        return f"{self.path}/layout.json"
-
     @property
     def _changes(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.path}/changes")
@@ -145,18 +149,10 @@ class KeyedTable:
         return (self.merge(stored, self.key) if n_batches > 1 else stored).select(*self.schema.names)
 
     def _store(self, target: BatchTable, batch: int, rows: DataFrame) -> None:
-        buckets = self._bucket_count()
-        if not files.exists(self.spark, self._layout_path):
-            files.write_json(self.spark, self._layout_path, {"buckets": buckets})
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         bloom_filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in self.searchable}
         with configured(rows.sparkSession, bloom_filters):
-            target.write(batch, in_buckets(typed, self.key, buckets), [BUCKET])
-
-    def _bucket_count(self) -> int:
-        if files.exists(self.spark, self._layout_path):
-            return files.read_json(self.spark, self._layout_path)["buckets"]
-        return self.buckets or default_bucket_count(self.spark)
+            target.write(batch, in_key_ranges(typed, self.key, bucket_count(typed, self.buckets)), [BUCKET])
 
 
 def _first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

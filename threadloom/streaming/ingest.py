@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from threadloom.operators import records
 from threadloom.operators.partitioning import cached
 from threadloom.schema import COMMENT, COMMENT_KEY, KEYED_COMMENT
-from threadloom.sources.archives import EVEN_SPLITS
+from threadloom.sources.archives import EVEN_SPLITS, with_line_ids
 from threadloom.sources.batches import BATCH, BatchTable
 from threadloom.sources.keyed import KeyedTable, newest_by
 from threadloom.streaming.job import StreamingJob
@@ -27,7 +27,7 @@ class ArchiveIngest(StreamingJob):
         self.quarantine = BatchTable(spark, f"{path}/quarantine")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(records.without_accepted_text(records.parse_records(rows, COMMENT))) as parsed:
+        with cached(records.without_accepted_text(records.parse_records(with_line_ids(rows), COMMENT))) as parsed:
             self.quarantine.write_once(batch, records.rejected(parsed))
             self.comments.write_once(batch, records.accepted(parsed).select(*_INGESTED.names))
 
@@ -47,7 +47,7 @@ class KeyedUpsert(StreamingJob):
         self.quarantine = BatchTable(spark, f"{path}/quarantine")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(records.without_accepted_text(records.parse_keyed_comments(rows))) as parsed:
+        with cached(records.without_accepted_text(records.parse_keyed_comments(with_line_ids(rows)))) as parsed:
             self.quarantine.write_once(batch, records.rejected(parsed))
             self.comments.upsert(records.accepted(parsed), batch)
 

@@ -1,43 +1,58 @@
 """Extending the reply-pair table from a stream of comments."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from threadloom.operators.partitioning import narrowed
 from threadloom.operators.replies import reply_pairs
 from threadloom.schema import COMMENT, text_fields
 from threadloom.sources.batches import BATCH, BatchTable
+from threadloom.sources.buckets import id_stem
+from threadloom.sources.keyed import KeyedTable
+from threadloom.sources.scratch import materialize
 from threadloom.streaming.job import StreamingJob
 
 _ARRIVAL = StructType([COMMENT[name] for name in ("name", "parent_id", "subreddit", "author", "score")])
 _PAIR = text_fields("subreddit", "orig_id", "resp_id", "orig_author", "resp_author").add("resp_score", IntegerType())
 _FIELDS = ("id", "author", "score")
 
+# Each arrival is filed twice: as a parent under its name, and as a reply under the name of its parent.
+_FILED_UNDER = text_fields("stem").add("as_parent", "boolean").add("link", "string").add("serial", "long")
+_FILED = StructType([*_FILED_UNDER, *_ARRIVAL])
+
 
 class ReplyPairs(StreamingJob):
     """Stores each pair in the batch that brings the later of its two comments.
 
     Either side may wait without limit, so the past is a narrow Parquet table rather than the state of
-    a stream-to-stream join. That way a hot parent can be split over tasks. Each batch scans the past,
-    but shuffles only the part of it that can match.
+    a stream-to-stream join. That way a hot parent can be split over tasks. The past is bucketed by comment id and
+    merged as it grows. A batch opens only the buckets that its ids fall in, and shuffles only what can match.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.arrivals = BatchTable(spark, f"{path}/arrivals")
+        self.past = KeyedTable(spark, f"{path}/past", _FILED, _FILED_UNDER.names, merge=lambda rows, _: rows)
         self.pairs = BatchTable(spark, f"{path}/pairs")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*_ARRIVAL.names)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.arrivals.write_once(batch, rows)
-        before = [number for number in self.arrivals.finished() if number < batch]
-        new, earlier = self.arrivals.read(_ARRIVAL, [batch]), self.arrivals.read(_ARRIVAL, before)
-        old_parents = narrowed(earlier, ["name"], new.select("parent_id"))
-        old_replies = narrowed(earlier, ["parent_id"], new.select("name"))
-        pairs = reply_pairs(old_parents.union(new), new, _FIELDS).union(reply_pairs(new, old_replies, _FIELDS))
-        self.pairs.write_once(batch, pairs.select(*_PAIR.names))
+        new = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+        roles = F.stack(F.lit(2), F.lit(True), "name", F.lit(False), "parent_id").alias("as_parent", "link")
+        filed = new.select("*", roles).dropna(subset="link").withColumn("stem", id_stem("link"))
+        # The pairs are stored first, so a batch that is replayed never finds itself in the past.
+        if not self.pairs.has(batch):
+            self.pairs.write(batch, _pairs(new.drop("serial"), self.past.around(filed.select("stem"))))
+        self.past.upsert_distinct(filed, batch)
 
     def result(self) -> DataFrame:
         return self.pairs.read(_PAIR).drop(BATCH)
+
+
+def _pairs(new: DataFrame, past: DataFrame) -> DataFrame:
+    old_parents = narrowed(past.where("as_parent"), ["link"], new.select("parent_id")).select(*new.columns)
+    old_replies = narrowed(past.where("NOT as_parent"), ["link"], new.select("name")).select(*new.columns)
+    pairs = reply_pairs(old_parents.union(new), new, _FIELDS).union(reply_pairs(new, old_replies, _FIELDS))
+    return pairs.select(*_PAIR.names)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadloom.jobs.search_index import SearchIndex
+from threadloom.jobs.search_index import ATTRIBUTES, SearchIndex
 from threadloom.streaming.job import StreamingJob
 
 
@@ -17,7 +17,7 @@ class IndexUpdate(StreamingJob):
         self.index = SearchIndex(spark, f"{path}/index")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("id", "retrieved_on", "body")
+        return stream.select(*ATTRIBUTES, "body")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.index.add(rows, batch)
