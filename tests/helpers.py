@@ -2,6 +2,7 @@
 
 import json
 import math
+from pathlib import Path
 from unittest import mock
 
 import pyarrow as pa
@@ -15,6 +16,16 @@ from threadloom.sources.batches import BatchTable
 
 LINES = "line_id bigint, file_name string, line_text string"
 
+# Thresholds scaled down so that a small table is planned as a huge one would be.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.shuffle.partitions": "64",
+}
+
 
 def table(spark, schema, rows) -> DataFrame:
     """A DataFrame from tuples, or from dicts that may leave columns out."""
@@ -72,6 +83,13 @@ def assert_rows(result, expected) -> None:
         assert found == wanted or all(_close(*pair) for pair in zip(found, wanted, strict=True)), (found, wanted)
 
 
+def assert_declared_columns(query, result: DataFrame) -> None:
+    """Compare a query's column names and types with its line in ``query_columns.txt``."""
+    lines = Path(__file__).with_name("query_columns.txt").read_text().splitlines()
+    declared = dict(entry.split(": ", 1) for entry in lines)[query.__name__]
+    assert result.schema.simpleString() == StructType.fromDDL(declared).simpleString()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was after adaptive execution."""
     result.collect()

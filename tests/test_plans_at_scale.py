@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import final_plan, rows
+from tests.helpers import AS_IF_HUGE, final_plan, rows
 from threadloom.graph import placement
 from threadloom.operators import partitioning, records, replies, terms
 from threadloom.operators.comments import latest_fetch
@@ -16,16 +16,6 @@ from threadloom.schema import COMMENT
 from threadloom.session import configured
 from threadloom.sources.buckets import in_buckets
 
-# Thresholds scaled down so that a small table is planned as a huge one would be.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.shuffle.partitions": "64",
-}
-
 
 @pytest.fixture
 def skewed(spark):

@@ -1,8 +1,9 @@
-"""Every ready-made query that has a SQL statement beside it gives that statement's rows."""
+"""Every ready-made query has its declared columns, and gives the rows of the SQL statement beside it."""
 
 import pytest
 
-from tests.helpers import assert_rows, rows
+from tests import awkward_dataset
+from tests.helpers import assert_declared_columns, assert_rows, rows
 from threadloom.plans.catalog import all_queries, statement_of
 
 
@@ -10,4 +11,10 @@ from threadloom.plans.catalog import all_queries, statement_of
 def test_query_matches_its_sql(spark, data_dir, duck, query):
     result, expected = query(spark, data_dir), duck.sql(statement_of(query)).to_arrow_table()
     assert result.columns == expected.column_names
+    assert_declared_columns(query, result)
     assert_rows(result, rows(expected))
+
+
+@pytest.mark.parametrize("query", [query for query in all_queries().values() if not statement_of(query)])
+def test_query_without_sql_has_its_declared_columns(spark, tmp_path, query):
+    assert_declared_columns(query, query(spark, awkward_dataset.write(tmp_path, empty=True)))
