@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadloom.llm.batches import flattened, slices
@@ -78,10 +78,7 @@ def build_index(
                 yield pa.array(codebooks.cells(_matrix(part)))
 
     entries = materialize(usable.withColumns({"cell": cell("vector"), "serial": F.monotonically_increasing_id()}))
-    counts = entries.groupBy("cell").count().toArrow()
-    cell_sizes = np.zeros(codebooks.n_cells, np.int64)
-    cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return MultiIndex(codebooks, cell_sizes, entries)
+    return MultiIndex(codebooks, _cell_sizes(entries, codebooks), entries)
 
 
 def calibrate(
@@ -125,13 +122,13 @@ def search(
     """
     spark = queries.sparkSession
     shard_size = max(1, VALUES_PER_SHARD // index.codebooks.dimensions)
-    sizes = index.cell_sizes
+    entries, sizes = _contenders(index, k, shard_size)
     layout = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "start": np.cumsum(sizes) - sizes, "size": sizes})
     slot = F.col("start") + F.pmod(F.xxhash64("serial"), F.greatest("size", F.lit(1)))
-    entries = index.entries.join(F.broadcast(spark.createDataFrame(layout)), "cell")
+    entries = entries.join(F.broadcast(spark.createDataFrame(layout)), "cell")
     entries = entries.select(F.floor(slot / shard_size).alias("shard"), "cell", "id", "vector")
 
-    plan = partial(_visits, codebooks=index.codebooks, cell_sizes=sizes, budget=budget, shard_size=shard_size)
+    plan = partial(_visits, index.codebooks, index.cell_sizes, budget, _shard_spans(sizes, shard_size))
     visits = _usable_queries(index, queries, key, vector)
     # A query is a small row but much work, so its tasks are not sized by bytes.
     visits = visits.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
@@ -162,6 +159,34 @@ def _usable_queries(index: MultiIndex, queries: DataFrame, key: str, vector: str
     return first_per_key(usable, ["id"], ["vector"])
 
 
+def _cell_sizes(entries: DataFrame, codebooks: Codebooks) -> np.ndarray:
+    counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(codebooks.n_cells, np.int64)
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    return sizes
+
+
+def _contenders(index: MultiIndex, k: int, shard_size: int) -> tuple[DataFrame, np.ndarray]:
+    """The entries that can be among anyone's ``k`` nearest, and how many of them each cell has.
+
+    Equal vectors tie, so only their ``k + 1`` smallest keys can place. That is worth using in a crowded cell.
+    """
+    crowded = index.cell_sizes > shard_size
+    if not crowded.any():
+        return index.entries, index.cell_sizes
+    is_crowded = F.col("cell").isin(np.flatnonzero(crowded).tolist())
+    place = F.dense_rank().over(Window.partitionBy("cell", "vector").orderBy("id"))
+    first = materialize(index.entries.where(is_crowded).withColumn("place", place).where(F.col("place") <= k + 1))
+    sizes = np.where(crowded, _cell_sizes(first, index.codebooks), index.cell_sizes)
+    return index.entries.where(~is_crowded).unionByName(first.drop("place")), sizes
+
+
+def _shard_spans(sizes: np.ndarray, shard_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first shard of each cell and its number of shards, with the cells laid end to end."""
+    ends = np.cumsum(sizes)
+    first = (ends - sizes) // shard_size
+    return first, np.where(sizes > 0, (ends - 1) // shard_size - first + 1, 0)
+
+
 def _sample(rows: DataFrame, size: int) -> pa.Table:
     return rows.orderBy(F.xxhash64("id", "vector"), "id").limit(size).toArrow()
 
@@ -176,12 +201,14 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _visits(
-    batches: Iterator[pa.RecordBatch], codebooks: Codebooks, cell_sizes: np.ndarray, budget: int, shard_size: int
+    codebooks: Codebooks,
+    cell_sizes: np.ndarray,
+    budget: int,
+    shard_spans: tuple[np.ndarray, np.ndarray],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One row for each query and shard, with the cells that the query visits there."""
-    ends, sizes = np.cumsum(cell_sizes), cell_sizes.tolist()
-    first_shard = (ends - cell_sizes) // shard_size
-    n_shards = np.where(cell_sizes > 0, (ends - 1) // shard_size - first_shard + 1, 0)
+    (first_shard, n_shards), sizes = shard_spans, cell_sizes.tolist()
     for batch in batches:
         for query_id, query in zip(batch["id"].to_pylist(), _matrix(batch["vector"])):
             visited, seen = [], 0
