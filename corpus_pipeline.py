@@ -5,14 +5,17 @@ that holds the quality labels. All but the last return the columns that they wer
 count as one empty text, repeated rows as duplicates, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.llm import byte_bpe, quality, queries, simhash, surrogates
 from threadloom.llm.columns import keeping_columns
 from threadloom.operators.partitioning import spread
-from threadloom.sources.scratch import snapshot
-from threadloom.sources.tables import read_table
+from threadloom.session import build_session
+from threadloom.sources.scratch import scratch_scope, snapshot
+from threadloom.sources.tables import claim, read_table, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.discard()
         docs, earlier = stored.rows, stored
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to store the encoded rows; it must not exist")
+    arguments, spark = parser.parse_args(), build_session("corpus-pipeline")
+    claim(spark, arguments.output)
+    with scratch_scope(spark):
+        write_table(run(spark, arguments.data_dir), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
