@@ -20,7 +20,7 @@ from threadloom.sources.tables import claim, read_table, write_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.keep_good(docs, queries.quality_model(spark, sf_dir))
+    return quality.keep_good(spread(docs), queries.quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
