@@ -13,7 +13,7 @@ from threadloom.operators.partitioning import join_skewed, narrowed
 from threadloom.operators.ranking import numbered, top_per_group
 from threadloom.plans import dataset, graph, profile, text
 from threadloom.schema import COMMENT
-from threadloom.session import configured
+from threadloom.session import configured, in_session
 from threadloom.sources.buckets import in_buckets
 
 
@@ -77,7 +77,8 @@ def test_placed_edges_spread_a_hub_and_do_not_move_again(skewed, monkeypatch):
     monkeypatch.setattr(placement, "_MOST_EDGES_PER_TASK", 5000)
     values = skewed.sparkSession.range(60_000).select((F.col("id") + 0).alias("key"))
     with placement.placed(skewed.select("key"), ["key"]) as edges:
-        joined = edges.join(values)
+        assert skewed.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        joined = in_session(edges.session, edges.join(values))
         assert re.search(r"SortMergeJoin[^\n]*\n(?:[^\n]*Filter[^\n]*\n)?[^\n]*InMemoryTableScan", final_plan(joined))
         assert joined.count() == 60_000 and largest_partition(joined) < 10_000
 

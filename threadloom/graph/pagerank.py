@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from threadloom.graph import iteration
 from threadloom.graph.placement import PlacedEdges, placed
 from threadloom.operators.partitioning import join_skewed
-from threadloom.sources.scratch import materialize, snapshot
+from threadloom.sources.scratch import snapshot
 
 ITERATIONS = 10
 RESET_PROBABILITY = 0.15
@@ -51,7 +51,7 @@ def pagerank(
         ranks, stored = walk.first_step(reset_probability if initial_rank is None else initial_rank), []
         for done in range(1, iterations):
             if done % _BLOCK == 0:
-                stored.append(snapshot(ranks))
+                stored.append(walk.links.store(ranks))
                 ranks = stored[-1].rows
             ranks = walk.step(ranks)
         ranks = walk.named(ranks)
@@ -80,13 +80,14 @@ def converged_pagerank(
     rank = F.col("pagerank")
     with _prepared(edges, by, weight, vertices, reset_probability) as walk:
         # From nothing, one iteration gives the reset probability; ``first_step`` is the second.
-        stored = snapshot(walk.step(walk.first_step(reset_probability), _BLOCK - 2).withColumn("first_block", rank))
+        first_block = walk.step(walk.first_step(reset_probability), _BLOCK - 2)
+        stored = walk.links.store(first_block.withColumn("first_block", rank))
         gains = []
         for _ in iteration.iterations(max_blocks, "PageRank"):
             previous = stored
             before = previous.rows.select("code", "first_block", rank.alias("before"))
             after = walk.step(previous.rows, _BLOCK).join(before, "code")
-            stored = snapshot(after, gain=F.max((rank - F.col("before")) / F.col("first_block")))
+            stored = walk.links.store(after, gain=F.max((rank - F.col("before")) / F.col("first_block")))
             previous.discard()
             gains.append(stored.totals["gain"] or 0.0)
             if gains[-1] * min(1.0, gains[0]) <= tolerance:
@@ -116,7 +117,7 @@ class _Walk:
 
     def named(self, ranks: DataFrame) -> DataFrame:
         """Store the ranks under the ids of their vertices."""
-        return materialize(self.vertices.join(ranks.select("code", "pagerank"), "code").drop("code"))
+        return self.links.store(self.vertices.join(ranks.select("code", "pagerank"), "code").drop("code")).rows
 
     def _gather(self, messages: DataFrame) -> DataFrame:
         rank = self.reset + (1 - self.reset) * F.sum(F.col("pagerank") * F.col("share"))

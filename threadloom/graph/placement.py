@@ -8,12 +8,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.operators.partitioning import cached
-from threadloom.session import configured
-from threadloom.sources.scratch import snapshot
+from threadloom.session import session_with
+from threadloom.sources.scratch import Snapshot, snapshot
 
 # The edges of a hub are salted into slices of about this many.
 EDGES_PER_SLICE = 100_000
@@ -40,6 +40,11 @@ class PlacedEdges:
     rows: DataFrame
     key: list[str]
     hubs: DataFrame | None
+    session: SparkSession
+
+    def store(self, step: DataFrame, **totals: Column) -> Snapshot:
+        """Run a step of the loop in the loop's own ``session``, whose settings keep the edges in place."""
+        return snapshot(step, self.session, **totals)
 
     def join(self, values: DataFrame) -> DataFrame:
         """The inner join with a table that has one row per key. A hub's row is copied to each of its slices."""
@@ -56,7 +61,7 @@ def placed(
 ) -> Iterator[PlacedEdges]:
     """Keep ``edges`` ready for joins on ``key`` for the length of a block. Lost ones are reread from a table.
 
-    Within the block every shuffle has as many partitions as the edges, so that the edges never have to
+    In a stored step every shuffle has as many partitions as the edges, so that the edges never have to
     follow. ``n_vertices`` raises that number for a loop that carries more vertices than edges. Set
     ``skewed_joins`` if the loop has other joins with hot keys; adaptive execution then stays on to split them.
     """
@@ -70,8 +75,7 @@ def placed(
     with cached(rows.repartition(partitions, *layout).sortWithinPartitions(*layout)) as rows:
         # The planner knows a cache's partitioning only once the cache is filled.
         rows.count()
-        with configured(spark, settings):
-            yield PlacedEdges(rows, key, hubs)
+        yield PlacedEdges(rows, key, hubs, session_with(spark, settings))
     stored.discard()
 
 

@@ -52,7 +52,7 @@ def pregel(
             sent = send_messages(_active_triplets(state.rows, edges, source_only), to_src, to_dst)
             inbox = sent.groupBy("id").agg(combine(F.col(MESSAGE)).alias(MESSAGE))
             updated = state.rows.join(inbox, "id", "left").withColumns({**updates, _ACTIVE: arrived})
-            previous, state = state, snapshot(updated.drop(MESSAGE), active=F.count_if(_ACTIVE))
+            previous, state = state, edges.store(updated.drop(MESSAGE), active=F.count_if(_ACTIVE))
             previous.discard()
             if not state.totals["active"]:
                 break

@@ -69,9 +69,9 @@ def _first_in_reach(edges: DataFrame, max_iterations: int) -> DataFrame:
         own = arcs.rows.select(*_SEARCHER, F.col("code").alias("label"))
         adjacent = arcs.rows.select("listener", "forward", F.least("code", "listener"))
         nearby = own.union(adjacent).groupBy(*_SEARCHER).agg(F.min("label").alias("label"))
-        labels = snapshot(nearby.withColumn("changed", F.lit(True)))
+        labels = arcs.store(nearby.withColumn("changed", F.lit(True)))
         for _ in iterations(max_iterations, _JOB):
-            previous, labels = labels, snapshot(_lower_labels(labels.rows, arcs), changed=F.count_if("changed"))
+            previous, labels = labels, arcs.store(_lower_labels(labels.rows, arcs), changed=F.count_if("changed"))
             previous.discard()
             if not labels.totals["changed"]:
                 break

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,6 +54,17 @@ def _own_temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="threadloom-", ignore_cleanup_errors=True)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other SQL settings. Jobs in the original do not notice them."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be planned and run in another session of the application."""
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, rows._jdf.queryExecution().analyzed()), spark)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, and then put the earlier values back."""

@@ -14,7 +14,7 @@ from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from threadloom.session import local_checkpoint_dir
+from threadloom.session import in_session, local_checkpoint_dir
 from threadloom.sources import files
 
 # Every path that ``scratch_path`` handed out in this process. Nothing else is ever removed.
@@ -81,9 +81,10 @@ class Snapshot:
         remove_scratch(self.rows.sparkSession, self.path)
 
 
-def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
-    """Write ``rows`` and compute the aggregates in ``totals`` in the same pass."""
+def snapshot(rows: DataFrame, run_in: SparkSession | None = None, **totals: Column) -> Snapshot:
+    """Write ``rows`` and compute the aggregates in ``totals`` in the same pass, in their session or ``run_in``."""
     spark = rows.sparkSession
+    rows = in_session(run_in, rows) if run_in else rows
     path = scratch_path(spark, "snapshot")
     observation = Observation()
     if totals:
