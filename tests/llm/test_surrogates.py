@@ -58,6 +58,11 @@ def test_a_mistyped_card_number_is_replaced_too(spark):
     assert passes_luhn(right) and not passes_luhn(mistyped) and "11111111" not in right + mistyped
 
 
+def test_numbers_are_found_in_text_without_spaces(spark):
+    (row,) = rewritten(spark, ["汉" * 100_000 + "卡号4111111111111111地址192.0.2.17。"])
+    assert [span.kind for span in row.surrogates] == ["card", "ipv4"]
+
+
 def test_names_keep_gender_and_script(spark):
     texts = ["Anna Smith", "Peter Quill", "Ольга Петрова", "Νίκος Παππάς", "Mrs. Xanthe Roe", "Herr Dr. Ulf Roe"]
     new = [mentions(row) for row in rewritten(spark, texts)]

@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The character for each byte. None is white space or has a meaning to sentencepiece.
 _BYTE_CHARACTERS = "".join(chr(byte if 0x21 <= byte <= 0x7E else 0x100 + byte) for byte in range(256))
-_SEPARATOR, _UNKNOWN = "Ȁ", "ȁ"
+_SEPARATOR, _UNKNOWN = chr(0x200), chr(0x201)
 
 # Values of sentencepiece's model format: two piece types and a model type.
 _NORMAL_PIECE, _UNKNOWN_PIECE, _BPE_MODEL = 1, 2, 2
@@ -148,7 +148,7 @@ class Codec:
     def _pre_tokens(self, text: str) -> list[str]:
         if text.isascii() or not self._unclassified.search(text):
             return self._pattern.findall(text)
-        as_symbols = self._unclassified.sub("�", text)
+        as_symbols = self._unclassified.sub("\N{REPLACEMENT CHARACTER}", text)
         return [text[match.start() : match.end()] for match in self._pattern.finditer(as_symbols)]
 
     def _encode_pre_tokens(self, pre_tokens: list[str]) -> list[bytes]:

@@ -33,9 +33,9 @@ NUMBERS = ("iban", "card", "ssn", "phone")
 # Every pattern needs one of these characters, which is a far cheaper test.
 TELLTALE = "[0-9@:]"
 
-# No entity starts in the middle of a word or number.
-_WORD_START = r"(?:(?<![\p{L}\p{N}])|(?=[+(]))"
-_NOT_JUST_A_WORD = r"(?!\p{L}*+[.,]?(?:\s|\z))"
+# No entity starts in the middle of a word or number. Scripts without capitals often have no spaces either.
+_WORD_START = r"(?:(?<![\p{Ll}\p{Lu}\p{N}])|(?=[+(]))"
+_NOT_JUST_A_WORD = r"(?![\p{Ll}\p{Lu}]*+[.,]?(?:\s|\z))"
 
 STRUCTURED = f"{_WORD_START}{_NOT_JUST_A_WORD}(?:{'|'.join(PATTERNS.values())})"
 STRUCTURED_OR_NAME = f"{STRUCTURED}|{CAPITALISED_WORD}"

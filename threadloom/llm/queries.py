@@ -5,6 +5,7 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 default the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from threadloom.llm.token_counts import count_tokens
 from threadloom.operators.partitioning import spread
 from threadloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CONTEXT_TOKENS = 512
 NEIGHBOURS = 20
 
@@ -156,7 +159,10 @@ def balanced_mixture(documents: DataFrame) -> DataFrame:
 
 def surrogate_secret(spark: SparkSession) -> str:
     """The session's key for surrogates."""
-    return spark.conf.get(SURROGATE_SECRET_SETTING, _PUBLIC_SURROGATE_KEY)
+    secret = spark.conf.get(SURROGATE_SECRET_SETTING, None)
+    if not secret:
+        log.warning("%s is not set, so anyone can undo these surrogates", SURROGATE_SECRET_SETTING)
+    return secret or _PUBLIC_SURROGATE_KEY
 
 
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
