@@ -115,7 +115,8 @@ def test_texts_without_personal_data_stay_as_they_are(spark):
         "Order 41111111111112 of 01-02-2020 cost 1 000 000 in New York; std::vector, DE00 1234 5678 9012.",
         "a" * 300_000 + " 1 " + "a." * 100_000 + "+" * 100_000,
     ]
-    assert [(row.text, row.n_entities, row.surrogates) for row in rewritten(spark, texts)] == [(t, 0, []) for t in texts]
+    found = [(row.text, row.n_entities, row.surrogates) for row in rewritten(spark, texts)]
+    assert found == [(text, 0, []) for text in texts]
 
 
 def test_a_very_long_text_is_rewritten_to_its_end(spark):

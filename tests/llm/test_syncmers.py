@@ -25,7 +25,11 @@ def compared(spark, pairs, measure):
     return column(both.withColumn("result", measure(F.col("left"), F.col("right"))), "result")
 
 
-@pytest.mark.parametrize("symbol, split, k, s", [(WORDS, str.split, 5, 2), (CHARACTERS, list, 16, 4), (CHARACTERS, list, 3, 2)])
+@pytest.mark.parametrize(
+    "symbol, split, k, s",
+    [(WORDS, str.split, 5, 2), (CHARACTERS, list, 16, 4), (CHARACTERS, list, 3, 2)],
+    ids=["words", "characters", "no inner substring"],
+)
 def test_anchors_are_the_closed_syncmers(spark, symbol, split, k, s):
     texts = [prose(n, n) for n in (0, 1, 5, 6, 7, 30, 20_000)] + ["la " * 50, "😀é " * 9 + prose(9)]
     found = column(fingerprint_texts(documents(spark, texts), k=k, s=s, symbol=symbol), "anchors")

@@ -13,7 +13,7 @@ from threadloom.llm.arrays import count_below, let
 from threadloom.llm.columns import text_of
 
 # The ranges leave out white space, and Thai, Lao, kana and Han, in which each character counts as a word.
-WORDS = r"[\x{21}-\x{DFF}]++|[\x{F00}-\x{2FFF}\x{A000}-\x{10FFFF}]++|\S"
+WORDS = r"[\x{21}-\x{DFF}\x{F00}-\x{2FFF}\x{A000}-\x{10FFFF}]+|\S"
 CHARACTERS = "(?s)."
 
 
