@@ -93,7 +93,8 @@ def test_string_fields_take_other_values_as_their_json_text(spark):
 
 
 def test_numbers_in_string_fields_keep_their_spelling(spark):
-    written = ["1420070400.0", '{"t":1420070400.0,"s":"\\" 1.0"}', "1e400", "-1E+400", "-0", "0", "[0.10,-0,true]", "1e2"]
+    written = ["1420070400.0", '{"t":1420070400.0,"s":"\\" 1.0"}', "1e400", "-1E+400", "-0", "0"]
+    written += ["[0.10,-0,true]", "1e2"]
     texts = [f'{{"id":"{n}","x":{{"edited":2.5}},"edited":7.5,"edited": {value}}}' for n, value in enumerate(written)]
     parsed = records.parse_records(archive_lines(spark, a=[*texts, line("9", edited="[link](1.50)]")]), COMMENT)
     assert [edited for _, edited in rows(parsed, "id", "edited")] == [*written, "[link](1.50)]"]

@@ -93,8 +93,10 @@ def test_an_updated_index_answers_like_a_fresh_scan(spark, tmp_path, monkeypatch
 
 def test_popular_search_and_trends_from_an_index_equal_the_scans_after_edits(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(search_index, "MAX_REPLACED_SHARE", math.inf)
-    first = [comment(key, body="red fox", ups=5) for key in "abc"] + [comment("d", body="owl", created_utc="1425168000")]
-    later = [comment("a", body="[deleted]", retrieved_on=2), comment("c", body="fox", ups=9, author="cy", retrieved_on=2)]
+    first = [comment(key, body="red fox", ups=5) for key in "abc"]
+    first.append(comment("d", body="owl", created_utc="1425168000"))
+    later = [comment("a", body="[deleted]", retrieved_on=2)]
+    later.append(comment("c", body="fox", ups=9, author="cy", retrieved_on=2))
     index = search_index.build_index(comments(spark, *first), str(tmp_path / "index"))
     index.add(comments(spark, *later))
     stored, searches = comments(spark, *first, *later), table(spark, SEARCH, [(1, "red fox", False, 5, None)])
