@@ -16,8 +16,9 @@ from threadloom.llm.arrays import let
 from threadloom.llm.batches import flattened, slices
 from threadloom.llm.columns import text_of, unused_name, with_udf_result
 from threadloom.llm.factorisation_machine import FactorisationMachine, SparseRows, fit
+from threadloom.llm.sampling import lowest_hashes
 from threadloom.operators.ranking import first_per_key
-from threadloom.sources.scratch import materialize
+from threadloom.sources.scratch import materialize, snapshot
 
 # Every word is hashed to one of the first features, and every metadata value to one of those after them.
 WORD_FEATURES, METADATA_FEATURES = 2**17, 2**12
@@ -65,9 +66,11 @@ def train_quality_model(
     A model that saw no label scores everything 0.75. The fit does not depend on partitioning.
     """
     usable = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
-    targets = usable.join(documents.select(F.col(key).alias("key")).distinct(), "key", "left_semi")
-    targets = targets.groupBy("key").agg(F.avg("label").alias("label"))
-    chosen = materialize(targets.orderBy(F.xxhash64("key", F.lit(seed)), "key").limit(max_training_rows))
+    present = usable.join(documents.select(F.col(key).alias("key")).distinct(), "key", "left_semi")
+    targets = snapshot(present.groupBy("key").agg(F.avg("label").alias("label")), n=F.count("*"))
+    by_chance = F.xxhash64("key", F.lit(seed))
+    chosen = materialize(lowest_hashes(targets.rows, targets.totals["n"], max_training_rows, by_chance))
+    targets.discard()
 
     texts = documents.select(F.col(key).alias("key"), text_of(text).alias("text"), _tags(metadata).alias("tags"))
     examples = texts.join(F.broadcast(chosen), "key")
