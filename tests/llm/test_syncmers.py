@@ -51,7 +51,8 @@ def test_likeness_follows_the_shared_part(spark):
     a, b, c = (prose(900, seed) for seed in range(3))
     unspaced = "".join(chr(0x4E00 + n * 7) for n in range(600))
     pairs = [(f"{a} {b}", f"{b} {a}"), (f"{a} {b}", f"{a} {c}"), (a, b), (a, None), (unspaced[:400], unspaced[200:])]
-    assert compared(spark, pairs, likeness) == pytest.approx([1, 1 / 3, 0, 0, 1 / 3], abs=0.04)
+    pairs.append(("la " * 400, "la " * 200))
+    assert compared(spark, pairs, likeness) == pytest.approx([1, 1 / 3, 0, 0, 1 / 3, 1 / 2], abs=0.04)
 
 
 def test_equal_texts_have_equal_fingerprints(spark):

@@ -50,7 +50,8 @@ def likeness(left: Column, right: Column) -> Column:
     """How much of two fingerprints matches in position, from 0 to 1 (equal texts).
 
     It is the Jaccard similarity of their links: an anchor together with the one before it and their distance.
-    So a moved passage matches, but the same anchors in another order or spacing do not.
+    So a moved passage matches, but the same anchors in another order or spacing do not. A repeated link matches
+    as often as both texts have it.
     """
 
     def jaccard(ours: Column, theirs: Column) -> Column:
@@ -129,4 +130,11 @@ def _links(anchors: Column) -> Column:
         before = F.get(anchors, at - 1)
         return F.xxhash64(anchor["hash"], before["hash"], anchor["position"] - before["position"])
 
-    return F.array_distinct(F.transform(anchors, link))
+    def with_repeats_numbered(links: Column) -> Column:
+        def numbered(value: Column, at: Column) -> Column:
+            is_repeat = value == F.get(links, at - 1)
+            return F.when(is_repeat, F.xxhash64(value, at - count_below(links, value))).otherwise(value)
+
+        return F.transform(links, numbered)
+
+    return let(F.sort_array(F.transform(anchors, link)), with_repeats_numbered)
