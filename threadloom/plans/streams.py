@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.jobs.recommend import train_model
+from threadloom.jobs.search_index import ATTRIBUTES
 from threadloom.operators.interactions import interaction_counts
 from threadloom.operators.partitioning import spread
 from threadloom.operators.postings import term_statistics
@@ -107,7 +108,8 @@ def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     comments and of occurrences.
     """
     job = IndexUpdate(spark, scratch_path(spark, "index-update"))
-    return term_statistics(backfill(job, spread(_fetches(spark, data_dir, "body")), _FETCH))
+    fetches = dataset.comment_texts(spark, data_dir).select(*ATTRIBUTES, "body")
+    return term_statistics(backfill(job, fetches, _FETCH))
 
 
 STREAM_INDEX_UPDATE_SQL = f"""
