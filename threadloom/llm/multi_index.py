@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from threadloom.llm.batches import flattened, slices
 from threadloom.llm.codebooks import Codebooks, fit_codebooks
+from threadloom.llm.sampling import lowest_hashes
 from threadloom.operators.ranking import first_per_key, top_per_group
 from threadloom.sources.scratch import materialize
 
@@ -68,8 +69,9 @@ def build_index(
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimensions, n_entries = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("vector") == dimensions)
-    sample = _matrix(_sample(usable, max_training_rows)["vector"]) if n_entries else np.zeros((1, dimensions))
-    codebooks = fit_codebooks(sample, min(max_centroids, 1 + math.isqrt(n_entries // _ENTRIES_PER_CELL)))
+    sample = _sample(usable, n_entries, max_training_rows)
+    points = _matrix(sample["vector"]) if sample.num_rows else np.zeros((1, dimensions))
+    codebooks = fit_codebooks(points, min(max_centroids, 1 + math.isqrt(n_entries // _ENTRIES_PER_CELL)))
 
     @F.arrow_udf("int")
     def cell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -95,7 +97,8 @@ def calibrate(
 
     Their true ``k`` nearest come from one brute-force pass over all entries.
     """
-    sample = _sample(_usable_queries(index, queries, key, vector), sample_size)
+    usable = _usable_queries(index, queries, key, vector)
+    sample = _sample(usable, usable.count(), sample_size)
     if not sample.num_rows:
         return Calibration(k + 1, 1.0)
     scanned = index.entries.mapInArrow(partial(_scan, queries=sample, k=k), _NEIGHBOURS)
@@ -131,7 +134,7 @@ def search(
     plan = partial(_visits, index.codebooks, index.cell_sizes, budget, _shard_spans(sizes, shard_size))
     visits = _usable_queries(index, queries, key, vector)
     # A query is a small row but much work, so its tasks are not sized by bytes.
-    visits = visits.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
+    visits = visits.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("id"))
     visits = materialize(visits.mapInArrow(plan, "shard bigint, id bigint, vector array<double>, cells array<int>"))
     demand = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("tasks")))
     one_task, every_task = F.pmod(F.xxhash64("id"), F.col("tasks")), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
@@ -187,8 +190,8 @@ def _shard_spans(sizes: np.ndarray, shard_size: int) -> tuple[np.ndarray, np.nda
     return first, np.where(sizes > 0, (ends - 1) // shard_size - first + 1, 0)
 
 
-def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("id", "vector"), "id").limit(size).toArrow()
+def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
+    return lowest_hashes(rows, n_rows, size, F.xxhash64("id", "vector")).toArrow()
 
 
 def _best(neighbours: DataFrame, k: int) -> DataFrame:
