@@ -6,7 +6,7 @@ import tokenizers
 
 from tests.llm.samples import ODD_TEXTS, column, documents, prose
 from threadloom.llm import queries
-from threadloom.llm.token_counts import JsonTokenizer, PieceTokenizer, count_tokens, spliced_ids
+from threadloom.llm.token_counts import count_tokens, spliced_ids, tokenizer_loader
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 
@@ -19,8 +19,7 @@ def whole_text_encoder(path):
 
 
 def load(path):
-    with open(path, "rb") as file:
-        return (PieceTokenizer if path.endswith(".model") else JsonTokenizer)(file.read())
+    return tokenizer_loader(path)()
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -32,7 +31,15 @@ def test_spliced_chunks_give_the_ids_of_the_whole_text(tokenizer_dir, name):
         text = "".join(chance.choices(parts, k=40))
         spliced = spliced_ids(text, tokenizer, chance.randint(64, 200), chance.randint(1, 64))
         assert [token for part in spliced for token in part] == encode(text)
-        assert tokenizer.count([text]) == [len(encode(text))]
+        assert tokenizer.count(text) == len(encode(text))
+
+
+def test_short_texts_of_any_character_count_as_in_the_library(tokenizer_dir):
+    tokenizer, encode = load(f"{tokenizer_dir}/{FILES[0]}"), whole_text_encoder(f"{tokenizer_dir}/{FILES[0]}")
+    usable = [chr(code) for code in range(0x33000) if chr(code).isprintable()]
+    texts = ["'s".join(usable[start : start + 50]) + "'s" for start in range(0, len(usable), 50)]
+    texts += [f"a {chr(code)}{chr(code)}'s  \n{chr(code)} " for code in range(256)]
+    assert [tokenizer.count(text) for text in texts] == [len(encode(text)) for text in texts]
 
 
 def test_the_overlap_widens_only_around_a_long_unit(tokenizer_dir, monkeypatch):

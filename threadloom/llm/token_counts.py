@@ -11,27 +11,28 @@ begins a unit at the same offset, it has fallen into step there and continues as
 
 import json
 import os
-import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.llm.batches import Memo, slices
+from threadloom.llm.batches import slices
+from threadloom.llm.byte_bpe import SPLIT_PATTERN
 from threadloom.llm.columns import text_of
 
 # Split patterns and normalisers look at most this many characters past the end of a unit.
 _LOOKAHEAD = 4
 
 _SLICE_BYTES = 2**17
-_WORD_END = re.compile(r"(?<=\S)(?= )")
 
 
 def count_tokens(
@@ -45,15 +46,14 @@ def count_tokens(
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("overlap must be between 1 and chunk_chars")
-    kind = PieceTokenizer if tokenizer_path.endswith(".model") else JsonTokenizer
-    definition = Path(tokenizer_path).read_bytes()
+    load = tokenizer_loader(tokenizer_path)
 
     @F.arrow_udf("bigint")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = kind(definition)
+        tokenizer = load()
         for batch in batches:
             for part in slices(batch, _SLICE_BYTES):
-                yield pa.array(_counts(part.to_pylist(), tokenizer, chunk_chars, overlap), pa.int64())
+                yield pa.array([_count(one, tokenizer, chunk_chars, overlap) for one in part.to_pylist()], pa.int64())
 
     whole = text_of(text)
     return documents.withColumns({"n_bytes": F.octet_length(whole).cast("bigint"), "n_tokens": n_tokens(whole)})
@@ -82,39 +82,32 @@ class Chunk:
 class JsonTokenizer:
     """A tokenizer of the ``tokenizers`` library. Its units are the pre-tokens and the added tokens."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, ranks: dict[bytes, int] | None):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._added = list(self._tokenizer.get_added_tokens_decoder().values())
-        self._word_counts = Memo(self._lengths) if self._ends_units_at_spaces() else None
-        self.reach = _LOOKAHEAD + max((len(token.content) for token in self._added), default=0)
+        self._ranked = ranks and tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.reach = _LOOKAHEAD + max(map(len, self._added), default=0)
+
+    def count(self, text: str) -> int:
+        """The number of tokens in a text that fits in one chunk.
 
-    def count(self, texts: list[str]) -> list[int]:
-        """The number of tokens in texts that fit in one chunk. A recurring word is encoded once if that is exact."""
-        if self._word_counts is None:
-            return self._lengths(texts)
-        return [sum(counts) for counts in self._word_counts.map([_WORD_END.split(text) for text in texts])]
+        No offsets are needed here, so equivalent ``ranks`` give the same count several times faster. They are not
+        used on added tokens, or on characters so new that two libraries might class them differently.
+        """
+        is_plain = text.isascii() or text.replace("\n", " ").isprintable()
+        if self._ranked and is_plain and not any(token in text for token in self._added):
+            return len(self._ranked.encode_ordinary(text))
+        return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
 
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         """Encode a part of a text with offsets."""
         encoding = self._tokenizer.encode(text[start:end], add_special_tokens=False)
         return Chunk(start, end, encoding.ids, encoding.offsets, encoding.word_ids)
 
-    def _lengths(self, texts: list[str]) -> list[int]:
-        return [len(encoding) for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _ends_units_at_spaces(self) -> bool:
-        """True of the plain byte-level split pattern, in which no unit runs from a word into a space."""
-        splitter = self._tokenizer.pre_tokenizer
-        if self._tokenizer.normalizer is not None or not isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel):
-            return False
-        settings = json.loads(splitter.__getstate__())
-        takes_spaces = any(" " in token.content or token.lstrip or token.rstrip for token in self._added)
-        return settings["use_regex"] and not settings["add_prefix_space"] and not takes_spaces
-
 
 class PieceTokenizer:
     """A sentencepiece model. A unit ends between two characters that stand together in no piece."""
@@ -126,9 +119,9 @@ class PieceTokenizer:
         self._joinable = {pair for piece in self._pieces.values() for pair in pairwise(piece)}
         self.reach = _LOOKAHEAD + max(map(len, self._pieces.values()))
 
-    def count(self, texts: list[str]) -> list[int]:
-        """The number of tokens in texts that fit in one chunk."""
-        return [len(self._model.encode(text)) for text in texts]
+    def count(self, text: str) -> int:
+        """The number of tokens in a text that fits in one chunk."""
+        return len(self._model.encode(text))
 
     def chunk(self, text: str, start: int, end: int) -> Chunk:
         """Encode a part of a text with offsets."""
@@ -141,6 +134,14 @@ class PieceTokenizer:
 Tokenizer = JsonTokenizer | PieceTokenizer
 
 
+def tokenizer_loader(path: str) -> Callable[[], Tokenizer]:
+    """Read a tokenizer's file, and return a function that loads it wherever it is called."""
+    definition = Path(path).read_bytes()
+    if path.endswith(".model"):
+        return partial(PieceTokenizer, definition)
+    return partial(JsonTokenizer, definition, _equivalent_ranks(definition))
+
+
 def spliced_ids(text: str, tokenizer: Tokenizer, chunk_chars: int, overlap: int) -> Iterator[list[int]]:
     """The ids of a whole text, in consecutive parts.
 
@@ -162,9 +163,30 @@ def spliced_ids(text: str, tokenizer: Tokenizer, chunk_chars: int, overlap: int)
     yield left.ids[given:]
 
 
-def _counts(texts: list[str], tokenizer: Tokenizer, chunk_chars: int, overlap: int) -> list[int]:
-    short = iter(tokenizer.count([text for text in texts if len(text) <= chunk_chars]))
-    return [
-        next(short) if len(text) <= chunk_chars else sum(map(len, spliced_ids(text, tokenizer, chunk_chars, overlap)))
-        for text in texts
-    ]
+def _count(text: str, tokenizer: Tokenizer, chunk_chars: int, overlap: int) -> int:
+    if len(text) <= chunk_chars:
+        return tokenizer.count(text)
+    return sum(map(len, spliced_ids(text, tokenizer, chunk_chars, overlap)))
+
+
+def _equivalent_ranks(definition: bytes) -> dict[bytes, int] | None:
+    """The tokens of a plain byte-level BPE by rank, if merging by rank is sure to do what its merge list does.
+
+    It is if each token encodes to itself. The only two pieces that a token's bytes can ever be in are then
+    those of its listed merge.
+    """
+    settings = json.loads(definition)
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and model.get("type") == "BPE"
+    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    if not is_plain or any([*extras, model.get("ignore_merges"), settings["normalizer"], splitter["add_prefix_space"]]):
+        return None
+    # Visible Latin-1 bytes are spelled as themselves, and the others by the characters from U+0100 on.
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
+    hidden = sorted(set(range(256)).difference(visible))
+    byte_of = {byte: byte for byte in visible} | dict(enumerate(hidden, 0x100))
+    tokens = [*map(chr, byte_of), *("".join(merge).replace(" ", "") for merge in model["merges"])]
+    merged = tokenizers.Tokenizer.from_buffer(definition).model.tokenize
+    if len(set(tokens)) < len(tokens) or any([part.value for part in merged(token)] != [token] for token in tokens):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): rank for rank, token in enumerate(tokens)}
