@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.helpers import rows, table
+from tests.helpers import final_plan, rows, table
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose
 from threadloom.llm import queries, simhash
+from threadloom.session import configured
+from threadloom.sources.tables import read_table
 
 
 def fingerprint(text):
@@ -74,6 +76,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert rows(kept) == rows(table(spark, DOCUMENTS, [(5, a), (5, b), (None, c), (None, d), (8, "")]))
 
 
+def test_dropping_shuffles_the_texts_once(spark, corpus_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(simhash.drop_near_duplicates(read_table(spark, corpus_dir, "documents")))
+    # The other shuffle is that of the ids to keep.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_query_matches_all_pairs(spark, corpus_dir, corpus):
     prints = {key: fingerprint(text) for key, text in corpus.items()}
     expected = [(key, f"{prints[key]:016x}", lowest) for key, lowest in groups_by_all_pairs(prints).items()]

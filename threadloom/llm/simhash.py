@@ -81,9 +81,10 @@ def drop_near_duplicates(
     identity = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
     groups = _groups(_fingerprints(documents, identity, text, shingle_words), max_distance)
     row, place = unused_name(documents, "_row"), unused_name(documents, "_place")
-    kept = groups.where(F.col("key") == F.col("lowest")).select(F.col("key").alias(row))
+    # As text the identity has one type on both sides, so the join reuses the shuffle that removes repeated rows.
+    kept = groups.where(F.col("key") == F.col("lowest")).select(F.to_json("key").alias(row))
     others = F.to_json(F.struct(*(f"`{name.replace('`', '``')}`" for name in documents.columns if name != text)))
-    unrepeated = top_per_group(documents.withColumn(row, identity), [row], [others], 1, place)
+    unrepeated = top_per_group(documents.withColumn(row, F.to_json(identity)), [row], [others], 1, place)
     return unrepeated.join(kept, row).drop(row, place)
 
 
