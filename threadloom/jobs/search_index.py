@@ -27,7 +27,7 @@ from threadloom.operators.trends import trend_of
 from threadloom.schema import COMMENT
 from threadloom.sources import files
 from threadloom.sources.batches import BATCH, BatchTable
-from threadloom.sources.buckets import BUCKET, bucket_count, id_stem, in_buckets, may_hold
+from threadloom.sources.buckets import BUCKET, bucket_count, id_stem, in_buckets, pruned
 from threadloom.sources.scratch import snapshot
 from threadloom.sources.tables import claim
 
@@ -136,7 +136,7 @@ class SearchIndex:
 
     def _hits(self, vocabulary: DataFrame, commit: _Commit) -> DataFrame:
         """The current postings of some terms. Only their buckets are opened."""
-        blocks = self._blocks.read(_STORED_BLOCK, commit.segments).where(may_hold(vocabulary.select("term")))
+        blocks = pruned(self._blocks.read(_STORED_BLOCK, commit.segments), vocabulary.select("term"))
         wanted = [row.term for row in vocabulary.select("term").limit(SMALL_VOCABULARY + 1).collect()]
         if len(wanted) <= SMALL_VOCABULARY:
             return self._current(blocks.where(F.col("term").isin(wanted)), commit)
@@ -157,7 +157,7 @@ class SearchIndex:
         arrived = latest_fetch(fetches)
         if not commit.segments:
             return arrived.withColumn("replaced_length", F.lit(None).cast("int"))
-        nearby = self._documents.read(_DOCUMENT, commit.segments).where(may_hold(fetches.select(id_stem("id"))))
+        nearby = pruned(self._documents.read(_DOCUMENT, commit.segments), fetches.select(id_stem("id")))
         known = narrowed(nearby, ["id"], fetches.select("id"))
         indexed = latest_fetch(known).select(
             "id", F.col("retrieved_on").alias("indexed_on"), F.col("doc_length").alias("replaced_length")

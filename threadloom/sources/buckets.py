@@ -36,11 +36,13 @@ def buckets_of(value: Column) -> list[Column]:
     return [_bucket_of(value, count) for count in _BUCKET_COUNTS]
 
 
-def may_hold(values: DataFrame) -> Column:
-    """A condition that prunes all buckets but those of a column of values. Only bucket numbers are collected."""
+def pruned(stored: DataFrame, values: DataFrame) -> DataFrame:
+    """The ``stored`` rows of the buckets that can hold a column of values. Only bucket numbers are collected."""
+    if bucket_count(stored) == 1:
+        return stored
     finest = values.select(_bucket_of(values[0], _BUCKET_COUNTS[-1])).distinct().collect()
     numbers = {count + bucket % count for (bucket,) in finest for count in _BUCKET_COUNTS}
-    return F.expr(f"{BUCKET} IN ({', '.join(map(str, sorted(numbers)))})") if numbers else F.lit(False)
+    return stored.where(f"{BUCKET} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
 
 
 def id_stem(name: str) -> Column:
@@ -55,7 +57,12 @@ def in_buckets(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
 
 
 def in_key_ranges(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
-    """Like ``in_buckets``, for a unique key. The files of a bucket do not overlap, so only one can hold a key."""
+    """Like ``in_buckets``, for a unique key. The files of a bucket do not overlap, so only one can hold a key.
+
+    A write of one bucket has too few files to be worth the pass that finds the ranges.
+    """
+    if buckets == 1:
+        return in_buckets(rows, key, buckets)
     bucketed = rows.withColumn(BUCKET, _bucket_of(F.col(key[0]), buckets))
     return bucketed.repartitionByRange(BUCKET, *key).sortWithinPartitions(BUCKET, *key)
 

@@ -23,7 +23,7 @@ from threadloom.operators.partitioning import narrowed
 from threadloom.operators.ranking import first_per_key
 from threadloom.session import configured
 from threadloom.sources.batches import BATCH, BatchTable
-from threadloom.sources.buckets import BUCKET, bucket_count, buckets_of, in_key_ranges, may_hold
+from threadloom.sources.buckets import BUCKET, bucket_count, buckets_of, in_key_ranges, pruned
 
 # This many upserts are merged into a run, this many runs into a longer one, and so on. The number of
 # times that a row is rewritten, and of batches in a read, grows with the logarithm of the upserts.
@@ -104,7 +104,7 @@ class KeyedTable:
     def around(self, first_values: DataFrame) -> DataFrame:
         """The rows of the buckets that hold a column of values of the first key. No other bucket is opened."""
         stored, n_batches = self._scan()
-        return self._current(stored.where(may_hold(first_values)) if n_batches else stored, n_batches)
+        return self._current(pruned(stored, first_values), n_batches)
 
     def where(self, condition: Column) -> DataFrame:
         """The current rows that meet a condition on any column. Only candidates are merged."""
