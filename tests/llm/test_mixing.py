@@ -60,7 +60,21 @@ def test_nulls_repeats_and_long_texts_pass_through(spark):
         Counter(row.text for row in replicate(stored, repetition_rates(stored, epochs=20)).collect())
         for stored in (once, once.union(once))
     )
-    assert set(single) == set(texts) and double == single + single
+    assert set(single) == set(double) == set(texts)
+    assert (single.total(), double.total()) == pytest.approx((20 * len(texts), 40 * len(texts)), rel=0.15)
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_row_that_is_a_third_of_the_table_is_drawn_and_placed_like_any_others(spark, hot_key):
+    stored = sourced(spark, a=6000).union(table(spark, SOURCED, [(hot_key, "same", "hot", 4)] * 3000))
+    stored = stored.withColumn("tags", F.create_map(F.lit("from"), "source"))
+    mixed = replicate(stored, rates(spark, a=1.0, hot=0.5)).withColumn("task", F.spark_partition_id()).collect()
+    hot = [row for row in mixed if row.source == "hot"]
+    assert len(hot) == pytest.approx(1500, rel=0.1) and len({row.shuffle_key for row in mixed}) == len(mixed)
+    assert max(Counter(row.task for row in hot).values()) < len(hot) / 6
+    assert all(row.tags == {"from": row.source} for row in mixed)
+    again = replicate(stored.repartition(5), rates(spark, a=1.0, hot=0.5)).collect()
+    assert [tuple(row) for row in again] == [row[:-1] for row in mixed]
 
 
 def test_query_keeps_the_size_of_the_corpus(spark, corpus_dir, corpus):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadloom.llm.arrays import constant, count_below, let, running
 from threadloom.llm.columns import unused_name
-from threadloom.sources.scratch import snapshot
+from threadloom.sources.scratch import materialize, snapshot
 
 # The copies of a document beyond this many are made by several tasks.
 COPIES_PER_TASK = 1024
@@ -62,30 +62,68 @@ def replicate(
     """Repeat each document by the ``rate`` of its source, and put all copies in one random order.
 
     ``copy`` numbers a document's copies from 0. The rows are sorted by the random ``shuffle_key`` across all
-    partitions, and sorting by it restores that order. The count is drawn from ``key`` and ``text``, either of
-    which may be null, so repeated rows each get the same count. A source without a rate gives no rows.
+    partitions, and sorting by it restores that order. The count is drawn from ``key`` and the whole ``text``, either
+    of which may be null or empty. Rows that share a key, even identical ones, are drawn and placed independently.
+    A source without a rate gives no rows, nor does an empty table. Input columns named like the two added ones
+    are replaced.
     """
     tables = rates.select(F.struct("source").alias("source"), _poisson_table(F.col("rate")).alias("table"))
     stored = snapshot(tables, most=F.max(F.col("table.fewest") + F.size("table.cumulative")))
-    entry, draw, first = (unused_name(documents, name) for name in ("_entry", "_draw", "_first"))
+    entry, draw, twin = (unused_name(documents, name) for name in ("_entry", "_draw", "_twin"))
     per_source = stored.rows.select(F.struct("source", "table").alias(entry))
     own_source = F.struct(F.col(source).cast("string").alias("source"))
-    joined = documents.join(per_source, own_source == F.col(entry)["source"])
+    joined = _told_apart(documents, key, twin).join(per_source, own_source == F.col(entry)["source"])
 
-    hashed = F.xxhash64(F.lit(seed), key, text)
+    hashed = F.xxhash64(F.lit(seed), key, text, twin)
     count = _poisson_quantile(F.col(entry)["table"], (F.shiftrightunsigned(hashed, 12) + 0.5) / 2.0**52)
     drawn = joined.withColumn(draw, F.explode(F.array(F.struct(hashed.alias("hash"), count.alias("count")))))
-    count = F.col(draw)["count"]
-    runs = drawn.drop(entry).withColumn(first, F.explode(_below(F.lit(0), count, COPIES_PER_TASK)))
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if (stored.totals["most"] or 0) > COPIES_PER_TASK:
-        runs = runs.repartition(tasks, draw, first)
-    copies = runs.withColumn("copy", F.explode(_below(F.col(first), F.least(count, F.col(first) + COPIES_PER_TASK))))
+    copies = _repeated(drawn.drop(entry, twin), draw, "copy", stored.totals["most"] or 0)
     keyed = copies.withColumn("shuffle_key", F.shiftrightunsigned(F.xxhash64(F.col(draw)["hash"], "copy"), 1))
 
     # The keys are uniform, so even ranges of them are known without the sampling pass that a sort would make.
+    tasks = _shuffle_tasks(documents)
     key_range = F.shiftright(F.shiftright("shuffle_key", 32) * tasks, 31).cast("int")
-    return keyed.drop(draw, first).repartitionById(tasks, key_range).sortWithinPartitions("shuffle_key")
+    return keyed.drop(draw).repartitionById(tasks, key_range).sortWithinPartitions("shuffle_key")
+
+
+def _told_apart(documents: DataFrame, key: str, twin: str) -> DataFrame:
+    """Add ``twin``: null for a row with a key of its own, and otherwise a hash that no other row has.
+
+    Identical rows are interchangeable. So they are counted and made again with numbers, which takes no task
+    more than one of them from each partition and does not depend on where they were stored.
+    """
+    keys = documents.groupBy(F.xxhash64(key).alias(twin)).count()
+    shared = snapshot(keys.where(F.col("count") > 1), most=F.max("count"))
+    no_twin = F.lit(None).cast("bigint")
+    if not shared.totals["most"]:
+        shared.discard()
+        return documents.withColumn(twin, no_twin)
+    hashed = documents.withColumn(twin, F.xxhash64(key))
+    alone, sharing = (hashed.join(shared.rows, twin, how).drop(twin) for how in ("left_anti", "left_semi"))
+
+    # JSON tells null from "null", and the cast keeps the microseconds that JSON drops.
+    digest = F.sha2(F.concat(F.to_json("row"), F.col("row").cast("string")), 256)
+    alike = sharing.select(F.struct("*").alias("row")).groupBy(digest.alias("hash"))
+    counted = alike.agg(F.first("row").alias("row"), F.count("*").alias("count"))
+    counted = materialize(counted.select("row.*", F.struct("hash", "count").alias(twin)))
+    number = unused_name(documents, "_number")
+    numbered = _repeated(counted, twin, number, shared.totals["most"])
+    twins = numbered.withColumn(twin, F.xxhash64(F.col(twin)["hash"], number)).drop(number)
+    return alone.withColumn(twin, no_twin).union(twins)
+
+
+def _repeated(rows: DataFrame, draw: str, number: str, most: int) -> DataFrame:
+    """Each row as often as its ``(hash, count)`` column ``draw`` says, numbered from 0. No count is over ``most``."""
+    first, count = unused_name(rows, "_first"), F.col(draw)["count"]
+    runs = rows.withColumn(first, F.explode(_below(F.lit(0), count, COPIES_PER_TASK)))
+    if most > COPIES_PER_TASK:
+        runs = runs.repartition(_shuffle_tasks(rows), draw, first)
+    in_run = _below(F.col(first), F.least(count, F.col(first) + COPIES_PER_TASK))
+    return runs.withColumn(number, F.explode(in_run)).drop(first)
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:
