@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import assert_rows, rows, table
 from threadloom.llm import multi_index, queries
 from threadloom.llm.codebooks import fit_codebooks
-from threadloom.llm.multi_index import build_index, calibrate, search
+from threadloom.llm.multi_index import build_index, calibrate, load_index, save_index, search
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -60,6 +60,28 @@ def test_a_crowded_cell_is_split_and_ties_go_to_the_smaller_id(spark, monkeypatc
     assert exhaustive == true_pairs(vectors.astype(float), range(0, 600, 20), 5)
 
 
+def test_a_much_repeated_row_is_thinned_and_still_finds_enough_other_rows(spark, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(400, 8)).astype("f")
+    vectors[0] *= 9
+    stored = table(spark, VECTORS, [*enumerate(vectors.tolist()), *[(0, vectors[0].tolist())] * 200])
+    index, admirer = build_index(stored), int(np.argsort(vectors @ vectors[0])[-2])
+    monkeypatch.setattr(multi_index, "VALUES_PER_SHARD", 8 * 64)
+    assert multi_index._contenders(index, 5, 64)[0].where("id = 0").count() == 5
+    own = [key for (key,) in rows(search(index, stored.where("vec_id = 0"), 5, 6), "vec_id")]
+    assert len(set(own) - {0}) == 5
+    assert rows(search(index, stored.where(f"vec_id = {admirer}"), 5, 600), "vec_id") == [(0,)] * 5
+
+
+@pytest.mark.parametrize("shape", [(300, 7), (5, 1), (0, 4)])
+def test_a_saved_index_gives_the_same_neighbours(spark, tmp_path, shape):
+    stored = table(spark, VECTORS, list(enumerate(np.random.default_rng(4).normal(size=shape).astype("f").tolist())))
+    index, asked, path = build_index(stored), stored.where("vec_id % 20 = 0"), str(tmp_path / "index")
+    save_index(index, path)
+    assert rows(search(load_index(spark, path), asked, 3, 40)) == rows(search(index, asked, 3, 40))
+    with pytest.raises(FileExistsError):
+        save_index(index, path)
+
+
 @pytest.mark.parametrize(
     "usable, expected",
     [

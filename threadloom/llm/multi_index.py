@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadloom.llm.batches import flattened, slices
@@ -24,6 +24,7 @@ from threadloom.llm.codebooks import Codebooks, fit_codebooks
 from threadloom.llm.sampling import lowest_hashes
 from threadloom.operators.ranking import first_per_key, top_per_group
 from threadloom.sources.scratch import materialize
+from threadloom.sources.tables import claim, write_table
 
 # A task gets about this many components of entries, and this many queries. Neither changes the result.
 VALUES_PER_SHARD = 2**20
@@ -32,6 +33,7 @@ QUERIES_PER_TASK = 2048
 _ENTRIES_PER_CELL = 16
 _SCORES_AT_ONCE = 2**21
 _NEIGHBOURS = "query_id bigint, id bigint, cell int, score double"
+_CODEBOOKS = pa.schema(dict.fromkeys(("first", "second"), pa.list_(pa.list_(pa.float64()))))
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,22 @@ def build_index(
     return MultiIndex(codebooks, _cell_sizes(entries, codebooks), entries)
 
 
+def save_index(index: MultiIndex, path: str) -> None:
+    """Store an index in a new folder, so that later jobs can search it without building it again."""
+    spark = index.entries.sparkSession
+    claim(spark, path)
+    write_table(index.entries, f"{path}/entries")
+    centroids = {half: [codebook.tolist()] for half, codebook in vars(index.codebooks).items()}
+    write_table(spark.createDataFrame(pa.table(centroids, schema=_CODEBOOKS)), f"{path}/codebooks")
+
+
+def load_index(spark: SparkSession, path: str) -> MultiIndex:
+    """The index that ``save_index`` stored. The codebooks are written last, so an unfinished one does not load."""
+    codebooks = Codebooks(*map(np.array, spark.read.parquet(f"{path}/codebooks").first()))
+    entries = spark.read.parquet(f"{path}/entries")
+    return MultiIndex(codebooks, _cell_sizes(entries, codebooks), entries)
+
+
 def calibrate(
     index: MultiIndex,
     queries: DataFrame,
@@ -120,8 +138,9 @@ def search(
     """The ``(query_id, rank, key, score)`` of the ``k`` nearest among the first ``budget`` entries of each query.
 
     The last cell is always searched to its end. ``score`` is the inner product of the original vectors in double
-    precision, and ties go to the smaller key. Entries with the query's own key are left out. Unusable queries,
-    as in ``build_index``, give no rows, and of queries that share a key the one with the lowest vector is used.
+    precision, and ties go to the smaller key. Entries with the query's own key are left out, and their repeats
+    do not use up its budget. Unusable queries, as in ``build_index``, give no rows, nor does an empty table or
+    index. Of queries that share a key the one with the lowest vector is used. Other columns are ignored.
     """
     spark = queries.sparkSession
     shard_size = max(1, VALUES_PER_SHARD // index.codebooks.dimensions)
@@ -132,7 +151,8 @@ def search(
     entries = entries.select(F.floor(slot / shard_size).alias("shard"), "cell", "id", "vector")
 
     plan = partial(_visits, index.codebooks, index.cell_sizes, budget, _shard_spans(sizes, shard_size))
-    visits = _usable_queries(index, queries, key, vector)
+    repeats = index.entries.groupBy("id").agg((F.count("*") - 1).alias("repeats")).where(F.col("repeats") > 0)
+    visits = _usable_queries(index, queries, key, vector).join(repeats, "id", "left").fillna({"repeats": 0})
     # A query is a small row but much work, so its tasks are not sized by bytes.
     visits = visits.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("id"))
     visits = materialize(visits.mapInArrow(plan, "shard bigint, id bigint, vector array<double>, cells array<int>"))
@@ -171,14 +191,16 @@ def _cell_sizes(entries: DataFrame, codebooks: Codebooks) -> np.ndarray:
 def _contenders(index: MultiIndex, k: int, shard_size: int) -> tuple[DataFrame, np.ndarray]:
     """The entries that can be among anyone's ``k`` nearest, and how many of them each cell has.
 
-    Equal vectors tie, so only their ``k + 1`` smallest keys can place. That is worth using in a crowded cell.
+    Equal vectors tie, so only their ``k + 1`` smallest keys can place, and only ``k`` repeats of each. That is
+    worth using in a crowded cell.
     """
     crowded = index.cell_sizes > shard_size
     if not crowded.any():
         return index.entries, index.cell_sizes
     is_crowded = F.col("cell").isin(np.flatnonzero(crowded).tolist())
     place = F.dense_rank().over(Window.partitionBy("cell", "vector").orderBy("id"))
-    first = materialize(index.entries.where(is_crowded).withColumn("place", place).where(F.col("place") <= k + 1))
+    few_repeats = top_per_group(index.entries.where(is_crowded), ["id", "vector"], ["serial"], k).drop("place")
+    first = materialize(few_repeats.withColumn("place", place).where(F.col("place") <= k + 1))
     sizes = np.where(crowded, _cell_sizes(first, index.codebooks), index.cell_sizes)
     return index.entries.where(~is_crowded).unionByName(first.drop("place")), sizes
 
@@ -213,8 +235,9 @@ def _visits(
     """One row for each query and shard, with the cells that the query visits there."""
     (first_shard, n_shards), sizes = shard_spans, cell_sizes.tolist()
     for batch in batches:
-        for query_id, query in zip(batch["id"].to_pylist(), _matrix(batch["vector"])):
-            visited, seen = [], 0
+        ids, repeats = batch["id"].to_pylist(), batch["repeats"].to_pylist()
+        for query_id, own_repeats, query in zip(ids, repeats, _matrix(batch["vector"])):
+            visited, seen = [], -own_repeats
             for cell in codebooks.traverse(query):
                 visited.append(cell)
                 if (seen := seen + sizes[cell]) >= budget:
