@@ -10,7 +10,7 @@ from tests.helpers import rows, table
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, column, documents, prose
 from threadloom.llm import queries
 from threadloom.llm.factorisation_machine import FactorisationMachine, SparseRows
-from threadloom.llm.quality import keep_good, score_quality, train_quality_model
+from threadloom.llm.quality import keep_good, load_quality_model, save_quality_model, score_quality, train_quality_model
 from threadloom.sources.tables import read_table
 
 LABELS = "doc_id bigint, quality int"
@@ -66,6 +66,17 @@ def test_odd_texts_and_labels(spark):
     assert kept == {key for key, score in enumerate(scores) if score >= 0.7}
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    stored = table(spark, f"{DOCUMENTS}, site string", [(n, prose(20 + n, n), "ab"[n % 2]) for n in range(20)])
+    labels, path = table(spark, LABELS, [(n, n % 2) for n in range(20)]), str(tmp_path / "model")
+    model = train_quality_model(stored, labels, metadata=["site"], steps=20)
+    save_quality_model(spark, model, path)
+    loaded = load_quality_model(spark, path, ["site"])
+    assert column(score_quality(stored, loaded), "score") == column(score_quality(stored, model), "score")
+    with pytest.raises(ValueError, match="1 metadata"):
+        load_quality_model(spark, path)
+
+
 def test_without_labels_nothing_is_rejected(spark):
     stored = documents(spark, ODD_TEXTS)
     model = train_quality_model(stored, table(spark, LABELS, []))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.llm.arrays import let
@@ -19,6 +19,7 @@ from threadloom.llm.factorisation_machine import FactorisationMachine, SparseRow
 from threadloom.llm.sampling import lowest_hashes
 from threadloom.operators.ranking import first_per_key
 from threadloom.sources.scratch import materialize, snapshot
+from threadloom.sources.tables import write_table
 
 # Every word is hashed to one of the first features, and every metadata value to one of those after them.
 WORD_FEATURES, METADATA_FEATURES = 2**17, 2**12
@@ -84,12 +85,31 @@ def train_quality_model(
     return QualityModel(machine, typical, metadata)
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Store a model as a new Parquet table of one row, so that later crawls are judged by the same one."""
+    machine = model.machine
+    arrays = {"weights": machine.weights, "factors": machine.factors.ravel(), "typical": model.typical}
+    fields = {"bias": float(machine.bias), "n_metadata": len(model.metadata), **arrays}
+    write_table(spark.createDataFrame(pa.table({name: [value] for name, value in fields.items()})), path)
+
+
+def load_quality_model(spark: SparkSession, path: str, metadata: Sequence[Column | str] = ()) -> QualityModel:
+    """The model that ``save_quality_model`` stored. Give it the ``metadata`` that it was trained with, in order."""
+    stored = spark.read.parquet(path).toArrow()
+    if (n_metadata := stored["n_metadata"][0].as_py()) != len(metadata):
+        raise ValueError(f"the model was trained with {n_metadata} metadata columns, not {len(metadata)}")
+    weights, factors, typical = (stored[name][0].values.to_numpy() for name in ("weights", "factors", "typical"))
+    machine = FactorisationMachine(stored["bias"][0].as_py(), weights, factors.reshape(len(weights), -1))
+    return QualityModel(machine, typical, metadata)
+
+
 def score_quality(
     documents: DataFrame, model: QualityModel, *, text: str = "text", threshold: float = 0.7
 ) -> DataFrame:
     """Add a ``score`` from 0 to 1, the likelihood of label 1, and ``predicted``: 1 from ``threshold`` up, else 0.
 
-    A null text is scored as the empty one. Equal texts with equal metadata get equal scores.
+    A text of any length is scored whole, and a null text as the empty one. Equal texts with equal metadata, and so
+    repeated rows, get equal scores. Input columns of these two names are replaced, and an empty table stays empty.
     """
     scored = _with_score(documents, "score", model, text)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
