@@ -3,7 +3,7 @@ import duckdb
 from tests.helpers import assert_rows, rows
 from tests.llm.samples import documents
 from threadloom.llm import queries
-from threadloom.llm.url_filter import UrlVocabulary, judge_urls
+from threadloom.llm.url_filter import Rule, UrlVocabulary, judge_urls
 
 
 def judged(spark, cases, *columns, **options):
@@ -30,6 +30,20 @@ def test_the_longest_fitting_rule_decides(spark):
     assert judged(spark, cases, "host", "path", "rule", "verdict", rules=queries.URL_RULES) == cases
 
 
+def test_a_long_block_list_with_ties_and_a_host_of_very_many_labels(spark):
+    rules = [Rule("block", f"site{number}.example") for number in range(50_000)]
+    rules += [Rule("allow", "site7.example"), Rule("allow", "a.site8.example"), Rule("block", "site8.example", "/b/")]
+    cases = {
+        "http://www.site49999.example/": ("site49999.example/", "block"),
+        "http://site50000.example/": (None, "allow"),
+        "http://site7.example/": ("site7.example/", "block"),
+        "http://a.site8.example/b/": ("a.site8.example/", "allow"),
+        "http://c.site8.example/b/": ("site8.example/b/", "block"),
+        f"http://{'a.' * 200_000}site9.example/": ("site9.example/", "block"),
+    }
+    assert judged(spark, cases, "rule", "verdict", rules=rules) == cases
+
+
 def test_one_strict_or_several_different_soft_terms_block(spark):
     cases = {
         "http://essex.example/alphabet/specialist/sexé": (0, 0, "allow"),

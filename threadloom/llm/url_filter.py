@@ -1,6 +1,7 @@
 """Judging URLs: by the longest rule that fits, and otherwise by a weighted vocabulary.
 
-One Aho-Corasick automaton holds all terms, so a URL is scanned once however many there are.
+One Aho-Corasick automaton holds all terms, so a URL is scanned once however many there are. Rules are
+looked up by domain, so a long block list costs no more per URL than a short one. Both travel with the tasks.
 """
 
 import string
@@ -10,13 +11,16 @@ from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from threadloom.llm.arrays import constant, let
-from threadloom.llm.columns import text_of, unused_name, with_fields
+from threadloom.llm.columns import text_of, with_fields
 
-_HITS = pa.struct({"strict_hits": pa.int32(), "soft_hits": pa.int32(), "soft_weight": pa.float64()})
+_JUDGEMENT = pa.struct(
+    dict.fromkeys(("host", "path", "rule", "verdict"), pa.string())
+    | {"strict_hits": pa.int32(), "soft_hits": pa.int32(), "soft_weight": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -61,47 +65,50 @@ def judge_urls(
     of the longest rule that fits, the first listed on a tie, or null; then the vocabulary gives the verdict.
 
     Hits are different terms anywhere in the percent-decoded URL, in any case, with no letter directly before
-    or after them: ``sex`` is not found in ``essex``. A null URL has none and is allowed.
+    or after them: ``sex`` is not found in ``essex``. A null or empty URL has none and is allowed.
+
+    A URL of any length is scanned whole. Repeated rows all stay, input columns named like the added ones are
+    replaced, and an empty table stays empty.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict must be allow or block")
+    by_host = _RulesByHost(rules)
 
-    @F.arrow_udf("struct<strict_hits: int, soft_hits: int, soft_weight: double>")
-    def count_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(from_arrow_type(_JUDGEMENT))
+    def judgement(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         automaton = _automaton(vocabulary)
-        for batch in batches:
-            yield pa.array([_hits(automaton, address) for address in batch.to_pylist()], _HITS)
 
-    name = unused_name(pages, "_hits")
-    hits, address = F.col(name), text_of(url)
+        def judged(address: str, host: str, path: str) -> tuple:
+            strict, soft, weight = _hits(automaton, address)
+            if rule := by_host.longest(host, path):
+                return host, path, rule.host + rule.path, rule.verdict, strict, soft, weight
+            is_unwanted = strict > 0 or (soft >= vocabulary.min_soft_hits and weight >= vocabulary.min_soft_weight)
+            return host, path, None, "block" if is_unwanted else "allow", strict, soft, weight
+
+        for columns in batches:
+            yield pa.array(map(judged, *(column.to_pylist() for column in columns)), _JUDGEMENT)
+
+    address = text_of(url)
     host = F.translate(F.regexp_extract(address, "://([^/?#]*)", 1), string.ascii_uppercase, string.ascii_lowercase)
-    path = F.regexp_extract(address, "://[^/?#]*([^?#]*)", 1)
-    several = (hits["soft_hits"] >= vocabulary.min_soft_hits) & (hits["soft_weight"] >= vocabulary.min_soft_weight)
-    by_vocabulary = F.when((hits["strict_hits"] > 0) | several, "block").otherwise("allow")
-
-    def judged(parts: Column, rule: Column) -> Column:
-        fields = {
-            "host": parts["host"],
-            "path": parts["path"],
-            "rule": F.concat(rule["host"], rule["path"]),
-            "verdict": F.coalesce(rule["verdict"], by_vocabulary),
-            **{field.name: hits[field.name] for field in _HITS},
-        }
-        return F.struct(*(value.alias(field) for field, value in fields.items()))
-
-    parsed = F.struct(host.alias("host"), path.alias("path"))
-    judgement = let(parsed, lambda parts: let(_longest_rule(parts, rules), lambda rule: judged(parts, rule)))
-    return with_fields(pages.withColumn(name, count_hits(address)), judgement).drop(name)
-
-
-def _longest_rule(parts: Column, rules: Sequence[Rule]) -> Column:
-    def fits(rule: Column) -> Column:
-        on_host = (parts["host"] == rule["host"]) | parts["host"].endswith(F.concat(F.lit("."), rule["host"]))
-        return on_host & parts["path"].startswith(rule["path"])
-
-    longest_first = [vars(rule) for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))]
-    listed = constant(longest_first, "array<struct<verdict: string, host: string, path: string>>")
-    return F.get(F.filter(listed, fits), 0)
+    return with_fields(pages, judgement(address, host, F.regexp_extract(address, "://[^/?#]*([^?#]*)", 1)))
+
+
+class _RulesByHost:
+    """Rules filed under their hosts, so that a URL is compared only with those of its own domains."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self._ranked = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+        self._ranks: dict[str, list[int]] = {}
+        for rank, rule in enumerate(self._ranked):
+            self._ranks.setdefault(rule.host, []).append(rank)
+        self._most_labels = max((host.count(".") + 1 for host in self._ranks), default=0)
+
+    def longest(self, host: str, path: str) -> Rule | None:
+        """The longest rule that fits, and of equally long ones the first listed."""
+        labels = host.rsplit(".", self._most_labels)
+        ranks = (rank for first in range(len(labels)) for rank in self._ranks.get(".".join(labels[first:]), ()))
+        best = min((rank for rank in ranks if path.startswith(self._ranked[rank].path)), default=None)
+        return None if best is None else self._ranked[best]
 
 
 def _automaton(vocabulary: UrlVocabulary) -> ahocorasick.Automaton:
