@@ -2,10 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the dataset folder
 that holds the quality labels. All but the last return the columns that they were given. Null and empty texts
-count as one empty text, repeated rows as duplicates, and an empty table stays empty.
+count as one empty text, texts of any length are processed whole, and an empty table stays empty. Extra columns,
+whatever their names, pass through unchanged up to the last stage.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +17,32 @@ from threadloom.llm.columns import keeping_columns
 from threadloom.operators.partitioning import spread
 from threadloom.session import build_session
 from threadloom.sources.scratch import scratch_scope, snapshot
-from threadloom.sources.tables import claim, read_table, write_table
+from threadloom.sources.tables import claim, read_table, reuse_or_write, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Only the text decides, so repeated rows stay or go together and nulls in other columns change nothing. A score
+    that ties with the threshold stays.
+    """
     return quality.keep_good(spread(docs), queries.quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of SimHash near-duplicates."""
+    """Keep one document, that with the smallest id, of each group of SimHash near-duplicates.
+
+    Repeated rows are duplicates, and all null, empty and blank texts are one group. Null ids come last, and rows
+    that tie on their id are told apart by their content.
+    """
     return simhash.drop_near_duplicates(spread(docs), shingle_words=3, max_distance=3)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and correct ``n_chars`` where a text changed."""
+    """Put surrogates in place of personal data, and correct ``n_chars`` where a text changed.
+
+    Every row stays, and repeated rows get the same surrogates. A null text stays null and an empty one empty.
+    """
 
     def replaced(rows: DataFrame) -> DataFrame:
         rows = surrogates.replace_personal_data(rows, queries.surrogate_secret(spark))
@@ -39,12 +52,20 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle the documents so that the sources meet their target weights."""
+    """Repeat and shuffle the documents so that the sources meet their target weights.
+
+    Null is a source like any other, and a null or zero ``n_chars`` counts as 1. Rows with a repeated or null id
+    are each drawn on their own.
+    """
     return keeping_columns(docs, ["doc_id", "text", "source", "n_chars"], queries.balanced_mixture)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's packed token ids, with digests of them and of the bytes that they decode to."""
+    """Give each row's packed token ids, with digests of them and of the bytes that they decode to.
+
+    Every row gives one, repeated rows too. Null and empty texts have no tokens. Of the input's columns only
+    ``doc_id`` and ``source`` stay, null or not.
+    """
     coded = byte_bpe.encode_and_decode(docs.select("doc_id", "source", "text"), queries.multilingual_vocabulary())
     return queries.with_token_digests(coded).drop("text")
 
@@ -69,15 +90,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``work_dir`` and skip the stages that are finished there.
+
+    Use a new folder whenever the input or the secret changes. Its first two tables still hold personal data.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = reuse_or_write(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs
+
+
 def main() -> None:
     """Run the pipeline and store its result."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="where to store the encoded rows; it must not exist")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume after the finished ones")
     arguments, spark = parser.parse_args(), build_session("corpus-pipeline")
     claim(spark, arguments.output)
+    apply_stages = partial(run_resumably, work_dir=arguments.work_dir) if arguments.work_dir else run
     with scratch_scope(spark):
-        write_table(run(spark, arguments.data_dir), arguments.output)
+        write_table(apply_stages(spark, arguments.data_dir), arguments.output)
 
 
 if __name__ == "__main__":

@@ -1,10 +1,11 @@
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.helpers import table
-from tests.llm.samples import prose
+from tests.helpers import rows, table
+from tests.llm.samples import ODD_TEXTS, prose
 from threadloom.llm.simhash import near_duplicate_groups
 from threadloom.sources.scratch import materialize
 from threadloom.sources.tables import read_table
@@ -38,6 +39,45 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert sorted(row.decoded_sha256 for row in encoded) == digests
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, corpus_dir, corpus, name, stage):
+    good = corpus[read_table(spark, corpus_dir, "labels").where("quality = 1").first().doc_id]
+    odd = [(key, text, None, None, None) for key, text in enumerate([*ODD_TEXTS, prose(30_000)], 10)]
+    odd += [(None,) * 5, *[(1, good, "en", "web", len(good))] * 2, (None, good, "de", "web", -1)]
+    clashing = "score predicted fingerprint component_id n_entities surrogates copy shuffle_key rate row count n_tokens"
+    docs = table(spark, read_table(spark, corpus_dir, "documents").schema, odd)
+    docs = materialize(docs.withColumns(dict.fromkeys(clashing.split(), F.lit("kept"))))
+    result = materialize(stage(spark, docs, corpus_dir))
+    found, given = result.collect(), docs.collect()
+    if name == "byte_bpe":
+        digests = sorted(sha256((row.text or "").encode()).hexdigest() for row in given)
+        assert sorted(row.decoded_sha256 for row in found) == digests
+        return
+    assert result.dtypes == docs.dtypes and found and {row[5:] for row in found} == {given[0][5:]}
+    if name == "pii_surrogates":
+        assert len(found) == len(given) and set(ODD_TEXTS) < {row.text for row in found}
+        return
+    assert set(found) <= set(given)
+    if name == "quality_classifier":
+        assert sum(row.text == good for row in found) == 3
+    if name == "simhash_near_dedup":
+        assert sorted(row.doc_id for row in found if row.text == good or not (row.text or "").strip()) == [1, 10]
+
+
+def test_a_stopped_run_resumes_after_its_finished_stages(spark, corpus_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    private, mixed, encoded = corpus_pipeline.STAGES[2:]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [private, (mixed[0], stop), encoded])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_resumably(spark, corpus_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(private[0], stop), mixed, encoded])
+    resumed = rows(corpus_pipeline.run_resumably(spark, corpus_dir, str(tmp_path)), "doc_id", "ids_sha256")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [private, mixed, encoded])
+    assert resumed == rows(corpus_pipeline.run(spark, corpus_dir), "doc_id", "ids_sha256")
+
+
 def test_an_empty_corpus_gives_no_rows(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, corpus_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
