@@ -89,7 +89,9 @@ def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, *, text: str
     """Add ``n_tokens``, ``packed_ids`` and the bytes ``decoded`` from them, in one pass through Python.
 
     The ids are packed as little-endian unsigned 32-bit integers, the form that training shards store.
-    Null and empty texts have no ids and decode to no bytes.
+    Null and empty texts have no ids and decode to no bytes, and a text of any length is encoded whole. Of merges
+    that tie, the leftmost comes first. Repeated rows all stay, input columns of these three names are replaced,
+    and an empty table stays empty.
     """
 
     @F.arrow_udf("struct<n_tokens: bigint, packed_ids: binary, decoded: binary>")

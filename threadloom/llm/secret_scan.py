@@ -88,7 +88,8 @@ def scan_secrets(
     Offsets are code points from 0, end exclusive. Findings are ordered by start, then by kind as listed, and
     those of different kinds may overlap. A run of high entropy is left out if it lies within another one, or
     if a pattern of ``allow_list`` is found in it or in the string around it. Matches of a signature always
-    stay, and have a null entropy. Null and empty texts have no findings.
+    stay, and have a null entropy. Null and empty texts have no findings. Repeated rows all stay, an input
+    column named ``secrets`` is replaced, and an empty table stays empty.
     """
 
     def findings(whole: Column) -> Column:

@@ -64,7 +64,8 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the smallest
     key that a document reaches over links, its own included. Null and blank texts have the fingerprint 0 and
-    are linked like any other. A null key names a group only if all of the group's keys are null.
+    are linked like any other. A null key names a group only if all of the group's keys are null. A text of any
+    length is hashed whole, repeated rows each give a row, and an empty table gives none.
     """
     prints = _fingerprints(documents, F.col(key), text, shingle_words)
     groups = prints.join(_groups(prints, max_distance).drop("key"), "fingerprint")

@@ -52,6 +52,11 @@ def replace_personal_data(
     Whoever knows ``secret``, or its digest in the query plan, can undo the replacement. A collision changes a
     surrogate in that document only. If a document leaves no free value, its surrogates still differ from each
     other, but may equal an original. Null texts and texts without personal data are returned as they are.
+    A given name that is known only by its title enters the pool of that gender by hash, so it may share its
+    surrogate with a name in another document.
+
+    A text of any length is rewritten whole, and an empty one stays empty, as does an empty table. Repeated rows
+    get the same surrogates. Input columns named like the two added ones are replaced.
     """
     key = hashlib.sha256(secret.encode()).hexdigest()
 

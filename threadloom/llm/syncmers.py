@@ -24,7 +24,8 @@ def fingerprint_texts(
 
     ``symbol`` is the pattern for one symbol, such as ``WORDS`` or ``CHARACTERS``, and positions count symbols
     from 0. An edge substring that ties for the lowest hash counts as lowest. A text too short to hold a
-    syncmer has one anchor, for all of its symbols. So has an empty text, and null is the same.
+    syncmer has one anchor, for all of its symbols. So has an empty text, and null is the same. Repeated rows
+    all stay, an input column named ``output`` is replaced, and an empty table stays empty.
     """
     if not 0 < s < k:
         raise ValueError("s must be between 1 and k - 1")

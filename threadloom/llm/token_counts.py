@@ -43,6 +43,7 @@ def count_tokens(
     ``tokenizer_path`` is a ``tokenizers`` .json or a sentencepiece .model file; it is sent along with the
     tasks. No special tokens are added and nothing is truncated or padded. Null and empty texts have no
     tokens. Texts over ``chunk_chars`` characters are encoded in chunks that share ``overlap`` or more.
+    Repeated rows all stay, input columns of these two names are replaced, and an empty table stays empty.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("overlap must be between 1 and chunk_chars")
