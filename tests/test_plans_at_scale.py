@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests.helpers import AS_IF_HUGE, final_plan, rows
 from threadloom.graph import placement
 from threadloom.operators import partitioning, records, replies, terms
-from threadloom.operators.comments import latest_fetch
-from threadloom.operators.partitioning import join_skewed, narrowed
+from threadloom.operators.comments import latest_fetch, latest_fetch_in_place
+from threadloom.operators.partitioning import join_skewed, narrowed, parted
 from threadloom.operators.ranking import numbered, top_per_group
 from threadloom.plans import dataset, graph, profile, text
 from threadloom.schema import COMMENT
@@ -54,6 +54,17 @@ def test_narrowing_never_drops_a_match_even_if_its_filter_is_full(skewed, monkey
     assert set(rows(wanted)) <= kept and len(kept) <= most_kept
 
 
+@pytest.mark.parametrize(("filter_words", "least_unmoved"), [(2**21, 39_900), (1, 0)])
+def test_only_refetched_comments_move_to_find_the_latest(skewed, monkeypatch, filter_words, least_unmoved):
+    monkeypatch.setattr(partitioning, "SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr(partitioning, "_FILTER_WORDS", filter_words)
+    comment_id = F.when(~F.col("key").between(1, 30), F.col("key"))
+    fetches = skewed.select(comment_id.alias("id"), F.col("value").alias("retrieved_on"))
+    assert rows(latest_fetch_in_place(fetches)) == rows(latest_fetch(fetches))
+    moved, unmoved = parted(fetches, ["id"], fetches.where("id IS NULL OR id = 0").select("id"))
+    assert 60_000 - moved.count() == unmoved.count() >= least_unmoved
+
+
 def test_a_hot_bucket_is_written_by_several_tasks(skewed, tmp_path):
     in_buckets(skewed, ["key"], 64).write.partitionBy("bucket").parquet(str(tmp_path / "table"))
     stored = skewed.sparkSession.read.parquet(str(tmp_path / "table"))

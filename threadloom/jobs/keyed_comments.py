@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.operators import records
-from threadloom.operators.partitioning import join_skewed, narrowed
+from threadloom.operators.partitioning import join_skewed, parted
 from threadloom.operators.ranking import first_per_key
 from threadloom.schema import COMMENT_KEY, KEYED_COMMENT
 from threadloom.sources.archives import archive_names, listed_archives, read_archives, read_once
@@ -56,10 +56,11 @@ def lookup_by_attribute(table: KeyedTable, **values: str | None) -> DataFrame:
 
 
 def _winners(stored: DataFrame, listed: DataFrame) -> DataFrame:
-    """One record per key. Only the few keys that repeat are ranked, and only for them is the raw line shuffled."""
+    """One record per key. Only the few keys that repeat are ranked, and most other rows are not shuffled here."""
     key = list(COMMENT_KEY)
     contested = materialize(stored.groupBy(*key).count().where(F.col("count") > 1).select(*key))
-    rivals = join_skewed(narrowed(stored, key, contested).join(contested, key, "left_semi"), listed, ["file_name"])
+    doubtful, single = parted(stored, key, contested)
+    rivals = join_skewed(doubtful.join(contested, key, "left_semi"), listed, ["file_name"])
     best = first_per_key(rivals, key, [F.desc("placement"), F.desc("retrieved_on"), F.desc("line_text")])
-    unrivalled = stored.select(*KEYED_COMMENT.names).join(contested, key, "left_anti")
+    unrivalled = doubtful.join(contested, key, "left_anti").unionByName(single).select(*KEYED_COMMENT.names)
     return unrivalled.unionByName(materialize(best.select(*KEYED_COMMENT.names)))

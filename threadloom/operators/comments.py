@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.times import epoch_seconds, utc_date, utc_timestamp
+from threadloom.operators.partitioning import parted
 from threadloom.operators.ranking import first_per_key
 
 
@@ -12,6 +13,13 @@ def latest_fetch(comments: DataFrame) -> DataFrame:
     return first_per_key(comments, ["id"], [F.desc("retrieved_on")])
 
 
+def latest_fetch_in_place(comments: DataFrame) -> DataFrame:
+    """``latest_fetch`` for a stored table whose bodies are needed. Most ids occur once, and those rows do not move."""
+    refetched = comments.groupBy("id").count().where(F.col("count") > 1).select("id")
+    contested, single = parted(comments, ["id"], refetched)
+    return latest_fetch(contested).unionByName(single)
+
+
 def first_page(comments: DataFrame, size: int = 50) -> DataFrame:
     """The first rows by id and fetch time, the same however the table is stored."""
     return comments.orderBy("id", "retrieved_on").limit(size)

@@ -36,13 +36,19 @@ def narrowed(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFram
     broadcast instead is a Bloom filter of its keys, whose size is fixed. No matching row is ever dropped;
     with more keys, more of the others get through. ``wanted`` must have the types of ``key``.
     """
+    return parted(rows, key, wanted)[0]
+
+
+def parted(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``narrowed`` keeps, and all the others, which are sure not to be wanted. Neither is shuffled."""
     if _is_small(rows):
-        return rows
+        return rows, rows.limit(0)
     word, bits = _filter_cell(wanted.columns)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     word, bits = _filter_cell(key)
     may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_match, "left_semi")
+    kept, others = (rows.join(F.broadcast(words), may_match, how) for how in ("left_semi", "left_anti"))
+    return kept, others
 
 
 def spread(table: DataFrame, *key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.names import live_name
 from threadloom.functions.text import tokens
 from threadloom.functions.times import created_in
-from threadloom.operators.comments import latest_fetch
+from threadloom.operators.comments import latest_fetch, latest_fetch_in_place
 
 # A frequent-items sketch with this many slots miscounts by at most 3.5 / slots of its input.
 _FREQUENT_ITEMS_ERROR = 3.5
@@ -61,7 +61,7 @@ def frequent_terms(comments: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     slots = math.ceil(_FREQUENT_ITEMS_ERROR / (min_share / 4))
     most_reported = math.ceil(2 / min_share)
-    dated = latest_fetch(comments).select(F.year(created_in("day")).alias("utc_year"), "body")
+    dated = latest_fetch_in_place(comments).select(F.year(created_in("day")).alias("utc_year"), "body")
     sketch = F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(slots))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(slots))
     years = (
