@@ -66,16 +66,47 @@ def with_json_kinds(rows: DataFrame, alias: str, text: Column) -> DataFrame:
 
     A key that an object repeats appears once, with the kind of its last value.
     """
-    # Tag every string with a leading "s", so that "17" and 17 still differ once both are text.
-    tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1')
-    parsed = with_json_object(rows, alias, tagged, MapType(StringType(), StringType()))
+    return _with_entries(rows, alias, _tag_strings(text)).withColumn(alias, F.transform(alias, _key_and_kind))
 
+
+def with_json_scalars(rows: DataFrame, alias: str, text: Column) -> DataFrame:
+    """Add ``alias``: the ``(key, value, is_string)`` of each top-level string, number and boolean of a valid object.
+
+    Strings are unescaped and numbers keep their spelling. A key that the object repeats counts by its last value.
+    """
+    tagged = F.regexp_replace(_tag_strings(text), _NEXT_NUMBER, '$1"n$2"')
+    scalars = F.filter(alias, lambda entry: ~F.left(entry["value"], F.lit(1)).isin("{", "["))
+    return _with_entries(rows, alias, tagged).withColumn(alias, F.transform(scalars, _untagged))
+
+
+def is_json_number(text: Column) -> Column:
+    """Whether a text is exactly one JSON number."""
+    return text.rlike(r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z")
+
+
+def _tag_strings(text: Column) -> Column:
+    """Give every string, keys included, a leading "s", so that "17" and 17 still differ once both are text."""
+    return F.regexp_replace(text, _STRING_LITERAL, '"s$1')
+
+
+def _with_entries(rows: DataFrame, alias: str, text: Column) -> DataFrame:
+    """Add ``alias``: the last ``(key, value)`` of each top-level key as text, or null for a non-object."""
+    parsed = with_json_object(rows, alias, text, MapType(StringType(), StringType()))
     keys, entries = F.map_keys(alias), F.map_entries(alias)
     last_entries = F.filter(
         entries, lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"])
     )
     distinct = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_entries)
-    return parsed.withColumn(alias, F.transform(distinct, _key_and_kind))
+    return parsed.withColumn(alias, distinct)
+
+
+def _untagged(entry: Column) -> Column:
+    value = entry["value"]
+    return F.struct(
+        F.substr(entry["key"], F.lit(2)).alias("key"),
+        F.when(value.isin("true", "false"), value).otherwise(F.substr(value, F.lit(2))).alias("value"),
+        value.startswith("s").alias("is_string"),
+    )
 
 
 def _key_and_kind(entry: Column) -> Column:

@@ -8,6 +8,6 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:'[\p{L}\p{N}]++)*+"
 
 
-def tokens(column: str) -> Column:
+def tokens(column: Column | str) -> Column:
     """The lower-cased tokens of a whole text, in order, unstemmed. A null text has none."""
     return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(TOKEN_PATTERN), 0)

@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.operators import records
-from threadloom.operators.partitioning import join_skewed, parted
-from threadloom.operators.ranking import first_per_key
 from threadloom.schema import COMMENT_KEY, KEYED_COMMENT
 from threadloom.sources.archives import archive_names, listed_archives, read_archives, read_once
 from threadloom.sources.batches import BatchTable
 from threadloom.sources.keyed import KeyedTable
-from threadloom.sources.scratch import materialize
 
 
 def open_comments(spark: SparkSession, table_path: str) -> KeyedTable:
@@ -32,7 +29,8 @@ def load_archives(manifest: DataFrame, archive_dir: str, table_path: str, quaran
     lines = read_archives(spark, archive_dir, archive_names(listed))
     with read_once(records.parse_keyed_comments(lines)) as parsed:
         BatchTable(spark, quarantine_path).write(table.next_batch(), records.rejected(parsed))
-        table.upsert_distinct(_winners(records.accepted(parsed), listed))
+        key, precedence = list(COMMENT_KEY), [F.desc("placement"), F.desc("retrieved_on"), F.desc("line_text")]
+        table.upsert_distinct(records.winners(records.accepted(parsed), listed, key, precedence, KEYED_COMMENT.names))
     return table
 
 
@@ -53,14 +51,3 @@ def lookup_by_attribute(table: KeyedTable, **values: str | None) -> DataFrame:
     if not values:
         raise ValueError("give at least one column value to look up")
     return table.where(reduce(and_, (F.col(name) == F.lit(value) for name, value in values.items())))
-
-
-def _winners(stored: DataFrame, listed: DataFrame) -> DataFrame:
-    """One record per key. Only the few keys that repeat are ranked, and most other rows are not shuffled here."""
-    key = list(COMMENT_KEY)
-    contested = materialize(stored.groupBy(*key).count().where(F.col("count") > 1).select(*key))
-    doubtful, single = parted(stored, key, contested)
-    rivals = join_skewed(doubtful.join(contested, key, "left_semi"), listed, ["file_name"])
-    best = first_per_key(rivals, key, [F.desc("placement"), F.desc("retrieved_on"), F.desc("line_text")])
-    unrivalled = doubtful.join(contested, key, "left_anti").unionByName(single).select(*KEYED_COMMENT.names)
-    return unrivalled.unionByName(materialize(best.select(*KEYED_COMMENT.names)))

@@ -1,13 +1,16 @@
 """Validating raw archive lines and turning them into typed records."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from threadloom.functions.json_text import as_written, with_json_object
+from threadloom.operators.partitioning import join_skewed, parted
+from threadloom.operators.ranking import first_per_key
 from threadloom.schema import KEYED_COMMENT, text_fields
+from threadloom.sources.scratch import materialize
 
 # Keys that a record must have, with the reason given when one is absent or null.
 NEEDS_ID = {"id": "no_id"}
@@ -69,6 +72,21 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
 
 
+def winners(
+    stored: DataFrame, listed: DataFrame, key: list[str], precedence: Sequence[Column | str], columns: Sequence[str]
+) -> DataFrame:
+    """The ``columns`` of one stored record per ``key``: the first by ``precedence``, which may use ``placement``.
+
+    Only the few keys that repeat are ranked, and most other rows are not shuffled here.
+    """
+    contested = materialize(stored.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+    doubtful, single = parted(stored, key, contested)
+    rivals = join_skewed(doubtful.join(contested, key, "left_semi"), listed, ["file_name"])
+    best = first_per_key(rivals, key, precedence)
+    unrivalled = doubtful.join(contested, key, "left_anti").unionByName(single).select(*columns)
+    return unrivalled.unionByName(materialize(best.select(*columns)))
+
+
 def line_counts(parsed: DataFrame) -> DataFrame:
     """The ``n_lines`` and ``n_records`` of each ``file_name``."""
     return parsed.groupBy("file_name").agg(
