@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from threadloom.functions.numbers import or_zero
-from threadloom.operators import postings
+from threadloom.operators import facets, postings
 from threadloom.operators.comments import latest_fetch
 from threadloom.operators.partitioning import narrowed
-from threadloom.operators.search import TOP_HITS, CorpusSize, rank_by_popularity, rank_by_relevance
+from threadloom.operators.search import TOP_HITS, CorpusSize, matches_of, rank_by_popularity, rank_by_relevance
 from threadloom.operators.terms import SMALL_VOCABULARY, watched_terms, with_terms
 from threadloom.operators.trends import trend_of
 from threadloom.schema import COMMENT
@@ -130,6 +130,17 @@ class SearchIndex:
         """The result of ``operators.search.search_popular``, without reading a text."""
         return rank_by_popularity(self._with_terms(watched_terms(searches), "inner"), searches, k)
 
+    def matches(self, searches: DataFrame, where: Column | None = None) -> DataFrame:
+        """Every match of each search with its ``ATTRIBUTES``, narrowed by a condition such as ``facets.within``."""
+        documents = self._with_terms(watched_terms(searches), "inner").drop(*_LENGTHS)
+        return matches_of(documents if where is None else documents.where(where), searches)
+
+    def dashboard(self, searches: DataFrame, period: str = "month", where: Column | None = None) -> DataFrame:
+        """The ``facets.dashboard`` of the comments that meet ``where``, without reading a text."""
+        documents = self._current_documents(self._existing_commit())
+        charted = documents if where is None else documents.where(where)
+        return facets.dashboard(self.matches(searches, where), charted, period)
+
     def trend(self, vocabulary: DataFrame, period: str = "month") -> DataFrame:
         """The result of ``operators.trends.term_trend``, without reading a text."""
         return trend_of(self._with_terms(vocabulary, "left"), vocabulary, period)

@@ -6,7 +6,7 @@ instead of any.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.numbers import sort_score
@@ -80,20 +80,37 @@ def search_popular(comments: DataFrame, searches: DataFrame, k: int = TOP_HITS)
 
 def rank_by_popularity(documents: DataFrame, searches: DataFrame, k: int = TOP_HITS) -> DataFrame:
     """``search_popular`` for current comments that already have their searched ``terms``."""
-    popular = (
+    matches = matches_of(documents, searches).where(is_popular()).select("search_id", *_SHOWN)
+    best = top_per_group(matches, ["search_id"], [F.desc("ups"), F.desc("gilded"), "id"], k)
+    return best.select("search_id", "place", *_SHOWN)
+
+
+def matches_of(documents: DataFrame, searches: DataFrame) -> DataFrame:
+    """One row per search and document whose ``terms`` match it, with the search's id and any thresholds.
+
+    A match is kept only under the first searched term that it has, so no shuffle is needed to merge its terms.
+    """
+    thresholds = [name for name in ("min_ups", "min_gilded") if name in searches.columns]
+    searched = searches.withColumn("searched", F.array_distinct(tokens("query_text")))
+    # A search that needs all its terms can only match under its first.
+    probes = _search_terms(searched, "searched", *thresholds).where(
+        (F.col("n_needed") == 1) | (F.col("term") == F.get("searched", 0))
+    )
+    found = F.array_intersect("searched", "present")
+    return (
+        mentions(documents.withColumn("present", F.col("terms")), probes)
+        .where((F.size(found) >= F.col("n_needed")) & (F.get(found, 0) == F.col("term")))
+        .drop("term", "searched", "present", "n_needed")
+    )
+
+
+def is_popular() -> Column:
+    """Whether a match reaches its search's ``min_ups`` or ``min_gilded``, or the search sets neither."""
+    return (
         (F.col("ups") >= F.col("min_ups"))
         | (F.col("gilded") >= F.col("min_gilded"))
         | (F.col("min_ups").isNull() & F.col("min_gilded").isNull())
     )
-    matches = (
-        mentions(documents, _search_terms(searches, "min_ups", "min_gilded"))
-        .where(popular)
-        .groupBy("search_id", "n_needed", *_SHOWN)
-        .agg(F.count("*").alias("n_found"))
-        .where(F.col("n_found") >= F.col("n_needed"))
-    )
-    best = top_per_group(matches, ["search_id"], [F.desc("ups"), F.desc("gilded"), "id"], k)
-    return best.select("search_id", "place", *_SHOWN)
 
 
 def _search_terms(searches: DataFrame, *carried: str) -> DataFrame:
