@@ -1,18 +1,21 @@
 """Ranking the authors of communities, from a comment table or straight from raw archives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadloom.graph.pagerank import ITERATIONS, RESET_PROBABILITY
 from threadloom.operators import influence, records
 from threadloom.operators.partitioning import clustered
-from threadloom.operators.replies import community_edges, reply_pairs, tally_pairs
+from threadloom.operators.replies import community_edges, reply_pairs, tally_pairs, tally_replies
 from threadloom.schema import text_fields
 from threadloom.sources import files
 from threadloom.sources.archives import read_once
+from threadloom.sources.buckets import BUCKET, bucket_count, buckets_of, in_buckets
 from threadloom.sources.tables import claim, reuse_or_write, write_table
 from threadloom.sources.tuple_text import write_ranks
 
 _GRAPH_FIELDS = text_fields("id", "name", "parent_id", "subreddit", "author")
+_STORED_RANKING = f"subreddit string, place bigint, author string, pagerank double, {BUCKET} int"
 
 
 def rank_communities(
@@ -38,6 +41,31 @@ def rank_communities(
     return ranks
 
 
+def save_rankings(
+    comments: DataFrame,
+    path: str,
+    threshold: float | None = None,
+    buckets: int | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Store the whole ranking of every active community as Parquet, and return it as ``read_rankings`` does.
+
+    Folders go by a hash of the community, so any name is safe and many tasks share a large community.
+    """
+    claim(comments.sparkSession, path, replace=replace)
+    placed = influence.with_places(influence.rank_communities(tally_replies(comments), threshold), "subreddit")
+    write_table(in_buckets(placed, ["subreddit", "place"], bucket_count(placed, buckets)), path, partition_by=[BUCKET])
+    return read_rankings(comments.sparkSession, path)
+
+
+def read_rankings(spark: SparkSession, path: str, community: str | None = None) -> DataFrame:
+    """The saved ``(subreddit, place, author, pagerank)`` of all communities, or of one from its folder alone."""
+    stored = spark.read.schema(_STORED_RANKING).parquet(path)
+    if community is not None:
+        stored = stored.where(F.col(BUCKET).isin(buckets_of(F.lit(community))) & (F.col("subreddit") == community))
+    return stored.drop(BUCKET)
+
+
 def rank_community(
     comments: DataFrame,
     community: str,

@@ -12,8 +12,8 @@ from threadloom.functions.numbers import sort_score
 from threadloom.graph.pagerank import pagerank
 from threadloom.operators.comments import scaled_threshold
 from threadloom.operators.partitioning import join_skewed, narrowed
-from threadloom.operators.ranking import numbered, top_per_group
-from threadloom.operators.replies import live_edges, tally_replies
+from threadloom.operators.ranking import numbered, numbered_per_group, top_per_group
+from threadloom.operators.replies import live_edges, openers, tally_replies
 from threadloom.operators.terms import find_mentions
 from threadloom.sources.scratch import materialize, snapshot
 
@@ -65,10 +65,53 @@ def top_authors(ranks: DataFrame, group: str, k: int = TOP_AUTHORS) -> DataFrame
     return top.select(group, "place", "author", "pagerank")
 
 
-def reception_by_decile(ranks: DataFrame, comments: DataFrame) -> DataFrame:
-    """Cut ranked authors into tenths, best first, and show how each tenth's comments were received."""
+def with_places(ranks: DataFrame, group: str) -> DataFrame:
+    """The whole ranking of each group, in the order of ``top_authors``."""
+    placed = numbered_per_group(ranks, [group], [sort_score("pagerank").desc(), "author"], "place")
+    return placed.select(group, "place", "author", "pagerank")
+
+
+def standings(rankings: DataFrame, k: int = TOP_AUTHORS) -> DataFrame:
+    """In how many community rankings each author is placed, in how many among the first ``k``, and where best.
+
+    Of equally good places, that in the community with the lowest name is shown.
+    """
+    best = F.min(F.struct("place", "subreddit", "pagerank"))
+    return rankings.groupBy("author").agg(
+        F.count("*").alias("n_communities"),
+        F.count_if(F.col("place") <= k).alias("n_top"),
+        *(best[name].alias(f"best_{name}") for name in ("place", "subreddit", "pagerank")),
+    )
+
+
+def with_deciles(ranks: DataFrame) -> DataFrame:
+    """Add the tenth of one ranking that each author is in, from 1 for the best, as ``decile``."""
     ordered = numbered(ranks, [sort_score("pagerank").desc(), "author"], "position")
     decile = F.floor(10 * (F.col("position") - 1) / max(ordered.count(), 1)) + 1
+    return ordered.withColumn("decile", decile.cast("int")).drop("position")
+
+
+def follow_on_by_decile(ranks: DataFrame, comments: DataFrame) -> DataFrame:
+    """For each tenth of a ranking, how many comments its authors answered first, and how many others followed."""
+    opened = openers(comments).groupBy("author").agg(
+        F.count("*").alias("n_opened"),
+        F.count_if(F.col("n_followers") > 0).alias("n_followed"),
+        F.sum("n_followers").alias("n_followers"),
+    )
+    return (
+        with_deciles(ranks)
+        .join(opened, "author")
+        .groupBy("decile")
+        .agg(
+            F.sum("n_opened").alias("n_opened"),
+            F.sum("n_followed").alias("n_followed"),
+            (F.sum("n_followers") / F.sum("n_opened")).alias("mean_followers"),
+        )
+    )
+
+
+def reception_by_decile(ranks: DataFrame, comments: DataFrame) -> DataFrame:
+    """Cut ranked authors into tenths, best first, and show how each tenth's comments were received."""
     reception = comments.groupBy("author").agg(
         F.count("*").alias("n_comments"),
         F.count("score").alias("n_scores"),
@@ -76,8 +119,9 @@ def reception_by_decile(ranks: DataFrame, comments: DataFrame) -> DataFrame:
         F.count_if(F.col("gilded") > 0).alias("n_gilded"),
     )
     return (
-        ordered.join(reception, "author")
-        .groupBy(decile.cast("int").alias("decile"))
+        with_deciles(ranks)
+        .join(reception, "author")
+        .groupBy("decile")
         .agg(
             F.count("*").alias("n_authors"),
             F.avg("pagerank").alias("mean_pagerank"),

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadloom.operators.partitioning import join_skewed
 from threadloom.sources.scratch import snapshot
 
 _PLANNED_CUT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -50,6 +51,13 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], alias: str) -> Data
     return stored.rows.withColumn(alias, start + F.col(alias).bitwiseAND(2**_ROW_BITS - 1))
 
 
+def numbered_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], alias: str) -> DataFrame:
+    """Number all rows of each non-null group from 1. Unlike in a window, many tasks share a large group."""
+    overall = numbered(rows, [*group, *order], alias)
+    offsets = overall.groupBy(*group).agg((F.min(alias) - 1).alias("_offset"))
+    return join_skewed(overall, offsets, group).withColumn(alias, F.col(alias) - F.col("_offset")).drop("_offset")
+
+
 def _first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, alias: str) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(alias, place).where(F.col(alias) <= k)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.names import is_live, live_name
 from threadloom.functions.numbers import or_zero
+from threadloom.functions.times import epoch_seconds
 from threadloom.graph.property_graph import Graph
+from threadloom.operators.partitioning import join_skewed
 from threadloom.operators.ranking import numbered
 
 # The comment column behind each ``orig_`` and ``resp_`` field of a pair.
@@ -102,6 +104,25 @@ def author_graph(comments: DataFrame) -> Graph:
     return Graph(vertices, edges)
 
 
+def openers(comments: DataFrame) -> DataFrame:
+    """For each ``parent_id`` that others answered, the ``author`` who did so first and the ``n_followers`` after them.
+
+    Only pairs of two different live authors count. A reply without a valid time comes last, and ties go to the
+    lowest name. Both sides are reduced before they meet, so repeats do not multiply.
+    """
+    live = comments.where(is_live("author"))
+    # Fetches may disagree on a parent's author. A replier differs from one of them unless equal to both extremes.
+    parents = live.groupBy(F.col("name").alias("parent_id")).agg(
+        F.min("author").alias("lowest"), F.max("author").alias("highest")
+    )
+    repliers = live.groupBy("parent_id", "author").agg(F.min(epoch_seconds(F.col("created_utc"))).alias("time"))
+    others = join_skewed(repliers, parents, ["parent_id"]).where(
+        (F.col("author") != F.col("lowest")) | (F.col("author") != F.col("highest"))
+    )
+    first = F.min(F.struct(F.col("time").isNull().alias("untimed"), "time", "author"))
+    return others.groupBy("parent_id").agg(first["author"].alias("author"), (F.count("*") - 1).alias("n_followers"))
+
+
 def _counted_pairs(parents: DataFrame, replies: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pairs with the repeats of their parent folded into ``copies``, so that they do not multiply rows."""
     counted = parents.groupBy(F.col("name").alias("parent_id"), *by, live_name("author").alias("dst")).agg(
