@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import comment, comments, line, rows, table
 from threadloom import cli
 from threadloom.commands import COMMANDS
-from threadloom.schema import REQUEST
+from threadloom.schema import REQUEST, TABLES
 
 
 @pytest.fixture
@@ -47,6 +47,30 @@ def test_rankings_can_be_saved_as_parquet(run, spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "ranks"))) == [("cats", "ann", 0.75), ("cats", "bob", 0.5)]
 
 
+def test_saved_rankings_give_standings_and_single_communities(run, spark, tmp_path):
+    run("convert-archives @archives @comments @quarantine")
+    run("save-rankings @comments @rankings --top 1 --save-as @standings")
+    run("show-ranking @rankings cats --save-as @cats")
+    assert rows(spark.read.parquet(str(tmp_path / "standings")), "author", "n_top") == [("ann", 1), ("bob", 0)]
+    assert rows(spark.read.parquet(str(tmp_path / "cats")), "place", "author") == [(1, "ann"), (2, "bob")]
+
+
+def test_narrowed_matches_and_dashboard(run, spark, tmp_path):
+    table(spark, TABLES["saved_searches"], [(7, "fox", True, None, None)]).write.parquet(str(tmp_path / "searches"))
+    run("convert-archives @archives @comments @quarantine")
+    run("build-index @comments @index")
+    run("matches @index fox --community cats --author bob --since 2015-01-01 --until 2015-01-01 --save-as @found")
+    run("dashboard @index @searches --period year --save-as @chart")
+    assert rows(spark.read.parquet(str(tmp_path / "found")), "id") == [("b",)]
+    assert rows(spark.read.parquet(str(tmp_path / "chart")), "search_id", "n_matches", "top_id") == [(7, 2, "a")]
+
+
+def test_index_all_fields_and_search_them(run, spark, tmp_path):
+    run("index-archives @manifest @archives @fields")
+    run("search-fields @fields body=fox author=bob retrieved_on=1 --save-as @found")
+    assert rows(spark.read.parquet(str(tmp_path / "found"))) == [("b",)]
+
+
 def test_an_index_takes_later_fetches(run, spark, tmp_path, capsys):
     comments(spark, comment("a", body="red fox")).write.parquet(str(tmp_path / "first"))
     comments(spark, comment("a", retrieved_on=2), comment("b", body="fox")).write.parquet(str(tmp_path / "later"))

@@ -34,6 +34,12 @@ EXPECTED = {
     profile.community_leaderboard: [(1, "cats", 4), (2, None, 1)],
     replies.author_graph_edges: [("cats", 2, 1, 1), ("cats", 3, 1, 2)],
     influence.influence_vs_score: [(1, 1, ANN, 1, 10.0, 1), (4, 1, 0.15, 1, 2.0, 0), (7, 1, 0.15, 2, 1.0, 0)],
+    influence.author_standings: [
+        ("ann", 1, 1, 1, "cats", ANN),
+        ("bob", 1, 1, 2, "cats", 0.15),
+        ("cy", 1, 1, 3, "cats", 0.15),
+    ],
+    influence.reply_follow_on: [(4, 1, 1, 1.0)],
     influence.topic_influencers: [("fox", 1, "ann", ANN), ("fox", 2, "bob", 0.15), ("fox", 3, "cy", 0.15)],
     text.term_seasonality: [
         ("fox", 1, 2, 1 / 0.75, 1),

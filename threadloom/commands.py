@@ -3,10 +3,11 @@
 import inspect
 import logging
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.graph.components import connected_components
@@ -14,10 +15,12 @@ from threadloom.graph.pagerank import ITERATIONS, RESET_PROBABILITY, converged_p
 from threadloom.graph.strong_components import strongly_connected_components
 from threadloom.jobs import documents, influence, ingest, keyed_comments, search_index
 from threadloom.jobs import recommend as recommend_jobs
+from threadloom.jobs.field_index import FieldIndex
 from threadloom.models import recommender, sentiment_classifier
 from threadloom.models.factors import FactorModel
 from threadloom.models.least_squares import AlsSettings
-from threadloom.operators.influence import TOP_AUTHORS
+from threadloom.operators import facets
+from threadloom.operators.influence import TOP_AUTHORS, standings
 from threadloom.operators.search import TOP_HITS
 from threadloom.operators.terms import watched_terms
 from threadloom.plans.catalog import Query, all_queries
@@ -185,6 +188,26 @@ def rank_community(
     return influence.rank_community(stored, community, output_dir, iterations, reset_probability, replace)
 
 
+@command
+def save_rankings(
+    spark: SparkSession,
+    comments: str,
+    rankings: str,
+    threshold: int | None = None,
+    top: int = TOP_AUTHORS,
+    replace: bool = False,
+) -> DataFrame:
+    """Store every active community's whole ranking as Parquet, and give each author's standing across them."""
+    saved = influence.save_rankings(spark.read.parquet(comments), rankings, threshold, replace=replace)
+    return standings(saved, top).orderBy(F.desc("n_top"), "best_place", "author")
+
+
+@command
+def show_ranking(spark: SparkSession, rankings: str, community: str) -> DataFrame:
+    """Read one community's ranking from those that save-rankings stored."""
+    return influence.read_rankings(spark, rankings, community).orderBy("place")
+
+
 @command
 def influencers(spark: SparkSession, archive_dir: str, work_dir: str, top: int = TOP_AUTHORS) -> DataFrame:
     """Go from raw archives to each community's top authors, reusing the finished stages in WORK_DIR."""
@@ -302,6 +325,59 @@ def search_popular(
     return search_index.SearchIndex(spark, index).search_popular(searches, top).drop("search_id").orderBy("place")
 
 
+@command
+def matches(
+    spark: SparkSession,
+    index: str,
+    text: str,
+    match_all: bool = False,
+    community: str | None = None,
+    author: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
+) -> DataFrame:
+    """List all matches of a text in a stored index, narrowed by any of community, author and period.
+
+    --since and --until take UTC days like 2015-01-31, and include them.
+    """
+    condition = _within(community, author, since, until)
+    found = search_index.SearchIndex(spark, index).matches(_one_search(spark, text, match_all), condition)
+    return found.select(*search_index.ATTRIBUTES)
+
+
+@command
+def dashboard(
+    spark: SparkSession,
+    index: str,
+    searches: str,
+    period: str = "month",
+    community: str | None = None,
+    author: str | None = None,
+    since: str | None = None,
+    until: str | None = None,
+) -> DataFrame:
+    """Chart a stored table of searches from a stored index: matches, popular ones and the best, per period."""
+    condition = _within(community, author, since, until)
+    chart = search_index.SearchIndex(spark, index).dashboard(spark.read.parquet(searches), period, condition)
+    return chart.orderBy("search_id", "period_start")
+
+
+@command
+def index_archives(spark: SparkSession, manifest: str, archive_dir: str, index: str) -> DataFrame:
+    """Index every field of the records in the listed archives, and count the quarantined lines by reason."""
+    fields = FieldIndex(spark, index)
+    fields.index_archives(read_manifest(spark, manifest), partial(read_archives, spark, archive_dir))
+    return fields.quarantined().groupBy("reason").count()
+
+
+@command
+def search_fields(spark: SparkSession, index: str, conditions: list[str]) -> DataFrame:
+    """Find the records that meet every FIELD=WORDS condition, in an index that index-archives stored."""
+    if not all("=" in condition for condition in conditions):
+        raise SystemExit("write each condition as FIELD=WORDS")
+    return FieldIndex(spark, index).find([tuple(condition.split("=", 1)) for condition in conditions])
+
+
 @command
 def trend(spark: SparkSession, index: str, text: str, period: str = "month") -> DataFrame:
     """Count the comments that mention each word of a text over time, in a stored index."""
@@ -383,6 +459,10 @@ def _one_search(
     return spark.createDataFrame([(0, text, match_all, min_ups, min_gilded)], TABLES["saved_searches"])
 
 
+def _within(community: str | None, author: str | None, since: str | None, until: str | None) -> Column:
+    return facets.within(community, author, *(date.fromisoformat(day) if day else None for day in (since, until)))
+
+
 def _follow(job: StreamingJob, stream: DataFrame, every: str | None) -> DataFrame:
     job.start(stream, every).awaitTermination()
     return job.result()

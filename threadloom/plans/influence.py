@@ -15,6 +15,12 @@ _ACTIVE_RANKS_SQL = sql.pagerank("""
         SELECT subreddit FROM pairs GROUP BY 1 HAVING count(*) > least(1000, (SELECT count(*) FROM pairs) / 1000)
     )""")
 _SITE_RANKS_SQL = sql.pagerank("SELECT 0, src, dst, 1 FROM live_pairs")
+_DECILES_SQL = f"""{_SITE_RANKS_SQL},
+deciles AS MATERIALIZED (
+    SELECT *, (10 * (row_number() OVER (ORDER BY {sql.sort_score('pagerank')} DESC, author) - 1)
+               // count(*) OVER () + 1)::INT AS decile
+    FROM ranks
+)"""
 _TOP_20_SQL = f"""
 row_number() OVER (PARTITION BY graph ORDER BY {sql.sort_score('pagerank')} DESC, author)::INT AS place,
 author, pagerank FROM ranks QUALIFY place <= 20"""
@@ -64,6 +70,27 @@ def top_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_INFLUENCERS_SQL = f"WITH {sql.PAIRS}, {_ACTIVE_RANKS_SQL} SELECT graph AS subreddit, {_TOP_20_SQL}"
 
 
+def author_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every active community's ranking as Parquet, and read from it where each author stands overall.
+
+    The rankings are those of ``community_pagerank``. An author's row counts the communities that place them, and
+    as ``n_top`` those that place them among the first 20, which tells local figures from site-wide ones. It also
+    has their best place, with its community and rank.
+    """
+    return influence.standings(jobs.save_rankings(dataset.comments(spark, data_dir), scratch_path(spark, "rankings")))
+
+
+AUTHOR_STANDINGS_SQL = f"""
+WITH {sql.PAIRS}, {_ACTIVE_RANKS_SQL},
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY graph ORDER BY {sql.sort_score('pagerank')} DESC, author) AS place
+    FROM ranks
+)
+SELECT author, count(*) AS n_communities, count(*) FILTER (place <= 20) AS n_top, min(place) AS best_place,
+       first(graph ORDER BY place, graph) AS best_subreddit, first(pagerank ORDER BY place, graph) AS best_pagerank
+FROM placed GROUP BY 1"""
+
+
 def single_community_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the authors of the community with the most reply pairs, and save the sorted ranking.
 
@@ -122,12 +149,7 @@ def influence_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INFLUENCE_VS_SCORE_SQL = f"""
-WITH {sql.PAIRS}, {_SITE_RANKS_SQL},
-deciles AS MATERIALIZED (
-    SELECT *, (10 * (row_number() OVER (ORDER BY {sql.sort_score('pagerank')} DESC, author) - 1)
-               // count(*) OVER () + 1)::INT AS decile
-    FROM ranks
-)
+WITH {sql.PAIRS}, {_DECILES_SQL}
 SELECT * FROM (SELECT decile, count(*) AS n_authors, avg(pagerank) AS mean_pagerank FROM deciles GROUP BY 1)
 JOIN (
     SELECT decile, count(*) AS n_comments, avg(score) AS mean_score, count(*) FILTER (gilded > 0) AS n_gilded
@@ -135,6 +157,28 @@ JOIN (
 ) USING (decile)"""
 
 
+def reply_follow_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a comment draws more repliers when a high-ranking author is the first to answer it.
+
+    Authors are cut into tenths as in ``influence_vs_score``. Each tenth has the number of comments that its
+    authors answered first, how many of those drew further repliers, and the mean number of these. Deleted accounts
+    and answers to oneself do not count, and a tenth that never answered first has no row.
+    """
+    return influence.follow_on_by_decile(global_pagerank(spark, data_dir), dataset.comments(spark, data_dir))
+
+
+REPLY_FOLLOW_ON_SQL = f"""
+WITH {sql.PAIRS}, {_DECILES_SQL},
+opened AS (
+    SELECT first(r.author ORDER BY {sql.seconds('r.created_utc')} NULLS LAST, r.author) AS author,
+           count(DISTINCT r.author) - 1 AS followers
+    FROM forum_comments p JOIN forum_comments r ON p.name = r.parent_id
+    WHERE p.author <> '[deleted]' AND r.author <> '[deleted]' AND p.author <> r.author GROUP BY p.name
+)
+SELECT decile, count(*) AS n_opened, count(*) FILTER (followers > 0) AS n_followed, avg(followers) AS mean_followers
+FROM opened JOIN deciles USING (author) GROUP BY 1"""
+
+
 def topic_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 authors who drive the conversation about each watched term.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.names import folder_name, is_live
 from threadloom.jobs import documents, ingest, keyed_comments
+from threadloom.jobs.field_index import FieldIndex
 from threadloom.operators import line_profile
 from threadloom.operators.comments import most_common
 from threadloom.operators.partitioning import spread
@@ -135,6 +136,34 @@ SELECT doc ->> 'id' AS doc_id, file_name, line_text AS source_line FROM records
 QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY placement, line_id DESC) = 1"""
 
 
+def archive_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index every field of the records in the listed archives, and read the postings back.
+
+    This makes a comment findable by its author, flair, score or any key that archives gain later, not only by its
+    body. The indexed records are those of ``resumable_index_load``, and other lines are quarantined. There is one
+    row per ``field``, ``term`` and ``doc_id``, with how often the field has the term as ``tf``. Strings are
+    tokenised, a number or boolean is one term as written, and other values have none.
+    """
+    index = FieldIndex(spark, scratch_path(spark, "field-index"))
+    archives = documents.archives_in(dataset.archive_lines(spark, data_dir))
+    index.index_archives(read_table(spark, data_dir, "archive_list"), archives)
+    return index.postings()
+
+
+ARCHIVE_TO_SEARCH_INDEX_SQL = f"""
+WITH winners AS MATERIALIZED ({RESUMABLE_INDEX_LOAD_SQL}),
+fields AS (
+    SELECT doc_id, entry.key AS field, entry.type AS kind, entry.value ->> '$' AS content
+    FROM winners, json_each(source_line) entry
+    QUALIFY row_number() OVER (PARTITION BY doc_id, entry.key ORDER BY entry.id DESC) = 1
+)
+SELECT field, term, doc_id, count(*)::INT AS tf
+FROM (
+    SELECT *, unnest(CASE WHEN kind = 'VARCHAR' THEN {sql.tokens('content')} ELSE [content] END) AS term
+    FROM fields WHERE kind NOT IN ('NULL', 'ARRAY', 'OBJECT')
+) GROUP BY 1, 2, 3"""
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every archive line that the keyed load would refuse, with the reason.
 

@@ -1,10 +1,11 @@
 """Search, trends and sentiment over comment bodies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadloom.jobs import search_index
 from threadloom.models import sentiment_classifier
-from threadloom.operators import search, sentiment, sentiment_service, trends
+from threadloom.operators import facets, search, sentiment, sentiment_service, trends
 from threadloom.operators.partitioning import spread
 from threadloom.plans import dataset
 from threadloom.plans import shared_sql as sql
@@ -29,6 +30,16 @@ searches AS (
     FROM (SELECT *, list_distinct({sql.tokens('query_text')}) AS words FROM saved_searches)
 )"""
 
+_MATCHES_SQL = f"""
+{_DOCUMENTS_SQL}, {_SEARCHES_SQL},
+matches AS MATERIALIZED (
+    SELECT *, ups >= min_ups OR gilded >= min_gilded OR min_ups IS NULL AND min_gilded IS NULL AS popular
+    FROM (
+        SELECT search_id, id, min_ups, min_gilded, n_needed FROM searches JOIN postings USING (term)
+        GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= n_needed
+    ) JOIN (SELECT id, subreddit, author, ups, gilded, month_start FROM documents) USING (id)
+)"""
+
 _MONTHS_SQL = f"""
 {_DOCUMENTS_SQL}, {sql.TERMS},
 totals AS (SELECT month_start, count(*) AS n_total FROM documents WHERE month_start IS NOT NULL GROUP BY 1),
@@ -104,17 +115,62 @@ def search_popular(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEARCH_POPULAR_SQL = f"""
-WITH {_DOCUMENTS_SQL}, {_SEARCHES_SQL},
-matches AS (
-    SELECT search_id, id, min_ups, min_gilded, n_needed FROM searches JOIN postings USING (term)
-    GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= n_needed
-)
+WITH {_MATCHES_SQL}
 SELECT search_id,
        row_number() OVER (PARTITION BY search_id ORDER BY ups DESC NULLS LAST, gilded DESC NULLS LAST, id)::INT
            AS place,
        id, subreddit, author, ups, gilded
-FROM matches JOIN documents USING (id)
-WHERE ups >= min_ups OR gilded >= min_gilded OR min_ups IS NULL AND min_gilded IS NULL QUALIFY place <= 10"""
+FROM matches WHERE popular QUALIFY place <= 10"""
+
+
+def search_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart every saved search by month from a stored index alone: its matches, the popular ones and the best.
+
+    The index is built from the earlier fetches and then takes the later ones, which replace what it knew of
+    their comments. It has all words, so new searches need no rebuild. Popular is meant as in ``search_popular``,
+    whose order also picks ``top_id``. ``share`` divides the matches by all comments of the UTC month. Comments
+    without a valid time are charted under a null month.
+    """
+    comments = dataset.comments(spark, data_dir)
+    is_later = F.col("retrieved_on") > F.lit(comments.agg(F.avg("retrieved_on")).first()[0])
+    index = search_index.build_index(comments.where(~is_later), scratch_path(spark, "index"))
+    index.add(comments.where(is_later))
+    return _by_month(index.dashboard(_searches(spark, data_dir)))
+
+
+SEARCH_DASHBOARD_SQL = f"""
+WITH {_MATCHES_SQL},
+totals AS (SELECT month_start AS total_start, count(*) AS n_total FROM documents GROUP BY 1)
+SELECT search_id, month_start, count(*) AS n_matches, count(*) FILTER (popular) AS n_popular,
+       count(*) / any_value(n_total) AS share,
+       first(id ORDER BY ups DESC NULLS LAST, gilded DESC NULLS LAST, id) FILTER (popular) AS top_id
+FROM matches JOIN totals ON month_start IS NOT DISTINCT FROM total_start GROUP BY 1, 2"""
+
+
+def faceted_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill into where, by whom and when each saved search matches most, from a stored index alone.
+
+    For each search and ``facet`` (``community``, ``author`` or the UTC ``month``), ``facet_value`` is the value
+    with the most matches, and every match with that value has a row. Null and deleted names are never chosen,
+    and a tie goes to the lowest value.
+    """
+    index = search_index.build_index(dataset.comments(spark, data_dir), scratch_path(spark, "index"))
+    return facets.drill_down(index.matches(_searches(spark, data_dir)))
+
+
+FACETED_SEARCH_SQL = f"""
+WITH {_MATCHES_SQL},
+faceted AS (
+    SELECT search_id, unnest(['community', 'author', 'month']) AS facet,
+           unnest([subreddit, author, strftime(month_start, '%Y-%m')]) AS facet_value, id
+    FROM matches
+),
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY search_id, facet, facet_value) AS n
+    FROM faceted WHERE facet_value <> '[deleted]'
+)
+SELECT * EXCLUDE (n) FROM counted
+QUALIFY rank() OVER (PARTITION BY search_id, facet ORDER BY n DESC, facet_value) = 1"""
 
 
 def term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
