@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import assert_rows, comment, comments, rows, table
+from tests.helpers import assert_rows, comment, comments, final_plan, rows, table
 from threadloom.jobs.search_index import build_index
 from threadloom.operators.facets import drill_down, within
 from threadloom.schema import TABLES
@@ -55,6 +55,13 @@ def test_limits_combine(spark, index, limits, expected):
     assert rows(found, "id") == [(key,) for key in expected]
 
 
+def test_a_limit_reaches_the_scan_and_does_not_revive_a_replaced_fetch(spark, index):
+    found = index.matches(searches(spark, (1, "fox owl", False, None, None)), within(author="ann"))
+    plan = final_plan(found)
+    assert "EqualTo(author,ann)" in plan and "Window" not in plan
+    assert rows(found, "id") == [("a",)]
+
+
 def test_the_dashboard_follows_the_latest_fetch_and_puts_null_votes_last(spark, index):
     chart = index.dashboard(searches(spark, (1, "fox", False, 6, 1), (2, "red", True, None, None)))
     expected = [

@@ -160,8 +160,7 @@ class SearchIndex:
         return self._current_documents(commit).join(used, "id", how).withColumn("terms", F.coalesce("terms", F.array()))
 
     def _current_documents(self, commit: _Commit) -> DataFrame:
-        stored = self._documents.read(_DOCUMENT, commit.segments).drop(BATCH, BUCKET)
-        return latest_fetch(stored) if commit.n_replaced else stored
+        return self._without_replaced(self._documents.read(_DOCUMENT, commit.segments), commit)
 
     def _newer_fetches(self, fetches: DataFrame, commit: _Commit) -> DataFrame:
         """The latest of ``fetches`` for each comment, unless the index has that fetch or a later one."""
@@ -177,8 +176,11 @@ class SearchIndex:
         return arrived.join(indexed, "id", "left").where(is_newer).drop("indexed_on")
 
     def _current(self, blocks: DataFrame, commit: _Commit) -> DataFrame:
-        """The postings in some blocks, without those of fetches that a later segment replaced."""
-        rows = postings.unpack(blocks)
+        """The current postings in some blocks."""
+        return self._without_replaced(postings.unpack(blocks), commit)
+
+    def _without_replaced(self, rows: DataFrame, commit: _Commit) -> DataFrame:
+        """Stored rows, less those of fetches that a later segment replaced. Filters on them still reach the scan."""
         if commit.n_replaced:
             replacing = self._documents.read(_DOCUMENT, commit.segments[1:]).dropna(subset="replaced_length")
             replaced = replacing.select(F.col("id").alias("replaced_id"), F.col(BATCH).alias("replaced_in"))
